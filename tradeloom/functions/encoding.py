@@ -20,6 +20,20 @@ OTHER = "OTHER"
 EMPTY_WEIGHT = "0.00000000001"
 INSTITUTION_LENGTH = 4
 
+_HAS_CODE = rf"\A(?i)(?!{OTHER}\z|\x00*\z)"
+
+# Any character's digits; one beyond U+FFFF counts as its two surrogates.
+_CHARACTER_DIGITS = """c -> CASE
+    WHEN ascii(c) < 100 THEN lpad(string(ascii(c)), 3, '0')
+    WHEN ascii(c) < 65536 THEN string(ascii(c))
+    ELSE string(55296 + (ascii(c) - 65536) div 1024) || string(56320 + ascii(c) % 1024)
+END"""
+
+# Latin-1 text, which is nearly all text, is three times faster without a loop over characters:
+# "U" (85) is translated to U+A085, so that the hexadecimal form spells the decimal digits.
+_LATIN = "".join(map(chr, range(0x20, 0x100)))
+_SPELLED_IN_HEX = "".join(chr(int(f"A{ord(character):03}", 16)) for character in _LATIN)
+
 
 def institution(swift: Column) -> Column:
     """The part of a SWIFT code that names the institution."""
@@ -31,26 +45,23 @@ def currency_bucket(currency: Column, keep: Sequence[str] = KEPT_CURRENCIES) ->
     return F.when(F.upper(currency).isin(*keep), F.upper(currency)).otherwise(OTHER)
 
 
-def _unit_digits(character: Column) -> Column:
-    point = F.ascii(character)
-    high_surrogate = F.shiftright(point - 0x10000, 10) + 0xD800
-    low_surrogate = point.bitwiseAND(0x3FF) + 0xDC00
-    return (
-        F.when(point < 100, F.lpad(point.cast("string"), 3, "0"))
-        .when(point < 0x10000, point.cast("string"))
-        .otherwise(F.concat(high_surrogate.cast("string"), low_surrogate.cast("string")))
-    )
+def _digits(text: Column) -> Column:
+    """The padded decimal values of a text's UTF-16 units, joined."""
+    spelled = F.hex(F.encode(F.translate(text, _LATIN, _SPELLED_IN_HEX), "UTF-16BE"))
+    by_character = F.call_function("transform", F.split(text, ""), F.expr(_CHARACTER_DIGITS))
+    latin = F.when(text.rlike(r"\A[\x20-\xFF]*\z"), F.replace(spelled, F.lit("A")))
+    return latin.otherwise(F.array_join(by_character, ""))
 
 
 def code(text: Column) -> Column:
     """A text's code; empty for null, for empty text and for ``OTHER`` in any case."""
-    digits = F.array_join(F.transform(F.split(text, ""), _unit_digits), "")
-    return F.when(~text.rlike(rf"(?i)\A{OTHER}\z"), F.ltrim(digits, F.lit("0"))).otherwise("")
+    digits = F.regexp_replace(_digits(text), r"\A0+", "")
+    return F.when(text.rlike(_HAS_CODE), digits).otherwise("")
 
 
 def numeric_id(text: Column) -> Column:
     """A text's code as the nearest double; null if the code is empty."""
-    return code(text).try_cast("double")
+    return F.when(text.rlike(_HAS_CODE), _digits(text)).try_cast("double")
 
 
 def weight_text(text: Column) -> Column:

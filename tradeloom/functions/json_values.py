@@ -12,6 +12,12 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end_of_json_text"
 _END_MARKER = f'{{"{_END}":true}}'
 
+# JSON kinds by the first letters of a variant's type name.
+_KINDS = """map(
+    'STR', 'string', 'BIG', 'bigint', 'DEC', 'double', 'DOU', 'double',
+    'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'struct'
+)"""
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -47,17 +53,7 @@ def json_members(text: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """``string``, ``bigint``, ``double``, ``boolean``, ``array`` or ``struct``; null for null."""
-    kinds = {
-        "STR": "string",
-        "BIG": "bigint",
-        "DEC": "double",
-        "DOU": "double",
-        "BOO": "boolean",
-        "ARR": "array",
-        "OBJ": "struct",
-    }
-    by_prefix = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.try_element_at(F.expr(_KINDS), F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def json_text(value: Column) -> Column:

@@ -5,8 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's cast alone would also take NaN, Infinity, hexadecimal and suffixes such as "1d".
-DECIMAL_PATTERN = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
+DECIMAL_CHARACTERS = "[0123456789.eE +-]+"
 
 
 def is_finite(number: Column) -> Column:
@@ -16,12 +15,19 @@ def is_finite(number: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """The number itself, or null if it is not finite."""
-    return F.when(is_finite(number), number)
+    # Infinity times 0 is NaN. Unlike a condition, this lets Spark compute the number only once.
+    return F.nanvl(number + number * 0.0, F.lit(None))
+
+
+def parse_decimal(text: Column) -> Column:
+    """Decimal text, with or without spaces around it, as a double that may overflow; else null."""
+    # The cast alone would also take NaN, Infinity, hexadecimal and suffixes such as "1d".
+    return F.when(text.rlike(rf"\A{DECIMAL_CHARACTERS}\z"), text.try_cast("double"))
 
 
 def to_number(text: Column) -> Column:
-    """Finite decimal text as a double, otherwise null. Spaces around it are allowed."""
-    return finite(F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), text.try_cast("double")))
+    """Finite decimal text as a double, otherwise null."""
+    return finite(parse_decimal(text))
 
 
 def floor_div(number: Column, divisor: int) -> Column:

@@ -24,7 +24,8 @@ def capitalise(text: Column) -> Column:
 
 def tokens(value: Column) -> Column:
     """The comma-separated tokens of a value, less the empty ones at its end; null if none."""
-    return F.split(null_if_empty(F.rtrim(value, F.lit(","))), ",")
+    trimmed = F.regexp_replace(value, r"(?<!,),++\z", "")
+    return F.split(null_if_empty(F.when(value.endswith(","), trimmed).otherwise(value)), ",")
 
 
 def escape_line_breaks(text: Column) -> Column:

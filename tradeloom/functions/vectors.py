@@ -1,26 +1,27 @@
 """Feature vectors as ``array<double>`` columns: their text form and their distances."""
 
+import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradeloom.functions.numbers import DECIMAL_PATTERN, is_finite
+from tradeloom.functions.numbers import DECIMAL_CHARACTERS, is_finite
 
 Centers = Sequence[Sequence[float]]
 
-# Up to this many coordinates, distances are spelled out as arithmetic that Spark compiles.
-UNROLLED_COORDINATES = 160
+
+def is_complete(vector: Column) -> Column:
+    """True if every coordinate is a finite number; otherwise false or null."""
+    # array_contains is null, not false, for an array that holds a null.
+    return is_finite(F.array_max(vector)) & ~F.array_contains(vector, -math.inf)
 
 
 def parse_vector(line: Column, dimensions: int) -> Column:
-    """``[a,b,...]`` with exactly ``dimensions`` finite numbers as a vector, otherwise null."""
-    shape = r"\A\[" + ",".join([DECIMAL_PATTERN] * dimensions) + r"\]\z"
+    """The coordinates of ``[a,b,...]`` if there are ``dimensions`` of them; see ``is_complete``."""
+    shape = r"\A\[" + ",".join([DECIMAL_CHARACTERS] * dimensions) + r"\]\z"
     numbers = F.split(F.btrim(F.when(line.rlike(shape), line), F.lit("[]")), ",")
-    vector = numbers.try_cast("array<double>")
-    return F.when(reduce(and_, (is_finite(vector[i]) for i in range(dimensions))), vector)
+    return numbers.try_cast("array<double>")
 
 
 def format_vector(vector: Column) -> Column:
@@ -40,20 +41,12 @@ def squared_distance(left: Column, right: Column) -> Column:
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
-def squared_distances(vector: Column, centers: Centers | Column) -> Column:
-    """The squared distance to each centre, of a fixed model or of one held in a column."""
-    if not isinstance(centers, Column) and sum(map(len, centers)) > UNROLLED_COORDINATES:
-        centers = centers_literal(centers)
-    if isinstance(centers, Column):
-        return F.transform(centers, lambda center: squared_distance(vector, center))
-
-    def unrolled(center: Sequence[float]) -> Column:
-        gaps = (vector[i] - float(value) for i, value in enumerate(center))
-        return reduce(add, (gap * gap for gap in gaps))
-
-    return F.array(*map(unrolled, centers))
+def squared_distances(vector: Column, centers: Column) -> Column:
+    """The squared distance to each of an array of centres."""
+    return F.transform(centers, lambda center: squared_distance(vector, center))
 
 
 def index_of_smallest(values: Column) -> Column:
     """The zero-based position of an array's smallest value; the first one on a tie."""
-    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
+    # Never null, so that a join on it adds no null check that would compute the array again.
+    return F.coalesce(F.array_position(values, F.array_min(values)) - 1, F.lit(0)).cast("int")

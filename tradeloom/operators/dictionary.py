@@ -1,10 +1,13 @@
 """The dictionary of category weights, and naming coordinates through it.
 
-The dictionary grows with the reference data, so it is joined and never collected.
+The dictionary grows with the reference data, so it is joined unless it is measured to be small.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,12 +15,16 @@ from tradeloom.functions.encoding import currency_bucket, institution, weight_te
 from tradeloom.operators.reference import tradable_symbols, valid_banks
 from tradeloom.operators.relational import first_per_key
 from tradeloom.schemas import FEATURES
+from tradeloom.workspace import cached
 
 DICTIONARY_FEATURES = (*FEATURES, "symbol")
 
 # The nearest-weight search cuts [0, 1] into cells about two characters of a label wide.
 CELLS = 100_000
 
+MAX_BROADCAST_BYTES = 64 << 20
+BYTES_PER_ENTRY = 80
+
 
 def category_weights(
     banks: DataFrame, symbols: DataFrame, features: Sequence[str] = DICTIONARY_FEATURES
@@ -106,3 +113,38 @@ def nearest_labels(probes: DataFrame, dictionary: DataFrame) -> DataFrame:
     best = F.least(candidate("below", "before_cell"), candidate("above", "after_cell"))
     answers = inside.where("asked").join(outside, cell).select(*place, best.alias("best"))
     return probes.join(answers.select(*place, "best.label", "best.weight"), place, "left")
+
+
+def broadcast_labels(
+    dictionary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[Column], Column] | None:
+    """``nearest_labels`` without a shuffle, or None if the dictionary exceeds ``max_bytes``.
+
+    The function takes an array of whole vectors laid end to end and gives the array of labels.
+    """
+    groups = dictionary.where(F.col("feature").isin(*FEATURES)).groupBy("feature", "weight")
+    with cached(groups.agg(F.min("label").alias("label"))) as entries:
+        (size,) = entries.agg(F.sum(F.octet_length("label") + BYTES_PER_ENTRY)).first()
+        if size is None or size > max_bytes:
+            return None
+        table = entries.toArrow().sort_by("weight")
+    parts = (table.filter(pc.field("feature") == feature) for feature in FEATURES)
+    shared = dictionary.sparkSession.sparkContext.broadcast(
+        [(part["weight"].to_numpy(), part["label"].to_numpy()) for part in parts]
+    )
+
+    @F.arrow_udf("array<string>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        coordinates = vectors.flatten().to_numpy().reshape(-1, len(shared.value))
+        found = np.full(coordinates.shape, None)
+        for x, out, (weights, labels) in zip(coordinates.T, found.T, shared.value, strict=True):
+            if len(weights):
+                place = np.searchsorted(weights, x)
+                below, above = (place - 1).clip(min=0), place.clip(max=len(weights) - 1)
+                lead = np.abs(weights[below] - x) - np.abs(weights[above] - x)
+                takes_above = (lead > 0) | ((lead == 0) & (labels[above] < labels[below]))
+                out[:] = labels[np.where(takes_above, above, below)]
+        offsets = vectors.offsets.to_numpy()
+        return pa.ListArray.from_arrays(offsets - offsets[0], pa.array(found.ravel(), pa.string()))
+
+    return nearest

@@ -1,8 +1,6 @@
 """Feature vectors from archived legs, delimited messages and text lines."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +12,9 @@ from tradeloom.functions.encoding import (
     numeric_id,
     weight_text,
 )
-from tradeloom.functions.numbers import finite, to_number
-from tradeloom.functions.vectors import parse_vector
+from tradeloom.functions.numbers import parse_decimal, to_number
+from tradeloom.functions.vectors import is_complete, parse_vector
 from tradeloom.operators.relational import compute_once
-from tradeloom.operators.statistics import feature_summary
 from tradeloom.schemas import FEATURE_WEIGHTS, FEATURES, WEIGHTS
 
 # Zero-based positions in a delimited message: the party, counterparty and currency codes.
@@ -25,12 +22,11 @@ DELIMITED_FEATURES = (3, 5, 10)
 DELIMITED_LABEL = 3
 
 
-def _complete_vectors(rows: DataFrame, coordinates: Sequence[Column]) -> DataFrame:
-    """Add ``features``, which is null unless every coordinate has a value."""
+def attach_vector(rows: DataFrame, vector: Column) -> DataFrame:
+    """Add ``vector`` as ``features``, which are null unless every coordinate is a finite number."""
     features = F.col("features")
-    complete = reduce(and_, (features[i].isNotNull() for i in range(len(coordinates))))
-    computed = compute_once(rows, features=F.array(*coordinates))
-    return computed.withColumn("features", F.when(complete, features))
+    computed = rows.withColumn("features", vector)
+    return compute_once(computed, features=F.when(is_complete(features), features))
 
 
 def with_vector(rows: DataFrame) -> DataFrame:
@@ -42,16 +38,16 @@ def feature_vectors(legs: DataFrame, columns: Sequence[str] = FEATURE_WEIGHTS) -
     """The legs whose ``columns`` are all finite numbers, with those numbers as ``features``."""
     kinds = dict(legs.dtypes)
     coordinates = [
-        to_number(F.col(name)) if kinds[name] == "string" else finite(F.col(name).cast("double"))
+        parse_decimal(F.col(name)) if kinds[name] == "string" else F.col(name).cast("double")
         for name in columns
     ]
-    return with_vector(_complete_vectors(legs, coordinates))
+    return with_vector(attach_vector(legs, F.array(*coordinates)))
 
 
 def id_vectors(legs: DataFrame) -> DataFrame:
     """The legs with a party, counterparty and currency id, with those ids as ``features``."""
     texts = (institution(F.col("party")), institution(F.col("counterparty")), F.col("currency"))
-    return with_vector(_complete_vectors(legs, [numeric_id(text) for text in texts]))
+    return with_vector(attach_vector(legs, F.array(*map(numeric_id, texts))))
 
 
 def labeled_id_vectors(legs: DataFrame) -> DataFrame:
@@ -73,33 +69,13 @@ def with_delimited_features(
     """Every comma-separated message with the ``label`` and ``features`` at the given positions."""
     split = messages.withColumn("fields", F.split("value", ",", max(label, *fields) + 2))
     labelled = split.withColumn("label", F.trim(F.get("fields", label)))
-    coordinates = [to_number(F.get("fields", position)) for position in fields]
-    return _complete_vectors(labelled, coordinates).drop("fields")
+    coordinates = [parse_decimal(F.get("fields", position)) for position in fields]
+    return attach_vector(labelled, F.array(*coordinates)).drop("fields")
 
 
 def with_line_features(lines: DataFrame, dimensions: int = len(FEATURES)) -> DataFrame:
     """Every text line with the ``features`` that it spells, or null."""
-    return compute_once(lines, features=parse_vector(F.col("line"), dimensions))
-
-
-def feature_scaling(vectors: DataFrame, dimensions: int) -> tuple[list[float], list[float]]:
-    """Each feature's mean and sample standard deviation; zeros without vectors."""
-    names = [str(position) for position in range(dimensions)]
-    summary = feature_summary(vectors.withColumn("all", F.lit(True)), "all", names).first()
-    if summary is None:
-        return [0.0] * dimensions, [0.0] * dimensions
-    return [s.mean for s in summary.stats], [s.variance**0.5 for s in summary.stats]
-
-
-def standardise(
-    vectors: DataFrame, means: Sequence[float], deviations: Sequence[float]
-) -> DataFrame:
-    """Centre and scale ``features``. A feature that does not vary becomes 0."""
-    scaled = (
-        (F.col("features")[i] - mean) / deviation if deviation else F.lit(0.0)
-        for i, (mean, deviation) in enumerate(zip(means, deviations, strict=True))
-    )
-    return vectors.withColumn("features", F.array(*scaled))
+    return attach_vector(lines, parse_vector(F.col("line"), dimensions))
 
 
 def _encoded_texts(keep: Sequence[str]) -> dict[str, Column]:

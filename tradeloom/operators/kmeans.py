@@ -13,7 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradeloom.functions.numbers import seeded_fraction
@@ -29,8 +29,8 @@ MAX_ITERATIONS = 100
 # between the weights of two neighbouring initials.
 TOLERANCE = 0.005
 
-# Batches are fitted in blocks of about this many clusters, which bounds what is broadcast.
-CLUSTERS_PER_BLOCK = 50_000
+# Batches are fitted in pages of this many clusters, which bounds what is collected and broadcast.
+CLUSTERS_PER_PAGE = 50_000
 
 MIN_SAMPLE = 1_500
 SAMPLE_PER_CLUSTER = 100
@@ -100,37 +100,31 @@ def _lloyd(
             fit.advance()
 
 
-def _batch_spread(points: Points) -> DataFrame:
-    """Per batch: ``distinct`` points, ``n`` vectors, their mean and their ``spread`` around it."""
-    count, n = F.col("count"), F.sum("count")
-    means = {name: F.sum(F.col(name) * count) / n for name in points.coordinates}
-    squares = F.sum(count * sum(F.col(name) * F.col(name) for name in means))
-    spread = squares - n * sum(mean * mean for mean in means.values())
-    return points.frame.groupBy("batch").agg(
-        F.count("*").alias("distinct"),
-        n.alias("n"),
-        F.greatest(spread, squares * 1e-12).alias("spread"),
-        *(mean.alias(f"mean_{name}") for name, mean in means.items()),
-    )
-
-
-def _coreset(points: Points, size: int) -> DataFrame:
+def _coreset(points: Points, batches: Sequence[Row], size: int) -> DataFrame:
     """A weighted sample of each batch, of about three times ``size`` points at most.
 
     As in a lightweight coreset (Bachem, Lucic and Krause, 2018), frequent and outlying points are
     the likelier picks. A batch of at most ``size`` distinct points is kept as it is.
     """
-    count, names = F.col("count"), points.coordinates
-    square = sum(F.pow(F.col(name) - F.col(f"mean_{name}"), 2) for name in names)
-    outlying = F.nanvl(F.try_divide(count * square, "spread"), F.lit(0.0))
-    importance = F.greatest(count / F.col("n"), 1 / F.col("distinct"), outlying)
-    odds = F.least(size * importance, F.lit(1.0))
-    rated = points.frame.join(F.broadcast(_batch_spread(points)), "batch").withColumn("odds", odds)
-    picked = rated.where(seeded_fraction(0, "batch", *names) < F.col("odds"))
-    return picked.select("batch", *names, (count / F.col("odds")).alias("count"))
+
+    def rates(batch: Row) -> dict[str, Any]:
+        spread = batch.squares - batch.n * sum(x * x for x in batch.mean)
+        return batch.asDict() | {"spread": max(spread, batch.squares * 1e-12)}
+
+    schema = "batch bigint, size bigint, n bigint, mean array<double>, spread double"
+    known = frame_from_rows(points.frame.sparkSession, map(rates, batches), schema)
+    square = " + ".join(f"pow({x} - mean[{i}], 2)" for i, x in enumerate(points.coordinates))
+    outlying = f"nanvl(try_divide(count * ({square}), spread), 0D)"
+    odds = F.expr(f"least({size} * greatest(count / n, 1 / size, {outlying}), 1D)")
+    in_page = points.frame.where(F.col("batch").between(batches[0].batch, batches[-1].batch))
+    rated = in_page.join(F.broadcast(known), "batch").withColumn("odds", odds)
+    picked = rated.where(seeded_fraction(0, "batch", *points.coordinates) < F.col("odds"))
+    return picked.selectExpr("batch", *points.coordinates, "count / odds AS count")
 
 
-def _starts(points: Points, ks: Sequence[int], attempts: int, seed: int) -> list[Fit]:
+def _starts(
+    points: Points, batches: Sequence[Row], ks: Sequence[int], attempts: int, seed: int
+) -> list[Fit]:
     """Starting centres for each batch and run, chosen in parallel from bounded samples."""
     choose, columns = kernels.starting_centers, [*points.coordinates, "count"]
 
@@ -139,8 +133,8 @@ def _starts(points: Points, ks: Sequence[int], attempts: int, seed: int) -> list
         centers = choose(sample.select(columns), ks[run], attempts, (seed, batch, run))
         return pa.table({"batch": [batch], "run": [run], "centers": [centers.tolist()]})
 
-    sample = _coreset(points, max(MIN_SAMPLE, SAMPLE_PER_CLUSTER * max(ks)))
-    tasks = sample.sparkSession.sparkContext.defaultParallelism
+    sample = _coreset(points, batches, max(MIN_SAMPLE, SAMPLE_PER_CLUSTER * max(ks)))
+    tasks = min(len(batches) * len(ks), sample.sparkSession.sparkContext.defaultParallelism)
     runs = sample.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(len(ks) - 1))))
     groups = runs.repartition(tasks, "batch", "run").groupBy("batch", "run")
     starts = groups.applyInArrow(start, "batch bigint, run bigint, centers array<array<double>>")
@@ -180,13 +174,11 @@ def fit_kmeans(
     """
 
     def fitted(points: Points) -> Iterator[dict[str, Any]]:
-        batches, size = points.frame.agg(F.count_distinct("batch"), F.count("*")).first()
-        blocks = math.ceil(batches * sum(ks) / CLUSTERS_PER_BLOCK)
-        for number in range(blocks):
-            block = Points(points.frame.where(f"pmod(xxhash64(batch), {blocks}) = {number}"))
-            unfinished = fits = _starts(block, ks, attempts, seed)
+        for batches in points.pages(math.ceil(CLUSTERS_PER_PAGE / sum(ks))):
+            size = sum(batch.size for batch in batches)
+            unfinished = fits = _starts(points, batches, ks, attempts, seed)
             while unfinished:
-                _lloyd(block, unfinished, size // blocks, max_iterations, tolerance)
+                _lloyd(points, unfinished, size, max_iterations, tolerance)
                 unfinished = _regrow(fits)
             yield from (fit.as_row() for fit in fits)
 

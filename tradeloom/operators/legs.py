@@ -4,7 +4,8 @@ Banks and symbols grow with the business, so no join here forces a broadcast. Sp
 side that it measures to be small, and otherwise splits the partitions of hot banks and symbols.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tradeloom.functions.timestamps import iso_millis, utc_date
 from tradeloom.operators.messages import json_trades
 from tradeloom.operators.reference import INSTRUMENT, largest_ids, usable_banks, usable_symbols
 from tradeloom.schemas import BUY, MAXIMA, SELL, WIRE_FIELDS
+from tradeloom.workspace import materialize
 
 BANK_ROLES = ("party", "counterparty")
 
@@ -28,10 +30,14 @@ class ReferenceData:
     maxima: DataFrame
 
     @classmethod
-    def of(cls, banks: DataFrame, symbols: DataFrame, ccps: DataFrame) -> "ReferenceData":
+    def of(cls, banks: DataFrame, symbols: DataFrame, ccps: DataFrame) -> Self:
         """Prepare the stored tables for lookups."""
         return cls(usable_banks(banks), usable_symbols(symbols), ccps, largest_ids(banks, symbols))
 
+    def stored(self) -> Self:
+        """A copy in the shared folder, so that a long-running stream prepares the tables once."""
+        return replace(self, **{name: materialize(rows, name) for name, rows in vars(self).items()})
+
 
 def _id_or_zero(text: Column) -> Column:
     return F.coalesce(numeric_id(text), F.lit(0.0))

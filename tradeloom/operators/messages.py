@@ -18,9 +18,10 @@ from tradeloom.functions.json_values import (
     json_number,
     json_object,
 )
-from tradeloom.functions.numbers import to_number
+from tradeloom.functions.numbers import parse_decimal, to_number
 from tradeloom.functions.text import has_text
 from tradeloom.functions.timestamps import parse_date, parse_instant
+from tradeloom.operators.features import attach_vector, with_vector
 from tradeloom.operators.relational import compute_once
 from tradeloom.schemas import (
     BUY,
@@ -67,20 +68,15 @@ def with_features(
     A message gives features if it is a JSON object with a price and four numeric feature weights.
     """
     trade = F.col("trade")
-    weights = F.array(*(to_number(trade[name]) for name in FEATURE_WEIGHTS))
+    weights = F.array(*(parse_decimal(trade[name]) for name in FEATURE_WEIGHTS))
     parsed = messages.withColumn("trade", _trade_struct([*REQUIRED_FIELDS, *text], variants))
-    complete = trade["price"].cast("string").isNotNull()
-    for position in range(len(FEATURE_WEIGHTS)):
-        complete &= F.col("features")[position].isNotNull()
-    return compute_once(parsed, trade=trade, features=weights).withColumn(
-        "features", F.when(complete, F.col("features"))
-    )
+    has_price = trade["price"].cast("string").isNotNull()
+    return attach_vector(parsed, F.when(has_price, weights))
 
 
 def message_vectors(messages: DataFrame) -> DataFrame:
     """``message_id``, ``arrival_time`` and ``features`` of each message that gives a vector."""
-    accepted = with_features(messages).where(F.col("features").isNotNull())
-    return accepted.select("message_id", "arrival_time", "features")
+    return with_vector(with_features(messages)).select("message_id", "arrival_time", "features")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -105,7 +101,7 @@ def parse_trades(messages: DataFrame) -> DataFrame:
         return (read(sent) if read else sent).alias(name)
 
     numbers = [name for name, kind in WIRE_FIELDS.items() if kind in _NUMBER_READERS]
-    accepted = with_features(messages, WIRE_FIELDS, numbers).where(F.col("features").isNotNull())
+    accepted = with_vector(with_features(messages, WIRE_FIELDS, numbers))
     fields = (typed(name, kind) for name, kind in WIRE_FIELDS.items())
     return accepted.select("message_id", "arrival_time", *fields)
 

@@ -153,21 +153,16 @@ class OnlineKMeans:
         return [pick[1:-1] for pick in picks if pick.batch == picks[0].batch]
 
     def _versions(self, points: Points, model: ModelVersion | None) -> Iterator[dict[str, Any]]:
-        sizes = points.frame.groupBy("batch").agg(F.count(points.coordinates[0]).alias("size"))
-        points = Points(points.frame.dropna())
+        filled = Points(points.frame.dropna())
         if model is None:
-            centers = self.centers or self._first_centers(points)
+            centers = self.centers or self._first_centers(filled)
             if not centers:
                 return
             model = ModelVersion.start(centers)
             yield model.as_row(None)
-        while True:
-            page = sizes.orderBy("batch").limit(BATCHES_PER_PAGE).collect()
-            for batch, model in self._in_order(points, page, model):
+        for batches in points.pages(BATCHES_PER_PAGE):
+            for batch, model in self._in_order(filled, batches, model):
                 yield model.as_row(batch)
-            if len(page) < BATCHES_PER_PAGE:
-                return
-            sizes = sizes.where(F.col("batch") > page[-1].batch)
 
     def _in_order(
         self, points: Points, pending: Sequence[Row], model: ModelVersion

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradeloom.operators import kernels
@@ -31,6 +31,27 @@ class Points:
         """The names of the coordinate columns."""
         return self.frame.columns[1:-1]
 
+    def pages(self, length: int) -> Iterator[list[Row]]:
+        """A row per batch, in order and at most ``length`` at a time.
+
+        It tells the batch's ``size`` in points, its ``n`` vectors, their ``mean`` and the sum of
+        their ``squares``.
+        """
+        means = ", ".join(f"sum({x} * count) / sum(count)" for x in self.coordinates)
+        square = " + ".join(f"{x} * {x}" for x in self.coordinates)
+        batches = self.frame.groupBy("batch").agg(
+            F.count(self.coordinates[0]).alias("size"),
+            F.sum("count").alias("n"),
+            F.expr(f"array({means}) AS mean"),
+            F.expr(f"sum(({square}) * count) AS squares"),
+        )
+        remaining = batches
+        while page := remaining.orderBy("batch").limit(length).collect():
+            yield page
+            if len(page) < length:
+                return
+            remaining = batches.where(F.col("batch") > page[-1].batch)
+
     def totals(self, models: Sequence[tuple[int, np.ndarray]], size: int) -> list[np.ndarray]:
         """``kernels.summarise`` of each batch under each of its models, all in one pass.
 

@@ -3,16 +3,21 @@
 A report row holds k centres and at most 130 draws, however large its batch is.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.vectors import index_of_smallest, squared_distances
-from tradeloom.operators.dictionary import nearest_labels
+from tradeloom.operators.dictionary import MAX_BROADCAST_BYTES, broadcast_labels, nearest_labels
 from tradeloom.operators.kmeans import CLUSTERS, fit_kmeans
-from tradeloom.operators.sampling import draw_sample
+from tradeloom.operators.relational import compute_once
+from tradeloom.operators.sampling import attach_sample
 from tradeloom.operators.scoring import EXAMPLES_PER_CLUSTER
 from tradeloom.operators.statistics import feature_summary
 from tradeloom.schemas import FEATURES, ddl
+from tradeloom.workspace import materialize
 
 # The keys of a published report, in order.
 REPORT_FIELDS = {
@@ -43,23 +48,18 @@ def cluster_report(
     draws as ``examples``. The vectors are read three times, so cache them.
     """
     models = fit_kmeans(vectors, len(FEATURES), [k], by="batch", seed=seed)
-    draws = draw_sample(vectors, "batch", key, seed, sizes=models.select("batch", "n"))
-    in_order = F.sort_array(F.collect_list(F.struct("draw", "features")))["features"]
-    samples = draws.groupBy("batch").agg(in_order.alias("sample"))
+    described = models.join(moments_report(vectors), "batch")
 
-    def assign(vector: Column) -> Column:
-        cluster = index_of_smallest(squared_distances(vector, F.col("centers")))
-        return F.struct(vector.alias("features"), cluster.alias("cluster"))
+    def assign(draw: Column) -> Column:
+        squares = squared_distances(draw["features"], F.col("centers"))
+        return draw.withField("cluster", index_of_smallest(squares))
 
     def members(_: Column, cluster: Column) -> Column:
         return F.filter("sample", lambda draw: draw["cluster"] == cluster)["features"]
 
-    reports = (
-        models.join(moments_report(vectors), "batch")
-        .join(samples, "batch", "left")
-        .withColumn("sample", F.transform(F.coalesce("sample", F.array()), assign))
-        .withColumn("members", F.transform("centers", members))
-    )
+    sampled = attach_sample(described, vectors.select("batch", key, "features"), "batch", key, seed)
+    assigned = compute_once(sampled, sample=F.transform("sample", assign))
+    reports = assigned.withColumn("members", F.transform("centers", members))
     return reports.select(
         "batch",
         "n",
@@ -73,17 +73,13 @@ def cluster_report(
     )
 
 
-def label_report(reports: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``center_labels`` and ``example_labels``, naming each coordinate by the nearest weight.
+def _coordinates() -> Column:
+    return F.flatten(F.concat("centers", F.flatten("examples")))
 
-    The reports are read three times, so cache them.
-    """
+
+def _shape_labels(reports: DataFrame) -> DataFrame:
+    """Cut ``labels``, which run parallel to ``_coordinates``, back into vectors."""
     width = len(FEATURES)
-    coordinates = F.flatten(F.concat("centers", F.flatten("examples")))
-    probes = reports.select("batch", F.posexplode(coordinates).alias("slot", "coordinate"))
-    probes = probes.withColumn("feature", F.get(F.lit(list(FEATURES)), F.col("slot") % width))
-    in_order = F.sort_array(F.collect_list(F.struct("slot", "label")))["label"]
-    labels = nearest_labels(probes, dictionary).groupBy("batch").agg(in_order.alias("labels"))
 
     def shaped_like(vectors: Column, skip: Column) -> Column:
         return F.transform(vectors, lambda _, i: F.slice("labels", (skip + i) * width + 1, width))
@@ -92,11 +88,35 @@ def label_report(reports: DataFrame, dictionary: DataFrame) -> DataFrame:
         earlier = F.flatten(F.slice("examples", 1, cluster))
         return shaped_like(examples, F.size("centers") + F.size(earlier))
 
-    return reports.join(labels, "batch").select(
-        *reports.columns,
-        shaped_like(F.col("centers"), F.lit(0)).alias("center_labels"),
-        F.transform("examples", of_cluster).alias("example_labels"),
-    )
+    shaped = {
+        "center_labels": shaped_like(F.col("centers"), F.lit(0)),
+        "example_labels": F.transform("examples", of_cluster),
+    }
+    return reports.withColumns(shaped).drop("labels")
+
+
+def _label_by_join(dictionary: DataFrame, reports: DataFrame) -> DataFrame:
+    reports = materialize(reports, "reports")
+    probes = reports.select("batch", F.posexplode(_coordinates()).alias("slot", "coordinate"))
+    feature = F.get(F.lit(list(FEATURES)), F.col("slot") % len(FEATURES))
+    labelled = nearest_labels(probes.withColumn("feature", feature), dictionary)
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "label")))["label"]
+    labels = labelled.groupBy("batch").agg(in_order.alias("labels"))
+    return _shape_labels(reports.join(labels, "batch"))
+
+
+def report_labeller(
+    dictionary: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``center_labels`` and ``example_labels`` to reports, by nearest weight.
+
+    A dictionary that is measured to be small is broadcast once and serves every micro-batch.
+    A larger one is stored and joined.
+    """
+    labels = broadcast_labels(dictionary, max_broadcast_bytes)
+    if labels is None:
+        return partial(_label_by_join, materialize(dictionary, "dictionary"))
+    return lambda reports: _shape_labels(reports.withColumn("labels", labels(_coordinates())))
 
 
 def report_documents(reports: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Samples of an exact size. A seed fixes the picks, however the input is ordered or split."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.numbers import floor_div, seeded_hash
@@ -18,26 +18,38 @@ def draw_count(n: Column) -> Column:
     return capped.otherwise(floor_div(n * 3, 4)).cast("int")
 
 
-def draw_sample(
-    rows: DataFrame, by: str, key: str, seed: int = 1, sizes: DataFrame | None = None
+def attach_sample(
+    sizes: DataFrame, rows: DataFrame, by: str, key: str, seed: int = 1
 ) -> DataFrame:
-    """Independent uniform draws, with replacement, from each ``by``; adds ``draw`` and ``n``.
+    """Give each ``by`` of ``sizes``, which has ``n`` rows, an array ``sample`` of drawn rows.
 
-    Each draw picks one of ``n`` tickets, which settles which draws repeat a row. The distinct
-    tickets then go to the rows with the lowest hashes of the unique ``key``. That is the same
-    distribution as numbering all rows, but needs only a batch's top ``MAX_DRAWS``.
-    Pass ``sizes``, as ``by`` and ``n``, if they are known.
+    Draws are independent and uniform, with replacement. Each picks one of ``n`` tickets, which
+    settles which draws repeat a row. A ticket first picked by draw i then goes to the i-th row
+    by the hash of its unique ``key``. That is the same distribution as numbering all rows, but
+    needs only the top ``MAX_DRAWS`` of a batch.
     """
-    if sizes is None:
-        sizes = rows.groupBy(by).agg(F.count("*").alias("n"))
-    n = F.col("n")
-    draws = sizes.where(draw_count(n) > 0).select(
-        by, "n", F.explode(F.sequence(F.lit(1), draw_count(n))).alias("draw")
+    top = top_rows(rows, [by], [seeded_hash(seed, key), key], MAX_DRAWS)
+    row = F.struct(*(name for name in rows.columns if name != by)).alias("row")
+    pool = F.sort_array(F.collect_list(F.struct("position", row)))["row"]
+    pools = top.groupBy(by).agg(pool.alias("pool"))
+
+    def holder(ticket: Column) -> Column:
+        return F.element_at("pool", F.array_position("tickets", ticket).cast("int"))
+
+    draws = F.slice(F.sequence(F.lit(1), F.lit(MAX_DRAWS)), 1, draw_count(F.col("n")))
+    return (
+        sizes.join(pools, by)
+        .withColumn("tickets", F.transform(draws, lambda i: F.pmod(seeded_hash(seed, by, i), "n")))
+        .select(*sizes.columns, F.transform("tickets", holder).alias("sample"))
     )
-    ticket = F.pmod(seeded_hash(seed, by, "draw"), n)
-    draws = draws.withColumn("position", F.dense_rank().over(Window.partitionBy(by).orderBy(ticket)))
-    shuffled = top_rows(rows, [by], [seeded_hash(seed, key), key], MAX_DRAWS)
-    return draws.join(shuffled, [by, "position"]).drop("position")
+
+
+def draw_sample(rows: DataFrame, by: str, key: str, seed: int = 1) -> DataFrame:
+    """``attach_sample`` with one row per ``draw``, numbered from 1. The rows are read twice."""
+    samples = attach_sample(rows.groupBy(by).agg(F.count("*").alias("n")), rows, by, key, seed)
+    draws = samples.select(by, "n", F.posexplode_outer("sample").alias("index", "row"))
+    numbered = draws.where(F.col("index").isNotNull()).withColumn("draw", F.col("index") + 1)
+    return numbered.select(by, "draw", "n", "row.*")
 
 
 def first_in_order(rows: DataFrame, order: str, limit: int) -> DataFrame:

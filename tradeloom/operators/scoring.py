@@ -1,5 +1,7 @@
 """Scoring vectors with a given model, and judging how well the model still fits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,22 +27,45 @@ EXAMPLES_PER_CLUSTER = 20
 OUTLIERS_KEPT = 100
 OUTLIER_DECIMALS = 9
 
+# Distances to a model of up to this many coordinates are spelled out instead of looped over.
+UNROLLED_COORDINATES = 100
+
+
+def _with_nearest(vectors: DataFrame, squares: Column) -> DataFrame:
+    square = F.array_min("squares")
+    nearest = {
+        "cluster": index_of_smallest(F.col("squares")),
+        "square": square,
+        "distance": F.sqrt(square),
+    }
+    return vectors.withColumn("squares", squares).withColumns(nearest).drop("squares")
+
 
-def nearest_centers(vectors: DataFrame, centers: Centers | Column) -> DataFrame:
+def nearest_centers(vectors: DataFrame, centers: Centers) -> DataFrame:
     """Add the nearest ``cluster``, the lower on a tie, its ``distance`` and the ``square`` of that.
 
-    The centres are constants or a column of the row, so this needs no join and no shuffle.
+    The centres are constants of the plan, so this needs no join and no shuffle.
     """
-    measured = vectors.withColumn("squares", squared_distances(F.col("features"), centers))
-    square = F.array_min("squares")
-    nearest = {"cluster": index_of_smallest(F.col("squares")), "square": square}
-    return measured.withColumns(nearest | {"distance": F.sqrt(square)}).drop("squares")
+    if sum(map(len, centers)) > UNROLLED_COORDINATES:
+        squares = squared_distances(F.col("features"), centers_literal(centers))
+        return _with_nearest(vectors, squares)
+
+    # Over columns that cannot be null, Spark compiles the distances to bare arithmetic.
+    coordinates = {f"_x{i}": F.expr(f"coalesce(features[{i}], 0D)") for i in range(len(centers[0]))}
+
+    def square_to(center: Sequence[float]) -> str:
+        gaps = (f"({x} - {float(c)!r}D)" for x, c in zip(coordinates, center, strict=True))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    squares = F.expr(f"array({', '.join(map(square_to, centers))})")
+    return _with_nearest(vectors.withColumns(coordinates), squares).drop(*coordinates)
 
 
 def score_by_version(vectors: DataFrame, versions: DataFrame) -> DataFrame:
     """Add ``cluster`` and ``center`` under the version in force after each row's ``batch``."""
     models = versions.select(F.col("in_force_after").alias("batch"), "centers")
-    scored = nearest_centers(vectors.join(models, "batch"), F.col("centers"))
+    squares = squared_distances(F.col("features"), F.col("centers"))
+    scored = _with_nearest(vectors.join(models, "batch"), squares)
     return scored.withColumn("center", F.get("centers", "cluster")).drop("centers")
 
 

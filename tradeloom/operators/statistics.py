@@ -14,6 +14,14 @@ STATS_SCHEMA = (
     "feature string, n bigint, mean double, variance double, nonzeros bigint, "
     "lowest double, highest double"
 )
+_MEASURES = (
+    "count(*) AS n",
+    "avg(features[{i}]) AS mean",
+    "if(min(features[{i}]) < max(features[{i}]), var_samp(features[{i}]), 0D) AS variance",
+    "count_if(features[{i}] <> 0) AS nonzeros",
+    "min(features[{i}]) AS lowest",
+    "max(features[{i}]) AS highest",
+)
 BATCHES_PER_STRETCH = 100_000
 
 
@@ -22,21 +30,12 @@ def feature_summary(vectors: DataFrame, by: str, features: Sequence[str] = FEATU
 
     The variance is the sample variance, and exactly 0 where all values are equal.
     """
-
-    def describe(position: int, name: str) -> Column:
-        value = F.col("features")[position]
-        lowest, highest = F.min(value), F.max(value)
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("n"),
-            F.avg(value).alias("mean"),
-            F.when(lowest < highest, F.var_samp(value)).otherwise(0.0).alias("variance"),
-            F.count_if(value != 0).alias("nonzeros"),
-            lowest.alias("lowest"),
-            highest.alias("highest"),
+    stats = F.array(
+        *(
+            F.struct(F.lit(name).alias("feature"), *(F.expr(m.format(i=i)) for m in _MEASURES))
+            for i, name in enumerate(features)
         )
-
-    stats = F.array(*(describe(position, name) for position, name in enumerate(features)))
+    )
     return vectors.groupBy(by).agg(stats.alias("stats"))
 
 
@@ -72,6 +71,26 @@ def cumulative_stats(stats: DataFrame, by: str) -> DataFrame:
     )
 
 
+def feature_scaling(vectors: DataFrame, dimensions: int) -> tuple[list[float], list[float]]:
+    """Each feature's mean and sample standard deviation; zeros without vectors."""
+    names = [str(position) for position in range(dimensions)]
+    summary = feature_summary(vectors.withColumn("all", F.lit(True)), "all", names).first()
+    if summary is None:
+        return [0.0] * dimensions, [0.0] * dimensions
+    return [s.mean for s in summary.stats], [s.variance**0.5 for s in summary.stats]
+
+
+def standardise(
+    vectors: DataFrame, means: Sequence[float], deviations: Sequence[float]
+) -> DataFrame:
+    """Centre and scale ``features``. A feature that does not vary becomes 0."""
+    scaled = (
+        (F.col("features")[i] - mean) / deviation if deviation else F.lit(0.0)
+        for i, (mean, deviation) in enumerate(zip(means, deviations, strict=True))
+    )
+    return vectors.withColumn("features", F.array(*scaled))
+
+
 def _every_batch(messages: DataFrame, seconds: int) -> DataFrame:
     """Each ``batch`` from the first message to the last, listed in stretches of bounded length."""
     batch, step = batch_end_millis(F.col("arrival_time"), seconds), seconds * 1_000

@@ -53,15 +53,15 @@ def frequent_tokens(messages: DataFrame, share: float = 0.001) -> DataFrame:
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
     shard = (F.spark_partition_id() % SKETCH_SHARDS).alias("shard")
     shards = (
-        message_tokens(messages)
-        .select("token", shard)
+        messages.select(F.explode(tokens(F.col("value"))).alias("token"), shard)
         .groupBy("shard")
         .agg(
             F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
         )
     )
-    merged = shards.agg(
+    # Grouping by a constant gives no row for no input, where merging no sketches would fail.
+    merged = shards.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.timestamps import batch_end_millis
 from tradeloom.functions.vectors import Centers
-from tradeloom.operators.features import feature_scaling, feature_vectors, id_vectors, standardise
+from tradeloom.operators.features import feature_vectors, id_vectors
 from tradeloom.operators.kmeans import (
     CLUSTERS,
     TOLERANCE,
@@ -19,6 +19,7 @@ from tradeloom.operators.kmeans import (
 from tradeloom.operators.messages import message_vectors
 from tradeloom.operators.reports import cluster_report
 from tradeloom.operators.scoring import BASELINE_CENTERS, label_mix
+from tradeloom.operators.statistics import feature_scaling, standardise
 from tradeloom.plans.common import archive_vectors, dated_vectors, save, stored_messages
 from tradeloom.schemas import FEATURE_WEIGHTS, FEATURES, TRADES_TOPIC
 from tradeloom.sources.folders import read_output

@@ -62,8 +62,7 @@ def batch_feature_stats(spark: SparkSession, tables: str) -> DataFrame:
 def adaptive_sample(spark: SparkSession, tables: str, seed: int = 1) -> DataFrame:
     """The display sample of each five-second batch: up to 130 draws with replacement."""
     vectors = materialize(_batched_vectors(spark, tables), "vectors")
-    draws = draw_sample(vectors, "batch_end", "message_id", seed)
-    return draws.select("batch_end", "draw", "n", "message_id", "features")
+    return draw_sample(vectors, "batch_end", "message_id", seed)
 
 
 def delimited_features(

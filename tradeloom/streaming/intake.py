@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,7 +26,11 @@ from tradeloom.streaming.batches import BatchedJob
 from tradeloom.streaming.job import Schedule, StreamJob
 
 BATCH_FOLDER = "batch_end_ms"
-TEXT_SCHEMA = f"value string, {BATCH_FOLDER} bigint"
+TEXT_SCHEMA = f"value string, {BATCH_FOLDER} string"
+
+
+def _folder_time() -> Column:
+    return F.timestamp_millis(F.col(BATCH_FOLDER).cast("bigint")).alias("batch_end")
 
 
 class TradeArchive(StreamJob):
@@ -137,9 +141,8 @@ class TokenFiles(StreamJob):
 
     def lines(self) -> DataFrame:
         """``batch_end`` and ``line`` of every saved token."""
-        return self._appended("tokens", TEXT_SCHEMA, "text").select(
-            F.timestamp_millis(BATCH_FOLDER).alias("batch_end"), F.col("value").alias("line")
-        )
+        saved = self._appended("tokens", TEXT_SCHEMA, "text")
+        return saved.select(_folder_time(), F.col("value").alias("line"))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -169,6 +172,5 @@ class VectorFiles(BatchedJob):
     def vectors(self) -> DataFrame:
         """``batch_end`` and ``features`` of every written line."""
         return self._appended("vectors", TEXT_SCHEMA, "text").select(
-            F.timestamp_millis(BATCH_FOLDER).alias("batch_end"),
-            parse_vector(F.col("value"), len(FEATURES)).alias("features"),
+            _folder_time(), parse_vector(F.col("value"), len(FEATURES)).alias("features")
         )

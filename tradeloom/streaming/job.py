@@ -8,14 +8,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tradeloom.session import session_settings
+from tradeloom.session import STREAM_SETTINGS, session_settings
 from tradeloom.sources.folders import read_output
 from tradeloom.sources.versions import VersionedTable
 
-# State grows with the data, so it is kept off the heap unless the session has chosen a store.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -52,8 +48,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, schedule: Schedule = Schedule()) -> list[StreamingQuery]:
         """Start the job and return at once."""
-        store = self.spark.conf.get(STATE_STORE_SETTING, None) or ROCKSDB
-        with session_settings(self.spark, {STATE_STORE_SETTING: store}):
+        settings = {key: self.spark.conf.get(key, value) for key, value in STREAM_SETTINGS.items()}
+        with session_settings(self.spark, settings):
             return [
                 schedule.apply(writer).start(checkpointLocation=self._path(f"progress/{name}"))
                 for name, writer in self.writers(stream, schedule).items()

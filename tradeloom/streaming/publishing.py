@@ -1,7 +1,9 @@
 """Jobs that publish JSON messages: trade legs from executions, and cluster reports from trades."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,9 @@ from tradeloom.operators.messages import with_features
 from tradeloom.operators.relational import drop_copies
 from tradeloom.operators.reports import (
     cluster_report,
-    label_report,
     moments_report,
     report_documents,
+    report_labeller,
 )
 from tradeloom.schemas import REPORT_TOPIC, TABLE_SCHEMAS, TRADES_TOPIC
 from tradeloom.sources.topics import (
@@ -92,14 +94,12 @@ class MomentReports(BatchedJob):
             intake = closed.groupBy("batch").agg(F.count("*"), F.count("features"))
             for row in intake.orderBy("batch").toLocalIterator():
                 logger.info("batch ending %d ms: %d messages received, %d vectors accepted", *row)
-        self._report(with_vector(closed).drop("arrival_time"), revision)
-
-    def _report(self, vectors: DataFrame, revision: int) -> None:
-        self._publish(moments_report(vectors), revision)
-
-    def _publish(self, reports: DataFrame, revision: int) -> None:
+        reports = self._reports(with_vector(closed))
         publish_json(report_documents(reports), self.sink, self.topic, revision)
 
+    def _reports(self, vectors: DataFrame) -> DataFrame:
+        return moments_report(vectors)
+
 
 @dataclass(frozen=True, kw_only=True)
 class ClusterReports(MomentReports):
@@ -108,9 +108,12 @@ class ClusterReports(MomentReports):
     dictionary: DataFrame
     k: int = CLUSTERS
 
-    def _report(self, vectors: DataFrame, revision: int) -> None:
-        with cached(cluster_report(vectors, "message_id", self.k)) as reports:
-            self._publish(label_report(reports, self.dictionary), revision)
+    @cached_property
+    def _label(self) -> Callable[[DataFrame], DataFrame]:
+        return report_labeller(self.dictionary)
+
+    def _reports(self, vectors: DataFrame) -> DataFrame:
+        return self._label(cluster_report(vectors, "message_id", self.k))
 
 
 def run_trade_stream(
