@@ -64,14 +64,14 @@ def test_json_is_one_strict_value(check):
     broken = [None, "", " ", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":NaN}', '{"a":1,}']
     check(json_values.is_json, dict.fromkeys(objects + others, True) | dict.fromkeys(broken, False))
     is_object = dict.fromkeys(objects, True) | dict.fromkeys(others + broken, False)
-    check(lambda c: json_values.json_object(c, "a string").isNotNull(), is_object)
+    check(lambda c: json_values.json_object(c, {"a": "string"}).isNotNull(), is_object)
     check(lambda c: json_values.json_members(c).isNotNull(), is_object)
 
 
 def test_json_kinds(check):
     def kind(value):
         member = F.concat(F.lit('{"a":'), value, F.lit("}"))
-        return json_values.json_kind(json_values.json_object(member, "a variant")["a"])
+        return json_values.json_kind(json_values.json_object(member, {"a": "variant"})["a"])
 
     kinds = {"1": "bigint", "1.0": "double", "1e2": "double", str(2**63): "double", '"1"': "string"}
     check(kind, kinds | {"true": "boolean", "[]": "array", "{}": "struct", "null": None})

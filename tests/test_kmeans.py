@@ -7,11 +7,13 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import KMeansModel
 
 from tests import brute_force as slow
 from tests.support import assert_same_rows, records, stored
 from tradeloom import workspace
 from tradeloom.operators import kmeans, points
+from tradeloom.operators.ml_kmeans import fit_ml_kmeans
 from tradeloom.operators.scoring import BASELINE_CENTERS, nearest_centers
 from tradeloom.plans import clustering
 
@@ -96,6 +98,20 @@ def test_price_is_standardised(spark, larger_tables):
     assert sum(row["cost"] for row in rows) <= 1.15 * slow.best_cost(vectors, 5)
 
 
+def test_the_exported_model_loads_and_fits(spark, tables, tmp_path):
+    rows = records(clustering.export_ml_model(spark, tables, str(tmp_path)))
+    centers = [row["center"] for row in rows]
+    slow.assert_fitted(slow.matrix(slow.archived(tables)), centers, 5)
+    assert np.array_equal(KMeansModel.load(f"{tmp_path}/kmeans").clusterCenters(), centers)
+
+
+def test_separated_clusters_agree_with_pyspark_ml(spark):
+    blobs = np.random.default_rng(3).normal(np.repeat([[0, 0], [9, 0], [0, 20]], 100, axis=0), 0.1)
+    vectors = vector_frame(spark, {0: blobs})
+    theirs = [center.tolist() for center in fit_ml_kmeans(vectors, 3).clusterCenters()]
+    assert_same_rows(kmeans.fit_kmeans(vectors, 2, [3]).first().centers, theirs)
+
+
 @pytest.mark.parametrize("start", [BASELINE_CENTERS, [[0.7] * 4, [0.7] * 4, [9.0] * 4]])
 def test_refining_follows_lloyd_exactly(spark, tables, start):
     vectors, path = slow.matrix(slow.archived(tables)), [np.array(start)]

@@ -89,9 +89,9 @@ def test_messages_are_stored_in_their_inferred_schema(spark, tmp_path):
 def test_fields_beyond_the_column_limit_are_kept_as_json(spark, monkeypatch):
     monkeypatch.setattr(inference, "MAX_COLUMNS", 1)
     rows = [message(1, '{"a": 1, "b": "x"}'), message(2, '{"a": 2}')]
-    objects = inference.message_members(frame(spark, "messages", rows))
-    table = inference.inferred_table(objects, inference.infer_fields(objects))
-    assert_same_rows(records(table), [(1, '{"b":"x"}'), (2, "{}")])
+    sent = frame(spark, "messages", rows)
+    table = inference.inferred_table(sent, inference.infer_fields(sent))
+    assert_same_rows(records(table), [(1, rows[0]["value"]), (2, rows[1]["value"])])
 
 
 def test_clean_lines_are_appended(spark, larger_tables, tmp_path, caplog):

@@ -1,9 +1,11 @@
 """Strict JSON parsing and type-exact access to the parsed values."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradeloom.functions.numbers import finite
+from tradeloom.schemas import ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -37,13 +39,13 @@ def is_json(text: Column) -> Column:
     return F.coalesce((F.size(items) == 2) & (F.get(items, 1) == _END_MARKER), F.lit(False))
 
 
-def json_object(text: Column, fields: str) -> Column:
-    """The listed ``fields`` as a struct, or null unless the text is exactly one JSON object.
+def json_object(text: Column, fields: Mapping[str, str]) -> Column:
+    """The typed ``fields`` as a struct, or null unless the text is exactly one JSON object.
 
     A ``string`` field takes any value, non-text ones as JSON text. A ``variant`` field keeps the
     JSON type, for the accessors below. Fields that are not listed are skipped unbuilt.
     """
-    return _only_object(text, f"struct<{fields}, {_END} string>")
+    return _only_object(text, f"struct<{ddl({**fields, _END: 'string'})}>")
 
 
 def json_members(text: Column) -> Column:
@@ -63,12 +65,13 @@ def json_text(value: Column) -> Column:
 
 def json_integer(value: Column) -> Column:
     """A variant's value if it is a JSON integer within 64 bits, otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("bigint"))
 
 
 def json_number(value: Column) -> Column:
     """A variant's value if it is a JSON number that a double can hold, otherwise null."""
-    return finite(F.when(json_kind(value).isin("bigint", "double"), value.try_cast("double")))
+    # As JSON, only such a number is bare digits. This is also faster than casting the variant.
+    return F.to_json(value).try_cast("double")
 
 
 def joined_values(document: Column, key: str) -> Column:

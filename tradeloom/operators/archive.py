@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.encoding import institution
+from tradeloom.functions.encoding import institution, weight_text
 from tradeloom.functions.numbers import is_finite, to_number
 from tradeloom.functions.text import has_text
 from tradeloom.functions.timestamps import (
@@ -19,7 +19,7 @@ from tradeloom.functions.timestamps import (
     millis_between,
 )
 from tradeloom.operators.reference import INSTRUMENT, usable_symbols
-from tradeloom.operators.relational import first_per_key
+from tradeloom.operators.relational import compute_once, first_per_key
 from tradeloom.schemas import BUY, SELL, WIRE_FIELDS
 
 TURNOVER_DIMENSIONS = ("exchange", "country", "type", "category")
@@ -110,6 +110,35 @@ def reconciled_trades(legs: DataFrame) -> DataFrame:
     return trades.select("first_row_id", "trade_time", *INSTRUMENT, "legs", status.alias("status"))
 
 
+def misnamed_legs(legs: DataFrame) -> DataFrame:
+    """The legs whose banks disagree with their weights, and the banks that their twin names.
+
+    A twin is the trade's first leg of the other side with sound names and mirrored weights. The
+    repaired names and ``twin_row_id`` are null where there is none.
+    """
+    roles = ("party", "counterparty")
+    weights = {f"{role}_weight": to_number(F.col(f"{role}_weight")) for role in roles}
+    party_fits, counterparty_fits = (
+        weight_text(institution(F.col(role))).cast("double") == sent
+        for role, sent in zip(roles, weights.values())
+    )
+    sided = _filled(legs, *TRADE_KEY, *roles).where(F.col("side").isin(BUY, SELL))
+    judged = _filled(compute_once(sided, sound=party_fits & counterparty_fits, **weights), *weights)
+    mirrored = judged.where("sound").select(
+        *TRADE_KEY,
+        F.when(F.col("side") == BUY, SELL).otherwise(BUY).alias("side"),
+        F.col("counterparty_weight").alias("party_weight"),
+        F.col("party_weight").alias("counterparty_weight"),
+        F.col("counterparty").alias("repaired_party"),
+        F.col("party").alias("repaired_counterparty"),
+        F.col("row_id").alias("twin_row_id"),
+    )
+    match = [*TRADE_KEY, "side", *weights]
+    twins = first_per_key(mirrored, match, "twin_row_id")
+    repaired = judged.where(~F.col("sound")).join(twins, match, "left")
+    return repaired.select("row_id", *roles, *mirrored.columns[len(match) :])
+
+
 def daily_positions(legs: DataFrame) -> DataFrame:
     """Per bank, instrument and day: volume ``bought`` and ``sold``, and the ``net_position``."""
     holding = ["party", *INSTRUMENT]

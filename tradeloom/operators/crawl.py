@@ -20,7 +20,7 @@ BANK_CELLS = ("name", "city", "branch", "swift")
 
 
 def _result_array(name: str, element_type: str) -> Column:
-    fields = f"query struct<results struct<{name} array<{element_type}>>>"
+    fields = {"query": f"struct<results struct<{name} array<{element_type}>>>"}
     return json_object(F.col("body"), fields)["query"]["results"][name]
 
 
@@ -80,8 +80,8 @@ def table_banks(tables: DataFrame) -> DataFrame:
     rows = tables.select("seq", "path", F.explode("rows").alias("row"))
     cells = compute_once(
         rows,
-        typed=json_object(F.col("row"), "td array<variant>")["td"],
-        text=json_object(F.col("row"), "td array<string>")["td"],
+        typed=json_object(F.col("row"), {"td": "array<variant>"})["td"],
+        text=json_object(F.col("row"), {"td": "array<string>"})["td"],
     )
 
     def cell(position: int) -> Column:
@@ -98,11 +98,8 @@ def table_banks(tables: DataFrame) -> DataFrame:
 
 def bank_directory(responses: DataFrame) -> DataFrame:
     """The banks in the newest table of each listed page, under that page's country."""
-    pages = page_list(page_links(responses)).groupBy("path", "country").count()
     banks = table_banks(last_per_key(fetched_tables(responses), ["path"], "seq"))
-    listings = pages.join(banks, "path")
-    repeats = F.explode(F.sequence(F.lit(1), "count"))
-    return listings.select(*BANK_FIELDS, repeats).select(*BANK_FIELDS)
+    return page_list(page_links(responses)).join(banks, "path").select(*BANK_FIELDS)
 
 
 def page_depths(responses: DataFrame) -> DataFrame:

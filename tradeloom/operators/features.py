@@ -44,6 +44,19 @@ def feature_vectors(legs: DataFrame, columns: Sequence[str] = FEATURE_WEIGHTS) -
     return with_vector(attach_vector(legs, F.array(*coordinates)))
 
 
+def counted_vectors(legs: DataFrame, *by: str) -> DataFrame:
+    """``feature_vectors`` with equal rows of ``by`` merged into one that has their ``count``.
+
+    Weights repeat heavily and are slow to parse, so totals are several times cheaper this way.
+    """
+    return feature_vectors(legs.groupBy(*by, *FEATURE_WEIGHTS).count()).drop(*FEATURE_WEIGHTS)
+
+
+def multiplicity(vectors: DataFrame) -> Column:
+    """How many vectors a row stands for: its ``count`` if it has one, otherwise 1."""
+    return F.col("count") if "count" in vectors.columns else F.lit(1)
+
+
 def id_vectors(legs: DataFrame) -> DataFrame:
     """The legs with a party, counterparty and currency id, with those ids as ``features``."""
     texts = (institution(F.col("party")), institution(F.col("counterparty")), F.col("currency"))

@@ -5,12 +5,12 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.json_values import json_kind, json_members
+from tradeloom.functions.json_values import json_kind, json_members, json_object
 from tradeloom.operators.relational import compute_once
 
 # A sender that puts data in its field names must not produce an unbounded schema.
 MAX_COLUMNS = 1_000
-OTHER_FIELDS = "_other_fields"
+WHOLE_MESSAGE = "_message"
 
 _UNSTORABLE = re.compile(r"`[^`]*`|OBJECT<>?|\b(?:VOID|VARIANT)\b(?!:)|DECIMAL\(\d+,\d+\)")
 
@@ -22,20 +22,15 @@ def _last_of_each_name(members: Column) -> Column:
     return F.when(has_repeats, F.map_from_entries(last)).otherwise(members)
 
 
-def message_members(messages: DataFrame) -> DataFrame:
-    """One ``members`` map per message that is a JSON object; of a repeated name the last counts."""
-    parsed = compute_once(messages, members=json_members(F.col("value")))
-    objects = parsed.where(F.col("members").isNotNull())
-    return objects.select(_last_of_each_name(F.col("members")).alias("members"))
-
-
-def infer_fields(objects: DataFrame) -> DataFrame:
-    """Per field name: ``inferred_type``, how often it is ``filled`` and its ``nested_type``.
+def infer_fields(messages: DataFrame) -> DataFrame:
+    """Per field of the JSON objects: ``inferred_type``, how often ``filled``, and ``nested_type``.
 
     Integers widen to ``double`` beside other numbers. Any other mix, and a field that is only ever
-    null, is ``string``.
+    null, is ``string``. Of a name repeated within an object, the last value counts.
     """
-    values = objects.select(F.explode("members").alias("field", "value"))
+    objects = compute_once(messages, members=json_members(F.col("value")))
+    members = _last_of_each_name(F.col("members"))
+    values = objects.select(F.explode(members).alias("field", "value"))
     values = values.withColumn("kind", json_kind(F.col("value")))
     nested = F.when(F.col("kind").isin("array", "struct"), F.col("value"))
     fields = values.groupBy("field").agg(
@@ -65,19 +60,19 @@ def _storable(nested_type: str) -> str:
     return _UNSTORABLE.sub(restate, nested_type)
 
 
-def inferred_table(objects: DataFrame, fields: DataFrame) -> DataFrame:
-    """The objects with one typed column per field of ``infer_fields``.
+def inferred_table(messages: DataFrame, fields: DataFrame) -> DataFrame:
+    """The JSON objects with one typed column per field of ``infer_fields``.
 
-    Beyond the ``MAX_COLUMNS`` best-filled fields, the rest stay together as JSON in one column.
+    If there are more than ``MAX_COLUMNS``, the best-filled get one and the message is kept whole.
+    Names that differ only in case need a case-sensitive session.
     """
-    chosen = fields.orderBy(F.desc("filled"), "field").limit(MAX_COLUMNS + 1).collect()
-    columns = []
-    for field in sorted(chosen[:MAX_COLUMNS]):
-        is_nested = field.inferred_type in ("array", "struct")
-        kind = _storable(field.nested_type) if is_nested else field.inferred_type
-        columns.append(F.col("members")[field.field].try_cast(kind).alias(field.field))
-    if not 0 < len(chosen) <= MAX_COLUMNS:
-        named = [field.field for field in chosen[:MAX_COLUMNS]]
-        others = F.map_filter("members", lambda name, _: ~name.isin(named))
-        columns.append(F.to_json(others).alias(OTHER_FIELDS))
-    return objects.select(*columns)
+    best_filled = fields.orderBy(F.desc("filled"), "field").limit(MAX_COLUMNS + 1).collect()
+    kinds = {
+        name: _storable(nested_type) if kind in ("array", "struct") else kind
+        for name, kind, _, nested_type in sorted(best_filled[:MAX_COLUMNS])
+    }
+    parsed = compute_once(messages, typed=json_object(F.col("value"), kinds))
+    columns = [F.col("typed")[name].alias(name) for name in kinds]
+    if not 0 < len(best_filled) <= MAX_COLUMNS:
+        columns.append(F.col("value").alias(WHOLE_MESSAGE))
+    return parsed.where(F.col("typed").isNotNull()).select(*columns)

@@ -25,10 +25,29 @@ def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
         return sum((x - c[:, None]) ** 2 for x, c in zip(points, centers.T, strict=True))
 
 
+def _nearest_clusters(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Each point's nearest centre, the lower on a tie.
+
+    One matrix product ranks all centres, several times faster than ``squared_distances``, which
+    then only settles the points whose best centres are too close for the product's precision.
+    """
+    norms = (centers * centers).sum(axis=1)
+    ranks = (-2 * centers) @ points
+    ranks += norms[:, None]
+    margin = 1e-12 * ((points * points).sum(axis=0) + norms.max())
+    is_best = ranks <= ranks.min(axis=0) + margin
+    tally = np.array([np.arange(len(centers)), np.ones(len(centers))], np.float32)
+    clusters, contenders = (tally @ is_best.astype(np.float32)).astype(np.intp)
+    if (unsure := contenders != 1).any():
+        clusters[unsure] = squared_distances(points[:, unsure], centers).argmin(axis=0)
+    return clusters
+
+
 def summarise(points: np.ndarray, counts: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """The totals of the points nearest each centre, ties going to the lower cluster."""
-    squares = squared_distances(points, centers)
-    nearest, square = squares.argmin(axis=0), squares.min(axis=0)
+    """The totals of the points nearest each centre."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        nearest = _nearest_clusters(points, centers)
+        square = sum((x - c[nearest]) ** 2 for x, c in zip(points, centers.T))
     columns = (1.0, square, np.sqrt(square), *points)
     return np.stack([np.bincount(nearest, counts * c, len(centers)) for c in columns], axis=1)
 

@@ -31,7 +31,6 @@ from tradeloom.schemas import (
     TRADE_FIELDS,
     WEIGHTS,
     WIRE_FIELDS,
-    ddl,
 )
 
 REQUIRED_FIELDS = ("price", *FEATURE_WEIGHTS)
@@ -49,7 +48,7 @@ def drop_empty_messages(messages: DataFrame) -> DataFrame:
 
 def _trade_struct(text: Iterable[str], variants: Iterable[str]) -> Column:
     fields = {**dict.fromkeys(text, "string"), **dict.fromkeys(variants, "variant")}
-    return json_object(F.col("value"), ddl(fields))
+    return json_object(F.col("value"), fields)
 
 
 def json_trades(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradeloom.operators import kernels
+from tradeloom.operators.features import multiplicity
 from tradeloom.schemas import ddl
 from tradeloom.workspace import cached
 
@@ -89,6 +90,6 @@ def distinct_points(vectors: DataFrame, dimensions: int, by: str | None = None)
     """
     batch = (F.col(by) if by else F.lit(0)).cast("bigint").alias("batch")
     coordinates = (F.col("features")[i].alias(f"x{i}") for i in range(dimensions))
-    counted = vectors.groupBy(batch, *coordinates).count().sortWithinPartitions("batch")
-    with cached(counted) as frame:
+    counted = vectors.groupBy(batch, *coordinates).agg(F.sum(multiplicity(vectors)).alias("count"))
+    with cached(counted.sortWithinPartitions("batch")) as frame:
         yield Points(frame)

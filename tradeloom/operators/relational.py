@@ -49,8 +49,8 @@ def top_rows(
 ) -> DataFrame:
     """The first ``limit`` rows of each key, with their ``position`` from 1.
 
-    Each task keeps its own best rows and each shard of tasks the best of those, so the final
-    ranking of a key sees at most ``limit * RANKING_SHARDS`` rows however large the key is.
+    Shards of tasks are ranked first, so the final ranking of a key sees at most
+    ``limit * RANKING_SHARDS`` rows. Up to a limit of 1000, Spark also cuts before the shuffle.
     """
 
     def best(rows: DataFrame, *group: str) -> DataFrame:

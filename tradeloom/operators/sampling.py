@@ -52,14 +52,9 @@ def draw_sample(rows: DataFrame, by: str, key: str, seed: int = 1) -> DataFrame:
     return numbered.select(by, "draw", "n", "row.*")
 
 
-def first_in_order(rows: DataFrame, order: str, limit: int) -> DataFrame:
-    """The first ``limit`` rows by ``order``, with their ``position`` from 1."""
-    kept = rows.orderBy(order).limit(limit)
-    ordered = F.sort_array(F.collect_list(F.struct(F.col(order).alias("rank"), *rows.columns)))
-    numbered = kept.agg(ordered.alias("rows")).select(F.posexplode("rows").alias("index", "row"))
-    return numbered.select((F.col("index") + 1).alias("position"), "row.*").drop("rank")
-
-
 def sample_rows(rows: DataFrame, n: int, key: str, seed: int = 1) -> DataFrame:
-    """``n`` rows without replacement, or all if there are no more, numbered in ``key`` order."""
-    return first_in_order(rows.orderBy(seeded_hash(seed, key), key).limit(n), key, n)
+    """``n`` rows without replacement, or all if fewer, with their ``position`` in ``key`` order."""
+    picked = rows.orderBy(seeded_hash(seed, key), key).limit(n)
+    in_order = F.sort_array(F.collect_list(F.struct(key, F.struct("*").alias("row"))))["row"]
+    numbered = picked.agg(in_order.alias("rows")).select(F.posexplode("rows").alias("index", "row"))
+    return numbered.select((F.col("index") + 1).alias("position"), "row.*")

@@ -1,4 +1,7 @@
-"""Scoring vectors with a given model, and judging how well the model still fits."""
+"""Scoring vectors with a given model, and judging how well the model still fits.
+
+Operators that only sum also take the ``counted_vectors`` of a table.
+"""
 
 from collections.abc import Sequence
 
@@ -13,6 +16,7 @@ from tradeloom.functions.vectors import (
     squared_distances,
 )
 from tradeloom.operators.archive import QUANTILE_ACCURACY
+from tradeloom.operators.features import multiplicity
 from tradeloom.operators.relational import top_rows
 
 # The model that jobs use unless they are given one: five centres over the four trade features.
@@ -71,10 +75,11 @@ def score_by_version(vectors: DataFrame, versions: DataFrame) -> DataFrame:
 
 def cluster_sizes(vectors: DataFrame, centers: Centers, by: str) -> DataFrame:
     """Per ``by`` and cluster, empty ones included: size, cost, mean distance and ``total_cost``."""
+    count = multiplicity(vectors)
     measures = F.struct(
-        F.count("*").alias("size"),
-        F.sum("square").alias("cost"),
-        F.avg("distance").alias("mean_distance"),
+        F.sum(count).alias("size"),
+        F.sum(count * F.col("square")).alias("cost"),
+        (F.sum(count * F.col("distance")) / F.sum(count)).alias("mean_distance"),
     )
     filled = nearest_centers(vectors, centers).groupBy(by, "cluster").agg(measures.alias("fit"))
     groups = filled.groupBy(by).agg(
@@ -96,10 +101,8 @@ def cluster_sizes(vectors: DataFrame, centers: Centers, by: str) -> DataFrame:
 def first_examples(
     vectors: DataFrame, centers: Centers, by: str, order: list[str], cap: int = EXAMPLES_PER_CLUSTER
 ) -> DataFrame:
-    """The first ``cap`` rows per ``by`` and cluster, with their ``position`` and its ``size``."""
-    assigned = nearest_centers(vectors.select(by, *order, "features"), centers)
-    sizes = assigned.groupBy(by, "cluster").agg(F.count("*").alias("size"))
-    return top_rows(assigned, [by, "cluster"], order, cap).join(sizes, [by, "cluster"])
+    """The first ``cap`` rows per ``by`` and cluster, with their ``position``."""
+    return top_rows(nearest_centers(vectors, centers), [by, "cluster"], order, cap)
 
 
 def farthest_rows(
@@ -112,11 +115,12 @@ def farthest_rows(
 
 def center_drift(vectors: DataFrame, centers: Centers, by: str) -> DataFrame:
     """Per ``by`` and cluster: its ``mean``, and how far that is from the model and the last one."""
-    mean = F.array(*(F.avg(F.col("features")[i]) for i in range(len(centers[0]))))
+    count, features = multiplicity(vectors), F.col("features")
+    mean = F.array(*(F.sum(count * features[i]) / F.sum(count) for i in range(len(centers[0]))))
     means = (
         nearest_centers(vectors, centers)
         .groupBy(by, "cluster")
-        .agg(F.count("*").alias("size"), mean.alias("mean"))
+        .agg(F.sum(count).alias("size"), mean.alias("mean"))
     )
     history = Window.partitionBy("cluster").orderBy(by)
 
@@ -150,7 +154,7 @@ def label_mix(vectors: DataFrame, centers: Centers, label: str) -> DataFrame:
     counts = (
         nearest_centers(vectors.fillna({label: ""}), centers)
         .groupBy("cluster", label)
-        .agg(F.count("*").alias("legs"))
+        .agg(F.sum(multiplicity(vectors)).alias("legs"))
     )
     sizes = counts.groupBy("cluster").agg(F.sum("legs").alias("size"))
     by_cluster = sizes.agg(F.map_from_entries(F.collect_list(F.struct("cluster", "size"))))

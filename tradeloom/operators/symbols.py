@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.json_values import json_object
 from tradeloom.functions.text import capitalise, null_if_empty
-from tradeloom.operators.relational import compute_once, distinct_keys, last_per_key
+from tradeloom.operators.relational import compute_once, distinct_keys, last_per_key, top_rows
 from tradeloom.schemas import MARKET_FIELDS, SYMBOL_FIELDS, ddl
 
 # The characters that a field of a raw symbol list may hold.
@@ -55,6 +55,18 @@ def unquoted_symbols(candidates: DataFrame, done: DataFrame) -> DataFrame:
     return candidates.join(distinct_keys(done, "symbol"), "symbol", "left_anti")
 
 
+def work_lists(
+    lines: DataFrame, done: DataFrame, limits: Mapping[str, int] = REQUEST_LIMITS
+) -> DataFrame:
+    """The first unquoted candidates of each ``work_list``, up to its limit, with their ``position``."""
+    list_of = {kind: name for name in limits for kind in WORK_LIST_TYPES[name]}
+    waiting = unquoted_symbols(quote_candidates(lines, list(list_of)), done)
+    listed = waiting.withColumn("work_list", F.col("type")).replace(list_of, subset="work_list")
+    limit = F.coalesce(*(F.when(F.col("work_list") == name, n) for name, n in limits.items()))
+    first = top_rows(listed, ["work_list"], ["line_id"], max(limits.values()))
+    return first.where(F.col("position") <= limit)
+
+
 def mark_present(candidates: DataFrame, done: DataFrame) -> DataFrame:
     """Every candidate, with ``present`` telling whether its symbol is in ``done``."""
     known = distinct_keys(done, "symbol").withColumn("present", F.lit(True))
@@ -87,7 +99,7 @@ def quote_history(responses: DataFrame) -> DataFrame:
     The price is the fifty-day average, or else the last trade. Empty values become null.
     """
     quote_type = f"struct<{ddl(dict.fromkeys(QUOTE_FIELDS, 'string'))}>"
-    body = json_object(F.col("body"), f"query struct<results struct<quote {quote_type}>>")
+    body = json_object(F.col("body"), {"query": f"struct<results struct<quote {quote_type}>>"})
     parsed = compute_once(responses, quote=body["query"]["results"]["quote"])
     currency, average, last_trade, *others = (
         null_if_empty(F.col("quote")[name]) for name in QUOTE_FIELDS

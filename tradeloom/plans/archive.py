@@ -47,6 +47,11 @@ def reconcile_legs(spark: SparkSession, tables: str) -> DataFrame:
     return archive.reconciled_trades(_legs(spark, tables))
 
 
+def repair_misnamed_legs(spark: SparkSession, tables: str) -> DataFrame:
+    """The right banks for legs that were sent with wrong names, which would distort positions."""
+    return archive.misnamed_legs(read_table(spark, tables, "trade_legs", spread=True))
+
+
 def net_positions(spark: SparkSession, tables: str) -> DataFrame:
     """What each bank bought and sold of each instrument per day, and its running position."""
     return archive.daily_positions(_legs(spark, tables))

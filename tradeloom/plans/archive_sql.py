@@ -1,7 +1,7 @@
 """The results of the archive plans, stated in DuckDB SQL."""
 
 from tradeloom.plans.archive import LEGS_BY_BANK_COUNTRY_AND_SUPERVISOR
-from tradeloom.plans.common_sql import USABLE_SYMBOLS, number, utc
+from tradeloom.plans.common_sql import USABLE_SYMBOLS, number, utc, weight
 from tradeloom.schemas import WIRE_FIELDS
 
 _DISTINCT = "(SELECT DISTINCT * EXCLUDE (row_id, arrival_time) FROM trade_legs)"
@@ -36,6 +36,25 @@ SELECT * EXCLUDE (l), len(l) AS legs,
 FROM trades
 """
 
+REPAIR_MISNAMED_LEGS = f"""
+WITH legs AS (
+    SELECT *, own = {weight("party[:4]")}::DOUBLE AND other = {weight("counterparty[:4]")}::DOUBLE
+              AS sound
+    FROM (
+        SELECT row_id, trade_time, exchange, symbol, price, volume, side, party, counterparty,
+               {number("party_weight")} AS own, {number("counterparty_weight")} AS other
+        FROM trade_legs WHERE side IN ('B', 'S')
+    ) WHERE COLUMNS(*) IS NOT NULL
+)
+SELECT leg.row_id, leg.party, leg.counterparty, twin.counterparty AS repaired_party,
+       twin.party AS repaired_counterparty, twin.row_id AS twin_row_id
+FROM legs leg LEFT JOIN legs twin
+  ON twin.sound AND twin.side <> leg.side AND twin.own = leg.other AND twin.other = leg.own
+ AND twin.trade_time = leg.trade_time AND twin.exchange = leg.exchange
+ AND twin.symbol = leg.symbol AND twin.price = leg.price AND twin.volume = leg.volume
+WHERE NOT leg.sound QUALIFY 1 = rank() OVER (PARTITION BY leg.row_id ORDER BY twin.row_id)
+"""
+
 NET_POSITIONS = f"""
 SELECT *, (sum(bought - sold) OVER holding)::BIGINT AS net_position FROM (
     SELECT party, exchange, symbol, trade_date, sum(if(side = 'B', volume, 0))::BIGINT AS bought,

@@ -17,14 +17,15 @@ from tradeloom.operators.kmeans import (
     refine_model,
 )
 from tradeloom.operators.messages import message_vectors
+from tradeloom.operators.ml_kmeans import fit_ml_kmeans
 from tradeloom.operators.reports import cluster_report
 from tradeloom.operators.scoring import BASELINE_CENTERS, label_mix
 from tradeloom.operators.statistics import feature_scaling, standardise
-from tradeloom.plans.common import archive_vectors, dated_vectors, save, stored_messages
+from tradeloom.plans.common import archive_counts, dated_vectors, save, stored_messages
 from tradeloom.schemas import FEATURE_WEIGHTS, FEATURES, TRADES_TOPIC
 from tradeloom.sources.folders import read_output
 from tradeloom.sources.tables import read_table
-from tradeloom.workspace import cached, new_folder
+from tradeloom.workspace import cached, frame_from_rows, materialize, new_folder
 
 # Who traded what with whom, as opposed to where.
 RELATIONSHIP_WEIGHTS = ("party_weight", "counterparty_weight", "symbol_weight", "currency_weight")
@@ -70,13 +71,13 @@ def choose_cluster_count(
 ) -> DataFrame:
     """Cost and mean distance of models of several sizes, to choose the number of clusters."""
     ks = sorted(ks)
-    models = fit_kmeans(archive_vectors(spark, tables), len(FEATURES), ks, attempts=2)
+    models = fit_kmeans(archive_counts(spark, tables), len(FEATURES), ks, attempts=2)
     return models.select(F.get(F.lit(ks), "run").alias("k"), "centers", "cost", "score", "n")
 
 
 def cluster_category_mix(spark: SparkSession, tables: str, k: int = CLUSTERS) -> DataFrame:
     """Cluster the archive and show which product categories make up each cluster."""
-    vectors = archive_vectors(spark, tables)
+    vectors = materialize(archive_counts(spark, tables, "category"), "vectors")
     model = fit_kmeans(vectors, len(FEATURES), [k]).first()
     mix = label_mix(vectors, model.centers if model else BASELINE_CENTERS, "category")
     return mix.withColumnRenamed("label_legs", "category_legs")
@@ -100,11 +101,23 @@ def kmeans_with_price(
     return save(clusters, out or new_folder(spark, "model"), "model")
 
 
+def export_ml_model(
+    spark: SparkSession, tables: str, out: str | None = None, k: int = CLUSTERS
+) -> DataFrame:
+    """Fit the archive with ``pyspark.ml`` and save a model that other Spark programs can load."""
+    model = fit_ml_kmeans(archive_counts(spark, tables), k)
+    if model:
+        model.save(f"{out or new_folder(spark, 'model')}/kmeans")
+    centers = enumerate(model.clusterCenters() if model else ())
+    rows = ({"cluster": cluster, "center": center.tolist()} for cluster, center in centers)
+    return frame_from_rows(spark, rows, "cluster int, center array<double>")
+
+
 def refine_centers(
     spark: SparkSession, tables: str, out: str | None = None, centers: Centers = BASELINE_CENTERS
 ) -> DataFrame:
     """Retrain a model from its own centres, so that cluster numbers keep their meaning."""
-    clusters = cluster_centers(refine_model(archive_vectors(spark, tables), centers)).select(
+    clusters = cluster_centers(refine_model(archive_counts(spark, tables), centers)).select(
         "cluster", "center", "size", "cost", F.col("iterations").alias("rounds")
     )
     return save(clusters, out or new_folder(spark, "model"), "model")

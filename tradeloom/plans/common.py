@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.operators.features import feature_vectors
+from tradeloom.operators.features import counted_vectors, feature_vectors
 from tradeloom.operators.legs import ReferenceData
 from tradeloom.sources.tables import read_table, table_path
 from tradeloom.sources.topics import count_messages, read_topic_stream, read_topics
@@ -47,6 +47,16 @@ def dated_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return archive_vectors(spark, tables).where(F.col("trade_date").isNotNull())
 
 
+def archive_counts(spark: SparkSession, tables: str, *by: str) -> DataFrame:
+    """The archive's distinct feature vectors per ``by``, counted."""
+    return counted_vectors(read_table(spark, tables, "trade_legs"), *by)
+
+
+def dated_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The distinct feature vectors of each trade date, counted."""
+    return archive_counts(spark, tables, "trade_date").where(F.col("trade_date").isNotNull())
+
+
 def save(frame: DataFrame, out: str, name: str) -> DataFrame:
     """Store a new revision of the table ``name`` in ``out``, and return it as stored."""
     return VersionedTable(frame.sparkSession, f"{out}/{name}").write(frame)

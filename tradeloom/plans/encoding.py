@@ -15,6 +15,7 @@ from tradeloom.operators.dictionary import (
 )
 from tradeloom.operators.features import (
     currency_buckets,
+    encode_weights,
     labeled_id_vectors,
     with_line_features,
     with_vector,
@@ -23,7 +24,7 @@ from tradeloom.operators.features import (
 from tradeloom.operators.reference import largest_ids
 from tradeloom.operators.scoring import BASELINE_CENTERS
 from tradeloom.plans.common import save
-from tradeloom.schemas import FEATURES
+from tradeloom.schemas import FEATURES, WEIGHTS
 from tradeloom.sources.tables import read_table
 from tradeloom.workspace import frame_from_rows, materialize, new_folder
 
@@ -84,6 +85,14 @@ def currency_bucket_shares(
     return currency_buckets(read_table(spark, tables, "trade_legs"), keep)
 
 
+def reencode_archive(
+    spark: SparkSession, tables: str, keep: Sequence[str] = KEPT_CURRENCIES
+) -> DataFrame:
+    """Fresh weights for every archived leg, to train on sound ones or on other currency buckets."""
+    legs = read_table(spark, tables, "trade_legs", spread=True)
+    return encode_weights(legs, keep).select("row_id", *WEIGHTS)
+
+
 def audit_wire_weights(spark: SparkSession, tables: str) -> DataFrame:
     """The archived weights that disagree with the names sent beside them."""
     return wrong_weights(read_table(spark, tables, "trade_legs", spread=True))

@@ -83,6 +83,14 @@ FROM (
 )
 """
 
+REENCODE_ARCHIVE = f"""
+SELECT row_id, {weight("party[:4]")} AS party_weight,
+       {weight("counterparty[:4]")} AS counterparty_weight, {weight("exchange")} AS exchange_weight,
+       {weight("country")} AS country_weight, {weight("symbol")} AS symbol_weight,
+       {weight(bucket("currency"))} AS currency_weight
+FROM trade_legs
+"""
+
 AUDIT_WIRE_WEIGHTS = f"""
 WITH weights AS (
     SELECT row_id, unnest({list(WEIGHTS)}) AS field, unnest([{", ".join(WEIGHTS)}]) AS sent,

@@ -46,6 +46,14 @@ def publish_trade_legs(
     )
 
 
+def enrich_executions(spark: SparkSession, tables: str) -> DataFrame:
+    """Tradable executions with their banks' countries and their instrument: one row per trade."""
+    return tradable_executions(_looked_up(spark, tables)).select(
+        *read_table(spark, tables, "executions").columns,
+        *("party_country", "counterparty_country", "currency", "type", "category", "unit"),
+    )
+
+
 def unmatched_executions(spark: SparkSession, tables: str) -> DataFrame:
     """The executions that fail a lookup or check, with every reason, for the desk to correct."""
     problems = execution_problems(_looked_up(spark, tables))

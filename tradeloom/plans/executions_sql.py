@@ -14,7 +14,8 @@ from tradeloom.plans.encoding_sql import ID_MAXIMA
 from tradeloom.schemas import MAXIMA
 
 _LEGS = f"""(
-    SELECT legs.*, bank.country, currency, type, category, unit FROM (
+    SELECT legs.*, bank.country, other.country AS other_country,
+           currency, type, category, unit FROM (
         SELECT *, 0 AS leg FROM executions WHERE side IN ('B', 'S')
         UNION
         SELECT * REPLACE (counterparty AS party, party AS counterparty,
@@ -39,6 +40,13 @@ SELECT execution_id, leg, strftime({utc("l.trade_time")}, '%Y-%m-%d') AS trade_d
 FROM {_LEGS} l LEFT JOIN ccps ON bic_code = l.ccp
 """
 
+ENRICH_EXECUTIONS = f"""
+SELECT execution_id, {utc("trade_time")} AS trade_time, party, counterparty, bic_code AS ccp,
+       exchange, symbol, side, price, volume, country AS party_country,
+       other_country AS counterparty_country, upper(currency) AS currency, type, category, unit
+FROM {_LEGS} l LEFT JOIN ccps ON bic_code = l.ccp WHERE leg = 0
+"""
+
 UNMATCHED_EXECUTIONS = f"""
 SELECT *, reasons <> ['ccp'] AS blocked FROM (
     SELECT DISTINCT execution_id, list_filter([

@@ -12,7 +12,7 @@ from tradeloom.operators.features import (
     with_delimited_features,
     with_vector,
 )
-from tradeloom.operators.inference import infer_fields, inferred_table, message_members
+from tradeloom.operators.inference import infer_fields, inferred_table
 from tradeloom.operators.messages import message_vectors, rejected_messages, spec_violations
 from tradeloom.operators.sampling import draw_sample
 from tradeloom.operators.statistics import feature_stats, intake_counts
@@ -47,10 +47,10 @@ def validate_trades(spark: SparkSession, tables: str) -> DataFrame:
 def infer_message_schema(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The fields that senders really use, with their types; stores the messages in that schema."""
     out = out or new_folder(spark, "inferred")
-    objects = message_members(stored_messages(spark, tables, TRADES_TOPIC))
-    fields = save(infer_fields(objects), out, "fields")
+    trades = stored_messages(spark, tables, TRADES_TOPIC)
+    fields = save(infer_fields(trades), out, "fields")
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        save(inferred_table(objects, fields), out, "trades")
+        save(inferred_table(trades, fields), out, "trades")
     return fields.drop("nested_type")
 
 

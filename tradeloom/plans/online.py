@@ -12,7 +12,7 @@ from tradeloom.operators.features import (
 from tradeloom.operators.messages import with_features
 from tradeloom.operators.online_kmeans import Forgetting, OnlineKMeans
 from tradeloom.operators.scoring import BASELINE_CENTERS
-from tradeloom.plans.common import archive_vectors, message_stream, to_end_of_log
+from tradeloom.plans.common import archive_counts, message_stream, to_end_of_log
 from tradeloom.schemas import DELIMITED_TOPIC, FEATURES, TEST_TOPIC, TRADES_TOPIC
 from tradeloom.sources.tables import read_table, stream_table
 from tradeloom.streaming.job import Schedule
@@ -115,7 +115,7 @@ def train_archive_score_stream(
 ) -> DataFrame:
     """Train once on the archive, then classify live trades with the saved model."""
     job = FixedModelScoring(spark, out or new_folder(spark, "scores"))
-    job.train_once(archive_vectors(spark, tables), len(FEATURES), k)
+    job.train_once(archive_counts(spark, tables), len(FEATURES), k)
     scores = job.run(with_features(message_stream(spark, tables, TRADES_TOPIC))).scores()
     centers = centers_literal(job.centers()).cast("array<array<double>>").alias("centers")
     return scores.select("message_id", "features", centers, "cluster", "distance")

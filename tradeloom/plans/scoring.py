@@ -14,7 +14,7 @@ from tradeloom.operators.scoring import (
     first_examples,
     nearest_centers,
 )
-from tradeloom.plans.common import archive_vectors, dated_vectors
+from tradeloom.plans.common import archive_vectors, dated_counts, dated_vectors
 
 
 def assign_clusters(
@@ -29,7 +29,7 @@ def daily_cluster_sizes(
     spark: SparkSession, tables: str, centers: Centers = BASELINE_CENTERS
 ) -> DataFrame:
     """How well a model fits each trading day: size, squared error and mean distance per cluster."""
-    sizes = cluster_sizes(dated_vectors(spark, tables), centers, "trade_date")
+    sizes = cluster_sizes(dated_counts(spark, tables), centers, "trade_date")
     return sizes.withColumnRenamed("total_cost", "day_cost")
 
 
@@ -42,7 +42,9 @@ def cluster_examples(
     """The first trades to arrive in each cluster on each day, to show what a cluster holds."""
     vectors = dated_vectors(spark, tables)
     examples = first_examples(vectors, centers, "trade_date", ["arrival_time", "row_id"], cap)
-    return examples.select("trade_date", "cluster", "position", "row_id", "features", "size")
+    sizes = cluster_sizes(dated_counts(spark, tables), centers, "trade_date")
+    sized = examples.join(sizes, ["trade_date", "cluster"])
+    return sized.select("trade_date", "cluster", "position", "row_id", "features", "size")
 
 
 def farthest_trades(
@@ -57,7 +59,7 @@ def daily_center_drift(
     spark: SparkSession, tables: str, centers: Centers = BASELINE_CENTERS
 ) -> DataFrame:
     """How far each cluster's daily mean strays, which tells when a model has gone stale."""
-    drift = center_drift(dated_vectors(spark, tables), centers, "trade_date")
+    drift = center_drift(dated_counts(spark, tables), centers, "trade_date")
     return drift.withColumnsRenamed({"mean": "day_center", "previous": "previous_date"})
 
 

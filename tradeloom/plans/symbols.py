@@ -4,14 +4,12 @@ In ``symbol_lines``, the list ``raw`` is tab-separated and the list ``candidates
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators.reference import INSTRUMENT, tradable_symbols
 from tradeloom.operators.relational import count_where, first_per_key
-from tradeloom.operators.sampling import first_in_order
 from tradeloom.operators.symbols import (
     REQUEST_LIMITS,
     WORK_LIST_TYPES,
@@ -25,7 +23,7 @@ from tradeloom.operators.symbols import (
     quote_candidates,
     quote_history,
     refresh_quotes,
-    unquoted_symbols,
+    work_lists,
 )
 from tradeloom.plans.common import log_counts, save
 from tradeloom.schemas import SYMBOL_FIELDS, SYMBOL_SCHEMA
@@ -66,13 +64,7 @@ def quote_work_list(
 ) -> DataFrame:
     """The symbols that the next quote runs should ask for, within each run's request limit."""
     lines, stored = _list(spark, tables, "candidates"), read_table(spark, tables, "symbols")
-
-    def work_list(name: str) -> DataFrame:
-        waiting = unquoted_symbols(quote_candidates(lines, WORK_LIST_TYPES[name]), stored)
-        listed = first_in_order(waiting.select("line_id", "symbol"), "line_id", limits[name])
-        return listed.select(F.lit(name).alias("work_list"), "*")
-
-    return reduce(DataFrame.unionByName, map(work_list, limits))
+    return work_lists(lines, stored, limits).select("work_list", "position", "line_id", "symbol")
 
 
 def symbol_load_audit(spark: SparkSession, tables: str) -> DataFrame:

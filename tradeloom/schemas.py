@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 def ddl(fields: Mapping[str, str]) -> str:
     """Spell a name-to-type mapping as a Spark schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in fields.items())
 
 
 # The coordinates of a trade's feature vector, in order, and the fields that carry them.
