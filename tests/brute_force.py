@@ -67,7 +67,8 @@ def message_batches(tables, topic: str = "trades", parse=json_vector, seconds: i
 
 
 def archived(tables, fields=WEIGHT_FIELDS) -> list[dict]:
-    rows = (row | {"vector": vector(row[f] for f in fields)} for row in stored(tables, "trade_legs"))
+    legs = stored(tables, "trade_legs")
+    rows = (leg | {"vector": vector(leg[name] for name in fields)} for leg in legs)
     return [row for row in rows if row["vector"]]
 
 

@@ -1,4 +1,4 @@
-"""Awkward rows for every table. All of them, the broken text included, are made up for the tests."""
+"""Awkward rows for every table. All of them, the broken text too, are made up for the tests."""
 
 import json
 import math
@@ -155,7 +155,8 @@ def _symbol_lines() -> list[dict]:
         "\t",
         "3M",
     ]
-    candidates = ["NEWA,Name,TST,currency,,,,,,,,", "NEWB, ,TST,currency,x,,,,,,,", "C,N,T,,,,,,,,,"]
+    candidates = [start + "," * 8 for start in ("NEWA,N,TST,currency", "NEWB, ,TST,currency")]
+    candidates += ["NEWB,N,ALT,currency,Rates" + "," * 7, "NEWC,No type,TST," + "," * 8]
     lines = [("raw", line) for line in raw] + [("candidates", line) for line in candidates * 2]
     return _numbered("line_id", [{"list_name": name, "line": line} for name, line in lines])
 
@@ -188,7 +189,7 @@ def _crawl_responses() -> list[dict]:
         None,
         5,
     ]
-    links = [None, "text", {"href": "/odd/", "content": ""}, {"href": "/odd/", "content": "Oddland"}]
+    links = [None, "text", *({"href": "/odd/", "content": name} for name in ("", "Oddland"))]
     pages = [
         ("index", "/odd-index/", _body(a=links)),
         ("country", "/odd/", _body(a=[{"href": "/odd/"}, {"href": "/odd"}])),

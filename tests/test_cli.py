@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tests.brute_force import message_batches
 from tests.support import assert_same_rows, stored
 from tradeloom.cli import main
 from tradeloom.plans.catalog import PLANS
@@ -35,10 +36,11 @@ def test_a_plan_takes_arguments_and_saves_its_result(spark, tables, tmp_path):
 def test_reports_and_archive_run_side_by_side(spark, tables, tmp_path):
     run(
         f"report --source {tables}/messages.parquet --topics trades --tables {tables} "
-        f"--sink {tmp_path}/topics --folder {tmp_path}/job --archive {tmp_path}/archive"
+        f"--sink {tmp_path}/topics --folder {tmp_path}/job --archive {tmp_path}/archive --final"
     )
-    assert FolderSink(spark, f"{tmp_path}/topics").read("kmstats").count() > 50
-    assert TradeArchive(spark, f"{tmp_path}/archive").trades().count() > 300
+    batches = message_batches(tables).values()
+    assert FolderSink(spark, f"{tmp_path}/topics").read("kmstats").count() == len(batches)
+    assert TradeArchive(spark, f"{tmp_path}/archive").trades().count() == sum(map(len, batches))
 
 
 def test_executions_are_published_once(spark, tables, tmp_path):

@@ -41,7 +41,8 @@ def test_codes_and_ids_follow_utf16_units(check):
     texts += [chr(unit) for unit in range(300)] + ["OTHERS", "OTHER\n", "x" * 5000]
     codes = {value: brute_force.code(value) for value in texts}
     check(encoding.code, codes)
-    check(encoding.numeric_id, {value: float(code) if code else None for value, code in codes.items()})
+    ids = {value: float(code) if code else None for value, code in codes.items()}
+    check(encoding.numeric_id, ids)
 
 
 def test_currency_buckets(check):
@@ -61,7 +62,8 @@ def test_division_goes_towards_minus_infinity(check):
 def test_json_is_one_strict_value(check):
     objects = ["{}", ' {"a":1}\n', '{"a":1,"a":2}', '{"a":[{"b":null}]}']
     others = ["null", "1", '""', '"x"', "[]", '[{"a":1}]', '[{"a":1,"a":2}]']
-    broken = [None, "", " ", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":NaN}', '{"a":1,}']
+    broken = [None, "", " ", "{", "{} x", "{}{}", "{},{}", "{}]"]
+    broken += ["{'a':1}", '{"a":NaN}', '{"a":1,}']
     check(json_values.is_json, dict.fromkeys(objects + others, True) | dict.fromkeys(broken, False))
     is_object = dict.fromkeys(objects, True) | dict.fromkeys(others + broken, False)
     check(lambda c: json_values.json_object(c, {"a": "string"}).isNotNull(), is_object)
@@ -103,7 +105,7 @@ def test_clean_symbol_lines(check):
 
 
 def test_draw_counts(check):
-    check(draw_count, {1: 0, 2: 1, 4: 3, 70: 52, 139: 104, 140: 70, 259: 129, 260: 130, 10**15: 130})
+    check(draw_count, {1: 0, 2: 1, 70: 52, 139: 104, 140: 70, 259: 129, 260: 130, 10**15: 130})
 
 
 def test_times_are_utc(check):

@@ -129,7 +129,8 @@ def test_rare_vectors_are_not_hidden_by_a_hot_one(spark):
         2: np.vstack([np.random.default_rng(0).random((30_000, 2)), [[1e4, 1e4]]]),
         3: np.array([[0.0, float(i)] for i in range(9)] + [[1e200, 0.0], [-1e300, 1e300]]),
     }
-    models = records(kmeans.fit_kmeans(vector_frame(spark, batches), 2, by="batch").orderBy("batch"))
+    fitted = kmeans.fit_kmeans(vector_frame(spark, batches), 2, by="batch")
+    models = records(fitted.orderBy("batch"))
     assert (models[0]["centers"], models[0]["cost"]) == ([[0.1, 0.3]], 0)
     assert (sorted(models[1]["sizes"]), models[1]["cost"]) == ([1, 1, 20_000], 0)
     assert [1e4, 1e4] in models[2]["centers"]
@@ -138,7 +139,7 @@ def test_rare_vectors_are_not_hidden_by_a_hot_one(spark):
 
 def test_size_limits_and_partitioning_do_not_change_models(spark, monkeypatch):
     random = np.random.default_rng(1)
-    vectors = vector_frame(spark, {b: random.random((n, 3)) for b, n in enumerate((3, 40, 4000, 9))})
+    vectors = vector_frame(spark, {n: random.random((n, 3)) for n in (3, 9, 40, 4000)})
     expected = records(kmeans.fit_kmeans(vectors, 3, [2, 4], by="batch"))
     monkeypatch.setattr(kmeans, "CLUSTERS_PER_PAGE", 12)
     monkeypatch.setattr(points, "MAX_PARTIAL_ROWS", 0)

@@ -82,7 +82,8 @@ def test_delimited_feed_is_predicted_with_the_updated_model(spark, larger_tables
 
 def test_test_topic_is_scored_without_training_on_it(spark, tables):
     live = slow.message_batches(tables)
-    trained = dict(zip(live, slow.train_in_order(map(slow.matrix, live.values()), BASELINE_CENTERS)))
+    models = slow.train_in_order(map(slow.matrix, live.values()), BASELINE_CENTERS)
+    trained = dict(zip(live, models))
     expected = []
     for end, rows in slow.message_batches(tables, "ttrades").items():
         earlier = [model[0] for time, model in trained.items() if time <= end]
@@ -121,4 +122,5 @@ def test_archive_model_scores_the_stream(spark, tables):
     messages = sum(slow.message_batches(tables).values(), [])
     clusters, squares = slow.nearest(slow.matrix(messages), centers)
     scores = zip(messages, clusters.tolist(), np.sqrt(squares).tolist())
-    assert_same_rows(rows, [(m["message_id"], m["vector"], centers, *score) for m, *score in scores])
+    expected = [(sent["message_id"], sent["vector"], centers, *score) for sent, *score in scores]
+    assert_same_rows(rows, expected)

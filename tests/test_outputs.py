@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, deliver, frame, message, records, stored, trade_json
 from tradeloom import workspace
 from tradeloom.operators import inference
-from tradeloom.plans import archive, clustering, crawl, executions, messages, reference, streams, symbols
+from tradeloom.plans import (
+    archive,
+    clustering,
+    crawl,
+    executions,
+    messages,
+    reference,
+    streams,
+    symbols,
+)
 from tradeloom.schemas import BANK_FIELDS, CSV_HEADERS, MAXIMA, WEIGHTS, WIRE_FIELDS
 from tradeloom.session import session_settings
 from tradeloom.sources import files, topics
@@ -35,8 +44,10 @@ def test_archive_is_partitioned_and_loses_no_message(spark, tables, tmp_path):
     archived = records(streams.archive_trades(spark, tables, str(tmp_path)))
     rejects = records(TradeArchive(spark, str(tmp_path)).rejects())
     sent = [m for m in stored(tables, "messages") if m["topic"] == "trades" and m["value"]]
-    assert sorted(r["message_id"] for r in archived + rejects) == sorted(m["message_id"] for m in sent)
-    assert {r["reason"] for r in rejects} == {"malformed", "not_object", "missing_field", "bad_weight"}
+    kept = Counter(row["message_id"] for row in archived + rejects)
+    assert kept == Counter(row["message_id"] for row in sent)
+    reasons = {row["reason"] for row in rejects}
+    assert reasons == {"malformed", "not_object", "missing_field", "bad_weight"}
     assert (tmp_path / "archive" / "trade_date=2024-03-18").is_dir()
 
 
@@ -155,11 +166,13 @@ def test_bank_exports_are_replaced_and_fully_quoted(spark, tables, tmp_path):
         banks = records(crawl.build_bank_directory(spark, tables, str(tmp_path)).fillna(""))
     rows = [row for row in csv_rows(tmp_path / "banks.csv") if row != list(BANK_FIELDS)]
     assert_same_rows(rows, banks)
-    assert all(part.read_text().startswith('"name","country"') for part in parts(tmp_path / "banks.csv"))
+    for part in parts(tmp_path / "banks.csv"):
+        assert part.read_text().startswith('"name","country"')
 
 
 def test_deduplicating_again_gives_the_same_archive(spark, tables, tmp_path):
-    first, second = (records(archive.dedupe_archive(spark, tables, str(tmp_path))) for _ in range(2))
+    first = records(archive.dedupe_archive(spark, tables, str(tmp_path)))
+    second = records(archive.dedupe_archive(spark, tables, str(tmp_path)))
     assert_same_rows(first, second)
     blank = VersionedTable(spark, f"{tmp_path}/quarantine").read_latest().count()
     assert blank + sum(row["copies"] for row in first) == len(stored(tables, "trade_legs"))
@@ -199,7 +212,8 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{name}{i}\n" for i in range(1, 501)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         lines = records(files.read_lines(spark, str(tmp_path)).drop("file_name"))
-    expected = [(shift + i, i, f"{n}{i}") for n, shift in (("a", 0), ("b", 500)) for i in range(1, 501)]
+    in_order = [(i, f"{name}{i}") for name in "ab" for i in range(1, 501)]
+    expected = [(line_id, *line) for line_id, line in enumerate(in_order, start=1)]
     assert_same_rows(lines, expected)
 
 
@@ -215,8 +229,11 @@ def test_kafka_records_map_to_messages_and_back(spark):
         "startingOffsets": "earliest",
         "subscribe": "x,y",
     }
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    received = topics.from_kafka_records(spark.createDataFrame([(None, b"v", "t", 1, 2, at(0))], schema))
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
+    record = spark.createDataFrame([(None, b"v", "t", 1, 2, at(0))], schema)
+    received = topics.from_kafka_records(record)
     assert_same_rows(records(received), [(2 * 65536 + 1, "t", 1, 2, at(0), None, "v")])
     outgoing = topics.to_kafka_records(received.withColumn("headers", F.expr("map('leg', '1')")))
     assert_same_rows(records(outgoing), [(None, "v", [("leg", b"1")])])

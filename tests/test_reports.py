@@ -103,7 +103,8 @@ def test_display_samples_have_exact_sizes(spark, larger_tables):
     for end, rows in batches.items():
         vectors = {row["message_id"]: row["vector"] for row in rows}
         assert [row["draw"] for row in drawn[end]] == list(range(1, draws_for(len(rows)) + 1))
-        assert all(d["n"] == len(rows) and d["features"] == vectors[d["message_id"]] for d in drawn[end])
+        for row in drawn[end]:
+            assert (row["n"], row["features"]) == (len(rows), vectors[row["message_id"]])
 
 
 def test_draws_are_uniform_with_replacement_and_repeatable(spark):
@@ -130,7 +131,8 @@ def test_reference_previews(spark, larger_tables):
     valid = {bank["bank_id"] for bank in banks if bank["swift"] and '"' not in bank["swift"]}
     ids = [int(row["row_key"]) for row in rows[:30]]
     assert ids == sorted(set(ids) & valid)
-    assert [(r["position"], r["population"]) for r in rows[:30]] == [(i + 1, len(valid)) for i in range(30)]
+    for position, row in enumerate(rows[:30], start=1):
+        assert (row["position"], row["population"]) == (position, len(valid))
     assert picks(sizes={"banks": 30}) == rows[:30] != picks(sizes={"banks": 30}, seed=2)
     codes = sorted(ccp["bic_code"] for ccp in stored(larger_tables, "ccps"))
     assert [row["row_key"] for row in picks(sizes={"ccps": 1000})] == codes

@@ -26,7 +26,7 @@ from tradeloom.streaming.job import Schedule
 from tradeloom.streaming.publishing import LegPublishing
 
 STREAMED_TABLES = ("messages", "vector_lines")
-STREAM_PLANS = [n for n, plan in PLANS.items() if plan.__module__ in (streams.__name__, online.__name__)]
+STREAM_PLANS = [name for name in PLANS if hasattr(streams, name) or hasattr(online, name)]
 
 
 @pytest.mark.parametrize("name", STREAM_PLANS)
@@ -66,7 +66,7 @@ class TestBatchBorders:
             log = deliver(tmp_path, "messages", rows) if rows else f"{tmp_path}/messages.parquet"
             job = VectorFiles(spark, f"{tmp_path}/out", **options)
             written = records(job.run(read_topic_stream(spark, log), schedule).vectors())
-            return sorted((row["features"][0], (row["batch_end"] - at(0)).seconds) for row in written)
+            return sorted((r["features"][0], (r["batch_end"] - at(0)).seconds) for r in written)
 
         return run
 

@@ -1,4 +1,4 @@
-"""Plan shapes that matter on a cluster: hot keys are split, and scans read no more than they must."""
+"""Plan shapes that matter on a cluster: hot keys are split, and scans read only what they must."""
 
 import re
 
@@ -43,7 +43,8 @@ def hot_tables(spark, tables, tmp_path_factory) -> str:
         table = read_table(spark, tables, name)
         if name in HOT_ROWS:
             new_ids = F.explode(F.sequence(F.lit(10**13), F.lit(10**13 + 20_000)))
-            table = table.union(table.where(HOT_ROWS[name]).limit(1).withColumn(table.columns[0], new_ids))
+            hot_row = table.where(HOT_ROWS[name]).limit(1)
+            table = table.union(hot_row.withColumn(table.columns[0], new_ids))
         table.repartition(8).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -88,8 +89,8 @@ def test_hot_join_keys_are_split_when_nothing_can_be_broadcast(spark, hot_tables
 
 @pytest.mark.parametrize("name", ["cluster_examples", "farthest_trades", "adaptive_sample"])
 def test_rankings_are_cut_before_the_shuffle(spark, tables, name):
-    limits = re.findall(r"WindowGroupLimit .*shard.*Partial", final_plan(PLANS[name](spark, tables)))
-    assert limits
+    plan = final_plan(PLANS[name](spark, tables))
+    assert re.search(r"WindowGroupLimit .*shard.*Partial", plan)
 
 
 @pytest.mark.parametrize("name", ["batch_counts", "batch_feature_stats", "validate_trades"])
@@ -101,7 +102,12 @@ def test_messages_are_filtered_in_the_scan_and_parsed_in_one_place(spark, tables
 
 @pytest.mark.parametrize(
     ("name", "columns"),
-    [("assign_clusters", 5), ("farthest_trades", 8), ("currency_bucket_shares", 1), ("reconcile_legs", 9)],
+    [
+        ("assign_clusters", 5),
+        ("farthest_trades", 8),
+        ("currency_bucket_shares", 1),
+        ("reconcile_legs", 9),
+    ],
 )
 def test_the_archive_scan_reads_only_needed_columns(spark, tables, name, columns):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(PLANS[name](spark, tables)))

@@ -60,7 +60,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         folder=args.folder,
         dictionary=category_weights(banks, symbols, FEATURES),
         archive=args.archive,
-        schedule=Schedule(args.every),
+        schedule=Schedule(args.every, args.final),
     )
 
 
@@ -69,13 +69,14 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     reference, sink = reference_data(spark, args.tables).stored(), open_sink(spark, args.sink)
     executions = stream_parquet(spark, args.executions, TABLE_SCHEMAS["executions"])
     job = LegPublishing(spark, args.folder, reference, sink, args.topic)
-    job.publish(executions, Schedule(args.every))
+    job.publish(executions, Schedule(args.every, args.final))
 
 
 def _route(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver messages to one folder per topic, and keep count of them."""
     jobs = [TopicRouter(spark, args.folder), TopicCounts(spark, args.folder)]
-    run_together(jobs, read_topic_stream(spark, args.source, args.topics), Schedule(args.every))
+    messages = read_topic_stream(spark, args.source, args.topics)
+    run_together(jobs, messages, Schedule(args.every, args.final))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +85,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     trainer = OnlineKMeans(len(FEATURES), args.k, forgetting=forgetting)
     jobs = [VectorIntake(spark, args.folder), ModelTraining(spark, args.folder, trainer=trainer)]
     vectors = with_line_features(read_vector_stream(spark, args.vectors))
-    run_together(jobs, vectors, Schedule(args.every))
+    run_together(jobs, vectors, Schedule(args.every, args.final))
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,7 +113,9 @@ def _parser() -> argparse.ArgumentParser:
         for name in required:
             sub.add_argument(f"--{name}", required=True, help=OPTION_HELP[name])
         if streams:
-            sub.add_argument("--every", type=int, help="keep running, every so many seconds")
+            timing = sub.add_mutually_exclusive_group()
+            timing.add_argument("--every", type=int, help="keep running, every so many seconds")
+            timing.add_argument("--final", action="store_true", help="no more input will come")
         return sub
 
     run = command(_run, "tables", streams=False)

@@ -65,7 +65,9 @@ def first_copies(legs: DataFrame) -> DataFrame:
             F.max("arrival_time").alias("last_arrival"),
         )
     )
-    return copies.select("first.row_id", "first.arrival_time", *WIRE_FIELDS, "copies", "last_arrival")
+    return copies.select(
+        "first.row_id", "first.arrival_time", *WIRE_FIELDS, "copies", "last_arrival"
+    )
 
 
 def distinct_legs(legs: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -158,7 +160,7 @@ def daily_positions(legs: DataFrame) -> DataFrame:
 
 
 def _valued_legs(legs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct priced legs as ``columns``, upper-cased ``currency``, ``volume`` and ``turnover``."""
+    """Distinct priced legs as ``columns``, upper-case ``currency``, ``volume`` and ``turnover``."""
     priced = _filled(legs, "currency", "volume", "price").where(is_finite(F.col("price")))
     distinct = distinct_legs(priced, [*columns, "currency", "price", "volume"])
     turnover = F.abs(F.col("price") * F.col("volume"))
@@ -168,7 +170,7 @@ def _valued_legs(legs: DataFrame, columns: Sequence[str]) -> DataFrame:
 def turnover_breakdown(
     legs: DataFrame, dimensions: Sequence[str] = TURNOVER_DIMENSIONS
 ) -> DataFrame:
-    """Legs, volume and turnover per day and currency: in ``all``, and per member of each dimension."""
+    """Legs, volume and turnover per day and currency: in ``all``, and by each dimension."""
     members = {"all": F.lit("")} | {name: F.coalesce(name, F.lit("")) for name in dimensions}
     groups = (
         F.struct(F.lit(name).alias("dimension"), member.alias("member"))
@@ -211,13 +213,14 @@ def cleared_turnover(legs: DataFrame, ccps: DataFrame) -> DataFrame:
 
 
 def opening_hours(exchanges: DataFrame) -> DataFrame:
-    """Per symbol ``suffix``: its ``exchange``, with ``opens``, ``closes`` and ``shift`` in microseconds."""
+    """Per symbol ``suffix``: its ``exchange``, whose hours and UTC shift are in microseconds."""
     hours = {"opens": "open_hour", "closes": "close_hour", "shift": "utc_offset"}
     micros = (
         F.rint(to_number(F.col(text)) * MICROS_PER_HOUR).try_cast("bigint").alias(name)
         for name, text in hours.items()
     )
-    known = exchanges.where(has_text(F.col("suffix"))).select("suffix", "exchange", *micros).dropna()
+    with_suffix = exchanges.where(has_text(F.col("suffix")))
+    known = with_suffix.select("suffix", "exchange", *micros).dropna()
     return first_per_key(known, ["suffix"], "exchange")
 
 
@@ -225,7 +228,8 @@ def trading_hours_counts(legs: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Per exchange and local date: legs made before it opens, within hours and after it closes."""
     suffix = F.concat(F.lit("."), F.substring_index("symbol", ".", -1))
     listed = _filled(legs, "trade_time").where(F.col("symbol").contains("."))
-    timed = listed.select("trade_time", suffix.alias("suffix")).join(opening_hours(exchanges), "suffix")
+    suffixed = listed.select("trade_time", suffix.alias("suffix"))
+    timed = suffixed.join(opening_hours(exchanges), "suffix")
     local = F.unix_micros("trade_time") + F.col("shift")
     clock = F.pmod(local, F.lit(MICROS_PER_DAY))
     opened, closed = clock >= F.col("opens"), clock >= F.col("closes")
@@ -261,19 +265,21 @@ def daily_distincts(legs: DataFrame) -> DataFrame:
 
     party, other, exchange, symbol = map(F.col, ("party", "counterparty", *INSTRUMENT))
     pair = F.least(party, other), F.greatest(party, other)
+    is_listed = exchange.isNotNull() & symbol.isNotNull()
     days = (
         _filled(legs, "trade_date")
         .groupBy("trade_date")
         .agg(
             F.count("*").alias("legs"),
             sketch(party, known=party.isNotNull()).alias("parties"),
-            sketch(exchange, symbol, known=exchange.isNotNull() & symbol.isNotNull()).alias("instruments"),
+            sketch(exchange, symbol, known=is_listed).alias("instruments"),
             sketch(*pair, known=party.isNotNull() & other.isNotNull()).alias("bank_pairs"),
         )
     )
     so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
     sketches = days.withColumn("parties_to_date", F.hll_union_agg("parties").over(so_far))
-    return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in sketches.columns[2:]})
+    estimates = {name: F.hll_sketch_estimate(name) for name in sketches.columns[2:]}
+    return sketches.withColumns(estimates)
 
 
 def arrival_delays(legs: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.json_values import is_json, joined_values, json_kind, json_object, json_text
+from tradeloom.functions.json_values import (
+    is_json,
+    joined_values,
+    json_kind,
+    json_object,
+    json_text,
+)
 from tradeloom.functions.numbers import to_number
 from tradeloom.operators.relational import compute_once, distinct_keys, last_per_key
 from tradeloom.schemas import BANK_FIELDS
@@ -55,7 +61,7 @@ def page_links(responses: DataFrame) -> DataFrame:
 
 
 def page_list(links: DataFrame) -> DataFrame:
-    """Every index link as a ``known`` page, plus the first sighting of each other path as ``found``."""
+    """Every index link as a ``known`` page, and the first link to each other path as ``found``."""
     columns = ("seq", "position", "country", "path")
     is_index = F.col("kind") == "index"
     sightings = links.groupBy("path").agg(

@@ -30,7 +30,7 @@ def delivered_rows(parsed: DataFrame, dataset: str, columns: Sequence[str]) -> D
 
 
 def _quarantined(parsed: DataFrame, reason: Column) -> DataFrame:
-    lines = parsed.select("line_id", "dataset", "file_name", "line_no", "line", reason.alias("reason"))
+    lines = parsed.withColumn("reason", reason).drop("fields")
     return lines.where(F.col("reason").isNotNull())
 
 

@@ -35,7 +35,9 @@ def category_weights(
         named = rows.select(*(F.coalesce(text, F.lit("")).alias(n) for n, text in texts.items()))
         return named.unpivot([], list(texts), "feature", "label")
 
-    of_banks = labels(valid_banks(banks), party=institution(F.col("swift")), country=F.col("country"))
+    of_banks = labels(
+        valid_banks(banks), party=institution(F.col("swift")), country=F.col("country")
+    )
     of_symbols = labels(
         tradable_symbols(symbols),
         exchange=F.col("exchange"),
@@ -59,7 +61,7 @@ def colliding_labels(dictionary: DataFrame) -> DataFrame:
 
 
 def exact_labels(vectors: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``<feature>_label`` per coordinate: the smallest label of exactly that weight, or null."""
+    """Add ``<feature>_label`` per coordinate: the smallest label of just that weight, or null."""
     entries = dictionary.select("feature", "weight", "label")
     for position, feature in enumerate(FEATURES):
         known = first_per_key(entries.where(F.col("feature") == feature), ["weight"], "label")

@@ -102,7 +102,8 @@ def _encoded_texts(keep: Sequence[str]) -> dict[str, Column]:
 
 def encode_weights(legs: DataFrame, keep: Sequence[str] = KEPT_CURRENCIES) -> DataFrame:
     """Set the six weights of each leg from the names on it, bucketing currencies by ``keep``."""
-    return legs.withColumns({name: weight_text(text) for name, text in _encoded_texts(keep).items()})
+    texts = _encoded_texts(keep)
+    return legs.withColumns({name: weight_text(text) for name, text in texts.items()})
 
 
 def wrong_weights(legs: DataFrame) -> DataFrame:
@@ -126,9 +127,10 @@ def wrong_weights(legs: DataFrame) -> DataFrame:
 
 
 def currency_buckets(legs: DataFrame, keep: Sequence[str] = KEPT_CURRENCIES) -> DataFrame:
-    """Per upper-cased currency: its ``bucket``, its ``legs``, the bucket's and its overall share."""
+    """Per upper-cased currency: its ``bucket``, its ``legs``, the bucket's, and its ``share``."""
     traded = legs.where(F.col("currency").isNotNull()).select(
-        F.upper("currency").alias("currency"), currency_bucket(F.col("currency"), keep).alias("bucket")
+        F.upper("currency").alias("currency"),
+        currency_bucket(F.col("currency"), keep).alias("bucket"),
     )
     counts = traded.groupBy("currency", "bucket").agg(F.count("*").alias("legs"))
     buckets = counts.groupBy("bucket").agg(F.sum("legs").alias("legs"))

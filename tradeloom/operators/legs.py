@@ -137,13 +137,15 @@ def attach_id_maxima(legs: DataFrame, maxima: DataFrame) -> DataFrame:
 def stamp_trade_time(legs: DataFrame) -> DataFrame:
     """``trade_date`` and ``trade_time`` as the UTC text that is sent."""
     time = F.col("trade_time")
-    return legs.withColumns({"trade_date": utc_date(time).cast("string"), "trade_time": iso_millis(time)})
+    stamps = {"trade_date": utc_date(time).cast("string"), "trade_time": iso_millis(time)}
+    return legs.withColumns(stamps)
 
 
 def wire_legs(looked_up: DataFrame, maxima: DataFrame) -> DataFrame:
     """``execution_id``, ``leg`` and the wire fields of both legs of each tradable execution."""
     legs = stamp_trade_time(expand_legs(tradable_executions(looked_up)))
-    return attach_id_maxima(legs, maxima.select(*MAXIMA)).select("execution_id", "leg", *WIRE_FIELDS)
+    stamped = attach_id_maxima(legs, maxima.select(*MAXIMA))
+    return stamped.select("execution_id", "leg", *WIRE_FIELDS)
 
 
 def scaled_ids(legs: DataFrame, maxima: DataFrame) -> DataFrame:
@@ -160,7 +162,8 @@ def name_trades(messages: DataFrame, reference: ReferenceData) -> DataFrame:
     for role in BANK_ROLES:
         names = {"swift": role, "name": f"{role}_name", "city": f"{role}_city"}
         trades = trades.join(reference.banks.select(*names).withColumnsRenamed(names), role, "left")
-    symbols = reference.symbols.select(*INSTRUMENT, F.col("name").alias("symbol_name"), "last_price")
-    ccps = reference.ccps.select(F.col("bic_code").alias("ccp"), F.col("full_name").alias("ccp_name"))
+    symbol_name, ccp_name = F.col("name").alias("symbol_name"), F.col("full_name").alias("ccp_name")
+    symbols = reference.symbols.select(*INSTRUMENT, symbol_name, "last_price")
+    ccps = reference.ccps.select(F.col("bic_code").alias("ccp"), ccp_name)
     named = trades.join(symbols, INSTRUMENT, "left").join(ccps, "ccp", "left")
     return named.drop(*keys, "counterparty_city")

@@ -35,7 +35,9 @@ from tradeloom.schemas import (
 
 REQUIRED_FIELDS = ("price", *FEATURE_WEIGHTS)
 ARCHIVE_FIELDS = {**WIRE_FIELDS, **dict.fromkeys(WEIGHTS, "double")}
-REJECT_SCHEMA = "message_id bigint, topic string, arrival_time timestamp, reason string, value string"
+REJECT_SCHEMA = (
+    "message_id bigint, topic string, arrival_time timestamp, reason string, value string"
+)
 
 _NUMBER_READERS = {"double": json_number, "bigint": json_integer}
 _TIME_READERS = {"date": parse_date, "timestamp": parse_instant}
@@ -115,7 +117,8 @@ def _problem(name: str, kind: str) -> Column:
     else:
         fits = json_kind(sent) == "string"
     absent = sent.isNull() | F.is_variant_null(sent)
-    problem = F.when(absent, None if name in OPTIONAL_TRADE_FIELDS else "missing").when(~fits, "type")
+    if_absent = None if name in OPTIONAL_TRADE_FIELDS else "missing"
+    problem = F.when(absent, if_absent).when(~fits, "type")
     return problem.when(~text.isin(BUY, SELL), "option") if name == "side" else problem
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators import kernels
 from tradeloom.operators.features import multiplicity
 from tradeloom.schemas import ddl
-from tradeloom.workspace import cached
+from tradeloom.workspace import cached, materialize
 
 POINTS_PER_TASK = 2_000_000
 
@@ -51,6 +51,8 @@ class Points:
             yield page
             if len(page) < length:
                 return
+            if remaining is batches:
+                batches = materialize(batches, "batches")
             remaining = batches.where(F.col("batch") > page[-1].batch)
 
     def totals(self, models: Sequence[tuple[int, np.ndarray]], size: int) -> list[np.ndarray]:

@@ -59,7 +59,9 @@ def largest_ids(banks: DataFrame, symbols: DataFrame) -> DataFrame:
         numeric_id(institution(F.col("swift"))).alias("max_bank"),
     )
     symbol_ids = tradable_symbols(symbols).select(
-        *(numeric_id(F.col(name)).alias(f"max_{name}") for name in ("symbol", "currency", "exchange"))
+        numeric_id(F.col("symbol")).alias("max_symbol"),
+        numeric_id(F.col("currency")).alias("max_currency"),
+        numeric_id(F.col("exchange")).alias("max_exchange"),
     )
     ids = bank_ids.unionByName(symbol_ids, allowMissingColumns=True)
     return ids.agg(*(F.coalesce(F.max(name), F.lit(0.0)).alias(name) for name in ids.columns))

@@ -47,7 +47,8 @@ def quote_candidates(lines: DataFrame, types: Sequence[str]) -> DataFrame:
     split = compute_once(lines.select("line_id", "line"), fields=F.split("line", ","))
     fields = (F.get("fields", i).alias(name) for i, name in enumerate(SYMBOL_FIELDS))
     listed = split.where(F.size("fields") == len(SYMBOL_FIELDS)).select("line_id", *fields)
-    return listed.where((F.col("name") != "") & (F.col("exchange") != "") & F.col("type").isin(*types))
+    is_named = (F.col("name") != "") & (F.col("exchange") != "")
+    return listed.where(is_named & F.col("type").isin(*types))
 
 
 def unquoted_symbols(candidates: DataFrame, done: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def unquoted_symbols(candidates: DataFrame, done: DataFrame) -> DataFrame:
 def work_lists(
     lines: DataFrame, done: DataFrame, limits: Mapping[str, int] = REQUEST_LIMITS
 ) -> DataFrame:
-    """The first unquoted candidates of each ``work_list``, up to its limit, with their ``position``."""
+    """The first unquoted candidates of each ``work_list``, up to its limit, by ``position``."""
     list_of = {kind: name for name in limits for kind in WORK_LIST_TYPES[name]}
     waiting = unquoted_symbols(quote_candidates(lines, list(list_of)), done)
     listed = waiting.withColumn("work_list", F.col("type")).replace(list_of, subset="work_list")

@@ -19,7 +19,8 @@ def message_tokens(messages: DataFrame) -> DataFrame:
 
 def token_counts(messages: DataFrame, seconds: int = PANE_SECONDS) -> DataFrame:
     """``occurrences`` of each token per arrival batch."""
-    batches = message_tokens(messages).groupBy(F.window("arrival_time", f"{seconds} seconds"), "token")
+    batch = F.window("arrival_time", f"{seconds} seconds")
+    batches = message_tokens(messages).groupBy(batch, "token")
     counts = batches.agg(F.count("*").alias("occurrences"))
     return counts.select(F.col("window.end").alias("batch_end"), "token", "occurrences")
 

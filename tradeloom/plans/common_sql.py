@@ -107,7 +107,7 @@ TRADE_COORDINATES = f"""(
 PARSED_LINES = f"""(
     SELECT *, CASE WHEN line LIKE '[%]' AND len(numbers) = 4 AND list_count(numbers) = 4
               THEN numbers END AS features
-    FROM (SELECT *, list_transform(string_split(line[2:-2], ','), lambda x: {number("x")}) AS numbers
+    FROM (SELECT *, [{number("x")} FOR x IN string_split(line[2:-2], ',')] AS numbers
           FROM vector_lines)
 )"""
 

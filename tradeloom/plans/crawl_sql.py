@@ -49,7 +49,8 @@ SELECT path, depth, path IN (SELECT path FROM {_TABLES}) AS fetched FROM reached
 
 BUILD_BANK_DIRECTORY = rf"""
 WITH table_rows AS (
-    SELECT path, json_extract(unnest(json_extract(doc, '$.query.results.tr[*]')), '$.td[*]') AS cells
+    SELECT path,
+           json_extract(unnest(json_extract(doc, '$.query.results.tr[*]')), '$.td[*]') AS cells
     FROM (FROM {_TABLES} QUALIFY seq = max(seq) OVER (PARTITION BY path))
 ), numbered AS (
     SELECT *, regexp_replace(json_extract_string(cells[1], '$'), '\.', '') AS counter

@@ -60,7 +60,8 @@ INFER_MESSAGE_SCHEMA = f"""
 WITH kinds AS (
     SELECT member.key AS field, CASE member.type
         WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'struct'
-        WHEN 'UBIGINT' THEN if(try_cast(member.value::VARCHAR AS BIGINT) IS NULL, 'double', 'bigint')
+        WHEN 'UBIGINT'
+        THEN if(try_cast(member.value::VARCHAR AS BIGINT) IS NULL, 'double', 'bigint')
         ELSE lower(member.type) END AS kind
     FROM (SELECT doc FROM {TRADE_OBJECTS}), json_each(doc) AS member
 )

@@ -1,7 +1,8 @@
 """Message topics, on Kafka or in Parquet files with the same columns.
 
 A location is either ``kafka://host:port[,host:port]`` or a path. Kafka needs Spark's
-``spark-sql-kafka-0-10`` connector on the class path.
+``spark-sql-kafka-0-10`` connector on the class path. A record's timestamp is taken as its arrival
+time, so topics should be set to ``message.timestamp.type=LogAppendTime``.
 """
 
 from collections.abc import Sequence

@@ -82,8 +82,8 @@ class VersionedTable:
 class UpsertTable:
     """One row per key, kept up to date by a stream.
 
-    A revision holds the changed rows only, so an update costs what its batch costs. Every
-    ``snapshot_every``-th revision holds the whole table, which bounds what a reader has to merge.
+    Revisions are consecutive and hold the changed rows only, so an update costs what its batch
+    costs. Every ``snapshot_every``-th holds the whole table, which bounds what a reader merges.
     """
 
     log: VersionedTable
@@ -91,9 +91,10 @@ class UpsertTable:
     snapshot_every: int = SNAPSHOT_EVERY
 
     def _since_snapshot(self, before: int | None) -> list[int]:
-        revisions = [n for n in self.log.revisions() if before is None or n < before]
-        snapshot = max((n for n in revisions if n % self.snapshot_every == 0), default=0)
-        return [n for n in revisions if n >= snapshot]
+        if before is None:
+            before = max(self.log.revisions(), default=0) + 1
+        snapshot = (before - 1) // self.snapshot_every * self.snapshot_every
+        return list(filter(self.log.has, range(snapshot, before)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self.keys, REVISION)]

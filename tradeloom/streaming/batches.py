@@ -3,6 +3,9 @@
 A micro-batch may hold part of a batch or, after an outage, thousands of batches. Rows of batches
 that are still open are held in a table until later arrivals close them. A row that comes after its
 batch has closed is not dropped: it counts in the earliest open batch.
+
+A watermarked window would close batches too, but it would drop that row, and it could only hand
+over a batch's rows by gathering them in one group.
 """
 
 from abc import abstractmethod

@@ -17,11 +17,13 @@ from tradeloom.sources.versions import VersionedTable
 class Schedule:
     """When a job's micro-batches run. By default it takes what is there and stops.
 
-    With ``every_seconds`` it keeps running. ``total_rows`` states that the stream ends after that
-    many rows, so that a job need not wait for more to complete its last batch.
+    With ``every_seconds`` it keeps running. ``final`` states that no more input will come, so the
+    last batch is completed once the run ends. ``total_rows`` states the same by the stream's whole
+    length, which lets the last micro-batch complete it without an extra step.
     """
 
     every_seconds: int | None = None
+    final: bool = False
     total_rows: int | None = None
 
     def apply(self, writer: DataStreamWriter) -> DataStreamWriter:
@@ -90,6 +92,6 @@ def run_together(
     finally:
         for query in running:
             query.stop()
-    if schedule.total_rows is not None:
+    if schedule.final or schedule.total_rows is not None:
         for job in jobs:
             job.flush()
