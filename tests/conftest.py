@@ -1,12 +1,15 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.odd_rows import ODD_ROWS
-from tests.support import deliver, duckdb_over, stored
+from tests.support import deliver, stored
 from tradeloom.session import build_session
 
+SHORT_RUN_JVM = "-XX:+UseParallelGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -25,6 +29,31 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def background():
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, spark, background):
+    """Run ``check(session, name)`` for a test's cases at once, and report on the current one.
+
+    On small tables a plan mostly waits for Spark to schedule it, so this saves most of the time.
+    """
+    pool, outcomes = background
+
+    def run(check) -> None:
+        for item in request.session.items:
+            if item.function is request.function and item not in outcomes:
+                case = item.callspec.params["name"]
+                outcomes[item] = pool.submit(check, spark.newSession(), case)
+        outcomes[request.node].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -52,8 +81,3 @@ def empty_tables(spark, tmp_path_factory) -> str:
     for name in ODD_ROWS:
         deliver(folder, name, [])
     return str(folder)
-
-
-@pytest.fixture(scope="session")
-def duck(tables):
-    return duckdb_over(tables)

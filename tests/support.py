@@ -128,8 +128,8 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    cursor = connection.execute(sql)
+def assert_matches_sql(result: DataFrame, tables, sql: str) -> None:
+    cursor = duckdb_over(tables).execute(sql)
     assert result.columns == [column[0] for column in cursor.description]
     assert_same_rows(records(result), cursor.fetchall())
 

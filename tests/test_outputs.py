@@ -11,7 +11,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, deliver, frame, message, records, stored, trade_json
-from tradeloom import workspace
 from tradeloom.operators import inference
 from tradeloom.plans import (
     archive,
@@ -237,8 +236,3 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert_same_rows(records(received), [(2 * 65536 + 1, "t", 1, 2, at(0), None, "v")])
     outgoing = topics.to_kafka_records(received.withColumn("headers", F.expr("map('leg', '1')")))
     assert_same_rows(records(outgoing), [(None, "v", [("leg", b"1")])])
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    (file,) = workspace.materialize(spark.range(1).coalesce(1), "probe").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file

@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches_sql, duckdb_over
+from tests.support import assert_matches_sql
 from tradeloom.plans.catalog import PLANS
 
 # Without input, these still list the centres that they were given.
@@ -18,18 +18,24 @@ def sql_of(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", list(filter(sql_of, PLANS)))
-def test_plan_matches_sql(spark, tables, duck, name):
-    result = PLANS[name](spark, tables)
-    assert_matches_sql(result, duck, sql_of(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow not in plan
+def test_plan_matches_sql(side_by_side, tables, name):
+    def check(spark, name):
+        result = PLANS[name](spark, tables)
+        assert_matches_sql(result, tables, sql_of(name))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert slow not in plan
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_accepts_empty_tables(spark, empty_tables, name):
-    result = PLANS[name](spark, empty_tables)
-    if sql := sql_of(name):
-        assert_matches_sql(result, duckdb_over(empty_tables), sql)
-    else:
-        assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_plan_accepts_empty_tables(side_by_side, empty_tables, name):
+    def check(spark, name):
+        result = PLANS[name](spark, empty_tables)
+        if sql := sql_of(name):
+            assert_matches_sql(result, empty_tables, sql)
+        else:
+            assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+    side_by_side(check)

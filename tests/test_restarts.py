@@ -1,5 +1,7 @@
 """Stream jobs give the same result however their input is cut, stopped, retried and restarted."""
 
+from inspect import signature
+
 import pytest
 
 from tests.odd_rows import ODD_ROWS
@@ -15,9 +17,10 @@ from tests.support import (
     trade_json,
 )
 from tests.test_plans import sql_of
+from tradeloom.operators.reference import largest_ids
 from tradeloom.plans import online, streams
 from tradeloom.plans.catalog import PLANS
-from tradeloom.plans.common import reference_data
+from tradeloom.plans.common import banks_and_symbols, reference_data
 from tradeloom.schemas import TABLE_SCHEMAS
 from tradeloom.sources.tables import read_table, stream_parquet
 from tradeloom.sources.topics import FolderSink, read_topic_stream
@@ -29,31 +32,34 @@ STREAMED_TABLES = ("messages", "vector_lines")
 STREAM_PLANS = [name for name in PLANS if hasattr(streams, name) or hasattr(online, name)]
 
 
-@pytest.mark.parametrize("name", STREAM_PLANS)
-def test_interrupted_run_equals_uninterrupted(spark, tables, duck, tmp_path, monkeypatch, name):
-    source, out, rest = tmp_path / "tables", tmp_path / "out", {}
+def run_with_interruptions(spark, plan, tables, folder):
+    """Run on half the stream, crash after writing, restart on the rest, and start once more."""
+    source, out, rest = f"{folder}/tables", f"{folder}/out", {}
     for table in ODD_ROWS:
         rows = stored(tables, table)
         if table in STREAMED_TABLES:
             rows.sort(key=lambda row: row["arrival_time"])
             rows, rest[table] = rows[: len(rows) // 2], rows[len(rows) // 2 :]
         deliver(source, table, rows)
-
-    with monkeypatch.context() as more_to_come:
-        for module in (streams, online):
-            more_to_come.setattr(module, "to_end_of_log", lambda *_: Schedule())
-        more_to_come.setattr(online, "Schedule", lambda total_rows: Schedule())
-        PLANS[name](spark, str(source), str(out))
+    still_growing = {"complete": False} if "complete" in signature(plan).parameters else {}
+    plan(spark, source, out, **still_growing)
     forget_last_commits(out)
     for table, rows in rest.items():
         deliver(source, table, rows)
-    PLANS[name](spark, str(source), str(out))
-    after_idle_start = PLANS[name](spark, str(source), str(out))
+    plan(spark, source, out)
+    return plan(spark, source, out)
 
-    if sql := sql_of(name):
-        assert_matches_sql(after_idle_start, duck, sql)
-    else:
-        assert_same_rows(records(after_idle_start), records(PLANS[name](spark, tables)))
+
+@pytest.mark.parametrize("name", STREAM_PLANS)
+def test_interrupted_run_equals_uninterrupted(side_by_side, tables, tmp_path, name):
+    def check(spark, name):
+        result = run_with_interruptions(spark, PLANS[name], tables, tmp_path / name)
+        if sql := sql_of(name):
+            assert_matches_sql(result, tables, sql)
+        else:
+            assert_same_rows(records(result), records(PLANS[name](spark, tables)))
+
+    side_by_side(check)
 
 
 class TestBatchBorders:
@@ -102,9 +108,11 @@ def test_a_live_job_follows_new_files(spark, tmp_path):
 
 
 def test_streamed_executions_are_published_like_a_table(spark, tables, tmp_path):
+    reference = reference_data(spark, tables), largest_ids(*banks_and_symbols(spark, tables))
+
     def published(name, executions):
         sink = FolderSink(spark, f"{tmp_path}/{name}/topics")
-        job = LegPublishing(spark, f"{tmp_path}/{name}", reference_data(spark, tables), sink)
+        job = LegPublishing(spark, f"{tmp_path}/{name}", *reference, sink)
         job.publish(executions)
         return records(sink.read("trades")), records(job.set_aside())
 

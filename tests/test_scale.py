@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import TRADE, assert_same_rows, frame, message, trade_json
 from tradeloom.operators.legs import name_trades
 from tradeloom.operators.live_trades import new_pairs, pairable_legs
 from tradeloom.operators.symbols import newest_quotes, refresh_quotes
@@ -112,3 +113,12 @@ def test_messages_are_filtered_in_the_scan_and_parsed_in_one_place(spark, tables
 def test_the_archive_scan_reads_only_needed_columns(spark, tables, name, columns):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(PLANS[name](spark, tables)))
     assert {len(scan.split(",")) for scan in scans} == {columns}
+
+
+def test_legs_pair_across_the_borders_of_their_time_stretches(spark):
+    sell = trade_json(side="S", party=TRADE["counterparty"], counterparty=TRADE["party"])
+    buys, sells = range(0, 2000, 26), range(1, 2000, 34)
+    sent = [message(t, trade_json(), t) for t in buys] + [message(t, sell, t) for t in sells]
+    pairs = new_pairs(pairable_legs(frame(spark, "messages", sent)))
+    expected = [(buy, sell) for buy in buys for sell in sells if abs(buy - sell) <= 60]
+    assert_same_rows(pairs.select("buy_message_id", "sell_message_id").collect(), expected)

@@ -13,19 +13,21 @@ from tradeloom.operators.dictionary import category_weights
 from tradeloom.operators.features import with_line_features
 from tradeloom.operators.kmeans import CLUSTERS
 from tradeloom.operators.online_kmeans import Forgetting, OnlineKMeans
+from tradeloom.operators.reference import largest_ids
 from tradeloom.plans.catalog import PLANS
-from tradeloom.plans.common import PREVIEW_ROWS, reference_data
+from tradeloom.plans.common import PREVIEW_ROWS, banks_and_symbols, reference_data
 from tradeloom.plans.reference import convert_delivery
 from tradeloom.schemas import FEATURES, TABLE_SCHEMAS, TRADES_TOPIC
 from tradeloom.session import build_session
 from tradeloom.sources.files import read_reference_csv, read_vector_stream
-from tradeloom.sources.tables import read_table, stream_parquet
+from tradeloom.sources.tables import stream_parquet
 from tradeloom.sources.topics import open_sink, read_topic_stream
 from tradeloom.streaming.intake import TopicRouter, VectorIntake
 from tradeloom.streaming.job import Schedule, run_together
 from tradeloom.streaming.models import ModelTraining
 from tradeloom.streaming.publishing import LegPublishing, run_trade_stream
 from tradeloom.streaming.totals import TopicCounts
+from tradeloom.workspace import materialize
 
 OPTION_HELP = {
     "tables": "folder of the input tables, each named <table>.parquet",
@@ -51,16 +53,17 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a cluster report for every five seconds of trades."""
-    banks, symbols = (read_table(spark, args.tables, name) for name in ("banks", "symbols"))
     run_trade_stream(
         spark,
         source=args.source,
         topics=args.topics,
         reports=args.sink,
         folder=args.folder,
-        dictionary=category_weights(banks, symbols, FEATURES),
+        dictionary=category_weights(*banks_and_symbols(spark, args.tables), FEATURES),
         archive=args.archive,
         schedule=Schedule(args.every, args.final),
+        per_trigger=args.per_trigger,
+        grace_batches=args.grace,
     )
 
 
@@ -68,7 +71,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the legs of the executions that have not been published yet."""
     reference, sink = reference_data(spark, args.tables).stored(), open_sink(spark, args.sink)
     executions = stream_parquet(spark, args.executions, TABLE_SCHEMAS["executions"])
-    job = LegPublishing(spark, args.folder, reference, sink, args.topic)
+    maxima = materialize(largest_ids(*banks_and_symbols(spark, args.tables)), "maxima")
+    job = LegPublishing(spark, args.folder, reference, maxima, sink, args.topic)
     job.publish(executions, Schedule(args.every, args.final))
 
 
@@ -104,6 +108,7 @@ def _plan_argument(text: str) -> tuple[str, Any]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradeloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the plans.")
 
@@ -125,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="how many rows to show")
     report = command(_report, "source", "topics", "sink", "folder", "tables")
     report.add_argument("--archive", help="also archive the trades in this folder")
+    report.add_argument("--per-trigger", type=int, help="most messages or files per micro-batch")
+    report.add_argument("--grace", type=int, default=0, help="batches to wait for stragglers")
     publish = command(_publish, "executions", "tables", "sink", "folder")
     publish.add_argument("--topic", default=TRADES_TOPIC)
     command(_route, "source", "folder").add_argument("--topics", help=OPTION_HELP["topics"])
@@ -144,4 +151,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(args.master), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    args.action(SparkSession.getActiveSession() or build_session(args.master, settings), args)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.encoding import currency_bucket, institution, numeric_id, weight_text
 from tradeloom.functions.timestamps import iso_millis, utc_date
 from tradeloom.operators.messages import json_trades
-from tradeloom.operators.reference import INSTRUMENT, largest_ids, usable_banks, usable_symbols
+from tradeloom.operators.reference import INSTRUMENT, usable_banks, usable_symbols
 from tradeloom.schemas import BUY, MAXIMA, SELL, WIRE_FIELDS
 from tradeloom.workspace import materialize
 
@@ -22,17 +22,16 @@ BANK_ROLES = ("party", "counterparty")
 
 @dataclass(frozen=True)
 class ReferenceData:
-    """The lookup tables of trade shaping, each with one row per key, and the largest ids."""
+    """The lookup tables of trade shaping, each with one row per key."""
 
     banks: DataFrame
     symbols: DataFrame
     ccps: DataFrame
-    maxima: DataFrame
 
     @classmethod
     def of(cls, banks: DataFrame, symbols: DataFrame, ccps: DataFrame) -> Self:
         """Prepare the stored tables for lookups."""
-        return cls(usable_banks(banks), usable_symbols(symbols), ccps, largest_ids(banks, symbols))
+        return cls(usable_banks(banks), usable_symbols(symbols), ccps)
 
     def stored(self) -> Self:
         """A copy in the shared folder, so that a long-running stream prepares the tables once."""

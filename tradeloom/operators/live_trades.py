@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.json_values import json_integer, json_number, json_text
+from tradeloom.functions.numbers import floor_div
 from tradeloom.functions.timestamps import (
     MICROS_PER_SECOND,
     millis_between,
@@ -20,6 +21,7 @@ from tradeloom.schemas import BUY, SELL
 
 LATE_AFTER_SECONDS = 60
 PAIR_WITHIN_SECONDS = 60
+REACHES_PER_STRETCH = 5
 DAILY_KEY = ["trade_date", *INSTRUMENT]
 
 WAITING_SCHEMA = (
@@ -100,19 +102,25 @@ def pairable_legs(messages: DataFrame) -> DataFrame:
 def new_pairs(
     arrived: DataFrame, waiting: DataFrame | None = None, within: int = PAIR_WITHIN_SECONDS
 ) -> DataFrame:
-    """Mirrored buy and sell legs at most ``within`` seconds apart, one or both just ``arrived``."""
+    """Mirrored buy and sell legs at most ``within`` seconds apart, one or both just ``arrived``.
+
+    Legs meet within stretches of arrival time, so copies sent hours apart are never compared.
+    """
     legs = arrived.withColumn("is_new", F.lit(True))
     if waiting is not None:
         legs = legs.unionByName(waiting.withColumn("is_new", F.lit(False)))
-    match = [*TRADE_KEY, "buyer", "seller"]
+    match, reach = [*TRADE_KEY, "buyer", "seller"], within * MICROS_PER_SECOND
 
-    def of_side(side: str, name: str) -> DataFrame:
+    def of_side(side: str, name: str, *shifts: int) -> DataFrame:
         message = F.struct("message_id", "arrival_time", "is_new").alias(name)
-        return legs.where(F.col("side") == side).select(*match, message)
+        times = (F.unix_micros("arrival_time") + shift for shift in shifts)
+        stretches = F.array(*(floor_div(time, REACHES_PER_STRETCH * reach) for time in times))
+        stretch = F.explode(F.array_distinct(stretches)).alias("stretch")
+        return legs.where(F.col("side") == side).select(*match, stretch, message)
 
     bought, sold = F.col("buy.arrival_time"), F.col("sell.arrival_time")
-    in_time = F.abs(F.unix_micros(sold) - F.unix_micros(bought)) <= within * MICROS_PER_SECOND
-    pairs = of_side(BUY, "buy").join(of_side(SELL, "sell"), match)
+    in_time = F.abs(F.unix_micros(sold) - F.unix_micros(bought)) <= reach
+    pairs = of_side(BUY, "buy", 0).join(of_side(SELL, "sell", -reach, reach), [*match, "stretch"])
     return pairs.where(in_time & (F.col("buy.is_new") | F.col("sell.is_new"))).select(
         F.col("buy.message_id").alias("buy_message_id"),
         F.col("sell.message_id").alias("sell_message_id"),

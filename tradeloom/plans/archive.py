@@ -36,9 +36,8 @@ def dedupe_archive(spark: SparkSession, tables: str, out: str | None = None) ->
     """
     out, legs = out or new_folder(spark, "archive"), _legs(spark, tables)
     save(archive.blank_legs(legs), out, "quarantine")
-    # Rebalancing splits a busy day over many files and keeps a quiet one from scattering.
-    kept = archive.first_copies(legs).hint("rebalance", "trade_date")
-    stored = VersionedTable(spark, f"{out}/archive", partition_by=["trade_date"]).write(kept)
+    table = VersionedTable(spark, f"{out}/archive", partition_by=["trade_date"])
+    stored = table.write(archive.first_copies(legs))
     return stored.select("row_id", "arrival_time", "trade_date", "copies", "last_arrival")
 
 

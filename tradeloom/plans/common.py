@@ -12,6 +12,7 @@ from tradeloom.sources.topics import count_messages, read_topic_stream, read_top
 from tradeloom.sources.versions import VersionedTable
 from tradeloom.streaming.job import Schedule
 
+FILES_PER_TRIGGER = 10_000
 PREVIEW_ROWS = 10
 
 logger = logging.getLogger("tradeloom.plans")
@@ -23,18 +24,34 @@ def stored_messages(spark: SparkSession, tables: str, topics: str | None = None)
 
 
 def message_stream(spark: SparkSession, tables: str, topics: str | None = None) -> DataFrame:
-    """The stored message log as a stream."""
-    return read_topic_stream(spark, table_path(tables, "messages"), topics)
+    """The stored message log in micro-batches of bounded size, for jobs that ignore order."""
+    return read_topic_stream(spark, table_path(tables, "messages"), topics, FILES_PER_TRIGGER)
 
 
-def to_end_of_log(spark: SparkSession, tables: str, topics: str | None = None) -> Schedule:
-    """A schedule that takes the stored message log as complete."""
-    return Schedule(total_rows=count_messages(spark, table_path(tables, "messages"), topics))
+def log_replay(
+    spark: SparkSession, tables: str, topics: str, complete: bool
+) -> tuple[DataFrame, Schedule]:
+    """The stored message log and its ``replay_schedule``, for jobs that go by arrival time.
+
+    Its files may be in any order, so all new ones form one micro-batch, which the job then sorts.
+    """
+    log = table_path(tables, "messages")
+    return read_topic_stream(spark, log, topics), replay_schedule(spark, log, topics, complete)
+
+
+def replay_schedule(spark: SparkSession, log: str, topics: str, complete: bool) -> Schedule:
+    """Read what a stored log holds. Unless it is ``complete``, its last batch stays open."""
+    return Schedule(total_rows=count_messages(spark, log, topics) if complete else None)
+
+
+def banks_and_symbols(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """The two reference tables that grow."""
+    return read_table(spark, tables, "banks"), read_table(spark, tables, "symbols")
 
 
 def reference_data(spark: SparkSession, tables: str) -> ReferenceData:
     """The stored banks, symbols and clearing houses, ready for lookups."""
-    return ReferenceData.of(*(read_table(spark, tables, n) for n in ("banks", "symbols", "ccps")))
+    return ReferenceData.of(*banks_and_symbols(spark, tables), read_table(spark, tables, "ccps"))
 
 
 def archive_vectors(spark: SparkSession, tables: str) -> DataFrame:

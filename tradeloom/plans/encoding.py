@@ -23,7 +23,7 @@ from tradeloom.operators.features import (
 )
 from tradeloom.operators.reference import largest_ids
 from tradeloom.operators.scoring import BASELINE_CENTERS
-from tradeloom.plans.common import save
+from tradeloom.plans.common import banks_and_symbols, save
 from tradeloom.schemas import FEATURES, WEIGHTS
 from tradeloom.sources.tables import read_table
 from tradeloom.workspace import frame_from_rows, materialize, new_folder
@@ -32,8 +32,7 @@ from tradeloom.workspace import frame_from_rows, materialize, new_folder
 def _dictionary(
     spark: SparkSession, tables: str, features: Sequence[str] = DICTIONARY_FEATURES
 ) -> DataFrame:
-    banks, symbols = (read_table(spark, tables, name) for name in ("banks", "symbols"))
-    return category_weights(banks, symbols, features)
+    return category_weights(*banks_and_symbols(spark, tables), features)
 
 
 def weight_dictionary(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -48,7 +47,7 @@ def weight_collisions(spark: SparkSession, tables: str) -> DataFrame:
 
 def id_maxima(spark: SparkSession, tables: str) -> DataFrame:
     """The largest numeric id of each attribute, which trades are stamped and scaled with."""
-    return largest_ids(*(read_table(spark, tables, n, spread=True) for n in ("banks", "symbols")))
+    return largest_ids(*banks_and_symbols(spark, tables))
 
 
 def labeled_features(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,8 +11,9 @@ from tradeloom.operators.legs import (
     scaled_ids,
     tradable_executions,
 )
+from tradeloom.operators.reference import largest_ids
 from tradeloom.operators.statistics import feature_stats
-from tradeloom.plans.common import reference_data
+from tradeloom.plans.common import banks_and_symbols, reference_data
 from tradeloom.schemas import TRADES_TOPIC, WIRE_FIELDS, ddl
 from tradeloom.sources.tables import read_table
 from tradeloom.sources.topics import FolderSink
@@ -35,7 +36,8 @@ def publish_trade_legs(
     """Publish each execution as an enriched, encoded buy and sell leg; returns what was sent."""
     out = out or new_folder(spark, "legs")
     sink = FolderSink(spark, f"{out}/topics")
-    job = LegPublishing(spark, out, reference_data(spark, tables), sink, topic)
+    maxima = largest_ids(*banks_and_symbols(spark, tables))
+    job = LegPublishing(spark, out, reference_data(spark, tables), maxima, sink, topic)
     job.publish(read_table(spark, tables, "executions"))
     as_sent = WIRE_FIELDS | {"trade_date": "string", "trade_time": "string"}
     messages = sink.read(topic).withColumn("trade", F.from_json("value", ddl(as_sent)))
@@ -68,4 +70,4 @@ def execution_feature_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 def normalise_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Legs as numeric ids instead of weights, the party's scaled by the largest bank id."""
-    return scaled_ids(_legs(spark, tables), reference_data(spark, tables).maxima)
+    return scaled_ids(_legs(spark, tables), largest_ids(*banks_and_symbols(spark, tables)))

@@ -1,4 +1,8 @@
-"""Plans that train or apply a cluster model on a stream."""
+"""Plans that train or apply a cluster model on a stream.
+
+Run again with the same ``out``, each goes on from its saved model. While the input is still
+growing, pass ``complete=False``, so that its last batch stays open.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +16,7 @@ from tradeloom.operators.features import (
 from tradeloom.operators.messages import with_features
 from tradeloom.operators.online_kmeans import Forgetting, OnlineKMeans
 from tradeloom.operators.scoring import BASELINE_CENTERS
-from tradeloom.plans.common import archive_counts, message_stream, to_end_of_log
+from tradeloom.plans.common import archive_counts, log_replay, message_stream
 from tradeloom.schemas import DELIMITED_TOPIC, FEATURES, TEST_TOPIC, TRADES_TOPIC
 from tradeloom.sources.tables import read_table, stream_table
 from tradeloom.streaming.job import Schedule
@@ -24,11 +28,11 @@ MINUTE_HALF_LIFE = Forgetting.half_life(12)
 
 
 def _train_on_trades(
-    spark: SparkSession, tables: str, out: str | None, trainer: OnlineKMeans
+    spark: SparkSession, tables: str, out: str | None, trainer: OnlineKMeans, complete: bool
 ) -> DataFrame:
     job = ModelTraining(spark, out or new_folder(spark, "model"), trainer=trainer)
-    vectors = with_features(message_stream(spark, tables, TRADES_TOPIC))
-    return job.run(vectors, to_end_of_log(spark, tables, TRADES_TOPIC)).history()
+    trades, schedule = log_replay(spark, tables, TRADES_TOPIC, complete)
+    return job.run(with_features(trades), schedule).history()
 
 
 def streaming_kmeans_half_life(
@@ -37,10 +41,11 @@ def streaming_kmeans_half_life(
     out: str | None = None,
     centers: Centers = BASELINE_CENTERS,
     forgetting: Forgetting = MINUTE_HALF_LIFE,
+    complete: bool = True,
 ) -> DataFrame:
     """Let a given model follow the market, batch by batch, while it forgets old trades."""
     trainer = OnlineKMeans(len(FEATURES), centers=centers, forgetting=forgetting)
-    history = _train_on_trades(spark, tables, out, trainer).where(F.col("version") > 0)
+    history = _train_on_trades(spark, tables, out, trainer, complete).where(F.col("version") > 0)
     return history.select("batch_end", "cluster", "received", "center", "weight")
 
 
@@ -51,28 +56,30 @@ def streaming_kmeans_revive_clusters(
     k: int = 5,
     forgetting: Forgetting = MINUTE_HALF_LIFE,
     seed: int = 1,
+    complete: bool = True,
 ) -> DataFrame:
     """Train from random centres, splitting the heaviest cluster to replace one that dies out.
 
     There is one row per version and cluster; ``split_from`` marks a revival.
     """
     trainer = OnlineKMeans(len(FEATURES), k, forgetting=forgetting, revive=True, seed=seed)
-    return _train_on_trades(spark, tables, out, trainer.with_random_centers())
+    return _train_on_trades(spark, tables, out, trainer.with_random_centers(), complete)
 
 
 def train_from_vector_folder(
-    spark: SparkSession, tables: str, out: str | None = None, k: int = 5
+    spark: SparkSession, tables: str, out: str | None = None, k: int = 5, complete: bool = True
 ) -> DataFrame:
     """Keep one model up to date from vector text files; returns the history of its centres."""
     trainer = OnlineKMeans(len(FEATURES), k)
     job = ModelTraining(spark, out or new_folder(spark, "model"), trainer=trainer)
     vectors = with_line_features(stream_table(spark, tables, "vector_lines"))
-    job.run(vectors, Schedule(total_rows=read_table(spark, tables, "vector_lines").count()))
+    total_rows = read_table(spark, tables, "vector_lines").count() if complete else None
+    job.run(vectors, Schedule(total_rows=total_rows))
     return job.history().select("version", "cluster", "batch_end", "center", "weight", "seen")
 
 
 def stream_train_and_predict(
-    spark: SparkSession, tables: str, out: str | None = None, k: int = 34
+    spark: SparkSession, tables: str, out: str | None = None, k: int = 34, complete: bool = True
 ) -> DataFrame:
     """Train on the comma-separated feed every two seconds and predict each message's cluster.
 
@@ -86,15 +93,19 @@ def stream_train_and_predict(
         training_topic=DELIMITED_TOPIC,
         scored_topic=DELIMITED_TOPIC,
     )
-    vectors = with_delimited_features(message_stream(spark, tables, DELIMITED_TOPIC))
-    job.run(vectors, to_end_of_log(spark, tables, DELIMITED_TOPIC))
+    feed, schedule = log_replay(spark, tables, DELIMITED_TOPIC, complete)
+    job.run(with_delimited_features(feed), schedule)
     counts = job.scores().groupBy("batch_end", "cluster").agg(F.count("*").alias("predicted"))
     history = job.history().join(counts, ["batch_end", "cluster"], "left").fillna({"predicted": 0})
     return history.select("version", "cluster", "batch_end", "center", "weight", "predicted")
 
 
 def score_test_stream(
-    spark: SparkSession, tables: str, out: str | None = None, centers: Centers = BASELINE_CENTERS
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    centers: Centers = BASELINE_CENTERS,
+    complete: bool = True,
 ) -> DataFrame:
     """Score labelled test messages against the latest centres that the live topic has trained."""
     job = TrainAndScore(
@@ -104,10 +115,9 @@ def score_test_stream(
         training_topic=TRADES_TOPIC,
         scored_topic=TEST_TOPIC,
     )
-    topics = f"{TRADES_TOPIC},{TEST_TOPIC}"
-    vectors = with_features(message_stream(spark, tables, topics), ["category"])
-    labelled = vectors.withColumn("label", F.col("trade.category"))
-    return job.run(labelled, to_end_of_log(spark, tables, topics)).scores()
+    trades, schedule = log_replay(spark, tables, f"{TRADES_TOPIC},{TEST_TOPIC}", complete)
+    labelled = with_features(trades, ["category"]).withColumn("label", F.col("trade.category"))
+    return job.run(labelled, schedule).scores()
 
 
 def train_archive_score_stream(

@@ -23,7 +23,7 @@ from tradeloom.operators.reference import (
     valid_banks,
 )
 from tradeloom.operators.sampling import sample_rows
-from tradeloom.plans.common import log_preview, save
+from tradeloom.plans.common import banks_and_symbols, log_preview, save
 from tradeloom.schemas import BANK_FIELDS, CSV_HEADERS
 from tradeloom.sources import folders
 from tradeloom.sources.files import export_banks_json, infer_json_table
@@ -91,7 +91,7 @@ def sync_bank_directory(spark: SparkSession, tables: str, out: str | None = None
 def screen_reference_rows(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Store the banks and symbols that can be traded, and say why each of the others cannot."""
     out = out or new_folder(spark, "usable")
-    banks, symbols = (read_table(spark, tables, name) for name in ("banks", "symbols"))
+    banks, symbols = banks_and_symbols(spark, tables)
     banks = screen_banks(banks, save(usable_banks(banks), out, "banks"))
     symbols = screen_symbols(symbols, save(usable_symbols(symbols), out, "symbols"))
     rows = banks.select(F.lit("banks").alias("source"), F.col("bank_id").alias("id"), "status")

@@ -1,13 +1,20 @@
 """Plans that run a stream job over the stored log and return what it wrote.
 
-Run again with the same ``out``, each reads only the files that were added since.
+Run again with the same ``out``, each reads only the files that were added since. While the log
+is still growing, pass ``complete=False`` where a plan takes it, so that its last batch stays open.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.dictionary import category_weights
 from tradeloom.operators.reports import parse_reports
-from tradeloom.plans.common import message_stream, reference_data, to_end_of_log
+from tradeloom.plans.common import (
+    banks_and_symbols,
+    log_replay,
+    message_stream,
+    reference_data,
+    replay_schedule,
+)
 from tradeloom.schemas import DELIMITED_TOPIC, FEATURES, REPORT_TOPIC, TEST_TOPIC, TRADES_TOPIC
 from tradeloom.sources.tables import read_table, stream_table, table_path
 from tradeloom.sources.topics import FolderSink
@@ -35,18 +42,19 @@ from tradeloom.streaming.totals import (
 from tradeloom.workspace import new_folder
 
 
-def stream_cluster_reports(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def stream_cluster_reports(
+    spark: SparkSession, tables: str, out: str | None = None, complete: bool = True
+) -> DataFrame:
     """The main job: statistics, clusters and labelled examples for every five seconds of trades."""
-    out = out or new_folder(spark, "reports")
-    banks, symbols = (read_table(spark, tables, name) for name in ("banks", "symbols"))
+    out, log = out or new_folder(spark, "reports"), table_path(tables, "messages")
     run_trade_stream(
         spark,
-        source=table_path(tables, "messages"),
+        source=log,
         topics=TRADES_TOPIC,
         reports=f"{out}/topics",
         folder=out,
-        dictionary=category_weights(banks, symbols, FEATURES),
-        schedule=to_end_of_log(spark, tables, TRADES_TOPIC),
+        dictionary=category_weights(*banks_and_symbols(spark, tables), FEATURES),
+        schedule=replay_schedule(spark, log, TRADES_TOPIC, complete),
     )
     return parse_reports(FolderSink(spark, f"{out}/topics").read(REPORT_TOPIC))
 
@@ -81,16 +89,19 @@ def stream_drop_resent(spark: SparkSession, tables: str, out: str | None = None)
 def stream_pair_legs(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Confirm trades by matching buy and sell legs that arrive within a minute of each other."""
     job = LegPairing(spark, out or new_folder(spark, "pairs"))
-    return job.run(message_stream(spark, tables, TRADES_TOPIC)).pairs()
+    return job.run(*log_replay(spark, tables, TRADES_TOPIC, complete=False)).pairs()
 
 
 def write_vector_batches(
-    spark: SparkSession, tables: str, out: str | None = None, files_per_batch: int = 10
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    files_per_batch: int = 10,
+    complete: bool = True,
 ) -> DataFrame:
     """Save the feature vectors of each five-second batch as a text folder, for later training."""
     job = VectorFiles(spark, out or new_folder(spark, "vectors"), files_per_batch=files_per_batch)
-    trades = message_stream(spark, tables, TRADES_TOPIC)
-    return job.run(trades, to_end_of_log(spark, tables, TRADES_TOPIC)).vectors()
+    return job.run(*log_replay(spark, tables, TRADES_TOPIC, complete)).vectors()
 
 
 def read_vector_folder(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

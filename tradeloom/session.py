@@ -5,27 +5,42 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Stream jobs also apply these to a session from elsewhere, unless it has made its own choice.
-STREAM_SETTINGS = {
+RUNTIME_SETTINGS = {
     # State grows with the data, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # The JVM never compiles a longer method, and typing all wire fields at once generates one.
+    # The JVM never compiles a longer method, and typing all wire fields at once can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-DEFAULT_SETTINGS = STREAM_SETTINGS | {
+MIN_CLUSTER_PARTITIONS = 200
+
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Recording the Python call site of every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def unset_defaults(spark: SparkSession) -> dict[str, str]:
+    """Our defaults for the settings on which the session has made no choice of its own."""
+    # Stateful streams keep their number of partitions for good, so it should suit the hardware.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
+    defaults = RUNTIME_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -33,7 +48,10 @@ def build_session(
     builder = SparkSession.builder.appName("tradeloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in unset_defaults(spark).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

@@ -49,6 +49,9 @@ class VersionedTable:
         mode = "overwrite"
         if revision is None:
             mode, revision = "errorifexists", max(self._numbers(""), default=-1) + 1
+        if self.partition_by:
+            # This splits a large partition over many files and keeps a small one from scattering.
+            frame = frame.hint("rebalance", *self.partition_by)
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(revision), mode, list(self.partition_by) or None)
         stored = self.spark.read.schema(frame.schema).parquet(self._folder(revision))

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tradeloom.session import STREAM_SETTINGS, session_settings
+from tradeloom.session import session_settings, unset_defaults
 from tradeloom.sources.folders import read_output
 from tradeloom.sources.versions import VersionedTable
 
@@ -50,8 +50,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, schedule: Schedule = Schedule()) -> list[StreamingQuery]:
         """Start the job and return at once."""
-        settings = {key: self.spark.conf.get(key, value) for key, value in STREAM_SETTINGS.items()}
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, unset_defaults(self.spark)):
             return [
                 schedule.apply(writer).start(checkpointLocation=self._path(f"progress/{name}"))
                 for name, writer in self.writers(stream, schedule).items()

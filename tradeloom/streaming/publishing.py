@@ -26,6 +26,7 @@ from tradeloom.operators.reports import (
     report_labeller,
 )
 from tradeloom.schemas import REPORT_TOPIC, TABLE_SCHEMAS, TRADES_TOPIC
+from tradeloom.session import session_settings
 from tradeloom.sources.topics import (
     TopicSink,
     open_sink,
@@ -49,6 +50,7 @@ class LegPublishing(StreamJob):
     """
 
     reference: ReferenceData
+    maxima: DataFrame
     sink: TopicSink
     topic: str = TRADES_TOPIC
 
@@ -70,8 +72,12 @@ class LegPublishing(StreamJob):
         return self._table("set_aside", schema).read_all()
 
     def _deliver(self, executions: DataFrame, number: int | None = None) -> None:
-        with cached(look_up_executions(executions, self.reference)) as looked_up:
-            legs = wire_legs(looked_up, self.reference.maxima)
+        # A stateful stream turns adaptive execution off, but the lookups need it to split hot keys.
+        with (
+            session_settings(executions.sparkSession, {"spark.sql.adaptive.enabled": "true"}),
+            cached(look_up_executions(executions, self.reference)) as looked_up,
+        ):
+            legs = wire_legs(looked_up, self.maxima)
             publish_json(legs, self.sink, self.topic, number, headers=["execution_id", "leg"])
             blocked = execution_problems(looked_up).where("blocked")
             self._table("set_aside").write(blocked.select(*executions.columns, "reasons"), number)
@@ -126,6 +132,8 @@ def run_trade_stream(
     dictionary: DataFrame,
     archive: str | None = None,
     schedule: Schedule = Schedule(),
+    per_trigger: int | None = None,
+    grace_batches: int = 0,
 ) -> None:
     """The main job: report on the trades of ``topics`` at ``source``, batch by batch.
 
@@ -135,7 +143,10 @@ def run_trade_stream(
     given = {"source": source, "topics": topic_names(topics), "reports": reports, "folder": folder}
     if missing := [name for name, value in given.items() if not value]:
         raise ValueError(f"the trade stream needs: {', '.join(missing)}")
-    jobs = [ClusterReports(spark, folder, sink=open_sink(spark, reports), dictionary=dictionary)]
+    sink = open_sink(spark, reports)
+    jobs: list[StreamJob] = [
+        ClusterReports(spark, folder, sink=sink, dictionary=dictionary, grace_batches=grace_batches)
+    ]
     if archive:
         jobs.append(TradeArchive(spark, archive))
-    run_together(jobs, read_topic_stream(spark, source, topics), schedule)
+    run_together(jobs, read_topic_stream(spark, source, topics, per_trigger), schedule)

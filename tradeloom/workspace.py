@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tradeloom.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROWS_IN_MEMORY = 20_000
 
@@ -28,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the whole cluster")
     context.setCheckpointDir(_process_folder().name)
     return context.getCheckpointDir()
