@@ -1,6 +1,7 @@
 """Column expressions on literal edge cases. The broken JSON and CSV here are made up."""
 
 import csv
+import json
 import random
 from datetime import UTC, datetime
 
@@ -70,6 +71,23 @@ def test_json_is_one_strict_value(check):
     check(lambda c: json_values.json_members(c).isNotNull(), is_object)
 
 
+def test_damaged_json_is_judged_like_a_strict_parser(check):
+    sound = '{"a":"x","b":{"c":[1.5,{"d":null}],"e":"\\n"},"f":true}'
+    chance, cases = random.Random(5), {}
+    for _ in range(20_000):
+        start = chance.randrange(len(sound))
+        damage = "".join(chance.choices('{}[]",:\\\t 1x', k=chance.randint(0, 2)))
+        value = sound[:start] + damage + sound[start + chance.randint(0, 3) :]
+        try:
+            cases[value] = isinstance(json.loads(value), dict)
+        except ValueError:
+            cases[value] = False
+    check(json_values.is_json, cases)
+    check(lambda c: json_values.json_members(c).isNotNull(), cases)
+    for fields in ({"f": "string"}, {"a": "string", "b": "variant"}):
+        check(lambda c: json_values.json_object(c, fields).isNotNull(), cases)
+
+
 def test_json_kinds(check):
     def kind(value):
         member = F.concat(F.lit('{"a":'), value, F.lit("}"))

@@ -1,13 +1,17 @@
 """Strict JSON parsing and type-exact access to the parsed values."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tradeloom.schemas import ddl
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 # Spark stops reading after the first JSON value and ignores whatever follows. Parsing
 # "[<text>,<end marker>]" instead proves that the text is one value and nothing more.
@@ -23,20 +27,30 @@ _KINDS = """map(
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def _followed_by_marker(text: Column, kind: str) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]"))
-    return F.from_json(wrapped, f"array<{kind}>", _STRICT)
-
-
-def _only_object(text: Column, kind: str) -> Column:
-    items = _followed_by_marker(text, kind)
-    return F.when((F.size(items) == 2) & F.get(items, 1)[_END].isNotNull(), F.get(items, 0))
+def _parse(text: Column, kind: str, judge: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``judge`` to the text's value and end marker, and to whether they parsed cleanly."""
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{_END_MARKER}]}}"))
+    parsed = F.from_json(wrapped, f"items array<{kind}>, error string", _STRICT)
+    # As the argument of a lambda, the text is parsed once however often it is mentioned.
+    return F.transform(F.array(parsed), lambda p: judge(p["items"], p["error"].isNull()))[0]
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind."""
-    items = _followed_by_marker(text, "string")
-    return F.coalesce((F.size(items) == 2) & (F.get(items, 1) == _END_MARKER), F.lit(False))
+
+    def judge(items: Column, clean: Column) -> Column:
+        return clean & (F.size(items) == 2) & (F.get(items, 1) == _END_MARKER)
+
+    return _parse(text, "string", judge).eqNullSafe(True)
+
+
+def _only_object(text: Column, kind: str) -> Column:
+    def judge(items: Column, clean: Column) -> Column:
+        is_whole = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+        # Spark reads on after an error in a field, be it a value of another type or broken syntax.
+        return F.when(is_whole & (clean | is_json(text)), F.get(items, 0))
+
+    return _parse(text, kind, judge)
 
 
 def json_object(text: Column, fields: Mapping[str, str]) -> Column:

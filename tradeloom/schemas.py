@@ -68,13 +68,23 @@ SYMBOL_FIELDS = LISTING_FIELDS + MARKET_FIELDS
 
 # The header line of each delivered CSV dataset.
 CSV_HEADERS = {
-    "banks": "name,country,city,branch,swift".split(","),
-    "ccps": "BICCode,FullName,CountryCode,Authority".split(","),
-    "exchanges": "Country,Exchange,Suffix,Open,Close,Offset".split(","),
-    "symbols": (
-        "Symbol,Name,Exchange,Type,Category,Currency,Unit,"
-        "LastPrice,YearLow,YearHigh,MarketCapitalisation,AverageDailyVolume"
-    ).split(","),
+    "banks": ["name", "country", "city", "branch", "swift"],
+    "ccps": ["BICCode", "FullName", "CountryCode", "Authority"],
+    "exchanges": ["Country", "Exchange", "Suffix", "Open", "Close", "Offset"],
+    "symbols": [
+        "Symbol",
+        "Name",
+        "Exchange",
+        "Type",
+        "Category",
+        "Currency",
+        "Unit",
+        "LastPrice",
+        "YearLow",
+        "YearHigh",
+        "MarketCapitalisation",
+        "AverageDailyVolume",
+    ],
 }
 
 BANK_SCHEMA = ddl(dict.fromkeys(BANK_FIELDS, "string"))
