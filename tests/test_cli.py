@@ -1,5 +1,7 @@
 """The command line, on real files."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -23,6 +25,11 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)
 
 
+def test_the_readme_names_every_plan():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in PLANS if f"| `{name}` |" not in readme] == []
+
+
 def test_missing_locations_are_refused():
     with pytest.raises(SystemExit):
         run("report --source log --topics trades")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force as slow
 from tests.support import records, stored
 from tradeloom.operators.scoring import BASELINE_CENTERS
+from tradeloom.operators.statistics import quantile_summary
 from tradeloom.operators.tokens import frequent_tokens
 from tradeloom.plans import archive, messages, scoring
 
@@ -59,6 +60,14 @@ def test_distance_thresholds(spark, any_tables):
         assert_quantiles(exact, {0.5: row.p50, 0.95: row.p95, 0.99: row.p99})
 
 
+def test_quantiles_when_the_sketch_overflows(spark):
+    n, quantiles = 2_000_000, {"low": 0.01, "middle": 0.5, "high": 0.99}
+    shuffled = spark.range(n).select(F.lit(1).alias("group"), (F.col("id") * 7919 % n).alias("id"))
+    row = quantile_summary(shuffled, "group", "id", quantiles).first()
+    assert (row.n, row.lowest, row.highest) == (n, 0, n - 1)
+    assert_quantiles(range(n), {rank: row[name] for name, rank in quantiles.items()})
+
+
 def test_daily_distincts(spark, any_tables):
     legs = [leg for leg in stored(any_tables, "trade_legs") if leg["trade_date"]]
     rows = archive.approx_daily_distincts(spark, any_tables).collect()

@@ -71,7 +71,7 @@ def test_json_is_one_strict_value(check):
     check(lambda c: json_values.json_members(c).isNotNull(), is_object)
 
 
-def test_damaged_json_is_judged_like_a_strict_parser(check):
+def test_damaged_json_is_rejected_like_a_strict_parser(check):
     sound = '{"a":"x","b":{"c":[1.5,{"d":null}],"e":"\\n"},"f":true}'
     chance, cases = random.Random(5), {}
     for _ in range(20_000):

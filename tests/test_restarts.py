@@ -17,6 +17,8 @@ from tests.support import (
     trade_json,
 )
 from tests.test_plans import sql_of
+from tradeloom.operators.messages import with_features
+from tradeloom.operators.online_kmeans import OnlineKMeans
 from tradeloom.operators.reference import largest_ids
 from tradeloom.plans import online, streams
 from tradeloom.plans.catalog import PLANS
@@ -26,6 +28,7 @@ from tradeloom.sources.tables import read_table, stream_parquet
 from tradeloom.sources.topics import FolderSink, read_topic_stream
 from tradeloom.streaming.intake import VectorFiles
 from tradeloom.streaming.job import Schedule
+from tradeloom.streaming.models import ModelTraining
 from tradeloom.streaming.publishing import LegPublishing
 
 STREAMED_TABLES = ("messages", "vector_lines")
@@ -94,6 +97,29 @@ class TestBatchBorders:
         assert feed([2], Schedule(total_rows=2)) == [(1, 5), (2, 10)]
 
 
+class CrashingTraining(ModelTraining):
+    def process(self, closed, revision):
+        super().process(closed, revision)
+        raise RuntimeError("made-up crash after writing")
+
+
+@pytest.mark.parametrize(
+    ("first_seconds", "schedule"),
+    [([1, 2, 3, 6], Schedule()), ([1, 2], Schedule(final=True)), ([1, 2], Schedule(total_rows=2))],
+)
+def test_a_crash_after_writing_applies_no_batch_twice(spark, tmp_path, first_seconds, schedule):
+    def run(job_type, seconds, schedule):
+        log = deliver(tmp_path, "messages", [message(s, trade_json(), s) for s in seconds])
+        job = job_type(spark, f"{tmp_path}/out", trainer=OnlineKMeans(dimensions=4, k=1))
+        return job.run(with_features(read_topic_stream(spark, log)), schedule)
+
+    with pytest.raises(Exception, match="made-up crash"):
+        run(CrashingTraining, first_seconds, schedule)
+    rest = sorted({1, 2, 3, 6, 7} - set(first_seconds))
+    history = run(ModelTraining, rest, Schedule(final=True)).history()
+    assert_same_rows(history.select("version", "seen").collect(), [(0, 0), (1, 3), (2, 5)])
+
+
 def test_a_live_job_follows_new_files(spark, tmp_path):
     log = deliver(tmp_path, "messages", [message(1, trade_json(), 1)])
     job = VectorFiles(spark, f"{tmp_path}/out")

@@ -108,6 +108,7 @@ def test_messages_are_filtered_in_the_scan_and_parsed_in_one_place(spark, tables
         ("farthest_trades", 8),
         ("currency_bucket_shares", 1),
         ("reconcile_legs", 9),
+        ("approx_daily_distincts", 5),
     ],
 )
 def test_the_archive_scan_reads_only_needed_columns(spark, tables, name, columns):

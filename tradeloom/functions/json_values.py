@@ -27,30 +27,30 @@ _KINDS = """map(
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def _parse(text: Column, kind: str, judge: Callable[[Column, Column], Column]) -> Column:
-    """Apply ``judge`` to the text's value and end marker, and to whether they parsed cleanly."""
+def _parse(text: Column, kind: str, decide: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``decide`` to the text's value and end marker, and to whether they parsed cleanly."""
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{_END_MARKER}]}}"))
     parsed = F.from_json(wrapped, f"items array<{kind}>, error string", _STRICT)
     # As the argument of a lambda, the text is parsed once however often it is mentioned.
-    return F.transform(F.array(parsed), lambda p: judge(p["items"], p["error"].isNull()))[0]
+    return F.transform(F.array(parsed), lambda p: decide(p["items"], p["error"].isNull()))[0]
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind."""
 
-    def judge(items: Column, clean: Column) -> Column:
+    def decide(items: Column, clean: Column) -> Column:
         return clean & (F.size(items) == 2) & (F.get(items, 1) == _END_MARKER)
 
-    return _parse(text, "string", judge).eqNullSafe(True)
+    return _parse(text, "string", decide).eqNullSafe(True)
 
 
 def _only_object(text: Column, kind: str) -> Column:
-    def judge(items: Column, clean: Column) -> Column:
+    def decide(items: Column, clean: Column) -> Column:
         is_whole = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
         # Spark reads on after an error in a field, be it a value of another type or broken syntax.
         return F.when(is_whole & (clean | is_json(text)), F.get(items, 0))
 
-    return _parse(text, kind, judge)
+    return _parse(text, kind, decide)
 
 
 def json_object(text: Column, fields: Mapping[str, str]) -> Column:

@@ -19,7 +19,8 @@ from tradeloom.functions.timestamps import (
     millis_between,
 )
 from tradeloom.operators.reference import INSTRUMENT, usable_symbols
-from tradeloom.operators.relational import compute_once, first_per_key
+from tradeloom.operators.relational import compute_once, first_per_key, task_shard
+from tradeloom.operators.statistics import quantile_summary
 from tradeloom.schemas import BUY, SELL, WIRE_FIELDS
 
 TURNOVER_DIMENSIONS = ("exchange", "country", "type", "category")
@@ -29,7 +30,6 @@ TRADE_KEY = ("trade_time", "exchange", "symbol", "price", "volume")
 
 # Distinct-count sketches of 2^14 registers have a standard error of 0.8 percent.
 SKETCH_BITS = 14
-QUANTILE_ACCURACY = 10_000
 
 
 def _filled(legs: DataFrame, *columns: str) -> DataFrame:
@@ -125,8 +125,8 @@ def misnamed_legs(legs: DataFrame) -> DataFrame:
         for role, sent in zip(roles, weights.values())
     )
     sided = _filled(legs, *TRADE_KEY, *roles).where(F.col("side").isin(BUY, SELL))
-    judged = _filled(compute_once(sided, sound=party_fits & counterparty_fits, **weights), *weights)
-    mirrored = judged.where("sound").select(
+    rated = _filled(compute_once(sided, sound=party_fits & counterparty_fits, **weights), *weights)
+    mirrored = rated.where("sound").select(
         *TRADE_KEY,
         F.when(F.col("side") == BUY, SELL).otherwise(BUY).alias("side"),
         F.col("counterparty_weight").alias("party_weight"),
@@ -137,7 +137,7 @@ def misnamed_legs(legs: DataFrame) -> DataFrame:
     )
     match = [*TRADE_KEY, "side", *weights]
     twins = first_per_key(mirrored, match, "twin_row_id")
-    repaired = judged.where(~F.col("sound")).join(twins, match, "left")
+    repaired = rated.where(~F.col("sound")).join(twins, match, "left")
     return repaired.select("row_id", *roles, *mirrored.columns[len(match) :])
 
 
@@ -266,9 +266,10 @@ def daily_distincts(legs: DataFrame) -> DataFrame:
     party, other, exchange, symbol = map(F.col, ("party", "counterparty", *INSTRUMENT))
     pair = F.least(party, other), F.greatest(party, other)
     is_listed = exchange.isNotNull() & symbol.isNotNull()
-    days = (
+    shards = (
         _filled(legs, "trade_date")
-        .groupBy("trade_date")
+        .withColumn("shard", task_shard())
+        .groupBy("trade_date", "shard")
         .agg(
             F.count("*").alias("legs"),
             sketch(party, known=party.isNotNull()).alias("parties"),
@@ -276,6 +277,9 @@ def daily_distincts(legs: DataFrame) -> DataFrame:
             sketch(*pair, known=party.isNotNull() & other.isNotNull()).alias("bank_pairs"),
         )
     )
+    days = shards.groupBy("trade_date").agg(
+        F.sum("legs").alias("legs"), *(F.hll_union_agg(c).alias(c) for c in shards.columns[3:])
+    )
     so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
     sketches = days.withColumn("parties_to_date", F.hll_union_agg("parties").over(so_far))
     estimates = {name: F.hll_sketch_estimate(name) for name in sketches.columns[2:]}
@@ -285,14 +289,7 @@ def daily_distincts(legs: DataFrame) -> DataFrame:
 def arrival_delays(legs: DataFrame) -> DataFrame:
     """Per exchange: the exact extremes and estimated quantiles of arrival minus trade time."""
     delay = millis_between(F.col("trade_time"), F.col("arrival_time"))
-    quantiles = F.percentile_approx(delay, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        _filled(legs, "exchange", "trade_time")
-        .groupBy("exchange")
-        .agg(
-            F.count("*").alias("n"),
-            F.min(delay).alias("min_ms"),
-            *(quantiles[i].alias(name) for i, name in enumerate(("p50_ms", "p90_ms", "p99_ms"))),
-            F.max(delay).alias("max_ms"),
-        )
-    )
+    delays = _filled(legs, "exchange", "trade_time").withColumn("delay", delay)
+    quantiles = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
+    summary = quantile_summary(delays, "exchange", "delay", quantiles)
+    return summary.withColumnsRenamed({"lowest": "min_ms", "highest": "max_ms"})

@@ -32,8 +32,8 @@ def _result_array(name: str, element_type: str) -> Column:
 
 def unparsed_responses(responses: DataFrame) -> DataFrame:
     """The responses whose body is not valid JSON."""
-    judged = compute_once(responses, valid=is_json(F.col("body")))
-    return judged.where(~F.col("valid")).drop("valid")
+    checked = compute_once(responses, valid=is_json(F.col("body")))
+    return checked.where(~F.col("valid")).drop("valid")
 
 
 def page_links(responses: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANKING_SHARDS = 256
+TASK_SHARDS = 256
 COPY_SHARDS = 256
 
 
@@ -44,20 +44,28 @@ def distinct_keys(frame: DataFrame, key: str) -> DataFrame:
     return first_per_key(frame.select(key), [key], key)
 
 
+def task_shard() -> Column:
+    """A column ``shard`` that is constant within a task.
+
+    Grouping by it first merges the tasks' bulky partial results in two steps instead of one.
+    """
+    return (F.spark_partition_id() % TASK_SHARDS).alias("shard")
+
+
 def top_rows(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
     """The first ``limit`` rows of each key, with their ``position`` from 1.
 
     Shards of tasks are ranked first, so the final ranking of a key sees at most
-    ``limit * RANKING_SHARDS`` rows. Up to a limit of 1000, Spark also cuts before the shuffle.
+    ``limit * TASK_SHARDS`` rows. Up to a limit of 1000, Spark also cuts before the shuffle.
     """
 
     def best(rows: DataFrame, *group: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn("position", position).where(F.col("position") <= limit)
 
-    sharded = frame.withColumn("shard", F.spark_partition_id() % RANKING_SHARDS)
+    sharded = frame.withColumn("shard", task_shard())
     return best(best(sharded, *keys, "shard").drop("shard"), *keys)
 
 

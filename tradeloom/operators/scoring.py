@@ -1,4 +1,4 @@
-"""Scoring vectors with a given model, and judging how well the model still fits.
+"""Scoring vectors with a given model, and measuring how well the model still fits.
 
 Operators that only sum also take the ``counted_vectors`` of a table.
 """
@@ -15,9 +15,9 @@ from tradeloom.functions.vectors import (
     squared_distance,
     squared_distances,
 )
-from tradeloom.operators.archive import QUANTILE_ACCURACY
 from tradeloom.operators.features import multiplicity
 from tradeloom.operators.relational import top_rows
+from tradeloom.operators.statistics import quantile_summary
 
 # The model that jobs use unless they are given one: five centres over the four trade features.
 BASELINE_CENTERS = (
@@ -137,16 +137,9 @@ def center_drift(vectors: DataFrame, centers: Centers, by: str) -> DataFrame:
 
 def distance_quantiles(vectors: DataFrame, centers: Centers) -> DataFrame:
     """Per cluster: exact ``n`` and ``max_distance``, and estimated ``p50``, ``p95`` and ``p99``."""
-    quantiles = F.percentile_approx("distance", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
-    return (
-        nearest_centers(vectors, centers)
-        .groupBy("cluster")
-        .agg(
-            F.count("*").alias("n"),
-            *(quantiles[i].alias(name) for i, name in enumerate(("p50", "p95", "p99"))),
-            F.max("distance").alias("max_distance"),
-        )
-    )
+    quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    summary = quantile_summary(nearest_centers(vectors, centers), "cluster", "distance", quantiles)
+    return summary.drop("lowest").withColumnRenamed("highest", "max_distance")
 
 
 def label_mix(vectors: DataFrame, centers: Centers, label: str) -> DataFrame:

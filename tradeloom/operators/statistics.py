@@ -1,6 +1,6 @@
-"""Counts and moments per batch. Each is one aggregation that combines map-side."""
+"""Counts, moments and quantiles per group, from aggregations that combine map-side."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.text import has_text
 from tradeloom.functions.timestamps import BATCH_SECONDS, batch_end_millis
 from tradeloom.operators.messages import with_features
+from tradeloom.operators.relational import task_shard
 from tradeloom.schemas import FEATURES
 
 STATS_SCHEMA = (
@@ -24,6 +25,9 @@ _MEASURES = (
 )
 BATCHES_PER_STRETCH = 100_000
 
+# A KLL sketch of this size is within 0.05 percent of the true rank, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 6_000
+
 
 def feature_summary(vectors: DataFrame, by: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per ``by``, whose array ``stats`` describes each feature as in ``STATS_SCHEMA``.
@@ -91,6 +95,36 @@ def standardise(
     return vectors.withColumn("features", F.array(*scaled))
 
 
+def quantile_summary(
+    rows: DataFrame, by: str, value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Per ``by``: exact ``n``, ``lowest`` and ``highest``, and estimates of the named quantiles.
+
+    ``value`` is a bigint or double column without nulls, and each estimate is one of its values.
+    """
+    kind = dict(rows.dtypes)[value]
+    shards = (
+        rows.select(by, F.col(value).alias("x"), task_shard())
+        .groupBy(by, "shard")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("x").alias("lowest"),
+            F.max("x").alias("highest"),
+            F.expr(f"kll_sketch_agg_{kind}(x, {QUANTILE_SKETCH_SIZE}) AS sketch"),
+        )
+    )
+    merged = f"kll_merge_agg_{kind}(sketch, {QUANTILE_SKETCH_SIZE})"
+    return shards.groupBy(by).agg(
+        F.sum("n").alias("n"),
+        F.min("lowest").alias("lowest"),
+        *(
+            F.expr(f"kll_sketch_get_quantile_{kind}({merged}, {rank}D)").alias(name)
+            for name, rank in quantiles.items()
+        ),
+        F.max("highest").alias("highest"),
+    )
+
+
 def _every_batch(messages: DataFrame, seconds: int) -> DataFrame:
     """Each ``batch`` from the first message to the last, listed in stretches of bounded length."""
     batch, step = batch_end_millis(F.col("arrival_time"), seconds), seconds * 1_000

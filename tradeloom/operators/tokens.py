@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import tokens
+from tradeloom.operators.relational import task_shard
 
 PANE_SECONDS = 10
 WINDOW_SECONDS = 60
-SKETCH_SHARDS = 64
 
 
 def message_tokens(messages: DataFrame) -> DataFrame:
@@ -52,9 +52,8 @@ def frequent_tokens(messages: DataFrame, share: float = 0.001) -> DataFrame:
     errs by less than ``3.5 / m`` of the total, which is under a quarter of ``share`` here.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
-    shard = (F.spark_partition_id() % SKETCH_SHARDS).alias("shard")
     shards = (
-        messages.select(F.explode(tokens(F.col("value"))).alias("token"), shard)
+        messages.select(F.explode(tokens(F.col("value"))).alias("token"), task_shard())
         .groupBy("shard")
         .agg(
             F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"),

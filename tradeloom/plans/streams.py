@@ -139,7 +139,7 @@ def topic_read_progress(spark: SparkSession, tables: str, out: str | None = None
 
 
 def running_feature_stats(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Each feature's mean and variance since the stream began, to judge single batches against."""
+    """Each feature's mean and variance since the stream began, as a baseline for single batches."""
     job = FeatureBaseline(spark, out or new_folder(spark, "baseline"))
     return job.run(message_stream(spark, tables, TRADES_TOPIC)).running()
 

@@ -1,7 +1,7 @@
 """Parquet outputs made of numbered folders.
 
-A folder counts only once Spark has marked it complete, so a failed write is never read. Streams
-number folders by micro-batch, so a retry replaces its own earlier attempt and nothing else.
+A folder counts only once Spark has marked it complete, so a failed write is never read. A stream's
+retry uses the same number again, so it replaces its own earlier attempt and nothing else.
 """
 
 from collections.abc import Sequence
@@ -67,18 +67,22 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.path} has no complete revision")
         return frame_from_rows(self.spark, [], schema)
 
+    def read(self, *revisions: int) -> DataFrame:
+        """The rows of some revisions."""
+        return self.read_numbered(revisions).drop(REVISION)
+
     def read_all(self) -> DataFrame:
         """The rows of every revision: the table read as an append-only log."""
-        return self.read_numbered(self.revisions()).drop(REVISION)
+        return self.read(*self.revisions())
 
     def read_latest(self) -> DataFrame:
         """The newest revision: the table read as a series of snapshots."""
-        return self.read_numbered(self.revisions()[-1:]).drop(REVISION)
+        return self.read(*self.revisions()[-1:])
 
     def read_before(self, revision: int) -> DataFrame | None:
         """The newest revision below ``revision``, if any: the state a micro-batch starts from."""
         earlier = next(filter(self.has, reversed(range(revision))), None)
-        return None if earlier is None else self.read_numbered([earlier]).drop(REVISION)
+        return None if earlier is None else self.read(earlier)
 
 
 @dataclass(frozen=True)

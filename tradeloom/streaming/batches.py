@@ -10,25 +10,32 @@ over a batch's rows by gathering them in one group.
 
 from abc import abstractmethod
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.functions.timestamps import BATCH_SECONDS, batch_end_millis
-from tradeloom.sources.versions import VersionedTable
 from tradeloom.streaming.job import Schedule, StreamJob
 from tradeloom.workspace import cached, frame_from_rows
 
-POSITION_SCHEMA = "rows_seen bigint, newest bigint, first_open bigint"
+POSITION_SCHEMA = (
+    "step int, micro_batch bigint, processed int, rows_seen bigint, newest bigint, "
+    "first_open bigint"
+)
 BEFORE_ALL_BATCHES = -(2**62)
 
 
 @dataclass(frozen=True)
 class Position:
-    """How far a job has read. Batches are named by their end in epoch milliseconds."""
+    """How far a job has come. Batches are named by their end in epoch milliseconds.
 
+    ``step`` numbers the saved positions, and ``processed`` counts the finished runs of batches.
+    """
+
+    step: int = -1
+    micro_batch: int = -1
+    processed: int = 0
     rows_seen: int = 0
     newest: int = BEFORE_ALL_BATCHES - 1
     first_open: int = BEFORE_ALL_BATCHES
@@ -60,51 +67,55 @@ class BatchedJob(StreamJob):
 
     def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
         """One query that sorts each micro-batch into closed and open batches."""
-        handle = partial(self._on_micro_batch, schedule.total_rows)
+        position = self._saved_position()
+
+        def handle(arrived: DataFrame, number: int) -> None:
+            nonlocal position
+            if number > position.micro_batch:
+                position = self._take(arrived, replace(position, micro_batch=number), schedule)
+
         return {"batches": self.prepare(stream).writeStream.foreachBatch(handle)}
 
     def flush(self) -> None:
-        """Close the batches that are still open. Call it after a run has ended without error."""
-        revision = max(self._positions.revisions(), default=-1) + 1
-        position = self._position_before(revision)
+        """Close the batches that are still open. The job must not be running."""
+        position = self._saved_position()
         if position.holds_rows:
-            closed = replace(position, first_open=position.newest + self._step)
-            self._commit(self._table("held").read_before(revision), closed, revision)
+            first_open = position.newest + self.batch_seconds * 1_000
+            self._commit(self._held_rows(position), replace(position, first_open=first_open))
 
-    @property
-    def _step(self) -> int:
-        return self.batch_seconds * 1_000
-
-    @property
-    def _positions(self) -> VersionedTable:
-        return self._table("position", POSITION_SCHEMA)
+    def _saved_position(self) -> Position:
+        table = self._table("position", POSITION_SCHEMA)
+        latest = table.revisions()[-1:]
+        return Position(*table.read(*latest).first()) if latest else Position()
 
-    def _position_before(self, revision: int) -> Position:
-        stored = self._positions.read_before(revision)
-        return Position() if stored is None else Position(*stored.first())
+    def _held_rows(self, position: Position) -> DataFrame:
+        return self._table("held").read(position.step)
 
-    def _on_micro_batch(self, total_rows: int | None, arrived: DataFrame, number: int) -> None:
-        # Odd revisions are left free for a flush between two micro-batches.
-        revision = 2 * number
-        before = self._position_before(revision)
+    def _take(self, arrived: DataFrame, before: Position, schedule: Schedule) -> Position:
         own_batch = batch_end_millis(F.col("arrival_time"), self.batch_seconds)
         batch = F.greatest(own_batch, F.lit(before.first_open))
         with cached(arrived.withColumn("batch", batch)) as rows:
             count, newest = rows.agg(F.count("*"), F.max("batch")).first()
             if not count:
-                return
+                return before
             seen, newest = before.rows_seen + count, max(before.newest, newest)
-            has_ended = total_rows is not None and seen >= total_rows
-            first_open = newest + self._step * (1 if has_ended else -self.grace_batches)
+            has_ended = schedule.total_rows is not None and seen >= schedule.total_rows
+            ahead = 1 if has_ended else -self.grace_batches
+            first_open = max(newest + ahead * self.batch_seconds * 1_000, before.first_open)
             if before.holds_rows:
-                rows = rows.unionByName(self._table("held").read_before(revision))
-            self._commit(rows, Position(seen, newest, max(first_open, before.first_open)), revision)
-
-    def _commit(self, rows: DataFrame, position: Position, revision: int) -> None:
-        closed = rows.where(F.col("batch") < position.first_open)
-        if not (position.holds_rows and closed.isEmpty()):
-            self.process(closed, revision)
+                rows = rows.unionByName(self._held_rows(before))
+            after = replace(before, rows_seen=seen, newest=newest, first_open=first_open)
+            return self._commit(rows, after)
+
+    def _commit(self, rows: DataFrame, position: Position) -> Position:
+        """Saving the position comes last, so after a crash the same revisions are written again."""
+        position = replace(position, step=position.step + 1)
+        is_open = F.col("batch") >= position.first_open
+        if not (position.holds_rows and rows.where(~is_open).isEmpty()):
+            self.process(rows.where(~is_open), position.processed)
+            position = replace(position, processed=position.processed + 1)
         if position.holds_rows:
-            self._table("held").write(rows.where(F.col("batch") >= position.first_open), revision)
-        stored = frame_from_rows(rows.sparkSession, [asdict(position)], POSITION_SCHEMA)
-        self._positions.write(stored, revision)
+            self._table("held").write(rows.where(is_open), position.step)
+        saved = frame_from_rows(rows.sparkSession, [asdict(position)], POSITION_SCHEMA)
+        self._table("position").write(saved, position.step)
+        return position
