@@ -116,6 +116,10 @@ def test_a_repeated_first_load_adds_nothing(spark, tables, tmp_path):
     added = symbols.load_first_quotes(spark, tables, str(tmp_path)).drop("line_id")
     assert symbols.load_first_quotes(spark, tables, str(tmp_path)).isEmpty()
     assert_same_rows(csv_rows(tmp_path / "quoted_symbols.csv"), records(added.fillna("")))
+    reports = VersionedTable(spark, f"{tmp_path}/load_counts")
+    first, second = (dict(reports.read(run).drop("job").collect()) for run in (0, 1))
+    assert (first["added"], second["added"]) == (added.count(), 0)
+    assert second["already_present"] == first["already_present"] + first["added"]
 
 
 def test_a_repeated_onboarding_adds_nothing(spark, tables, tmp_path):
@@ -195,6 +199,17 @@ def test_a_failed_write_leaves_the_earlier_revision(spark, tmp_path):
     assert table.read_latest().count() == 5
 
 
+def test_revisions_are_marked_complete_whatever_the_session_prefers(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), partition_by=["part"])
+    preferences = {
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+    with session_settings(spark, preferences):
+        table.write(spark.range(2).withColumn("part", F.col("id")), revision=4)
+    assert table.revisions() == [4]
+
+
 def test_upserts_across_snapshots(spark, tmp_path):
     schema = "key int, value string"
     table, expected = UpsertTable(VersionedTable(spark, str(tmp_path), schema), ["key"], 2), {}
@@ -236,3 +251,11 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert_same_rows(records(received), [(2 * 65536 + 1, "t", 1, 2, at(0), None, "v")])
     outgoing = topics.to_kafka_records(received.withColumn("headers", F.expr("map('leg', '1')")))
     assert_same_rows(records(outgoing), [(None, "v", [("leg", b"1")])])
+
+
+def test_each_work_list_stops_at_its_own_limit(spark, tables):
+    limits = {"currency": 3, "equity": 1}
+    whole = records(symbols.quote_work_list(spark, tables))
+    expected = [row for row in whole if row["position"] <= limits[row["work_list"]]]
+    assert len(expected) == 4
+    assert_same_rows(records(symbols.quote_work_list(spark, tables, limits)), expected)

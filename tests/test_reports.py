@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as slow
-from tests.support import assert_same_rows, duckdb_over, records, stored
+from tests.support import (
+    assert_same_rows,
+    deliver,
+    duckdb_over,
+    message,
+    records,
+    stored,
+    trade_json,
+)
 from tradeloom.operators.reports import report_labeller
 from tradeloom.operators.sampling import draw_sample
 from tradeloom.plans import clustering, encoding_sql, messages, reference, streams
@@ -136,3 +144,14 @@ def test_reference_previews(spark, larger_tables):
     assert picks(sizes={"banks": 30}) == rows[:30] != picks(sizes={"banks": 30}, seed=2)
     codes = sorted(ccp["bic_code"] for ccp in stored(larger_tables, "ccps"))
     assert [row["row_key"] for row in picks(sizes={"ccps": 1000})] == codes
+
+
+def test_absurd_weights_do_not_stop_the_reports(spark, tables, tmp_path):
+    # Made-up messages whose weights are valid numbers, but overflow when squared or added.
+    weights = [[x, 0.5, 0.5, i] for i, x in enumerate([1e308, 1e308, -1e308, 1e200, 1e-320] * 3)]
+    deliver(tmp_path, "messages", [message(i, trade_json(w)) for i, w in enumerate(weights * 2)])
+    for name in ("banks", "symbols"):
+        deliver(tmp_path, name, stored(tables, name))
+    (report,) = records(streams.stream_cluster_reports(spark, str(tmp_path)))
+    assert sum(report["cluster_nums"]) == draws_for(30)
+    assert np.isfinite(report["cluster_centers"]).all()

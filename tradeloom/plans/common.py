@@ -11,6 +11,7 @@ from tradeloom.sources.tables import read_table, table_path
 from tradeloom.sources.topics import count_messages, read_topic_stream, read_topics
 from tradeloom.sources.versions import VersionedTable
 from tradeloom.streaming.job import Schedule
+from tradeloom.workspace import frame_from_rows
 
 FILES_PER_TRIGGER = 10_000
 PREVIEW_ROWS = 10
@@ -79,9 +80,12 @@ def save(frame: DataFrame, out: str, name: str) -> DataFrame:
     return VersionedTable(frame.sparkSession, f"{out}/{name}").write(frame)
 
 
-def log_counts(job: str, **counts: int) -> None:
-    """Log what a load read and kept."""
+def report_counts(spark: SparkSession, out: str, job: str, **counts: int) -> None:
+    """Log what a load read and kept, and add that to the table ``load_counts`` in ``out``."""
     logger.info("%s: %s", job, ", ".join(f"{name}={count}" for name, count in counts.items()))
+    rows = ({"job": job, "counted": name, "count": count} for name, count in counts.items())
+    schema = "job string, counted string, count bigint"
+    save(frame_from_rows(spark, rows, schema), out, "load_counts")
 
 
 def log_preview(title: str, frame: DataFrame, rows: int = PREVIEW_ROWS) -> None:

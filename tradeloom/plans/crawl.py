@@ -9,7 +9,7 @@ from tradeloom.operators.crawl import (
     page_list,
     unparsed_responses,
 )
-from tradeloom.plans.common import log_counts, save
+from tradeloom.plans.common import report_counts, save
 from tradeloom.sources.files import export_banks
 from tradeloom.sources.tables import read_table
 from tradeloom.workspace import new_folder
@@ -41,5 +41,5 @@ def build_bank_directory(spark: SparkSession, tables: str, out: str | None = Non
     """
     out, responses = out or new_folder(spark, "directory"), _responses(spark, tables)
     unparsed = save(unparsed_responses(responses), out, "unparsed")
-    log_counts("build_bank_directory", unparsed_responses=unparsed.count())
+    report_counts(spark, out, "build_bank_directory", unparsed_responses=unparsed.count())
     return export_banks(bank_directory(responses), out)

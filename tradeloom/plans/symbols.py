@@ -25,7 +25,7 @@ from tradeloom.operators.symbols import (
     refresh_quotes,
     work_lists,
 )
-from tradeloom.plans.common import log_counts, save
+from tradeloom.plans.common import report_counts, save
 from tradeloom.schemas import SYMBOL_FIELDS, SYMBOL_SCHEMA
 from tradeloom.sources.files import append_symbols, read_symbols, write_symbols
 from tradeloom.sources.tables import read_table
@@ -43,12 +43,11 @@ def _responses(spark: SparkSession, tables: str) -> DataFrame:
 
 def clean_symbol_list(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Append the raw list's clean lines to a CSV, dropping lines that would corrupt it."""
-    raw = _list(spark, tables, "raw")
+    out, raw = out or new_folder(spark, "symbols"), _list(spark, tables, "raw")
     clean = clean_symbol_lines(raw).select("line_id", F.col("line").alias("csv_line"))
-    path = f"{out or new_folder(spark, 'symbols')}/clean_symbols.csv"
-    clean.select("csv_line").write.mode("append").text(path)
+    clean.select("csv_line").write.mode("append").text(f"{out}/clean_symbols.csv")
     counts = count_where(raw, lines_read=F.lit(True), lines_passed=is_clean(F.col("line")))
-    log_counts("clean_symbol_list", **counts.first().asDict())
+    report_counts(spark, out, "clean_symbol_list", **counts.first().asDict())
     return clean
 
 
@@ -83,7 +82,8 @@ def load_first_quotes(spark: SparkSession, tables: str, out: str | None = None)
 
     Symbols already in that CSV are skipped, so a load that broke off can simply be run again.
     """
-    path = f"{out or new_folder(spark, 'symbols')}/quoted_symbols.csv"
+    out = out or new_folder(spark, "symbols")
+    path = f"{out}/quoted_symbols.csv"
     lines, quotes = _list(spark, tables, "candidates"), newest_quotes(_responses(spark, tables))
     loaded = read_symbols(spark, path).select("symbol").fillna("")
     done = read_table(spark, tables, "symbols").select("symbol").union(loaded)
@@ -92,7 +92,8 @@ def load_first_quotes(spark: SparkSession, tables: str, out: str | None = None)
         added = materialize(attach_quotes(waiting, quotes), "added")
         present = eligible.where("present").count()
     append_symbols(added, path)
-    log_counts("load_first_quotes", lines_read=lines.count(), present=present, added=added.count())
+    counts = {"lines_read": lines.count(), "already_present": present, "added": added.count()}
+    report_counts(spark, out, "load_first_quotes", **counts)
     return added
 
 
@@ -109,7 +110,8 @@ def onboard_raw_symbols(spark: SparkSession, tables: str, out: str | None = None
 
     Returns the symbols that this run added; run again on the same ``out``, it adds none.
     """
-    table = VersionedTable(spark, f"{out or new_folder(spark, 'symbols')}/symbols", SYMBOL_SCHEMA)
+    out = out or new_folder(spark, "symbols")
+    table = VersionedTable(spark, f"{out}/symbols", SYMBOL_SCHEMA)
     if not table.revisions():
         table.write(read_table(spark, tables, "symbols").select(*SYMBOL_FIELDS))
     raw, quotes = _list(spark, tables, "raw"), newest_quotes(_responses(spark, tables))
@@ -123,5 +125,5 @@ def onboard_raw_symbols(spark: SparkSession, tables: str, out: str | None = None
             count_where(added, added=F.lit(True)),
         )
         counts = {name: n for stage in stages for name, n in stage.first().asDict().items()}
-    log_counts("onboard_raw_symbols", **counts)
+    report_counts(spark, out, "onboard_raw_symbols", **counts)
     return added

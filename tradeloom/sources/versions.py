@@ -16,6 +16,12 @@ from tradeloom.workspace import frame_from_rows
 REVISION = "revision"
 SNAPSHOT_EVERY = 50
 
+# A session that chose otherwise on either of these would write no _SUCCESS marker.
+_MARK_COMPLETE = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -52,7 +58,7 @@ class VersionedTable:
         if self.partition_by:
             # This splits a large partition over many files and keeps a small one from scattering.
             frame = frame.hint("rebalance", *self.partition_by)
-        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = frame.write.options(**_MARK_COMPLETE)
         writer.parquet(self._folder(revision), mode, list(self.partition_by) or None)
         stored = self.spark.read.schema(frame.schema).parquet(self._folder(revision))
         return stored.select(*frame.columns) if self.partition_by else stored

@@ -206,11 +206,11 @@ class DailyTotals(StreamJob):
         return UpsertTable(log, DAILY_KEY)
 
     def _merge(self, legs: DataFrame, number: int) -> None:
-        """Add a micro-batch to the rows as they stood before it, reading only the days it spans."""
+        """Add a micro-batch to the rows as they stood before it, reading only the days it names."""
         revision, day = number + 1, F.col("trade_date")
         with cached(daily_totals(legs)) as added:
-            first, last = added.agg(F.min(day), F.max(day)).first()
-            stored = self._totals.read(before=revision).where(day.between(first, last))
+            (days,) = added.agg(F.collect_set(day)).first()
+            stored = self._totals.read(before=revision).where(day.isin(days))
             old = stored.select(*DAILY_KEY, F.struct("legs", "volume", "origin").alias("old"))
             changed = added.join(old, DAILY_KEY, "left").select(
                 *DAILY_KEY,
