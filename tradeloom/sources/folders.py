@@ -5,32 +5,39 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.workspace import frame_from_rows
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority that Spark would assume, for other libraries."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one file rather than a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def file_sizes(spark: SparkSession, path: str, at_most: int) -> list[int]:
     """The sizes of up to ``at_most`` files under a path; the listing stops there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     files = file_system.listFiles(location, True)
     sizes: list[int] = []
     while len(sizes) < at_most and files.hasNext():
