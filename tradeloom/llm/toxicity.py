@@ -27,6 +27,8 @@ from tradeloom.operators.relational import compute_once
 TOKEN = r"[\p{L}\p{M}]+"
 SEQUENCE_TOKENS = 16
 SMALLEST_WEIGHT = 1e-3
+# This share of training tokens shows only a stem, as a new form of a known word will.
+STEM_ONLY_SHARE = 0.3
 
 
 class ToxicityModel(NamedTuple):
@@ -45,12 +47,11 @@ def _cues(token: Column) -> list[Column]:
     return [closed, *(F.substring(closed, 1, length) for length in chain.STEM_LENGTHS)]
 
 
-def find_cues(examples: DataFrame, *, least_lift: float = 15.0, max_cues: int = 5_000) -> list[str]:
-    """The words and stems that mark toxic documents, given ``tokens`` and a boolean ``toxic``.
+def _is_cued(token: Column, cues: list[str]) -> Column:
+    return F.exists(F.array(*_cues(token)), lambda own: own.isin(cues))
 
-    A cue is ``least_lift`` times as common in toxic documents as in others, by a log-likelihood
-    ratio that chance does not explain in a vocabulary of this size. The strongest are returned.
-    """
+
+def _strongest_cues(examples: DataFrame, least_lift: float, max_cues: int) -> list[str]:
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return []
@@ -66,18 +67,31 @@ def find_cues(examples: DataFrame, *, least_lift: float = 15.0, max_cues: int =
         seen * F.log(F.greatest(seen, F.lit(1)) / (bad + good) * (total / size))
         for seen, size in ((bad, sizes[True]), (good, sizes[False]))
     )
-    lifted = bad / sizes[True] >= least_lift * good / sizes[False]
+    lifted = (bad > good) & (bad / sizes[True] >= least_lift * good / sizes[False])
     strong = counts.where(lifted & (evidence >= float(np.log(total)) + 2))
     return [row.cue for row in strong.orderBy(evidence.desc(), "cue").limit(max_cues).collect()]
 
 
+def find_cues(examples: DataFrame, *, least_lift: float = 15.0, max_cues: int = 2_000) -> list[str]:
+    """The words and stems that mark toxic documents, given ``tokens`` and a boolean ``toxic``.
+
+    A cue is ``least_lift`` times as common in toxic documents as in others, by a log-likelihood
+    ratio that chance does not explain in a vocabulary of this size. The strongest ``max_cues`` are
+    taken. A second search among the toxic documents that have none of them finds those of rarer
+    languages and kinds of abuse.
+    """
+    cues = _strongest_cues(examples, least_lift, max_cues)
+    explained = F.col("toxic") & F.exists("tokens", lambda token: _is_cued(token, cues))
+    return cues + _strongest_cues(examples.where(~explained), least_lift, max_cues)
+
+
 def tag_by_cues(examples: DataFrame, cues: list[str]) -> DataFrame:
     """Cut labelled documents into sequences of ``tokens`` and boolean ``tags``.
 
     Sequences with a cue are ``telling``. A toxic document without any has unknown tags and is left
     out.
     """
-    hits = F.transform("tokens", lambda t: F.exists(F.array(*_cues(t)), lambda c: c.isin(cues)))
+    hits = F.transform("tokens", lambda token: _is_cued(token, cues))
     known = (F.size("tokens") > 0) & (~F.col("toxic") | F.array_contains("hits", True))
 
     def sequence(first: Column) -> Column:
@@ -92,19 +106,33 @@ def tag_by_cues(examples: DataFrame, cues: list[str]) -> DataFrame:
     return compute_once(examples, hits=hits).where(known).select(F.inline(F.transform(firsts, sequence)))
 
 
+def _hide_endings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Recode tokens as forms; also returns each form's word and how many letters it shows."""
+    lengths = np.array([np.inf, *chain.STEM_LENGTHS])
+    chance = np.random.default_rng(0)
+    hidden = chance.random(len(codes)) < STEM_ONLY_SHARE
+    choices = hidden * chance.integers(1, len(lengths), len(codes))
+    forms, recoded = np.unique(codes * len(lengths) + choices, return_inverse=True)
+    return recoded, forms // len(lengths), lengths[forms % len(lengths)]
+
+
 def _fit_field(sample: pa.Table, ridge: float, iterations: int) -> chain.Tagger:
     """Maximise the penalised conditional likelihood of weighted, tagged sequences."""
     sequences = sample["tokens"].combine_chunks()
     words = sequences.flatten().dictionary_encode()
     rows = owners_of(sequences.value_lengths().to_numpy())
-    chains = chain.Chains(Items(rows, words.indices.to_numpy(), words.dictionary))
+    codes, word_of_form, shown = _hide_endings(words.indices.to_numpy())
+    chains = chain.Chains(Items(rows, codes, words.dictionary.take(word_of_form)))
     tags = sample["tags"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     joined = tags & np.roll(tags, 1) & chains.continues
     stands_for = sample["stands_for"].to_numpy()[rows]
     features = [seen.dictionary_encode() for seen in chain.template_strings(words.dictionary)]
-    # The parameters are the bias, the coupling and then each template's weights.
-    bounds = 2 + bounds_of([len(feature.dictionary) for feature in features])
-    places = [first + f.indices.to_numpy() for first, f in zip(bounds, features, strict=False)]
+    # The parameters are the bias, the coupling, a zero for hidden features, and the weights.
+    bounds = 3 + bounds_of([len(feature.dictionary) for feature in features])
+    places = [
+        np.where(shown >= (stop or np.inf), first + seen.indices.to_numpy()[word_of_form], 2)
+        for (_, _, stop), seen, first in zip(chain.TEMPLATES, features, bounds[:-1], strict=True)
+    ]
 
     def totals(per_token: np.ndarray, per_pair: np.ndarray) -> np.ndarray:
         per_word = {
@@ -113,7 +141,7 @@ def _fit_field(sample: pa.Table, ridge: float, iterations: int) -> chain.Tagger:
         }
         values = np.concatenate([per_word[step] for step, _, _ in chain.TEMPLATES])
         sums = np.bincount(np.concatenate(places), values, bounds[-1])
-        sums[:2] = per_token.sum(), per_pair.sum()
+        sums[:3] = per_token.sum(), per_pair.sum(), 0
         return sums
 
     # Frequent features curve the loss more; scaling them down lets all converge together.
