@@ -89,9 +89,8 @@ def _candidates(documents: DataFrame, signatures: DataFrame, width: int) -> Data
     for _, highest, least_size in sorted(partitions, key=lambda row: row[1]):
         ceiling = F.when(F.col("size") >= least_size, highest).otherwise(ceiling)
     hashed = compute_once(documents.select("doc_id", "text"), hashes=_hashes(width))
-    sketches = hashed.select(
-        "doc_id", F.size("hashes").alias("size"), F.col("hashes")
-    ).select("doc_id", "size", F.explode("hashes").alias("hash"))
+    sized = hashed.withColumn("size", F.size("hashes"))
+    sketches = sized.select("doc_id", "size", F.explode("hashes").alias("hash"))
     return (
         sketches.where(F.col("hash") <= ceiling)
         .join(broadcast_if_small(signatures), "hash")

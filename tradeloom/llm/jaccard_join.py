@@ -83,7 +83,8 @@ class _Forest:
 
     def _shared_tokens(self, texts: DataFrame) -> DataFrame:
         settings = self.settings
-        seen = self.sets.select(F.inline("repeated")).groupBy("shingle").agg(F.sum("seen").alias("n"))
+        repeated = self.sets.select(F.inline("repeated"))
+        seen = repeated.groupBy("shingle").agg(F.sum("seen").alias("n"))
         hottest = seen.where(F.col("n") >= settings.hot_from).orderBy(F.desc("n"), "shingle")
         hot = np.sort(hottest.limit(settings.max_hot).toArrow()["shingle"].to_numpy())
         n_postings = self.sets.agg(F.sum("n_shingles")).first()[0] or 0
@@ -273,6 +274,6 @@ def drop_near_duplicates(
     named = F.col("doc_id").isNotNull()
     if kept.where(named).groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return kept
-    rows = kept.where(named).select("doc_id", F.struct("*").alias("row"), text_or_empty().alias("text"))
-    single = rows.groupBy("doc_id").agg(F.max_by("row", "text").alias("row")).select("row.*")
-    return single.union(kept.where(~named))
+    rows = kept.select("doc_id", F.struct("*").alias("row"), text_or_empty().alias("text"))
+    single = rows.where(named).groupBy("doc_id").agg(F.max_by("row", "text").alias("row"))
+    return single.select("row.*").union(kept.where(~named))

@@ -57,8 +57,9 @@ def _scan(b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
         return b
     (b1, b2), (c1, c2), (d1, d2) = ((part[:-1:2], part[1::2]) for part in (b, c, d))
     scale = 1 / (1 + b1 * c2)
+    merged = (b2 + b1 * d2, c1 + d1 * c2, c1 * b2 + d1 * d2)
     values = np.zeros(len(b) + 1)
-    values[2::2] = _scan(scale * (b2 + b1 * d2), scale * (c1 + d1 * c2), scale * (c1 * b2 + d1 * d2))
+    values[2::2] = _scan(*(scale * part for part in merged))
     before = values[:-1:2]
     values[1::2] = (b[::2] + d[::2] * before) / (1 + c[::2] * before)
     return values[1:]

@@ -14,7 +14,7 @@ LINKS_PER_BATCH = 100_000
 
 
 class Level(NamedTuple):
-    """The nodes of one height. The children of node ``i`` are the ``FANOUT`` from ``i * FANOUT``."""
+    """The nodes of one height. Each ``FANOUT`` of them in a row have one parent."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray
@@ -34,7 +34,8 @@ class Level(NamedTuple):
 
 def _overlap_bounds(left: Level, right: Level, weights: np.ndarray) -> np.ndarray:
     """The most that any two sets under each pair of nodes can share; exact for two leaves."""
-    common = np.flatnonzero(np.bitwise_or.reduce(left.bitmaps) & np.bitwise_or.reduce(right.bitmaps))
+    in_left, in_right = (np.bitwise_or.reduce(side.bitmaps) for side in (left, right))
+    common = np.flatnonzero(in_left & in_right)
     ours, theirs = (np.unpackbits(side.bitmaps[:, common], axis=1) for side in (left, right))
     shared = ((ours * weights[common].ravel()) @ theirs.T).astype(np.int64)
     return np.minimum(shared, np.minimum.outer(left.largest, right.largest))

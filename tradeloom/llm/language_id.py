@@ -30,7 +30,9 @@ class LanguageModel(NamedTuple):
     weights: spectrum.GramTable | None
 
 
-def _landmarks(examples: DataFrame, count: int, longest: int) -> tuple[spectrum.GramTable, np.ndarray]:
+def _landmarks(
+    examples: DataFrame, count: int, longest: int
+) -> tuple[spectrum.GramTable, np.ndarray]:
     """One bit per n-gram and landmark, and the factor that gives each landmark length one."""
     chosen = examples.orderBy("draw", "lang").limit(count).select("draw", "lang", "text")
     kernel = partial(spectrum.list_grams, longest)
@@ -78,8 +80,8 @@ def fit_language_model(
     The languages take turns to supply landmarks, so allow a few dozen for each. Rows without an id,
     a language or a letter teach nothing, and repeated rows count once.
     """
-    labelled = documents.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text"))
-    labelled = labelled.dropna().where(F.col("text").rlike(LETTER))
+    rows = documents.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text"))
+    labelled = rows.dropna().where(F.col("text").rlike(LETTER))
     with scratch(documents, "language-examples") as store:
         ids = store(labelled.select("doc_id", "lang"))
         drawn = store(bounded_sample(ids, "lang", "doc_id", max_per_language))

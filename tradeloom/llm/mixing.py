@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm.staging import scratch
 from tradeloom.workspace import materialize
 
-# The end of a prefix is found among the 4,096 ranges that a ticket's top bits make, then within one.
+# The end of a prefix is found among 4,096 ranges of tickets first, and then within one range.
 TICKET_SHIFTS = (52, 0)
 
 
@@ -167,4 +167,5 @@ def apply_mixture(documents: DataFrame, plan: DataFrame, levels: Sequence[Level]
     copies = rows.select("row", (F.col("full_epochs") + in_prefix).cast("int").alias("copies"))
     epoch = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch")
     repeated = copies.where(F.col("copies") > 0).select("row", epoch)
-    return repeated.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
+    numbered = F.col("row").withField("epoch", F.col("epoch"))
+    return repeated.select(numbered.alias("row")).select("row.*")

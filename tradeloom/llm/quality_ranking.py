@@ -121,7 +121,8 @@ def classify_quality(
     verdicts = labels.groupBy("doc_id").agg(F.min(F.col("label").cast("int")).alias("label"))
     judged = ranked.where(strength > -LARGEST_SCORE).join(verdicts, "doc_id", "left")
     histogram = score_histogram(judged, strength, F.col("label") == 1)
-    cut = histogram.cut_at(histogram.best_quantile() if reject_quantile is None else reject_quantile)
+    quantile = histogram.best_quantile() if reject_quantile is None else reject_quantile
+    cut = histogram.cut_at(quantile)
     score = sigmoid(strength - cut + math.log(PASS_SCORE / (1 - PASS_SCORE)))
     scored = ranked.withColumn("score", F.when(strength > -LARGEST_SCORE, score).otherwise(0.0))
     return scored.withColumn("accepted", F.col("score") >= PASS_SCORE)

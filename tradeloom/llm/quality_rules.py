@@ -157,7 +157,7 @@ def fit_fences(
 def apply_fences(
     measures: DataFrame, fences: DataFrame, signals: Mapping[str, Signal] = SIGNALS
 ) -> DataFrame:
-    """Join each row to its narrowest fences; adds ``kept``, its ``outliers`` and their ``scope``."""
+    """Join each row to its narrowest fences; adds ``kept``, ``outliers`` and ``scope``."""
     joined = measures
     for scope, keys in {"source": ["lang", "source"], "language": ["lang"]}.items():
         side = fences.where(F.col("scope") == scope).select(

@@ -99,7 +99,8 @@ def attribute_tokens(
         "name: string, start: long, end: long, n_tokens: double, n_crossing: long>>",
     )
     attributed = F.aggregate("sections.n_tokens", F.lit(0.0), lambda total, part: total + part)
-    return counted.withColumn("n_unattributed", F.col("n_tokens") - F.round(attributed).cast("long"))
+    rest = F.col("n_tokens") - F.round(attributed).cast("long")
+    return counted.withColumn("n_unattributed", rest)
 
 
 def section_totals(attributed: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def tag_by_cues(examples: DataFrame, cues: list[str]) -> DataFrame:
         )
 
     firsts = F.sequence(F.lit(1), F.size("tokens"), F.lit(SEQUENCE_TOKENS))
-    return compute_once(examples, hits=hits).where(known).select(F.inline(F.transform(firsts, sequence)))
+    tagged = compute_once(examples, hits=hits).where(known)
+    return tagged.select(F.inline(F.transform(firsts, sequence)))
 
 
 def _hide_endings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -38,7 +38,7 @@ class Rule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """Per verdict, the count of each n-gram, and the uses and distinct followers of each context."""
+    """Per verdict, each n-gram's count, and each context's uses and distinct followers."""
 
     order: int
     grams: DataFrame
@@ -53,8 +53,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     def outcome(rule: Rule) -> Column:
         name = rule.host.lower()
-        fits = (F.col("host") == name) | F.col("host").endswith(f".{name}")
-        return F.when(fits & F.col("path").startswith(rule.path), F.lit([name + rule.path, rule.verdict]))
+        on_site = (F.col("host") == name) | F.col("host").endswith(f".{name}")
+        fits = on_site & F.col("path").startswith(rule.path)
+        return F.when(fits, F.lit([name + rule.path, rule.verdict]))
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
     best = F.coalesce(*map(outcome, ranked), F.lit(None).cast("array<string>"))
@@ -83,7 +84,7 @@ def _context() -> Column:
 
 
 def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
-    """Count the n-grams of every ``url`` under its ``ruling``, for contexts up to ``order`` long."""
+    """Count the n-grams of every ``url`` under its ``ruling``, with contexts up to ``order``."""
     windows = (
         examples.select("ruling", _windows(order))
         .groupBy("window")
@@ -103,8 +104,8 @@ def _chance(verdict: str) -> Column:
 
     def refine(shorter: Column, step: Column) -> Column:
         uses, followers = step[f"{verdict}_uses"], step[f"{verdict}_followers"]
-        seen = F.coalesce(step[verdict], F.lit(0))
-        return F.when(uses > 0, (seen + followers * shorter) / (uses + followers)).otherwise(shorter)
+        blended = F.coalesce(step[verdict], F.lit(0)) + followers * shorter
+        return F.when(uses > 0, blended / (uses + followers)).otherwise(shorter)
 
     return F.aggregate("steps", F.lit(UNSEEN_CHANCE), refine)
 
@@ -114,6 +115,7 @@ def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
     windows = urls.select(_url_key(), "url").select("url_key", _windows(model.order))
     counts = [name for name in model.contexts.columns if name != "context"]
     step = F.struct(F.length("gram"), *VERDICTS, *counts)
+    units = (F.log(_chance(ALLOW) / _chance(BLOCK)) / UNIT).cast("long")
     ratios = (
         windows.select("window")
         .distinct()
@@ -123,7 +125,7 @@ def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
         .join(model.grams, "gram", "left")
         .groupBy("window")
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .select("window", (F.log(_chance(ALLOW) / _chance(BLOCK)) / UNIT).cast("long").alias("units"))
+        .select("window", units.alias("units"))
     )
     return (
         windows.join(broadcast_if_small(materialize(ratios, "url-ratios")), "window")
@@ -133,7 +135,7 @@ def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], *, order: int = 4) -> DataFrame:
-    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio``, ``threshold``.
+    """Per ``page_id``: ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``threshold``.
 
     A rule's verdict stands. Other URLs are blocked below the threshold, which is the one with the
     least balanced error on the fifth of the ruled URLs that the models have not seen. If that fifth
