@@ -122,6 +122,14 @@ def test_refining_follows_lloyd_exactly(spark, tables, start):
     assert {row["rounds"] for row in rows} == {len(path) - 1}
 
 
+def test_a_fit_converges_on_all_vectors_and_not_on_its_sample(spark):
+    vectors = np.random.default_rng(2).random((20 * kmeans.MIN_SAMPLE, 2)) / 20
+    for model in kmeans.fit_kmeans(vector_frame(spark, {0: vectors}), 2, [2, 4]).collect():
+        moved = slow.lloyd_step(vectors, np.array(model.centers))
+        assert model.iterations > 0
+        assert max(map(math.dist, moved, model.centers)) <= 1e-4
+
+
 def test_rare_vectors_are_not_hidden_by_a_hot_one(spark):
     batches = {
         -1: np.array([[0.1, 0.3]] * 7),

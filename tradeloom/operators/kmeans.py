@@ -25,9 +25,8 @@ from tradeloom.workspace import frame_from_rows
 CLUSTERS = 5
 MAX_ITERATIONS = 100
 
-# A fit ends once no centre is further than this from its cluster's mean. It is half the distance
-# between the weights of two neighbouring initials.
-TOLERANCE = 0.005
+# A fit ends once no centre is further than this from the mean of all its cluster's vectors.
+TOLERANCE = 0.0001
 
 # Batches are fitted in pages of this many clusters, which bounds what is collected and broadcast.
 CLUSTERS_PER_PAGE = 50_000
@@ -92,10 +91,18 @@ def _measure(points: Points, fits: Sequence[Fit], size: int) -> None:
 def _lloyd(
     points: Points, fits: Sequence[Fit], size: int, max_iterations: int, tolerance: float
 ) -> None:
-    """Iterate each fit to convergence. Converged fits, and their batches, leave later passes."""
+    """Iterate each fit to convergence. Converged fits, and their batches, leave later passes.
+
+    Starting centres are always replaced by their clusters' means, unless they are those already.
+    """
+
+    def unfinished(fit: Fit) -> bool:
+        allowed = tolerance if fit.iterations else tolerance * 1e-9
+        return fit.iterations < max_iterations and fit.next_move() > allowed
+
     while fits:
         _measure(points, fits, size)
-        fits = [f for f in fits if f.iterations < max_iterations and f.next_move() > tolerance]
+        fits = list(filter(unfinished, fits))
         for fit in fits:
             fit.advance()
 
@@ -168,9 +175,9 @@ def fit_kmeans(
     """Fit one model per entry of ``ks`` to the ``features`` of each batch; see ``MODEL_SCHEMA``.
 
     ``run`` is the position in ``ks``. Equal entries are independent restarts, and along rising
-    entries the cost never rises. Each run starts from the best of ``attempts`` trials on a sample.
-    A batch with fewer distinct vectors than k gets one centre for each. Sizes and costs are exact
-    for the returned centres.
+    entries the cost never rises. The best of ``attempts`` trials on a sample gives only the
+    starting centres; every iteration, size and cost covers all vectors. A batch with fewer distinct
+    vectors than k gets one centre for each.
     """
 
     def fitted(points: Points) -> Iterator[dict[str, Any]]:
@@ -190,17 +197,19 @@ def refine_model(
     vectors: DataFrame,
     centers: Centers,
     max_iterations: int = MAX_ITERATIONS,
-    tolerance: float = 0.0001,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Lloyd iterations from given centres, up to and including the first within ``tolerance``."""
     fit = Fit(batch=0, run=0, centers=np.array(centers, dtype=float))
     with distinct_points(vectors, fit.centers.shape[1]) as points:
         size = points.frame.count()
-        _lloyd(points, [fit], size, max_iterations - 1, tolerance)
-        has_moved = fit.next_move() > 0
-        fit.advance()
-        if has_moved:
-            _measure(points, [fit], size)
+        _measure(points, [fit], size)
+        move = math.inf
+        while move > tolerance and fit.iterations < max_iterations:
+            move = fit.next_move()
+            fit.advance()
+            if move > 0:
+                _measure(points, [fit], size)
     return frame_from_rows(vectors.sparkSession, [fit.as_row()], MODEL_SCHEMA)
 
 

@@ -30,10 +30,9 @@ from tradeloom.workspace import cached, frame_from_rows, materialize, new_folder
 # Who traded what with whom, as opposed to where.
 RELATIONSHIP_WEIGHTS = ("party_weight", "counterparty_weight", "symbol_weight", "currency_weight")
 
-# The usual tolerance in other units: a bank's id has its weight's digits eleven places further
-# left, and standardising stretches a weight about fivefold.
-ID_TOLERANCE = TOLERANCE * 1e11
-STANDARDISED_TOLERANCE = TOLERANCE * 5
+# The usual tolerance in the units of the smallest ids: a currency's id has its weight's digits
+# eight places further left.
+ID_TOLERANCE = TOLERANCE * 1e8
 
 
 def batch_kmeans_models(
@@ -95,7 +94,7 @@ def kmeans_with_price(
     with cached(feature_vectors(legs, columns).select("features")) as vectors:
         means, deviations = feature_scaling(vectors, len(columns))
         scaled = standardise(vectors, means, deviations)
-        models = fit_kmeans(scaled, len(columns), [k], tolerance=STANDARDISED_TOLERANCE)
+        models = fit_kmeans(scaled, len(columns), [k])
     scaling = F.lit(means).alias("means"), F.lit(deviations).alias("deviations")
     clusters = cluster_centers(models).select("cluster", "n", *scaling, "center", "size", "cost")
     return save(clusters, out or new_folder(spark, "model"), "model")
