@@ -31,6 +31,11 @@ def test_partitions_follow_the_size_of_the_cluster(cores, partitions):
     assert unset_defaults(unconfigured_cluster(cores))["spark.sql.shuffle.partitions"] == partitions
 
 
+def test_batch_shuffles_on_a_cluster_start_fine():
+    defaults = unset_defaults(unconfigured_cluster(4000))
+    assert defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "100000"
+
+
 def test_a_stream_job_leaves_the_session_as_it_was(spark, tables):
     session = spark.newSession()
     session.conf.set("spark.sql.codegen.hugeMethodLimit", "9000")

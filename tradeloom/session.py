@@ -17,6 +17,10 @@ RUNTIME_SETTINGS = {
 
 MIN_CLUSTER_PARTITIONS = 200
 
+# Adaptive execution merges shuffle partitions to the size of the data but never splits those of an
+# aggregation, so on a cluster batch shuffles start this many times finer than state is kept.
+BATCH_PARTITIONS_FACTOR = 25
+
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -38,6 +42,9 @@ def unset_defaults(spark: SparkSession) -> dict[str, str]:
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
     defaults = RUNTIME_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    if not is_local(spark):
+        finest = partitions * BATCH_PARTITIONS_FACTOR
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(finest)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
