@@ -1,5 +1,6 @@
 """Strict JSON parsing and type-exact access to the parsed values."""
 
+import secrets
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -14,8 +15,9 @@ _STRICT = {
 }
 
 # Spark stops reading after the first JSON value and ignores whatever follows. Parsing
-# "[<text>,<end marker>]" instead proves that the text is one value and nothing more.
-_END = "end_of_json_text"
+# "[<text>,<end marker>]" instead proves that the text is one value and nothing more. The
+# marker is drawn at random, so no sender can put it in a text.
+_END = f"end_{secrets.token_hex(8)}"
 _END_MARKER = f'{{"{_END}":true}}'
 
 # JSON kinds by the first letters of a variant's type name.
@@ -25,6 +27,7 @@ _KINDS = """map(
 )"""
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MARK = "s"
 
 
 def _parse(text: Column, kind: str, decide: Callable[[Column, Column], Column]) -> Column:
@@ -44,27 +47,74 @@ def is_json(text: Column) -> Column:
     return _parse(text, "string", decide).eqNullSafe(True)
 
 
-def _only_object(text: Column, kind: str) -> Column:
+def _only_object(text: Column, kind: str, reread: Column | None = None) -> Column:
     def decide(items: Column, clean: Column) -> Column:
         is_whole = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
         # Spark reads on after an error in a field, be it a value of another type or broken syntax.
-        return F.when(is_whole & (clean | is_json(text)), F.get(items, 0))
+        salvaged = F.when(is_whole, F.get(items, 0)) if reread is None else reread
+        is_object = text.rlike(r"\A\s*\{") & is_json(text)
+        return F.when(clean & is_whole, F.get(items, 0)).when(is_object, salvaged)
 
     return _parse(text, kind, decide)
 
 
+def _reread(
+    text: Column, kind: str, marked_kind: str, build: Callable[[Column, Column], Column]
+) -> Column:
+    """Read valid JSON that variants cannot hold, such as nested objects with a repeated key.
+
+    It is read as text twice, once with every string and key marked, which tells ``"1"`` from ``1``.
+    """
+    marked = F.regexp_replace(text, f'"({_STRING[1:]})', f'"{_MARK}$1')
+    both = F.struct(F.from_json(text, kind).alias("a"), F.from_json(marked, marked_kind).alias("b"))
+    return F.transform(F.array(both), lambda read: build(read["a"], read["b"]))[0]
+
+
+def _as_variant(value: Column, marked: Column) -> Column:
+    """A value of ``_reread``. What no variant can hold becomes an empty one of the same kind."""
+    hollow = F.when(value.startswith("{"), "{}").when(value.startswith("["), "[]")
+    parsed = F.coalesce(F.try_parse_json(value), F.try_parse_json(hollow))
+    return F.when(marked.startswith(_MARK), value.cast("variant")).otherwise(parsed)
+
+
 def json_object(text: Column, fields: Mapping[str, str]) -> Column:
     """The typed ``fields`` as a struct, or null unless the text is exactly one JSON object.
 
     A ``string`` field takes any value, non-text ones as JSON text. A ``variant`` field keeps the
     JSON type, for the accessors below. Fields that are not listed are skipped unbuilt.
     """
-    return _only_object(text, f"struct<{ddl({**fields, _END: 'string'})}>")
+    fields = {**fields, _END: "string"}
+    variants = [name for name, kind in fields.items() if kind == "variant"]
+    if not variants:
+        return _only_object(text, f"struct<{ddl(fields)}>")
+
+    def build(plain: Column, marked: Column) -> Column:
+        texts = F.array(*(plain[name] for name in variants))
+        marks = F.array(*(marked[_MARK + name] for name in variants))
+
+        def assemble(values: Column) -> Column:
+            typed = {name: values[i] for i, name in enumerate(variants)}
+            return F.struct(*((typed[n] if n in typed else plain[n]).alias(n) for n in fields))
+
+        return F.transform(F.array(F.zip_with(texts, marks, _as_variant)), assemble)[0]
+
+    as_text = ddl(fields | dict.fromkeys(variants, "string"))
+    as_marked = ddl({_MARK + name: "string" for name in variants})
+    return _only_object(text, f"struct<{ddl(fields)}>", _reread(text, as_text, as_marked, build))
 
 
 def json_members(text: Column) -> Column:
     """Every member as a map of variants, or null unless the text is exactly one JSON object."""
-    return _only_object(text, "map<string, variant>")
+
+    def build(plain: Column, marked: Column) -> Column:
+        names, values = F.reverse(F.map_keys(plain)), map(F.map_values, (plain, marked))
+        variants = F.reverse(F.zip_with(*values, _as_variant))
+        return F.transform_values(
+            plain, lambda name, _: F.element_at(variants, F.array_position(names, name).cast("int"))
+        )
+
+    as_text = "map<string, string>"
+    return _only_object(text, "map<string, variant>", _reread(text, as_text, as_text, build))
 
 
 def json_kind(value: Column) -> Column:

@@ -1,10 +1,15 @@
 """Text, CSV and JSON files that are exchanged with other systems."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from tradeloom.schemas import BANK_FIELDS, BANK_SCHEMA, CSV_HEADERS, SYMBOL_FIELDS, SYMBOL_SCHEMA
 from tradeloom.sources import folders
@@ -103,13 +108,44 @@ def export_banks(banks: DataFrame, folder: str) -> DataFrame:
     return banks.sparkSession.read.json(exported, BANK_SCHEMA)
 
 
+def _merged_schema(schemas: Sequence[StructType]) -> StructType:
+    """Every field of any schema. Types that disagree widen to a double or else to text."""
+    kinds: dict[str, set[DataType]] = defaultdict(set)
+    for field in chain.from_iterable(schemas):
+        kinds[field.name].add(field.dataType)
+
+    def common(found: set[DataType]) -> DataType:
+        if all(isinstance(kind, StructType) for kind in found):
+            return _merged_schema(list(found))
+        if found == {LongType(), DoubleType()}:
+            return DoubleType()
+        return found.pop() if len(found) == 1 else StringType()
+
+    return StructType([StructField(name, common(kinds[name])) for name in sorted(kinds)])
+
+
 def infer_json_table(spark: SparkSession, path: str, expected: Sequence[str] = ()) -> DataFrame:
-    """Load JSON objects, one per line or as a pretty-printed array, inferring their schema.
+    """Load JSON objects and infer their schema. Each file has one per line or one array of them.
 
     ``expected`` columns that no object has are added as nulls.
     """
-    opening = spark.read.text(path).where(F.col("value").rlike(r"\S")).first()
-    is_array = opening is not None and opening.value.lstrip().startswith("[")
-    table = spark.read.json(path, multiLine=is_array)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(path).select("value", "_metadata.file_path", place)
+    files = (
+        lines.where(F.col("value").rlike(r"\S"))
+        .groupBy("file_path")
+        .agg(F.min_by(F.col("value").rlike(r"\A\s*\["), "place"))
+    )
+    by_format = defaultdict(list)
+    for file, is_array in files.collect():
+        by_format[is_array].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+
+    def read(schema: StructType | None) -> list[DataFrame]:
+        return [spark.read.json(own, schema, multiLine=array) for array, own in by_format.items()]
+
+    parts = read(None) or [spark.range(0).select()]
+    if len(parts) > 1:
+        parts = read(_merged_schema([part.schema for part in parts]))
+    table = reduce(DataFrame.union, parts)
     absent = {name: F.lit(None).cast("string") for name in expected if name not in table.columns}
     return table.withColumns(absent)
