@@ -12,7 +12,8 @@ from tradeloom.plans.catalog import PLANS
 from tradeloom.plans.reference import build_reference_tables
 from tradeloom.schemas import CSV_HEADERS
 from tradeloom.sources.topics import FolderSink
-from tradeloom.streaming.intake import TradeArchive, VectorIntake
+from tradeloom.streaming.archiving import TradeArchive
+from tradeloom.streaming.intake import VectorIntake
 from tradeloom.streaming.totals import TopicCounts
 
 
@@ -48,6 +49,11 @@ def test_reports_and_archive_run_side_by_side(spark, tables, tmp_path):
     batches = message_batches(tables).values()
     assert FolderSink(spark, f"{tmp_path}/topics").read("kmstats").count() == len(batches)
     assert TradeArchive(spark, f"{tmp_path}/archive").trades().count() == sum(map(len, batches))
+    run(
+        f"run assign_clusters --tables {tables} --table trade_legs={tmp_path}/archive/archive "
+        f"--save {tmp_path}/scored"
+    )
+    assert pq.read_table(f"{tmp_path}/scored").num_rows == sum(map(len, batches))
 
 
 def test_executions_are_published_once(spark, tables, tmp_path):
@@ -84,5 +90,6 @@ def test_csv_files_convert_like_their_stored_lines(spark, larger_tables, tmp_pat
             print(row["line"], file=file)
     run(f"convert --delivery {tmp_path}/delivery --out {tmp_path}/files")
     build_reference_tables(spark, larger_tables, f"{tmp_path}/lines")
-    for name in CSV_HEADERS:
-        assert_same_rows(stored(tmp_path / "files", name), stored(tmp_path / "lines", name))
+    for name, header in CSV_HEADERS.items():
+        paths = (tmp_path / origin / f"{name}.parquet" for origin in ("files", "lines"))
+        assert_same_rows(*(pq.read_table(path, columns=header).to_pylist() for path in paths))

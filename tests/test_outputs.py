@@ -26,7 +26,8 @@ from tradeloom.schemas import BANK_FIELDS, CSV_HEADERS, MAXIMA, WEIGHTS, WIRE_FI
 from tradeloom.session import session_settings
 from tradeloom.sources import files, topics
 from tradeloom.sources.versions import UpsertTable, VersionedTable
-from tradeloom.streaming.intake import TokenFiles, TradeArchive
+from tradeloom.streaming.archiving import TradeArchive
+from tradeloom.streaming.intake import TokenFiles
 from tradeloom.streaming.publishing import run_trade_stream
 
 
@@ -96,12 +97,13 @@ def test_messages_are_stored_in_their_inferred_schema(spark, tmp_path):
     assert (second["list"], second["none"]) == ([{"y": 0.5}], None)
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_json(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_COLUMNS", 1)
-    rows = [message(1, '{"a": 1, "b": "x"}'), message(2, '{"a": 2}')]
-    sent = frame(spark, "messages", rows)
-    table = inference.inferred_table(sent, inference.infer_fields(sent))
-    assert_same_rows(records(table), [(1, rows[0]["value"]), (2, rows[1]["value"])])
+def test_every_inferred_field_gets_a_column_or_the_job_fails(spark, monkeypatch):
+    fields = {f"field{i}": i for i in range(1_005)}
+    sent = frame(spark, "messages", [message(1, json.dumps(fields))])
+    assert records(inference.inferred_table(sent, inference.infer_fields(sent))) == [fields]
+    monkeypatch.setattr(inference, "MAX_SCHEMA_CHARACTERS", 1_000)
+    with pytest.raises(ValueError, match="inferred schema"):
+        inference.inferred_table(sent, inference.infer_fields(sent))
 
 
 def test_clean_lines_are_appended(spark, larger_tables, tmp_path, caplog):
@@ -139,7 +141,7 @@ def test_a_refresh_writes_a_new_file_only(spark, tables, tmp_path):
 def test_reference_tables_take_their_headers_and_never_overwrite(spark, tables, tmp_path):
     reference.build_reference_tables(spark, tables, f"{tmp_path}/new")
     for name, header in CSV_HEADERS.items():
-        assert pq.read_table(f"{tmp_path}/new/{name}.parquet").column_names == header
+        assert pq.read_table(f"{tmp_path}/new/{name}.parquet").column_names == [*header, "line_id"]
     (tmp_path / "used" / "symbols.parquet").mkdir(parents=True)
     with pytest.raises(FileExistsError):
         reference.build_reference_tables(spark, tables, f"{tmp_path}/used")
@@ -237,6 +239,13 @@ def test_a_pretty_printed_json_array_loads(spark, tmp_path):
     assert_same_rows(records(table), [("A", None), ("", None)])
 
 
+def test_each_json_file_of_a_folder_has_its_own_format(spark, tmp_path):
+    (tmp_path / "a 1.json").write_text(json.dumps([{"n": 1, "code": 7}] * 6, indent=4))
+    (tmp_path / "b [1].json").write_text('{"n": 0.5, "code": "x", "more": true}\n' * 4)
+    table = files.infer_json_table(spark, str(tmp_path))
+    assert_same_rows(records(table), [("7", None, 1.0)] * 6 + [("x", True, 0.5)] * 4)
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     assert topics.kafka_options("kafka://a:1,b:2", "x, y") == {
         "kafka.bootstrap.servers": "a:1,b:2",

@@ -1,9 +1,12 @@
 """Stream jobs give the same result however their input is cut, stopped, retried and restarted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 
 import pytest
 
+from tests.brute_force import message_batches
 from tests.odd_rows import ODD_ROWS
 from tests.support import (
     assert_matches_sql,
@@ -26,13 +29,15 @@ from tradeloom.plans.common import banks_and_symbols, reference_data
 from tradeloom.schemas import TABLE_SCHEMAS
 from tradeloom.sources.tables import read_table, stream_parquet
 from tradeloom.sources.topics import FolderSink, read_topic_stream
+from tradeloom.streaming.archiving import TradeArchive
 from tradeloom.streaming.intake import VectorFiles
-from tradeloom.streaming.job import Schedule
+from tradeloom.streaming.job import Schedule, run_together
 from tradeloom.streaming.models import ModelTraining
-from tradeloom.streaming.publishing import LegPublishing
+from tradeloom.streaming.publishing import LegPublishing, MomentReports
 
 STREAMED_TABLES = ("messages", "vector_lines")
 STREAM_PLANS = [name for name in PLANS if hasattr(streams, name) or hasattr(online, name)]
+TIMED_PLANS = [name for name in STREAM_PLANS if "complete" in signature(PLANS[name]).parameters]
 
 
 def run_with_interruptions(spark, plan, tables, folder):
@@ -65,6 +70,34 @@ def test_interrupted_run_equals_uninterrupted(side_by_side, tables, tmp_path, na
     side_by_side(check)
 
 
+@pytest.mark.parametrize("name", [*TIMED_PLANS, "stream_pair_legs"])
+def test_partitions_read_one_after_the_other_change_nothing(side_by_side, tables, tmp_path, name):
+    def check(spark, name):
+        source = f"{tmp_path}/{name}/tables"
+        for table in ODD_ROWS.keys() - STREAMED_TABLES:
+            deliver(source, table, stored(tables, table))
+        for turn in range(2):
+            for table, key in zip(STREAMED_TABLES, ("partition_no", "line_id")):
+                deliver(source, table, [r for r in stored(tables, table) if r[key] % 2 == turn])
+            result = PLANS[name](spark, source, f"{tmp_path}/{name}/out")
+        assert_same_rows(records(result), records(PLANS[name](spark, tables)))
+
+    side_by_side(check)
+
+
+def test_reports_and_archive_restart_together(spark, tables, tmp_path):
+    sink, archive = FolderSink(spark, f"{tmp_path}/topics"), TradeArchive(spark, f"{tmp_path}/legs")
+    jobs = [MomentReports(spark, f"{tmp_path}/reports", sink=sink), archive]
+    rows = sorted(stored(tables, "messages"), key=lambda row: row["arrival_time"])
+    for part, final in ((rows[:251], False), (rows[251:], True)):
+        log = deliver(tmp_path, "messages", part)
+        run_together(jobs, read_topic_stream(spark, log, "trades"), Schedule(final=final))
+        forget_last_commits(tmp_path)
+    batches = message_batches(tables).values()
+    assert sink.read("kmstats").count() == len(batches)
+    assert archive.trades().count() == sum(map(len, batches))
+
+
 class TestBatchBorders:
     @pytest.fixture
     def feed(self, spark, tmp_path):
@@ -83,29 +116,55 @@ class TestBatchBorders:
         assert feed([1, 2]) == []
         assert feed([3, 6]) == [(1, 5), (2, 5), (3, 5)]
 
-    def test_a_straggler_counts_in_the_earliest_open_batch(self, feed):
+    def test_a_straggler_has_its_own_batch_written_again(self, feed):
         assert feed([1, 6]) == [(1, 5)]
-        assert feed([2, 11]) == [(1, 5), (2, 10), (6, 10)]
+        assert feed([2, 11]) == [(1, 5), (2, 5), (6, 10)]
 
-    def test_grace_keeps_a_straggler_in_its_own_batch(self, feed):
+    def test_grace_keeps_a_batch_open_for_stragglers(self, feed):
         assert feed([1, 6], grace_batches=1) == []
         assert feed([2, 11], grace_batches=1) == [(1, 5), (2, 5)]
 
     def test_the_end_can_be_declared_after_everything_was_read(self, feed):
         assert feed([1]) == []
-        assert feed([], Schedule(total_rows=1)) == [(1, 5)]
-        assert feed([2], Schedule(total_rows=2)) == [(1, 5), (2, 10)]
+        assert feed([], Schedule(final=True)) == [(1, 5)]
+        assert feed([2], Schedule(final=True)) == [(1, 5), (2, 5)]
+
+    def test_the_clock_closes_only_batches_whose_time_is_up(self, feed):
+        assert feed([1], Schedule(by_clock=True)) == [(1, 5)]
+        assert feed([10**10], Schedule(by_clock=True)) == [(1, 5)]
 
 
 class CrashingTraining(ModelTraining):
-    def process(self, closed, revision):
-        super().process(closed, revision)
-        raise RuntimeError("made-up crash after writing")
+    crash_in_run = 0
+
+    def process(self, closed, run):
+        super().process(closed, run)
+        if run.revision == self.crash_in_run:
+            raise RuntimeError("made-up crash after writing")
+
+
+class LaterCrashingTraining(CrashingTraining):
+    crash_in_run = 2
+
+
+def test_a_shuffled_backlog_is_committed_in_bounded_runs(spark, tmp_path):
+    for second in (16, 1, 700, 7, 2, 11):
+        log = deliver(tmp_path, "messages", [message(second, trade_json(), second)])
+    options = {"trainer": OnlineKMeans(dimensions=4, k=1), "bytes_per_run": 1}
+    stream = with_features(read_topic_stream(spark, log, per_trigger=1))
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        LaterCrashingTraining(spark, f"{tmp_path}/out", **options).run(stream, Schedule(final=True))
+    committed = set(tmp_path.glob("out/model/revision=[01]/*"))
+    job = ModelTraining(spark, f"{tmp_path}/out", **options).run(stream, Schedule(final=True))
+    assert sorted(row.seen for row in job.history().collect()) == [0, 2, 3, 4, 5, 6]
+    assert committed == set(tmp_path.glob("out/model/revision=[01]/*"))
+    assert len(list(tmp_path.glob("out/model/revision=*"))) == 5
+    assert len(list(tmp_path.glob("out/position/*"))) == 2
 
 
 @pytest.mark.parametrize(
     ("first_seconds", "schedule"),
-    [([1, 2, 3, 6], Schedule()), ([1, 2], Schedule(final=True)), ([1, 2], Schedule(total_rows=2))],
+    [([1, 2, 3, 6], Schedule()), ([1, 2], Schedule(final=True)), ([2], Schedule(by_clock=True))],
 )
 def test_a_crash_after_writing_applies_no_batch_twice(spark, tmp_path, first_seconds, schedule):
     def run(job_type, seconds, schedule):
@@ -133,6 +192,19 @@ def test_a_live_job_follows_new_files(spark, tmp_path):
     assert [row["batch_end"] for row in records(job.vectors())] == [at(5)]
 
 
+def test_a_live_job_completes_the_last_batch_before_a_silence(spark, tmp_path):
+    log, session = deliver(tmp_path, "messages", [message(1, trade_json(), 1)]), spark.newSession()
+    job, deadline = VectorFiles(session, f"{tmp_path}/out"), time.monotonic() + 120
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, read_topic_stream(session, log), Schedule(every_seconds=1))
+        while not any(tmp_path.glob("out/vectors/batch*")) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        for query in session.streams.active:
+            query.stop()
+        running.result()
+    assert [row["batch_end"] for row in records(job.vectors())] == [at(5)]
+
+
 def test_streamed_executions_are_published_like_a_table(spark, tables, tmp_path):
     reference = reference_data(spark, tables), largest_ids(*banks_and_symbols(spark, tables))
 
@@ -140,7 +212,7 @@ def test_streamed_executions_are_published_like_a_table(spark, tables, tmp_path)
         sink = FolderSink(spark, f"{tmp_path}/{name}/topics")
         job = LegPublishing(spark, f"{tmp_path}/{name}", *reference, sink)
         job.publish(executions)
-        return records(sink.read("trades")), records(job.set_aside())
+        return records(sink.read("trades").select("value", "headers")), records(job.set_aside())
 
     rows = stored(tables, "executions")
     for overlapping in (rows[:300], rows[200:]):

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tests.support import TRADE, assert_same_rows, frame, message, trade_json
 from tradeloom.operators.legs import name_trades
 from tradeloom.operators.live_trades import new_pairs, pairable_legs
+from tradeloom.operators.messages import message_vectors
+from tradeloom.operators.scoring import score_by_version
 from tradeloom.operators.symbols import newest_quotes, refresh_quotes
 from tradeloom.plans.catalog import PLANS
 from tradeloom.plans.common import reference_data
 from tradeloom.schemas import TABLE_SCHEMAS
 from tradeloom.session import session_settings
 from tradeloom.sources.tables import read_table
+from tradeloom.workspace import materialize
 
 # Nothing is small enough to broadcast, and partitions count as skewed at test sizes.
 AS_IF_LARGE = {
@@ -63,6 +66,14 @@ def paired_legs(spark, tables):
     return new_pairs(pairable_legs(read_table(spark, tables, "messages")))
 
 
+def scored_by_version(spark, tables):
+    vectors = message_vectors(read_table(spark, tables, "messages"))
+    batched = materialize(vectors.withColumn("batch", F.unix_seconds("arrival_time")), "vectors")
+    batches = batched.select(F.col("batch").alias("in_force_after")).distinct()
+    versions = batches.withColumn("centers", F.array(F.lit([0.0] * 4)))
+    return score_by_version(batched, materialize(versions, "versions"))
+
+
 def refreshed_symbols(spark, tables):
     quotes = newest_quotes(read_table(spark, tables, "quote_responses"))
     return refresh_quotes(read_table(spark, tables, "symbols"), quotes)
@@ -78,6 +89,7 @@ def refreshed_symbols(spark, tables):
         (PLANS["quote_work_list"], 1),
         (named_trades, 4),
         (paired_legs, 1),
+        (scored_by_version, 1),
         (refreshed_symbols, 1),
     ],
 )

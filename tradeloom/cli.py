@@ -20,7 +20,7 @@ from tradeloom.plans.reference import convert_delivery
 from tradeloom.schemas import FEATURES, TABLE_SCHEMAS, TRADES_TOPIC
 from tradeloom.session import build_session
 from tradeloom.sources.files import read_reference_csv, read_vector_stream
-from tradeloom.sources.tables import stream_parquet
+from tradeloom.sources.tables import Tables, stream_parquet
 from tradeloom.sources.topics import open_sink, read_topic_stream
 from tradeloom.streaming.intake import TopicRouter, VectorIntake
 from tradeloom.streaming.job import Schedule, run_together
@@ -117,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         for name in required:
             sub.add_argument(f"--{name}", required=True, help=OPTION_HELP[name])
+        if "tables" in required:
+            elsewhere = "read one table from another path, such as a job's output"
+            sub.add_argument("--table", action="append", default=[], help=f"NAME=PATH: {elsewhere}")
         if streams:
             timing = sub.add_mutually_exclusive_group()
             timing.add_argument("--every", type=int, help="keep running, every so many seconds")
@@ -151,5 +154,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
+    if "tables" in args:
+        args.tables = Tables(args.tables, **dict(table.split("=", 1) for table in args.table))
     settings = dict(setting.split("=", 1) for setting in args.conf)
     args.action(SparkSession.getActiveSession() or build_session(args.master, settings), args)

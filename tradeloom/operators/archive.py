@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.encoding import institution, weight_text
+from tradeloom.functions.encoding import KEPT_CURRENCIES, institution, weight_text
 from tradeloom.functions.numbers import is_finite, to_number
 from tradeloom.functions.text import has_text
 from tradeloom.functions.timestamps import (
@@ -17,11 +17,13 @@ from tradeloom.functions.timestamps import (
     MICROS_PER_HOUR,
     date_of_micros,
     millis_between,
+    utc_date,
 )
+from tradeloom.operators.features import encode_weights
 from tradeloom.operators.reference import INSTRUMENT, usable_symbols
 from tradeloom.operators.relational import compute_once, first_per_key, task_shard
 from tradeloom.operators.statistics import quantile_summary
-from tradeloom.schemas import BUY, SELL, WIRE_FIELDS
+from tradeloom.schemas import BUY, SELL, WEIGHTS, WIRE_FIELDS
 
 TURNOVER_DIMENSIONS = ("exchange", "country", "type", "category")
 
@@ -31,6 +33,11 @@ TRADE_KEY = ("trade_time", "exchange", "symbol", "price", "volume")
 # Distinct-count sketches of 2^14 registers have a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
+AVERAGE_DAYS = 50
+
+_BANKS = ("party", "counterparty")
+_BANK_WEIGHTS = ("party_weight", "counterparty_weight")
+
 
 def _filled(legs: DataFrame, *columns: str) -> DataFrame:
     """The legs without a null in ``columns``. Unlike ``dropna``, this reaches the Parquet scan."""
@@ -112,20 +119,24 @@ def reconciled_trades(legs: DataFrame) -> DataFrame:
     return trades.select("first_row_id", "trade_time", *INSTRUMENT, "legs", status.alias("status"))
 
 
+def _rated_names(legs: DataFrame) -> DataFrame:
+    """The legs with two banks and numeric weights for them, and whether these are ``sound``."""
+    weights = {name: to_number(F.col(name)) for name in _BANK_WEIGHTS}
+    party_fits, counterparty_fits = (
+        weight_text(institution(F.col(role))).cast("double") == sent
+        for role, sent in zip(_BANKS, weights.values())
+    )
+    rated = compute_once(_filled(legs, *_BANKS), sound=party_fits & counterparty_fits, **weights)
+    return _filled(rated, *weights)
+
+
 def misnamed_legs(legs: DataFrame) -> DataFrame:
     """The legs whose banks disagree with their weights, and the banks that their twin names.
 
     A twin is the trade's first leg of the other side with sound names and mirrored weights. The
     repaired names and ``twin_row_id`` are null where there is none.
     """
-    roles = ("party", "counterparty")
-    weights = {f"{role}_weight": to_number(F.col(f"{role}_weight")) for role in roles}
-    party_fits, counterparty_fits = (
-        weight_text(institution(F.col(role))).cast("double") == sent
-        for role, sent in zip(roles, weights.values())
-    )
-    sided = _filled(legs, *TRADE_KEY, *roles).where(F.col("side").isin(BUY, SELL))
-    rated = _filled(compute_once(sided, sound=party_fits & counterparty_fits, **weights), *weights)
+    rated = _rated_names(_filled(legs, *TRADE_KEY).where(F.col("side").isin(BUY, SELL)))
     mirrored = rated.where("sound").select(
         *TRADE_KEY,
         F.when(F.col("side") == BUY, SELL).otherwise(BUY).alias("side"),
@@ -135,14 +146,35 @@ def misnamed_legs(legs: DataFrame) -> DataFrame:
         F.col("party").alias("repaired_counterparty"),
         F.col("row_id").alias("twin_row_id"),
     )
-    match = [*TRADE_KEY, "side", *weights]
+    match = [*TRADE_KEY, "side", *_BANK_WEIGHTS]
     twins = first_per_key(mirrored, match, "twin_row_id")
     repaired = rated.where(~F.col("sound")).join(twins, match, "left")
-    return repaired.select("row_id", *roles, *mirrored.columns[len(match) :])
+    return repaired.select("row_id", *_BANKS, *mirrored.columns[len(match) :])
+
+
+def sound_weights(legs: DataFrame, keep: Sequence[str] = KEPT_CURRENCIES) -> DataFrame:
+    """``row_id`` and weights encoded afresh from each leg's names; null where the name is null.
+
+    Where a bank's numeric weight disagrees with its name, the leg is misnamed and the weight stays.
+    """
+
+    def sound(weight: str) -> Column:
+        fresh = F.col(weight)
+        if weight in _BANK_WEIGHTS:
+            sent = F.col("sent")[weight]
+            is_misnamed = (sent != fresh) & (to_number(sent) != fresh.try_cast("double"))
+            fresh = F.when(is_misnamed, sent).otherwise(fresh)
+        return F.when(F.col(weight.removesuffix("_weight")).isNotNull(), fresh).alias(weight)
+
+    marked = legs.withColumn("sent", F.struct(*_BANK_WEIGHTS))
+    return encode_weights(marked, keep).select("row_id", *map(sound, WEIGHTS))
+
 
+def daily_positions(legs: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """Per bank, instrument and day: ``legs``, volume ``bought`` and ``sold``, and ``net_position``.
 
-def daily_positions(legs: DataFrame) -> DataFrame:
-    """Per bank, instrument and day: volume ``bought`` and ``sold``, and the ``net_position``."""
+    ``attributes`` are further columns to keep, which the bank and the instrument determine.
+    """
     holding = ["party", *INSTRUMENT]
     columns = [*holding, "trade_date", "side", "volume"]
     sided = _filled(legs, *columns).where(F.col("side").isin(BUY, SELL))
@@ -151,14 +183,41 @@ def daily_positions(legs: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("side") == side, F.col("volume")).otherwise(0))
 
     days = (
-        distinct_legs(sided, columns)
-        .groupBy(*holding, "trade_date")
-        .agg(volume(BUY).alias("bought"), volume(SELL).alias("sold"))
+        distinct_legs(sided, [*columns, *attributes])
+        .groupBy(*holding, "trade_date", *attributes)
+        .agg(F.count("*").alias("legs"), volume(BUY).alias("bought"), volume(SELL).alias("sold"))
     )
     so_far = Window.partitionBy(*holding).orderBy("trade_date")
     return days.withColumn("net_position", F.sum(F.col("bought") - F.col("sold")).over(so_far))
 
 
+def price_bars(legs: DataFrame) -> DataFrame:
+    """Per instrument and UTC day: open, high, low and close, volume, and two average prices.
+
+    A trade counts once, whatever its legs and copies. It needs a finite price and some volume.
+    """
+    price, volume = F.col("price"), F.col("volume")
+    priced = _filled(legs, *TRADE_KEY).where(is_finite(price) & (volume >= 1))
+    in_order = F.struct("trade_time", "price")
+    days = (
+        priced.select(*TRADE_KEY)
+        .distinct()
+        .groupBy(*INSTRUMENT, utc_date(F.col("trade_time")).alias("trade_day"))
+        .agg(
+            F.count("*").alias("trades"),
+            F.min(in_order)["price"].alias("open_price"),
+            F.max(price).alias("high_price"),
+            F.min(price).alias("low_price"),
+            F.max(in_order)["price"].alias("close_price"),
+            F.sum(volume).alias("volume"),
+            (F.sum(price * volume) / F.sum(volume)).alias("vwap"),
+        )
+    )
+    by_day = Window.partitionBy(*INSTRUMENT).orderBy(F.unix_date("trade_day"))
+    recent = by_day.rangeBetween(1 - AVERAGE_DAYS, 0)
+    return days.withColumn("fifty_day_average", F.avg("close_price").over(recent))
+
+
 def _valued_legs(legs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct priced legs as ``columns``, upper-case ``currency``, ``volume`` and ``turnover``."""
     priced = _filled(legs, "currency", "volume", "price").where(is_finite(F.col("price")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.text import csv_fields, null_if_empty
 from tradeloom.operators.reference import INSTRUMENT, valid_banks
-from tradeloom.operators.relational import compute_once
+from tradeloom.operators.relational import compute_once, first_per_key
 from tradeloom.schemas import BANK_FIELDS, CSV_HEADERS, SYMBOL_FIELDS
 
 
@@ -85,6 +85,31 @@ def merge_symbols(symbols: DataFrame, parsed: DataFrame) -> DataFrame:
     return merged.select("row.*", "action")
 
 
+def first_symbols(symbols: DataFrame) -> DataFrame:
+    """The first stored row of each instrument, with empty text as null."""
+    keyed = _empty_as_null(symbols, "symbol_id", SYMBOL_FIELDS).dropna(subset=INSTRUMENT)
+    return first_per_key(keyed, INSTRUMENT, "stored_id").withColumnRenamed("stored_id", "symbol_id")
+
+
+def revise_symbols(current: DataFrame, delivered: DataFrame, revision: int) -> DataFrame:
+    """A symbol table after a delivery; both have one row per instrument.
+
+    An instrument keeps its ``symbol_id`` and ``added_in``, and a new one gets a higher id.
+    """
+    fields = F.struct(*SYMBOL_FIELDS)
+    before = current.select(*INSTRUMENT, fields.alias("old"), "symbol_id", "added_in", "changed_in")
+    after = delivered.dropna(subset=INSTRUMENT).select(*INSTRUMENT, fields.alias("new"))
+    free_id = current.agg(F.coalesce(F.max("symbol_id") + 1, F.lit(0))).scalar()
+    is_changed = F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
+    merged = before.join(after, INSTRUMENT, "full").withColumn("row", F.coalesce("new", "old"))
+    return merged.select(
+        F.coalesce("symbol_id", free_id + F.monotonically_increasing_id()).alias("symbol_id"),
+        "row.*",
+        F.coalesce("added_in", F.lit(revision)).alias("added_in"),
+        F.when(is_changed, revision).otherwise(F.col("changed_in")).alias("changed_in"),
+    )
+
+
 def compare_banks(banks: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per valid SWIFT code, with the delivered values unless the bank is gone.
 

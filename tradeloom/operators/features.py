@@ -100,10 +100,12 @@ def _encoded_texts(keep: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def encode_weights(legs: DataFrame, keep: Sequence[str] = KEPT_CURRENCIES) -> DataFrame:
-    """Set the six weights of each leg from the names on it, bucketing currencies by ``keep``."""
+def encode_weights(
+    legs: DataFrame, keep: Sequence[str] = KEPT_CURRENCIES, weights: Sequence[str] = WEIGHTS
+) -> DataFrame:
+    """Set the ``weights`` of each leg from the names on it, bucketing currencies by ``keep``."""
     texts = _encoded_texts(keep)
-    return legs.withColumns({name: weight_text(text) for name, text in texts.items()})
+    return legs.withColumns({name: weight_text(texts[name]) for name in weights})
 
 
 def wrong_weights(legs: DataFrame) -> DataFrame:

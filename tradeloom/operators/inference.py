@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tradeloom.functions.json_values import json_kind, json_members, json_object
 from tradeloom.operators.relational import compute_once
 
-# A sender that puts data in its field names must not produce an unbounded schema.
-MAX_COLUMNS = 1_000
+# A sender that puts data in its field names would produce a schema that nothing can hold.
+MAX_SCHEMA_CHARACTERS = 2_000_000
 WHOLE_MESSAGE = "_message"
 
 _UNSTORABLE = re.compile(r"`[^`]*`|OBJECT<>?|\b(?:VOID|VARIANT)\b(?!:)|DECIMAL\(\d+,\d+\)")
@@ -63,16 +63,17 @@ def _storable(nested_type: str) -> str:
 def inferred_table(messages: DataFrame, fields: DataFrame) -> DataFrame:
     """The JSON objects with one typed column per field of ``infer_fields``.
 
-    If there are more than ``MAX_COLUMNS``, the best-filled get one and the message is kept whole.
-    Names that differ only in case need a case-sensitive session.
+    Fails if the schema is too large to store. Without any field, the messages are kept whole. Names
+    that differ only in case need a case-sensitive session.
     """
-    best_filled = fields.orderBy(F.desc("filled"), "field").limit(MAX_COLUMNS + 1).collect()
+    (size,) = fields.agg(F.sum(F.length(F.concat_ws(" ", *fields.columns)))).first()
+    if size and size > MAX_SCHEMA_CHARACTERS:
+        raise ValueError(f"the inferred schema takes {size} characters; are data sent as names?")
     kinds = {
         name: _storable(nested_type) if kind in ("array", "struct") else kind
-        for name, kind, _, nested_type in sorted(best_filled[:MAX_COLUMNS])
+        for name, kind, _, nested_type in sorted(fields.collect())
     }
     parsed = compute_once(messages, typed=json_object(F.col("value"), kinds))
     columns = [F.col("typed")[name].alias(name) for name in kinds]
-    if not 0 < len(best_filled) <= MAX_COLUMNS:
-        columns.append(F.col("value").alias(WHOLE_MESSAGE))
-    return parsed.where(F.col("typed").isNotNull()).select(*columns)
+    whole = [F.col("value").alias(WHOLE_MESSAGE)]
+    return parsed.where(F.col("typed").isNotNull()).select(*(columns or whole))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.encoding import currency_bucket, institution, numeric_id, weight_text
+from tradeloom.functions.numbers import finite
 from tradeloom.functions.timestamps import iso_millis, utc_date
 from tradeloom.operators.messages import json_trades
 from tradeloom.operators.reference import INSTRUMENT, usable_banks, usable_symbols
@@ -31,7 +32,8 @@ class ReferenceData:
     @classmethod
     def of(cls, banks: DataFrame, symbols: DataFrame, ccps: DataFrame) -> Self:
         """Prepare the stored tables for lookups."""
-        return cls(usable_banks(banks), usable_symbols(symbols), ccps)
+        houses = ccps.groupBy("bic_code").agg(F.min(F.struct("*")).alias("first")).select("first.*")
+        return cls(usable_banks(banks), usable_symbols(symbols), houses)
 
     def stored(self) -> Self:
         """A copy in the shared folder, so that a long-running stream prepares the tables once."""
@@ -141,8 +143,12 @@ def stamp_trade_time(legs: DataFrame) -> DataFrame:
 
 
 def wire_legs(looked_up: DataFrame, maxima: DataFrame) -> DataFrame:
-    """``execution_id``, ``leg`` and the wire fields of both legs of each tradable execution."""
-    legs = stamp_trade_time(expand_legs(tradable_executions(looked_up)))
+    """``execution_id``, ``leg`` and the wire fields of both legs of each tradable execution.
+
+    JSON has no number for a price that is not finite, so such a price is sent as null.
+    """
+    executions = tradable_executions(looked_up).withColumn("price", finite(F.col("price")))
+    legs = stamp_trade_time(expand_legs(executions))
     stamped = attach_id_maxima(legs, maxima.select(*MAXIMA))
     return stamped.select("execution_id", "leg", *WIRE_FIELDS)
 

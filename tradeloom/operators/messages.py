@@ -17,15 +17,17 @@ from tradeloom.functions.json_values import (
     json_kind,
     json_number,
     json_object,
+    json_text,
 )
 from tradeloom.functions.numbers import parse_decimal, to_number
 from tradeloom.functions.text import has_text
 from tradeloom.functions.timestamps import parse_date, parse_instant
-from tradeloom.operators.features import attach_vector, with_vector
+from tradeloom.operators.features import attach_vector, encode_weights, with_vector
 from tradeloom.operators.relational import compute_once
 from tradeloom.schemas import (
     BUY,
     FEATURE_WEIGHTS,
+    FEATURES,
     OPTIONAL_TRADE_FIELDS,
     SELL,
     TRADE_FIELDS,
@@ -34,13 +36,13 @@ from tradeloom.schemas import (
 )
 
 REQUIRED_FIELDS = ("price", *FEATURE_WEIGHTS)
-ARCHIVE_FIELDS = {**WIRE_FIELDS, **dict.fromkeys(WEIGHTS, "double")}
 REJECT_SCHEMA = (
     "message_id bigint, topic string, arrival_time timestamp, reason string, value string"
 )
 
 _NUMBER_READERS = {"double": json_number, "bigint": json_integer}
 _TIME_READERS = {"date": parse_date, "timestamp": parse_instant}
+_NUMBER_FIELDS = [name for name, kind in WIRE_FIELDS.items() if kind in _NUMBER_READERS]
 
 
 def drop_empty_messages(messages: DataFrame) -> DataFrame:
@@ -80,31 +82,79 @@ def message_vectors(messages: DataFrame) -> DataFrame:
     return with_vector(with_features(messages)).select("message_id", "arrival_time", "features")
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """The messages that give no vector, each with the first ``reason`` that applies."""
+def _reason() -> Column:
+    """Why a message of ``with_features`` has none: the first reason that applies."""
     value, trade = F.col("value"), F.col("trade")
-    reason = (
+    absent = (trade[name].cast("string").isNull() for name in REQUIRED_FIELDS)
+    return (
         F.when(~has_text(value), "empty")
         .when(trade.isNull(), F.when(is_json(value), "not_object").otherwise("malformed"))
-        .when(reduce(or_, (trade[name].isNull() for name in REQUIRED_FIELDS)), "missing_field")
+        .when(reduce(or_, absent), "missing_field")
         .otherwise("bad_weight")
     )
-    rejected = with_features(messages).where(F.col("features").isNull())
-    return rejected.select("message_id", "topic", "arrival_time", reason.alias("reason"), "value")
 
 
-def parse_trades(messages: DataFrame) -> DataFrame:
-    """The messages that give a vector, as typed wire fields. An unfitting value becomes null."""
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """The messages that give no vector, each with the first ``reason`` that applies."""
+    rejected = with_features(messages).where(F.col("features").isNull())
+    reason = _reason().alias("reason")
+    return rejected.select("message_id", "topic", "arrival_time", reason, "value")
+
 
+def _typed_fields() -> list[Column]:
     def typed(name: str, kind: str) -> Column:
         read = to_number if name in WEIGHTS else (_NUMBER_READERS | _TIME_READERS).get(kind)
         sent = F.col("trade")[name]
         return (read(sent) if read else sent).alias(name)
 
-    numbers = [name for name, kind in WIRE_FIELDS.items() if kind in _NUMBER_READERS]
-    accepted = with_vector(with_features(messages, WIRE_FIELDS, numbers))
-    fields = (typed(name, kind) for name, kind in WIRE_FIELDS.items())
-    return accepted.select("message_id", "arrival_time", *fields)
+    return [typed(name, kind) for name, kind in WIRE_FIELDS.items()]
+
+
+def triage_messages(messages: DataFrame) -> DataFrame:
+    """Every message as typed wire fields, in which an unfitting value is null.
+
+    One that gives no vector also has a ``reason`` and keeps its ``value``.
+    """
+    is_rejected = F.col("features").isNull()
+    return with_features(messages, WIRE_FIELDS, _NUMBER_FIELDS).select(
+        "message_id",
+        "topic",
+        "arrival_time",
+        F.when(is_rejected, _reason()).alias("reason"),
+        F.when(is_rejected, F.col("value")).alias("value"),
+        *_typed_fields(),
+    )
+
+
+def repair_weights(rejects: DataFrame) -> DataFrame:
+    """Rejected JSON objects as typed trades, with missing or bad feature weights encoded anew.
+
+    ``status`` is ``no_price``, ``no_name`` if a needed name is not JSON text, or ``replayed``. Only
+    then does ``repaired`` list the new weights.
+    """
+    objects = rejects.where(F.col("reason").isin("missing_field", "bad_weight"))
+    parsed = compute_once(
+        objects, trade=_trade_struct(WIRE_FIELDS, _NUMBER_FIELDS), names=_trade_struct((), FEATURES)
+    )
+    named = parsed.select(
+        "message_id",
+        "arrival_time",
+        F.col("trade.price").cast("string").isNotNull().alias("has_price"),
+        F.struct(*_typed_fields()).alias("sent"),
+        *(json_text(F.col("names")[name]).alias(name) for name in FEATURES),
+    )
+    sent = F.col("sent")
+    unnamed = (sent[w].isNull() & F.col(n).isNull() for n, w in zip(FEATURES, FEATURE_WEIGHTS))
+    fault = F.when(~F.col("has_price"), "no_price").when(reduce(or_, unnamed), "no_name")
+    lacking = F.array_compact(F.array(*(F.when(sent[w].isNull(), w) for w in FEATURE_WEIGHTS)))
+    mended = {w: F.coalesce(sent[w], F.col(w).cast("double")) for w in FEATURE_WEIGHTS}
+    return encode_weights(named, weights=FEATURE_WEIGHTS).select(
+        "message_id",
+        "arrival_time",
+        F.coalesce(fault, F.lit("replayed")).alias("status"),
+        F.when(fault.isNull(), lacking).alias("repaired"),
+        *(mended.get(name, sent[name]).alias(name) for name in WIRE_FIELDS),
+    )
 
 
 def _problem(name: str, kind: str) -> Column:

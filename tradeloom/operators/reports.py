@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.vectors import index_of_smallest, squared_distances
 from tradeloom.operators.dictionary import MAX_BROADCAST_BYTES, broadcast_labels, nearest_labels
 from tradeloom.operators.kmeans import CLUSTERS, fit_kmeans
-from tradeloom.operators.relational import compute_once
+from tradeloom.operators.relational import compute_once, last_per_key
 from tradeloom.operators.sampling import attach_sample
 from tradeloom.operators.scoring import EXAMPLES_PER_CLUSTER
 from tradeloom.operators.statistics import feature_summary
@@ -134,3 +134,15 @@ def parse_reports(messages: DataFrame) -> DataFrame:
     """Published reports as rows, with underscores for the hyphens in their keys."""
     reports = messages.select(F.from_json("value", ddl(REPORT_FIELDS)).alias("report"))
     return reports.select("report.*").toDF(*(key.replace("-", "_") for key in REPORT_FIELDS))
+
+
+def latest_reports(messages: DataFrame) -> DataFrame:
+    """``parse_reports`` with only the last report of each batch, which has seen its late rows."""
+    time = F.get_json_object("value", "$.time").alias("time")
+    timed = messages.select("offset_no", "value", time)
+    return parse_reports(last_per_key(timed, ["time"], "offset_no"))
+
+
+def report_batch_end() -> Column:
+    """A parsed report's ``time`` as a timestamp."""
+    return F.timestamp_millis(F.substring_index("time", " ", 1).cast("bigint")).alias("batch_end")

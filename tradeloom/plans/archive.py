@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import archive
-from tradeloom.plans.common import log_preview, save
+from tradeloom.plans.common import PREVIEW_ROWS, save
 from tradeloom.sources.tables import read_table
 from tradeloom.sources.versions import VersionedTable
 from tradeloom.workspace import new_folder
@@ -53,7 +53,12 @@ def repair_misnamed_legs(spark: SparkSession, tables: str) -> DataFrame:
 
 def net_positions(spark: SparkSession, tables: str) -> DataFrame:
     """What each bank bought and sold of each instrument per day, and its running position."""
-    return archive.daily_positions(_legs(spark, tables))
+    return archive.daily_positions(_legs(spark, tables)).drop("legs")
+
+
+def daily_price_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Each instrument's daily prices, volume and fifty-day average, counting every trade once."""
+    return archive.price_bars(_legs(spark, tables))
 
 
 def daily_turnover_breakdown(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,9 +95,9 @@ def approx_arrival_delays(spark: SparkSession, tables: str) -> DataFrame:
 def adhoc_archive_sql(
     spark: SparkSession, tables: str, sql: str = LEGS_BY_BANK_COUNTRY_AND_SUPERVISOR
 ) -> DataFrame:
-    """Run an analyst's SQL over the archive and the four reference tables, and log a preview."""
+    """Run an analyst's SQL over the archive and the four reference tables, and show a preview."""
     for name in ANALYST_VIEWS:
         read_table(spark, tables, name).createOrReplaceTempView(name)
     result = spark.sql(sql)
-    log_preview("query result", result)
+    result.show(PREVIEW_ROWS)
     return result

@@ -116,3 +116,18 @@ FROM trade_legs JOIN (
 ) USING (exchange, symbol)
 WHERE isfinite(price) AND low <= high AND price NOT BETWEEN low AND high
 """
+
+DAILY_PRICE_BARS = f"""
+SELECT *, avg(close_price) OVER (
+    PARTITION BY exchange, symbol ORDER BY trade_day RANGE INTERVAL 49 DAYS PRECEDING
+) AS fifty_day_average FROM (
+    SELECT exchange, symbol, {utc("trade_time")}::DATE AS trade_day, count(*) AS trades,
+           first(price ORDER BY trade_time, price) AS open_price, max(price) AS high_price,
+           min(price) AS low_price, last(price ORDER BY trade_time, price) AS close_price,
+           sum(t.volume)::BIGINT AS volume, sum(price * t.volume) / sum(t.volume) AS vwap
+    FROM (
+        SELECT DISTINCT * FROM (SELECT trade_time, exchange, symbol, price, volume FROM trade_legs)
+        WHERE COLUMNS(*) IS NOT NULL AND isfinite(price) AND volume >= 1
+    ) t GROUP BY 1, 2, 3
+)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tradeloom.plans import (
     archive,
+    chains,
     clustering,
     crawl,
     encoding,
@@ -21,6 +22,7 @@ from tradeloom.plans import (
 
 PLAN_MODULES = (
     streams,
+    chains,
     online,
     messages,
     executions,

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from tradeloom.operators.features import counted_vectors, feature_vectors
 from tradeloom.operators.legs import ReferenceData
 from tradeloom.sources.tables import read_table, table_path
-from tradeloom.sources.topics import count_messages, read_topic_stream, read_topics
+from tradeloom.sources.topics import read_topic_stream, read_topics
 from tradeloom.sources.versions import VersionedTable
-from tradeloom.streaming.job import Schedule
 from tradeloom.workspace import frame_from_rows
 
-FILES_PER_TRIGGER = 10_000
 PREVIEW_ROWS = 10
 
 logger = logging.getLogger("tradeloom.plans")
@@ -25,24 +23,8 @@ def stored_messages(spark: SparkSession, tables: str, topics: str | None = None)
 
 
 def message_stream(spark: SparkSession, tables: str, topics: str | None = None) -> DataFrame:
-    """The stored message log in micro-batches of bounded size, for jobs that ignore order."""
-    return read_topic_stream(spark, table_path(tables, "messages"), topics, FILES_PER_TRIGGER)
-
-
-def log_replay(
-    spark: SparkSession, tables: str, topics: str, complete: bool
-) -> tuple[DataFrame, Schedule]:
-    """The stored message log and its ``replay_schedule``, for jobs that go by arrival time.
-
-    Its files may be in any order, so all new ones form one micro-batch, which the job then sorts.
-    """
-    log = table_path(tables, "messages")
-    return read_topic_stream(spark, log, topics), replay_schedule(spark, log, topics, complete)
-
-
-def replay_schedule(spark: SparkSession, log: str, topics: str, complete: bool) -> Schedule:
-    """Read what a stored log holds. Unless it is ``complete``, its last batch stays open."""
-    return Schedule(total_rows=count_messages(spark, log, topics) if complete else None)
+    """The stored message log in micro-batches of bounded size, its files in any order."""
+    return read_topic_stream(spark, table_path(tables, "messages"), topics)
 
 
 def banks_and_symbols(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -86,9 +68,3 @@ def report_counts(spark: SparkSession, out: str, job: str, **counts: int) -> Non
     rows = ({"job": job, "counted": name, "count": count} for name, count in counts.items())
     schema = "job string, counted string, count bigint"
     save(frame_from_rows(spark, rows, schema), out, "load_counts")
-
-
-def log_preview(title: str, frame: DataFrame, rows: int = PREVIEW_ROWS) -> None:
-    """Log the first rows of a result."""
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("%s:\n%s", title, "\n".join(str(row.asDict()) for row in frame.take(rows)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.functions.encoding import KEPT_CURRENCIES
 from tradeloom.functions.vectors import Centers
+from tradeloom.operators.archive import sound_weights
 from tradeloom.operators.dictionary import (
     DICTIONARY_FEATURES,
     category_weights,
@@ -15,7 +16,6 @@ from tradeloom.operators.dictionary import (
 )
 from tradeloom.operators.features import (
     currency_buckets,
-    encode_weights,
     labeled_id_vectors,
     with_line_features,
     with_vector,
@@ -24,7 +24,7 @@ from tradeloom.operators.features import (
 from tradeloom.operators.reference import largest_ids
 from tradeloom.operators.scoring import BASELINE_CENTERS
 from tradeloom.plans.common import banks_and_symbols, save
-from tradeloom.schemas import FEATURES, WEIGHTS
+from tradeloom.schemas import FEATURES
 from tradeloom.sources.tables import read_table
 from tradeloom.workspace import frame_from_rows, materialize, new_folder
 
@@ -88,8 +88,7 @@ def reencode_archive(
     spark: SparkSession, tables: str, keep: Sequence[str] = KEPT_CURRENCIES
 ) -> DataFrame:
     """Fresh weights for every archived leg, to train on sound ones or on other currency buckets."""
-    legs = read_table(spark, tables, "trade_legs", spread=True)
-    return encode_weights(legs, keep).select("row_id", *WEIGHTS)
+    return sound_weights(read_table(spark, tables, "trade_legs", spread=True), keep)
 
 
 def audit_wire_weights(spark: SparkSession, tables: str) -> DataFrame:

@@ -83,12 +83,20 @@ FROM (
 )
 """
 
+
+def _bank_weight(role: str) -> str:
+    fresh, sent = weight(f"{role}[:4]"), f"l.{role}_weight"
+    return f"""CASE WHEN {role} IS NULL THEN NULL WHEN {number(sent)} <> {fresh}::DOUBLE THEN {sent}
+        ELSE {fresh} END AS {role}_weight"""
+
+
 REENCODE_ARCHIVE = f"""
-SELECT row_id, {weight("party[:4]")} AS party_weight,
-       {weight("counterparty[:4]")} AS counterparty_weight, {weight("exchange")} AS exchange_weight,
-       {weight("country")} AS country_weight, {weight("symbol")} AS symbol_weight,
-       {weight(bucket("currency"))} AS currency_weight
-FROM trade_legs
+SELECT row_id, {_bank_weight("party")}, {_bank_weight("counterparty")},
+       if(exchange IS NULL, NULL, {weight("exchange")}) AS exchange_weight,
+       if(country IS NULL, NULL, {weight("country")}) AS country_weight,
+       if(symbol IS NULL, NULL, {weight("symbol")}) AS symbol_weight,
+       if(currency IS NULL, NULL, {weight(bucket("currency"))}) AS currency_weight
+FROM trade_legs l
 """
 
 AUDIT_WIRE_WEIGHTS = f"""

@@ -32,7 +32,7 @@ WITH maxima AS MATERIALIZED ({ID_MAXIMA})
 SELECT execution_id, leg, strftime({utc("l.trade_time")}, '%Y-%m-%d') AS trade_date,
        strftime({utc("l.trade_time")}, '%Y-%m-%dT%H:%M:%S.%gZ') AS trade_time,
        party, counterparty, bic_code AS ccp, exchange, symbol, upper(l.currency) AS currency,
-       side, type, category, price, volume, unit, country,
+       side, type, category, if(isfinite(price), price, NULL) AS price, volume, unit, country,
        {", ".join(f"(SELECT {name} FROM maxima) AS {name}" for name in MAXIMA)},
        {weight("party[:4]")} AS party_weight, {weight("counterparty[:4]")} AS counterparty_weight,
        {weight("exchange")} AS exchange_weight, {weight("country")} AS country_weight,

@@ -16,9 +16,9 @@ from tradeloom.operators.features import (
 from tradeloom.operators.messages import with_features
 from tradeloom.operators.online_kmeans import Forgetting, OnlineKMeans
 from tradeloom.operators.scoring import BASELINE_CENTERS
-from tradeloom.plans.common import archive_counts, log_replay, message_stream
+from tradeloom.plans.common import archive_counts, message_stream
 from tradeloom.schemas import DELIMITED_TOPIC, FEATURES, TEST_TOPIC, TRADES_TOPIC
-from tradeloom.sources.tables import read_table, stream_table
+from tradeloom.sources.tables import stream_table
 from tradeloom.streaming.job import Schedule
 from tradeloom.streaming.models import FixedModelScoring, ModelTraining, TrainAndScore
 from tradeloom.workspace import new_folder
@@ -31,8 +31,8 @@ def _train_on_trades(
     spark: SparkSession, tables: str, out: str | None, trainer: OnlineKMeans, complete: bool
 ) -> DataFrame:
     job = ModelTraining(spark, out or new_folder(spark, "model"), trainer=trainer)
-    trades, schedule = log_replay(spark, tables, TRADES_TOPIC, complete)
-    return job.run(with_features(trades), schedule).history()
+    trades = message_stream(spark, tables, TRADES_TOPIC)
+    return job.run(with_features(trades), Schedule(final=complete)).history()
 
 
 def streaming_kmeans_half_life(
@@ -73,8 +73,7 @@ def train_from_vector_folder(
     trainer = OnlineKMeans(len(FEATURES), k)
     job = ModelTraining(spark, out or new_folder(spark, "model"), trainer=trainer)
     vectors = with_line_features(stream_table(spark, tables, "vector_lines"))
-    total_rows = read_table(spark, tables, "vector_lines").count() if complete else None
-    job.run(vectors, Schedule(total_rows=total_rows))
+    job.run(vectors, Schedule(final=complete))
     return job.history().select("version", "cluster", "batch_end", "center", "weight", "seen")
 
 
@@ -93,8 +92,8 @@ def stream_train_and_predict(
         training_topic=DELIMITED_TOPIC,
         scored_topic=DELIMITED_TOPIC,
     )
-    feed, schedule = log_replay(spark, tables, DELIMITED_TOPIC, complete)
-    job.run(with_delimited_features(feed), schedule)
+    feed = message_stream(spark, tables, DELIMITED_TOPIC)
+    job.run(with_delimited_features(feed), Schedule(final=complete))
     counts = job.scores().groupBy("batch_end", "cluster").agg(F.count("*").alias("predicted"))
     history = job.history().join(counts, ["batch_end", "cluster"], "left").fillna({"predicted": 0})
     return history.select("version", "cluster", "batch_end", "center", "weight", "predicted")
@@ -115,9 +114,9 @@ def score_test_stream(
         training_topic=TRADES_TOPIC,
         scored_topic=TEST_TOPIC,
     )
-    trades, schedule = log_replay(spark, tables, f"{TRADES_TOPIC},{TEST_TOPIC}", complete)
+    trades = message_stream(spark, tables, f"{TRADES_TOPIC},{TEST_TOPIC}")
     labelled = with_features(trades, ["category"]).withColumn("label", F.col("trade.category"))
-    return job.run(labelled, schedule).scores()
+    return job.run(labelled, Schedule(final=complete)).scores()
 
 
 def train_archive_score_stream(

@@ -1,6 +1,7 @@
 """Plans that build, update, screen and preview the reference tables."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,12 @@ from tradeloom.operators.reference import (
     valid_banks,
 )
 from tradeloom.operators.sampling import sample_rows
-from tradeloom.plans.common import banks_and_symbols, log_preview, save
+from tradeloom.plans.common import PREVIEW_ROWS, banks_and_symbols, save
 from tradeloom.schemas import BANK_FIELDS, CSV_HEADERS
 from tradeloom.sources import folders
 from tradeloom.sources.files import export_banks_json, infer_json_table
 from tradeloom.sources.tables import read_table, table_path
+from tradeloom.sources.versions import VersionedTable
 from tradeloom.workspace import cached, new_folder
 
 PREVIEW_SIZES = {"banks": 30, "symbols": 10, "ccps": 10, "exchanges": 10}
@@ -36,6 +38,7 @@ PREVIEW_SIZES = {"banks": 30, "symbols": 10, "ccps": 10, "exchanges": 10}
 def convert_delivery(lines: DataFrame, out: str) -> dict[str, DataFrame]:
     """Write a Parquet table per dataset, and a ``quarantine`` of corrupt lines; returns them all.
 
+    A table has its header's columns and then ``line_id``, which ranks rows that share a key.
     Nothing is written if any of them exists already.
     """
     spark = lines.sparkSession
@@ -44,12 +47,12 @@ def convert_delivery(lines: DataFrame, out: str) -> dict[str, DataFrame]:
         raise FileExistsError(f"will not overwrite {', '.join(taken)}")
     with cached(parse_delivery(lines)) as parsed:
         outputs = {
-            dataset: delivered_rows(parsed, dataset, header).drop("line_id")
+            dataset: delivered_rows(parsed, dataset, header).select(*header, "line_id")
             for dataset, header in CSV_HEADERS.items()
         }
         outputs["quarantine"] = corrupt_lines(parsed)
-        for name, rows in outputs.items():
-            rows.write.parquet(paths[name], "errorifexists")
+        with ThreadPoolExecutor(len(outputs)) as pool:
+            list(pool.map(lambda name: outputs[name].write.parquet(paths[name]), outputs))
     return {n: spark.read.schema(rows.schema).parquet(paths[n]) for n, rows in outputs.items()}
 
 
@@ -66,12 +69,21 @@ def build_reference_tables(spark: SparkSession, tables: str, out: str | None = N
 
 
 def upsert_symbols(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Merge the delivered symbols into a new revision of the table; earlier ones stay readable."""
+    """Merge the delivered symbols into a new revision of the table; earlier ones stay readable.
+
+    The first delivery into ``out`` starts from the stored symbols, and later ones from its last
+    revision.
+    """
     out = out or new_folder(spark, "symbols")
+    table = VersionedTable(spark, f"{out}/symbols")
+    if table.revisions():
+        symbols = table.read_latest().withColumn("symbol_id", F.lit(0))
+    else:
+        symbols = read_table(spark, tables, "symbols")
     lines = read_table(spark, tables, "reference_lines", spread=True)
     with cached(parse_delivery(lines, ["symbols"])) as parsed:
         save(unusable_symbol_lines(parsed), out, "quarantine")
-        return save(merge_symbols(read_table(spark, tables, "symbols"), parsed), out, "symbols")
+        return table.write(merge_symbols(symbols, parsed))
 
 
 def sync_bank_directory(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -126,5 +138,5 @@ def query_banks_json(
     exported = infer_json_table(spark, path, expected=BANK_FIELDS)
     exported.select(*BANK_FIELDS).createOrReplaceTempView("banks")
     result = spark.sql(sql)
-    log_preview("banks", result)
+    result.show(PREVIEW_ROWS)
     return result

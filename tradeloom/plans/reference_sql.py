@@ -4,7 +4,7 @@ from tradeloom.plans.common_sql import SYMBOL_COLUMNS
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
 
-_RECORDS = f"""(
+DELIVERED_RECORDS = f"""(
     SELECT * EXCLUDE (raw), CASE
         WHEN regexp_full_match(line || ',', '(?:{_FIELD},)+') AND len(raw) = width
         THEN list_transform(raw, lambda x:
@@ -16,7 +16,7 @@ _RECORDS = f"""(
 )"""
 
 BUILD_REFERENCE_TABLES = f"""
-SELECT dataset, fields, if(fields IS NULL, line, NULL) AS corrupt_line FROM {_RECORDS}
+SELECT dataset, fields, if(fields IS NULL, line, NULL) AS corrupt_line FROM {DELIVERED_RECORDS}
 """
 
 UPSERT_SYMBOLS = f"""
@@ -26,7 +26,7 @@ WITH stored AS (
     ) GROUP BY ALL
 ), delivered AS (
     SELECT fields[1] AS code, fields[3] AS place, arg_max(fields, line_id) AS after
-    FROM {_RECORDS} WHERE dataset = 'symbols' GROUP BY ALL
+    FROM {DELIVERED_RECORDS} WHERE dataset = 'symbols' GROUP BY ALL
 )
 SELECT {", ".join(f"f[{i}] AS {name}" for i, name in enumerate(SYMBOL_COLUMNS, start=1))},
        CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'kept'
@@ -42,7 +42,7 @@ WITH stored AS (
     FROM banks GROUP BY 1
 ), delivered AS (
     SELECT fields[5] AS swift, arg_max(fields[:4], line_id) AS after
-    FROM {_RECORDS} WHERE dataset = 'banks' GROUP BY 1
+    FROM {DELIVERED_RECORDS} WHERE dataset = 'banks' GROUP BY 1
 )
 SELECT swift,
        CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed'

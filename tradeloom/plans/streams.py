@@ -7,27 +7,21 @@ is still growing, pass ``complete=False`` where a plan takes it, so that its las
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.dictionary import category_weights
-from tradeloom.operators.reports import parse_reports
-from tradeloom.plans.common import (
-    banks_and_symbols,
-    log_replay,
-    message_stream,
-    reference_data,
-    replay_schedule,
-)
+from tradeloom.operators.reports import latest_reports
+from tradeloom.plans.common import banks_and_symbols, message_stream, reference_data
 from tradeloom.schemas import DELIMITED_TOPIC, FEATURES, REPORT_TOPIC, TEST_TOPIC, TRADES_TOPIC
 from tradeloom.sources.tables import read_table, stream_table, table_path
 from tradeloom.sources.topics import FolderSink
+from tradeloom.streaming.archiving import TradeArchive
 from tradeloom.streaming.intake import (
     ResendFilter,
     TokenFiles,
     TopicRouter,
-    TradeArchive,
     TradeNaming,
     VectorFiles,
     VectorIntake,
 )
-from tradeloom.streaming.job import run_together
+from tradeloom.streaming.job import Schedule, run_together
 from tradeloom.streaming.pairing import LegPairing
 from tradeloom.streaming.publishing import run_trade_stream
 from tradeloom.streaming.totals import (
@@ -54,9 +48,9 @@ def stream_cluster_reports(
         reports=f"{out}/topics",
         folder=out,
         dictionary=category_weights(*banks_and_symbols(spark, tables), FEATURES),
-        schedule=replay_schedule(spark, log, TRADES_TOPIC, complete),
+        schedule=Schedule(final=complete),
     )
-    return parse_reports(FolderSink(spark, f"{out}/topics").read(REPORT_TOPIC))
+    return latest_reports(FolderSink(spark, f"{out}/topics").read(REPORT_TOPIC))
 
 
 def archive_trades(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -76,7 +70,8 @@ def route_by_topic(
 
 def stream_enrich_trades(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Make live trades readable with the names of their banks, instrument and clearing house."""
-    job = TradeNaming(spark, out or new_folder(spark, "named"), reference_data(spark, tables))
+    reference = reference_data(spark, tables).stored()
+    job = TradeNaming(spark, out or new_folder(spark, "named"), reference)
     return job.run(message_stream(spark, tables, TRADES_TOPIC)).trades()
 
 
@@ -89,7 +84,7 @@ def stream_drop_resent(spark: SparkSession, tables: str, out: str | None = None)
 def stream_pair_legs(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Confirm trades by matching buy and sell legs that arrive within a minute of each other."""
     job = LegPairing(spark, out or new_folder(spark, "pairs"))
-    return job.run(*log_replay(spark, tables, TRADES_TOPIC, complete=False)).pairs()
+    return job.run(message_stream(spark, tables, TRADES_TOPIC)).pairs()
 
 
 def write_vector_batches(
@@ -101,7 +96,7 @@ def write_vector_batches(
 ) -> DataFrame:
     """Save the feature vectors of each five-second batch as a text folder, for later training."""
     job = VectorFiles(spark, out or new_folder(spark, "vectors"), files_per_batch=files_per_batch)
-    return job.run(*log_replay(spark, tables, TRADES_TOPIC, complete)).vectors()
+    return job.run(message_stream(spark, tables, TRADES_TOPIC), Schedule(final=complete)).vectors()
 
 
 def read_vector_folder(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

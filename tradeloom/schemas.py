@@ -48,6 +48,10 @@ WIRE_FIELDS = {
     **dict.fromkeys(MAXIMA, "double"),
     **dict.fromkeys(WEIGHTS, "string"),
 }
+ARCHIVE_FIELDS = WIRE_FIELDS | dict.fromkeys(WEIGHTS, "double")
+CONSOLIDATED_SCHEMA = (
+    f"origin string, source_id bigint, arrival_time timestamp, {ddl(ARCHIVE_FIELDS)}"
+)
 
 # Topic names: live JSON trades, JSON test traffic, comma-separated trades and cluster reports.
 TRADES_TOPIC = "trades"
@@ -87,6 +91,15 @@ CSV_HEADERS = {
     ],
 }
 
+# The names that a table's columns have where a job of this library wrote it.
+WRITTEN_AS = {
+    "trade_legs": {"row_id": "message_id"},
+    "banks": {"bank_id": "line_id"},
+    "symbols": {"symbol_id": "line_id", **dict(zip(SYMBOL_FIELDS, CSV_HEADERS["symbols"]))},
+    "ccps": dict(zip(("bic_code", "full_name", "country_code"), CSV_HEADERS["ccps"])),
+    "exchanges": {"open_hour": "Open", "close_hour": "Close", "utc_offset": "Offset"},
+}
+
 BANK_SCHEMA = ddl(dict.fromkeys(BANK_FIELDS, "string"))
 SYMBOL_SCHEMA = ddl(dict.fromkeys(SYMBOL_FIELDS, "string"))
 

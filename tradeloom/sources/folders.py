@@ -1,4 +1,6 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Paths and small files, on any file system that Spark can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +47,39 @@ def file_sizes(spark: SparkSession, path: str, at_most: int) -> list[int]:
     return sizes
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def create(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def _unchecked(spark: SparkSession, path: str):
+    """``locate`` without the side files of checksums, which a torn write would contradict."""
+    file_system, location = locate(spark, path)
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system, location
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file without a Spark job."""
+    file_system, location = _unchecked(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file without a Spark job."""
+    file_system, location = _unchecked(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
 def read_output(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:

@@ -1,18 +1,41 @@
-"""The stored input tables: one Parquet file or folder each, named ``<table>.parquet``."""
+"""The stored input tables: one Parquet file or folder each, named ``<table>.parquet``.
 
+What the library's own jobs write can stand in for a table: converted reference files, a revision of
+the symbol table, a published topic, and the streamed or consolidated archive.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import Self
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tradeloom.schemas import TABLE_SCHEMAS
+from tradeloom.schemas import CONSOLIDATED_SCHEMA, TABLE_SCHEMAS, WRITTEN_AS, ddl
 from tradeloom.sources import folders
+from tradeloom.sources.compaction import CompactedTable
 
 # A table in this size range may be a single row group, yet is worth more than one core.
 SPREAD_FROM_BYTES = 1 << 20
 SPREAD_UP_TO_BYTES = 128 << 20
 
+FILES_PER_TRIGGER = 10_000
+
+
+class Tables(str):
+    """A folder of tables, some of which lie ``elsewhere``. Every plan takes it for a folder."""
+
+    elsewhere: Mapping[str, str]
+
+    def __new__(cls, folder: str, **elsewhere: str) -> Self:
+        tables = super().__new__(cls, folder)
+        tables.elsewhere = getattr(folder, "elsewhere", {}) | elsewhere
+        return tables
+
 
 def table_path(tables: str, name: str) -> str:
-    """Where the table ``name`` lies in the folder ``tables``."""
-    return f"{tables.rstrip('/')}/{name}.parquet"
+    """Where the table ``name`` of the folder ``tables`` lies."""
+    return Tables(tables).elsewhere.get(name, f"{tables.rstrip('/')}/{name}.parquet")
 
 
 def spread_if_unsplittable(frame: DataFrame, path: str) -> DataFrame:
@@ -24,25 +47,69 @@ def spread_if_unsplittable(frame: DataFrame, path: str) -> DataFrame:
     return frame
 
 
+def _as_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files with the columns that they have. A folder without files has ``schema``."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(schema).parquet(path)
+    if "timestamp_ntz" not in dict(stored.dtypes).values():
+        return stored
+    # A time without a zone is UTC, whereas a cast would take it for the session's zone.
+    kinds = {name: kind.replace("timestamp_ntz", "timestamp") for name, kind in stored.dtypes}
+    return spark.read.schema(ddl(kinds)).parquet(path)
+
+
+def _require(path: str, found: Sequence[str], needed: Sequence[str]) -> None:
+    present = {name.lower() for name in found}
+    if missing := [name for name in needed if name.lower() not in present]:
+        raise ValueError(f"{path} lacks the required columns {', '.join(missing)}")
+
+
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a path as the table ``name``, with its declared columns and types or not at all."""
+    consolidated = CompactedTable(spark, path, CONSOLIDATED_SCHEMA, "trade_date")
+    if name == "trade_legs" and not folders.is_file(spark, path) and consolidated.exists():
+        row_id = "shiftleft(source_id, 1) + int(origin = 'stream') AS row_id"
+        stored = consolidated.read().selectExpr("*", row_id)
+    else:
+        stored = _as_stored(spark, path, TABLE_SCHEMAS[name])
+    fields, found = StructType.fromDDL(TABLE_SCHEMAS[name]), stored.columns
+    renamed = {own: other for own, other in WRITTEN_AS.get(name, {}).items() if other in found}
+    sources = [own if own in found else renamed.get(own, own) for own in fields.names]
+    _require(path, found, sources)
+    casts = zip(sources, fields, strict=True)
+    return stored.selectExpr(
+        *(f"CAST(`{old}` AS {new.dataType.simpleString()}) AS `{new.name}`" for old, new in casts)
+    )
+
+
 def read_table(spark: SparkSession, tables: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema. Set ``spread`` ahead of heavy per-row work."""
     path = table_path(tables, name)
-    frame = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    frame = read_parquet(spark, path, name)
     return spread_if_unsplittable(frame, path) if spread else frame
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or the present and future files of a folder, each once."""
+    """Stream a Parquet file, or the present and future files of a folder, each once.
+
+    Fails if the files that are there already lack a column of ``schema``.
+    """
+    names = StructType.fromDDL(schema).names
+    _require(path, _as_stored(spark, path, schema).columns, names)
     reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", files_per_trigger or FILES_PER_TRIGGER)
     if folders.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(path)
+        return reader.parquet(f"{parent}{slash}{{{name}}}")
+    is_partitioned = folders.matching(spark, f"{path}/{{{','.join(names)}}}=*")
+    return reader.parquet(path, recursiveFileLookup=not is_partitioned).select(*names)
 
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:

@@ -9,16 +9,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.schemas import TABLE_SCHEMAS
-from tradeloom.sources.tables import spread_if_unsplittable, stream_parquet
+from tradeloom.sources import folders
+from tradeloom.sources.tables import read_parquet, spread_if_unsplittable, stream_parquet
 from tradeloom.sources.versions import VersionedTable
 
 KAFKA_SCHEME = "kafka://"
 PARTITION_BITS = 16
-PUBLISHED_SCHEMA = "message_key string, value string, headers map<string, string>"
+PUBLISHED_SCHEMA = f"{TABLE_SCHEMAS['messages']}, headers map<string, string>"
+# The lower bits of Spark's increasing row id, which count the rows of one task.
+ROW_IN_TASK = (1 << 33) - 1
 
 
 def topic_names(topics: str | None) -> list[str]:
@@ -60,22 +63,16 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 def read_topics(spark: SparkSession, log: str, topics: str | None = None) -> DataFrame:
     """The messages of ``topics`` that a stored log holds now."""
-    messages = spark.read.schema(TABLE_SCHEMAS["messages"]).parquet(log)
+    messages = read_parquet(spark, log, "messages")
     return spread_if_unsplittable(_subscribed(messages, topics), log)
 
 
-def count_messages(spark: SparkSession, log: str, topics: str | None = None) -> int:
-    """How many messages of ``topics`` a stored log holds now."""
-    return _subscribed(spark.read.schema("topic string").parquet(log), topics).count()
-
-
 def read_topic_stream(
     spark: SparkSession, source: str, topics: str | None = None, per_trigger: int | None = None
 ) -> DataFrame:
     """Stream ``topics`` from the earliest offset, or from a job's saved progress.
 
-    ``per_trigger`` limits a micro-batch to that many Kafka messages or log files. Limit files
-    only if they were written in arrival order.
+    ``per_trigger`` limits a micro-batch to that many Kafka messages or log files.
     """
     if source.startswith(KAFKA_SCHEME):
         reader = spark.readStream.format("kafka").options(**kafka_options(source, topics))
@@ -90,12 +87,12 @@ class TopicSink(Protocol):
     """Somewhere to publish messages."""
 
     def send(self, messages: DataFrame, topic: str, delivery: int | None = None) -> None:
-        """Publish messages. A stream passes its micro-batch number as ``delivery``."""
+        """Publish what ``publish_json`` makes. A stream numbers each ``delivery``."""
 
 
 @dataclass(frozen=True)
 class FolderSink:
-    """One folder per topic, each for one publishing job. A repeated delivery replaces itself."""
+    """One message log per topic, each for one publishing job. A repeated delivery is skipped."""
 
     spark: SparkSession
     folder: str
@@ -104,8 +101,34 @@ class FolderSink:
         return VersionedTable(self.spark, f"{self.folder}/{topic}", PUBLISHED_SCHEMA)
 
     def send(self, messages: DataFrame, topic: str, delivery: int | None = None) -> None:
-        """Store the messages under their topic."""
-        self._table(topic).write(messages, delivery)
+        """Add the messages to their topic: each task is a partition, and offsets go on rising."""
+        table = self._table(topic)
+        delivery = table.next_revision() if delivery is None else delivery
+        if table.has(delivery):
+            return
+        row = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK)
+        placed = (
+            messages.coalesce(1 << PARTITION_BITS)
+            .sortWithinPartitions("arrival_time")
+            .withColumn("partition_no", F.spark_partition_id())
+            .withColumn("offset_no", row + self._next_offset(table, delivery))
+        )
+        message_id = F.shiftleft("offset_no", PARTITION_BITS) + F.col("partition_no")
+        logged = placed.withColumns({"message_id": message_id, "topic": F.lit(topic)})
+        table.publish(logged, delivery)
+
+    @staticmethod
+    def _next_offset(table: VersionedTable, delivery: int) -> int:
+        for earlier in filter(table.has, reversed(range(delivery))):
+            last = table.read(earlier).select("offset_no").orderBy(F.desc("offset_no")).first()
+            if last:
+                return last.offset_no + 1
+        return 0
+
+    def log(self, topic: str) -> str:
+        """The path from which other jobs read a topic. It exists even before the first message."""
+        folders.create(self.spark, self._table(topic).path)
+        return self._table(topic).path
 
     def read(self, topic: str) -> DataFrame:
         """Everything published to a topic."""
@@ -137,11 +160,16 @@ def publish_json(
     topic: str,
     delivery: int | None = None,
     headers: Sequence[str] = (),
+    arrival: Column | None = None,
 ) -> None:
-    """Publish one keyless JSON message per row; the ``headers`` columns travel beside the JSON."""
+    """Publish one keyless JSON message per row; the ``headers`` columns travel beside the JSON.
+
+    In a folder, messages arrive now or at the given ``arrival``. A broker sets its own time.
+    """
     body = F.struct(*(name for name in rows.columns if name not in headers))
     pairs = (part for name in headers for part in (F.lit(name), F.col(name).cast("string")))
     messages = rows.select(
+        (F.current_timestamp() if arrival is None else arrival).alias("arrival_time"),
         F.lit(None).cast("string").alias("message_key"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
         F.create_map(*pairs).cast("map<string, string>").alias("headers"),

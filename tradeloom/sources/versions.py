@@ -4,6 +4,7 @@ A folder counts only once Spark has marked it complete, so a failed write is nev
 retry uses the same number again, so it replaces its own earlier attempt and nothing else.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,11 +36,12 @@ class VersionedTable:
     schema: str | None = None
     partition_by: Sequence[str] = ()
 
-    def _folder(self, revision: int | str) -> str:
+    def folder(self, revision: int | str) -> str:
+        """Where a revision lies."""
         return f"{self.path}/{REVISION}={revision}"
 
     def _numbers(self, suffix: str) -> list[int]:
-        paths = folders.matching(self.spark, self._folder("*") + suffix)
+        paths = folders.matching(self.spark, self.folder("*") + suffix)
         return sorted(int(path.removesuffix(suffix).rpartition("=")[2]) for path in paths)
 
     def revisions(self) -> list[int]:
@@ -48,26 +50,39 @@ class VersionedTable:
 
     def has(self, revision: int) -> bool:
         """Whether a revision is complete."""
-        return folders.exists(self.spark, f"{self._folder(revision)}/_SUCCESS")
+        return folders.exists(self.spark, f"{self.folder(revision)}/_SUCCESS")
+
+    def next_revision(self) -> int:
+        """A number that no revision has had, complete or not."""
+        return max(self._numbers(""), default=-1) + 1
+
+    def publish(self, frame: DataFrame, revision: int) -> None:
+        """Write a new revision out of sight and then rename it, as streams may be watching."""
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        frame.write.options(**_MARK_COMPLETE).parquet(draft)
+        file_system, location = folders.locate(self.spark, draft)
+        _, target = folders.locate(self.spark, self.folder(revision))
+        if file_system.exists(target) or not file_system.rename(location, target):
+            raise FileExistsError(f"could not publish {self.folder(revision)}")
 
     def write(self, frame: DataFrame, revision: int | None = None) -> DataFrame:
         """Write the given revision, or else a new one, and return it as read from storage."""
         mode = "overwrite"
         if revision is None:
-            mode, revision = "errorifexists", max(self._numbers(""), default=-1) + 1
+            mode, revision = "errorifexists", self.next_revision()
         if self.partition_by:
             # This splits a large partition over many files and keeps a small one from scattering.
             frame = frame.hint("rebalance", *self.partition_by)
         writer = frame.write.options(**_MARK_COMPLETE)
-        writer.parquet(self._folder(revision), mode, list(self.partition_by) or None)
-        stored = self.spark.read.schema(frame.schema).parquet(self._folder(revision))
+        writer.parquet(self.folder(revision), mode, list(self.partition_by) or None)
+        stored = self.spark.read.schema(frame.schema).parquet(self.folder(revision))
         return stored.select(*frame.columns) if self.partition_by else stored
 
     def read_numbered(self, revisions: Sequence[int]) -> DataFrame:
         """The rows of some revisions, each with its ``revision`` number."""
         schema = self.schema and f"{self.schema}, {REVISION} bigint"
         if revisions:
-            paths = [self._folder(revision) for revision in revisions]
+            paths = [self.folder(revision) for revision in revisions]
             return self.spark.read.load(paths, "parquet", schema, basePath=self.path)
         if schema is None:
             raise FileNotFoundError(f"{self.path} has no complete revision")

@@ -1,121 +1,176 @@
-"""Jobs that need each arrival batch whole and in time order, however Spark cuts the stream.
+"""Jobs that need each arrival batch whole, however Spark cuts the stream or orders its partitions.
 
-A micro-batch may hold part of a batch or, after an outage, thousands of batches. Rows of batches
-that are still open are held in a table until later arrivals close them. A row that comes after its
-batch has closed is not dropped: it counts in the earliest open batch.
+A micro-batch may hold part of a batch or, after an outage, thousands of batches. Its rows are only
+stored. Closed batches are then processed from storage in time order, in runs of bounded size that
+are each committed. A row always counts in its own batch: if it comes after that was processed, the
+batch is processed again.
 
 A watermarked window would close batches too, but it would drop that row, and it could only hand
 over a batch's rows by gathering them in one group.
 """
 
+import json
+import time
 from abc import abstractmethod
-from dataclasses import asdict, dataclass, replace
+from contextlib import suppress
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+from itertools import groupby
+from threading import Lock
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradeloom.functions.timestamps import BATCH_SECONDS, batch_end_millis
+from tradeloom.functions.timestamps import BATCH_SECONDS
+from tradeloom.sources import folders
+from tradeloom.sources.stretches import StretchTable
 from tradeloom.streaming.job import Schedule, StreamJob
-from tradeloom.workspace import cached, frame_from_rows
 
-POSITION_SCHEMA = (
-    "step int, micro_batch bigint, processed int, rows_seen bigint, newest bigint, "
-    "first_open bigint"
-)
 BEFORE_ALL_BATCHES = -(2**62)
+MAX_PENDING_BATCHES = 100_000
+MAX_BATCHES_PER_RUN = 10_000
+# A run this small is planned as one partition, which spares it every shuffle.
+ONE_TASK_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
 class Position:
     """How far a job has come. Batches are named by their end in epoch milliseconds.
 
-    ``step`` numbers the saved positions, and ``processed`` counts the finished runs of batches.
+    ``pending`` maps each batch that awaits processing to the first micro-batch with rows of it.
+    ``step`` counts the saved positions, and ``runs`` the finished runs of batches.
     """
 
     step: int = -1
     micro_batch: int = -1
-    processed: int = 0
-    rows_seen: int = 0
-    newest: int = BEFORE_ALL_BATCHES - 1
-    first_open: int = BEFORE_ALL_BATCHES
+    runs: int = 0
+    schema: str = ""
+    last_closed: int = BEFORE_ALL_BATCHES
+    last_processed: int = BEFORE_ALL_BATCHES
+    pending: dict[int, int] = field(default_factory=dict)
 
-    @property
-    def holds_rows(self) -> bool:
-        """Whether some batch with rows is still open."""
-        return self.newest >= self.first_open
+
+class Run(NamedTuple):
+    """Batches that are processed together. A retry has the same batches and ``revision``."""
+
+    revision: int
+    batches: list[int]
 
 
 @dataclass(frozen=True, kw_only=True)
 class BatchedJob(StreamJob):
-    """Calls ``process`` once for every run of closed batches.
+    """Calls ``process`` for every run of closed batches, of about ``bytes_per_run`` at most.
 
-    A batch closes when a row arrives more than ``grace_batches`` batches after it. Allow some
-    grace where the partitions of a topic can be read out of step.
+    A batch closes when a row arrives more than ``grace_batches`` batches after it, or as the
+    schedule says. Grace saves repeated work where partitions are often read out of step.
     """
 
     batch_seconds: int = BATCH_SECONDS
     grace_batches: int = 0
+    bytes_per_run: int = 8 << 30
+    _turn: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
+
+    # Whether a batch builds on the earlier ones, so that a late row changes all that follow it.
+    sequential: ClassVar[bool] = False
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """``arrival_time`` and what else ``process`` needs, for every row of the stream."""
 
     @abstractmethod
-    def process(self, closed: DataFrame, revision: int) -> None:
-        """Handle whole batches, told apart by ``batch``. A retry repeats its ``revision``."""
+    def process(self, closed: DataFrame, run: Run) -> None:
+        """Handle whole batches, told apart by ``batch``, superseding earlier results for them."""
 
     def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
-        """One query that sorts each micro-batch into closed and open batches."""
-        position = self._saved_position()
+        """One query that stores rows. A backlog is stored whole first, in any order."""
+        # A run that broke off is repeated before new rows could change what it covers.
+        self._work_off(self._saved_position())
 
         def handle(arrived: DataFrame, number: int) -> None:
-            nonlocal position
-            if number > position.micro_batch:
-                position = self._take(arrived, replace(position, micro_batch=number), schedule)
+            with self._turn:
+                position = self._saved_position()
+                if number > position.micro_batch:
+                    position = self._store(arrived, number, position)
+                if schedule.every_seconds or len(position.pending) > MAX_PENDING_BATCHES:
+                    self._work_off(self._close(position))
 
         return {"batches": self.prepare(stream).writeStream.foreachBatch(handle)}
 
-    def flush(self) -> None:
-        """Close the batches that are still open. The job must not be running."""
-        position = self._saved_position()
-        if position.holds_rows:
-            first_open = position.newest + self.batch_seconds * 1_000
-            self._commit(self._held_rows(position), replace(position, first_open=first_open))
+    def caught_up(self, schedule: Schedule) -> None:
+        """Close and process the batches that later rows, the clock or the end of input close."""
+        with self._turn:
+            position, until = self._saved_position(), BEFORE_ALL_BATCHES
+            if schedule.final:
+                until = max(position.pending, default=until)
+            elif schedule.by_clock or schedule.every_seconds:
+                patience = (schedule.every_seconds or 0) + self.grace_batches * self.batch_seconds
+                until = int((time.time() - patience) * 1_000)
+            self._work_off(self._close(position, until))
+
+    @cached_property
+    def _rows(self) -> StretchTable:
+        return StretchTable(self.spark, self._path("rows"), self.batch_seconds)
 
     def _saved_position(self) -> Position:
-        table = self._table("position", POSITION_SCHEMA)
-        latest = table.revisions()[-1:]
-        return Position(*table.read(*latest).first()) if latest else Position()
-
-    def _held_rows(self, position: Position) -> DataFrame:
-        return self._table("held").read(position.step)
-
-    def _take(self, arrived: DataFrame, before: Position, schedule: Schedule) -> Position:
-        own_batch = batch_end_millis(F.col("arrival_time"), self.batch_seconds)
-        batch = F.greatest(own_batch, F.lit(before.first_open))
-        with cached(arrived.withColumn("batch", batch)) as rows:
-            count, newest = rows.agg(F.count("*"), F.max("batch")).first()
-            if not count:
-                return before
-            seen, newest = before.rows_seen + count, max(before.newest, newest)
-            has_ended = schedule.total_rows is not None and seen >= schedule.total_rows
-            ahead = 1 if has_ended else -self.grace_batches
-            first_open = max(newest + ahead * self.batch_seconds * 1_000, before.first_open)
-            if before.holds_rows:
-                rows = rows.unionByName(self._held_rows(before))
-            after = replace(before, rows_seen=seen, newest=newest, first_open=first_open)
-            return self._commit(rows, after)
-
-    def _commit(self, rows: DataFrame, position: Position) -> Position:
-        """Saving the position comes last, so after a crash the same revisions are written again."""
-        position = replace(position, step=position.step + 1)
-        is_open = F.col("batch") >= position.first_open
-        if not (position.holds_rows and rows.where(~is_open).isEmpty()):
-            self.process(rows.where(~is_open), position.processed)
-            position = replace(position, processed=position.processed + 1)
-        if position.holds_rows:
-            self._table("held").write(rows.where(is_open), position.step)
-        saved = frame_from_rows(rows.sparkSession, [asdict(position)], POSITION_SCHEMA)
-        self._table("position").write(saved, position.step)
+        saved = [Position()]
+        for path in folders.matching(self.spark, self._path("position/*.json")):
+            with suppress(json.JSONDecodeError):
+                position = Position(**json.loads(folders.read_text(self.spark, path)))
+                pending = {int(batch): since for batch, since in position.pending.items()}
+                saved.append(replace(position, pending=pending))
+        return max(saved, key=lambda position: position.step)
+
+    def _save(self, position: Position, **changes: object) -> Position:
+        """Two files take turns, so a write that breaks off leaves the position before it."""
+        position = replace(position, step=position.step + 1, **changes)
+        path = self._path(f"position/{position.step % 2}.json")
+        folders.write_text(self.spark, path, json.dumps(vars(position)))
         return position
+
+    def _store(self, arrived: DataFrame, number: int, position: Position) -> Position:
+        batches = self._rows.add(arrived, number)
+        again = [batch for batch in batches if batch <= position.last_processed]
+        if again and self.sequential:
+            again = self._rows.batches_between(again[0], position.last_processed)
+        pending = dict.fromkeys(batches, number) | position.pending | dict.fromkeys(again, 0)
+        schema = arrived.schema.toNullable().toDDL()
+        return self._save(position, micro_batch=number, schema=schema, pending=pending)
+
+    def _close(self, position: Position, until: int = BEFORE_ALL_BATCHES) -> Position:
+        newest = max([position.last_processed, *position.pending])
+        until = max(until, newest - (self.grace_batches + 1) * self._rows.batch_millis)
+        closing = [batch for batch in position.pending if position.last_closed < batch <= until]
+        return self._save(position, last_closed=max(closing)) if closing else position
+
+    def _next_run(self, position: Position) -> tuple[list[int], list[str], float]:
+        """The earliest closed batches that fit a run, the folders of their rows, and its size."""
+        closed = sorted(batch for batch in position.pending if batch <= position.last_closed)
+        batches, deliveries, size = [], [], 0.0
+        for stretch, group in groupby(closed[:MAX_BATCHES_PER_RUN], self._rows.stretch_of):
+            own = list(group)
+            since = min(position.pending[batch] for batch in own)
+            found = self._rows.deliveries(stretch, range(since, position.micro_batch + 1))
+            each = sum(folders.total_size(self.spark, path) for path in found) / len(own)
+            deliveries += found
+            for batch in own:
+                batches.append(batch)
+                size += each
+                if size >= self.bytes_per_run:
+                    return batches, deliveries, size
+        return batches, deliveries, size
+
+    def _work_off(self, position: Position) -> None:
+        while (planned := self._next_run(position))[0]:
+            batches, deliveries, size = planned
+            rows = self._rows.read(deliveries, position.schema, batches)
+            if size <= ONE_TASK_BYTES:
+                rows = rows.coalesce(1)
+            self.process(rows, Run(position.runs, batches))
+            waiting = position.pending.keys() - set(batches)
+            position = self._save(
+                position,
+                runs=position.runs + 1,
+                last_processed=max(position.last_processed, batches[-1]),
+                pending={batch: position.pending[batch] for batch in waiting},
+            )

@@ -11,18 +11,11 @@ from tradeloom.functions.timestamps import batch_end_millis
 from tradeloom.functions.vectors import format_vector, parse_vector
 from tradeloom.operators.features import with_line_features, with_vector
 from tradeloom.operators.legs import ReferenceData, name_trades
-from tradeloom.operators.messages import (
-    ARCHIVE_FIELDS,
-    REJECT_SCHEMA,
-    drop_empty_messages,
-    parse_trades,
-    rejected_messages,
-    with_features,
-)
+from tradeloom.operators.messages import drop_empty_messages, with_features
 from tradeloom.operators.relational import drop_copies
 from tradeloom.operators.tokens import PANE_SECONDS, message_tokens
-from tradeloom.schemas import FEATURES, TABLE_SCHEMAS, ddl
-from tradeloom.streaming.batches import BatchedJob
+from tradeloom.schemas import FEATURES, TABLE_SCHEMAS
+from tradeloom.streaming.batches import BatchedJob, Run
 from tradeloom.streaming.job import Schedule, StreamJob
 
 BATCH_FOLDER = "batch_end_ms"
@@ -33,26 +26,6 @@ def _folder_time() -> Column:
     return F.timestamp_millis(F.col(BATCH_FOLDER).cast("bigint")).alias("batch_end")
 
 
-class TradeArchive(StreamJob):
-    """Typed trades partitioned by ``trade_date``, and the non-empty messages that were rejected."""
-
-    def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
-        """One query per output, neither of which shuffles."""
-        return {
-            "archive": self._append(parse_trades(stream), "archive").partitionBy("trade_date"),
-            "rejects": self._append(rejected_messages(drop_empty_messages(stream)), "rejects"),
-        }
-
-    def trades(self) -> DataFrame:
-        """The archived trades."""
-        fields = {"message_id": "bigint", "arrival_time": "timestamp"} | ARCHIVE_FIELDS
-        return self._appended("archive", ddl(fields)).select(*fields)
-
-    def rejects(self) -> DataFrame:
-        """The rejected messages with their reasons."""
-        return self._appended("rejects", REJECT_SCHEMA)
-
-
 class TopicRouter(StreamJob):
     """Every non-empty message, unchanged, in a folder named after its topic."""
 
@@ -158,8 +131,8 @@ class VectorFiles(BatchedJob):
         """Each message's vector, if it has one."""
         return with_features(stream).select("message_id", "arrival_time", "features")
 
-    def process(self, closed: DataFrame, revision: int) -> None:
-        """Write the folders of these batches, replacing only an earlier attempt at them."""
+    def process(self, closed: DataFrame, run: Run) -> None:
+        """Write the folders of these batches, replacing what was written for them before."""
         file = F.pmod(F.xxhash64("message_id"), F.lit(self.files_per_batch))
         lines = (
             with_vector(closed)

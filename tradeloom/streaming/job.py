@@ -18,13 +18,13 @@ class Schedule:
     """When a job's micro-batches run. By default it takes what is there and stops.
 
     With ``every_seconds`` it keeps running. ``final`` states that no more input will come, so the
-    last batch is completed once the run ends. ``total_rows`` states the same by the stream's whole
-    length, which lets the last micro-batch complete it without an extra step.
+    last batch is completed once the run ends. ``by_clock`` completes a batch once its time is up
+    and nothing is left to read, which a job that keeps running does anyway.
     """
 
     every_seconds: int | None = None
     final: bool = False
-    total_rows: int | None = None
+    by_clock: bool = False
 
     def apply(self, writer: DataStreamWriter) -> DataStreamWriter:
         """Set a writer's trigger."""
@@ -61,8 +61,8 @@ class StreamJob(ABC):
         run_together([self], stream, schedule)
         return self
 
-    def flush(self) -> None:
-        """Finish whatever a stopped job still holds back for later input."""
+    def caught_up(self, schedule: Schedule) -> None:
+        """Called whenever there is nothing to read: finish what the schedule lets be finished."""
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -78,19 +78,28 @@ class StreamJob(ABC):
         return read_output(self.spark, self._path(name), schema, file_format)
 
 
+def _is_idle(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]
+
+
 def run_together(
     jobs: Sequence[StreamJob], stream: DataFrame, schedule: Schedule = Schedule()
 ) -> None:
     """Run jobs side by side on one stream. If a query fails, stop the rest and raise its error."""
-    running: list[StreamingQuery] = []
-    try:
-        for job in jobs:
-            running += job.start(stream, schedule)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
-    if schedule.final or schedule.total_rows is not None:
+    started: list[tuple[StreamJob, list[StreamingQuery]]] = []
+    with session_settings(stream.sparkSession, unset_defaults(stream.sparkSession)):
+        try:
+            for job in jobs:
+                started.append((job, job.start(stream, schedule)))
+            running = [query for _, queries in started for query in queries]
+            while running := [query for query in running if not query.awaitTermination(1)]:
+                for job, queries in started:
+                    if schedule.every_seconds and all(map(_is_idle, queries)):
+                        job.caught_up(schedule)
+        finally:
+            for _, queries in started:
+                for query in queries:
+                    query.stop()
         for job in jobs:
-            job.flush()
+            job.caught_up(schedule)

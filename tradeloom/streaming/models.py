@@ -4,9 +4,9 @@ They take a stream with ``arrival_time`` and ``features``, which are null where
 """
 
 from dataclasses import dataclass
-from typing import Self
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,8 +18,10 @@ from tradeloom.operators.online_kmeans import (
     OnlineKMeans,
     version_history,
 )
+from tradeloom.operators.relational import last_per_key
 from tradeloom.operators.scoring import nearest_centers, score_by_version
-from tradeloom.streaming.batches import BatchedJob
+from tradeloom.sources.versions import REVISION
+from tradeloom.streaming.batches import BatchedJob, Run
 from tradeloom.streaming.job import Schedule, StreamJob
 
 
@@ -28,28 +30,43 @@ class ModelTraining(BatchedJob):
     """One model, updated by every batch in time order and stored version by version.
 
     An update starts from the last version stored before it, so a retry applies nothing twice.
+    A late row has its batch and all later ones trained again.
     """
 
     trainer: OnlineKMeans
 
+    sequential: ClassVar[bool] = True
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Only the vectors matter."""
         return stream.select("arrival_time", "features")
 
-    def process(self, closed: DataFrame, revision: int) -> None:
+    def process(self, closed: DataFrame, run: Run) -> None:
         """Train on these batches."""
-        self._train(closed, revision)
+        self._train(closed, run)
 
     def history(self) -> DataFrame:
         """One row per version and cluster."""
-        return version_history(self._table("model", VERSION_SCHEMA).read_all())
+        return version_history(self._current_versions())
+
+    def _current_versions(self) -> DataFrame:
+        table = self._table("model", VERSION_SCHEMA)
+        return last_per_key(table.read_numbered(table.revisions()), ["in_force_after"], REVISION)
 
-    def _train(self, vectors: DataFrame, revision: int) -> DataFrame:
+    def _model_before(self, run: Run) -> ModelVersion | None:
+        """The version in force ahead of a run. Unless rows came late, the last run wrote it."""
         table = self._table("model", VERSION_SCHEMA)
-        stored = table.read_before(revision)
-        latest = None if stored is None else stored.orderBy(F.desc("version")).first()
-        versions = self.trainer.train(vectors, latest and ModelVersion.from_row(latest))
-        return table.write(versions, revision)
+
+        def search(revisions: range) -> Row | None:
+            earlier = table.read_numbered(revisions).where(F.col("in_force_after") < run.batches[0])
+            return earlier.orderBy(F.desc("in_force_after"), F.desc(REVISION)).first()
+
+        found = run.revision and (search(range(run.revision)[-1:]) or search(range(run.revision)))
+        return ModelVersion.from_row(found) if found and found.version else None
+
+    def _train(self, vectors: DataFrame, run: Run) -> DataFrame:
+        versions = self.trainer.train(vectors, self._model_before(run))
+        return self._table("model").write(versions, run.revision)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -66,15 +83,15 @@ class TrainAndScore(ModelTraining):
         """The vectors, with what identifies their messages."""
         return stream.select("message_id", "topic", "arrival_time", "label", "features")
 
-    def process(self, closed: DataFrame, revision: int) -> None:
+    def process(self, closed: DataFrame, run: Run) -> None:
         """Store the new versions, then score each batch with the stored version it led to."""
         topic = F.col("topic")
         training = F.when(topic == self.training_topic, F.col("features"))
-        versions = self._train(closed.withColumn("features", training), revision)
+        versions = self._train(closed.withColumn("features", training), run)
         scores = score_by_version(with_vector(closed.where(topic == self.scored_topic)), versions)
         end = F.timestamp_millis("batch").alias("batch_end")
         scores = scores.select("message_id", end, "label", "cluster", "center")
-        self._table("scores").write(scores, revision)
+        self._table("scores").write(scores, run.revision)
 
     def scores(self) -> DataFrame:
         """Every scored message, with its label and its nearest centre."""
@@ -82,7 +99,12 @@ class TrainAndScore(ModelTraining):
             "message_id bigint, batch_end timestamp, label string, cluster int, "
             "center array<double>"
         )
-        return self._table("scores", schema).read_all()
+        table = self._table("scores", schema)
+        scores = table.read_numbered(table.revisions())
+        end = F.timestamp_millis("in_force_after").alias("batch_end")
+        current = self._current_versions().select(end, REVISION)
+        kept = scores.join(current, ["batch_end", REVISION], "left_semi")
+        return kept.select(*scores.columns).drop(REVISION)
 
 
 class FixedModelScoring(StreamJob):

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.operators.live_trades import (
@@ -12,8 +11,8 @@ from tradeloom.operators.live_trades import (
     new_pairs,
     pairable_legs,
 )
+from tradeloom.sources.stretches import StretchTable
 from tradeloom.streaming.job import Schedule, StreamJob
-from tradeloom.workspace import cached
 
 PAIR_SCHEMA = (
     "buy_message_id bigint, sell_message_id bigint, symbol string, buyer string, seller string, "
@@ -25,16 +24,16 @@ PAIR_SCHEMA = (
 class LegPairing(StreamJob):
     """Pairs of mirrored legs that arrived at most ``within_seconds`` apart.
 
-    Recent legs wait in a table, and each micro-batch is an ordinary join with it. A stream-stream
+    Legs are stored by stretches of arrival time, and each micro-batch is an ordinary join with the
+    stretches around its own legs, so no pair is lost however far a partition lags. A stream-stream
     join would keep all copies of a much-resent leg in one state partition; here Spark can split
-    them. Legs wait ``grace_seconds`` longer than needed, for partitions read out of step.
+    them.
     """
 
     within_seconds: int = PAIR_WITHIN_SECONDS
-    grace_seconds: int = 60
 
     def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
-        """A stateless query; the waiting legs are the state."""
+        """A stateless query; the stored legs are the state."""
         return {"pairs": pairable_legs(stream).writeStream.foreachBatch(self._match)}
 
     def pairs(self) -> DataFrame:
@@ -42,11 +41,15 @@ class LegPairing(StreamJob):
         return self._table("pairs", PAIR_SCHEMA).read_all()
 
     def _match(self, legs: DataFrame, number: int) -> None:
-        table = self._table("waiting", WAITING_SCHEMA)
-        waiting = table.read_before(number)
-        with cached(legs) as arrived:
-            self._table("pairs").write(new_pairs(arrived, waiting, self.within_seconds), number)
-            known = arrived if waiting is None else arrived.unionByName(waiting)
-            patience = F.make_dt_interval(secs=F.lit(self.within_seconds + self.grace_seconds))
-            oldest_kept = known.agg(F.max("arrival_time") - patience).scalar()
-            table.write(known.where(F.col("arrival_time") >= oldest_kept), number)
+        table = StretchTable(self.spark, self._path("legs"), self.within_seconds, 1)
+        batches = table.add(legs, number)
+        near = {batch + step * table.batch_millis for batch in batches for step in (-1, 0, 1)}
+
+        def stored(numbers: range) -> DataFrame | None:
+            stretches = map(table.stretch_of, near)
+            found = [path for stretch in stretches for path in table.deliveries(stretch, numbers)]
+            return table.read(found, WAITING_SCHEMA, near) if found else None
+
+        if batches:
+            arrived, earlier = stored(range(number, number + 1)), stored(range(number))
+            self._table("pairs").write(new_pairs(arrived, earlier, self.within_seconds), number)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tradeloom.functions.timestamps import BATCH_SECONDS
 from tradeloom.operators.features import with_vector
 from tradeloom.operators.kmeans import CLUSTERS
 from tradeloom.operators.legs import (
@@ -34,8 +35,8 @@ from tradeloom.sources.topics import (
     read_topic_stream,
     topic_names,
 )
-from tradeloom.streaming.batches import BatchedJob
-from tradeloom.streaming.intake import TradeArchive
+from tradeloom.streaming.archiving import TradeArchive
+from tradeloom.streaming.batches import BatchedJob, Run
 from tradeloom.streaming.job import Schedule, StreamJob, run_together
 from tradeloom.workspace import cached
 
@@ -46,13 +47,15 @@ logger = logging.getLogger(__name__)
 class LegPublishing(StreamJob):
     """Publishes both legs of each execution, and sets aside the executions that give none.
 
-    A message holds the wire fields only; ``execution_id`` and ``leg`` travel as headers.
+    A message holds the wire fields only; ``execution_id`` and ``leg`` travel as headers. With
+    ``at_trade_time``, past executions are replayed as if each had been sent when it was made.
     """
 
     reference: ReferenceData
     maxima: DataFrame
     sink: TopicSink
     topic: str = TRADES_TOPIC
+    at_trade_time: bool = False
 
     def publish(self, executions: DataFrame, schedule: Schedule = Schedule()) -> None:
         """Publish a table of executions, or a stream of them until its ``schedule`` ends."""
@@ -78,14 +81,18 @@ class LegPublishing(StreamJob):
             cached(look_up_executions(executions, self.reference)) as looked_up,
         ):
             legs = wire_legs(looked_up, self.maxima)
-            publish_json(legs, self.sink, self.topic, number, headers=["execution_id", "leg"])
+            arrival = F.col("trade_time").cast("timestamp") if self.at_trade_time else None
+            publish_json(legs, self.sink, self.topic, number, ["execution_id", "leg"], arrival)
             blocked = execution_problems(looked_up).where("blocked")
             self._table("set_aside").write(blocked.select(*executions.columns, "reasons"), number)
 
 
 @dataclass(frozen=True, kw_only=True)
 class MomentReports(BatchedJob):
-    """Publishes the time, means and variances of every batch that has a vector."""
+    """Publishes the time, means and variances of every batch that has a vector.
+
+    A batch that gets a late row is reported again; of the reports of one time, the last counts.
+    """
 
     sink: TopicSink
     topic: str = REPORT_TOPIC
@@ -94,14 +101,14 @@ class MomentReports(BatchedJob):
         """Each message's vector; null for a bad message, which therefore stops nothing."""
         return with_features(stream).select("message_id", "arrival_time", "features")
 
-    def process(self, closed: DataFrame, revision: int) -> None:
+    def process(self, closed: DataFrame, run: Run) -> None:
         """Log the intake of these batches and publish their reports."""
         if logger.isEnabledFor(logging.INFO):
             intake = closed.groupBy("batch").agg(F.count("*"), F.count("features"))
-            for row in intake.orderBy("batch").toLocalIterator():
+            for row in sorted(intake.collect()):
                 logger.info("batch ending %d ms: %d messages received, %d vectors accepted", *row)
         reports = self._reports(with_vector(closed))
-        publish_json(report_documents(reports), self.sink, self.topic, revision)
+        publish_json(report_documents(reports), self.sink, self.topic, run.revision)
 
     def _reports(self, vectors: DataFrame) -> DataFrame:
         return moments_report(vectors)
@@ -133,6 +140,7 @@ def run_trade_stream(
     archive: str | None = None,
     schedule: Schedule = Schedule(),
     per_trigger: int | None = None,
+    batch_seconds: int = BATCH_SECONDS,
     grace_batches: int = 0,
 ) -> None:
     """The main job: report on the trades of ``topics`` at ``source``, batch by batch.
@@ -144,8 +152,9 @@ def run_trade_stream(
     if missing := [name for name, value in given.items() if not value]:
         raise ValueError(f"the trade stream needs: {', '.join(missing)}")
     sink = open_sink(spark, reports)
+    batching = {"batch_seconds": batch_seconds, "grace_batches": grace_batches}
     jobs: list[StreamJob] = [
-        ClusterReports(spark, folder, sink=sink, dictionary=dictionary, grace_batches=grace_batches)
+        ClusterReports(spark, folder, sink=sink, dictionary=dictionary, **batching)
     ]
     if archive:
         jobs.append(TradeArchive(spark, archive))
