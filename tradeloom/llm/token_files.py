@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tradeloom.llm.batching import map_batches, share_tokenizer
 from tradeloom.llm.kernels import shards
 from tradeloom.llm.text import text_or_empty
-from tradeloom.sources.folders import full_uri
+from tradeloom.sources.folders import exists, full_uri
 
 DOCUMENTS_PER_BLOCK = 2048
 
@@ -46,6 +46,8 @@ def write_token_files(
     if not 0 <= end_id < 1 << 32:
         raise ValueError(f"the end id must be an unsigned 32-bit integer, not {end_id}")
     spark = documents.sparkSession
+    if exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} holds token files already")
     shared = share_tokenizer(spark, tokenizer)
     largest_id = max(end_id, *Tokenizer.from_str(shared.value["definition"]).get_vocab().values())
     width = 2 if largest_id < 1 << 16 else 4
