@@ -35,9 +35,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.apply_mixture(rows, plan, plans.MIXTURE).select("whole.*")
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to the shared folder; returns each row's place in them and a checksum."""
-    return plans.export_and_verify(docs)
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None
+) -> DataFrame:
+    """Write token files; returns each row's place in them and a checksum."""
+    return plans.export_and_verify(docs, out)
 
 
 STAGES = [
@@ -49,9 +51,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` and return the last one's result.
+
+    The token files go to ``out``, or else to a new folder under ``spark.checkpoint.dir``.
+    """
     docs = plans.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        options = {"out": out} if stage is write_token_ids else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options), name)
     return docs
