@@ -12,6 +12,7 @@ from tradeloom.workspace import materialize, new_folder
 
 BROADCAST_BYTES = 32 << 20
 ROW_BYTES = 48
+SLICE_ROWS = 128
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -53,14 +54,25 @@ def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 def bounded_sample(frame: DataFrame, by: str, key: str, limit: int, seed: int = 0) -> DataFrame:
     """Per value of ``by``, the rows of up to ``limit`` distinct keys, chosen by hash.
 
-    Adds each row's ``draw``, from 1, and its group's ``population``. A filter leaves little more
-    than ``limit`` rows of a group before they are ranked, so no task sees a whole group.
+    Adds each row's ``draw``, from 1, and its group's ``population``. A filter ahead of any shuffle
+    leaves little more than ``limit`` rows of a group, and these are ranked in slices.
     """
-    populations = frame.groupBy(by).agg(F.count_distinct(F.xxhash64(key)).alias("population"))
+    sizes = frame.groupBy(by).agg(F.count_distinct(F.xxhash64(key)).alias("population"))
+    name_bytes = F.octet_length(F.col(by).cast("string"))
+    populations = broadcast_if_small(materialize(sizes, "populations"), name_bytes)
     ticket = F.xxhash64(F.lit(seed), key)
-    likely = (ticket / 2.0**64 + 0.5) * F.col("population") <= 1.2 * limit + 50
+    likely_rank = (ticket / 2.0**64 + 0.5) * F.col("population")
     rest = [name for name in frame.columns if name not in (by, key)]
-    rows = frame.join(populations, by).where(likely)
-    distinct = rows.groupBy(by, key).agg(F.min(F.struct("population", *rest)).alias("row"))
-    draw = F.row_number().over(Window.partitionBy(by).orderBy(ticket, key))
-    return distinct.select(by, key, "row.*", draw.alias("draw")).where(F.col("draw") <= limit)
+    shortlist = (
+        frame.join(populations, by)
+        .where(likely_rank <= 1.2 * limit + 50)
+        .groupBy(by, key, F.floor(likely_rank / SLICE_ROWS).alias("slice"))
+        .agg(F.min(F.struct("population", *rest)).alias("row"))
+    )
+    shortlist = materialize(shortlist, "shortlist")
+    earlier = F.sum("count").over(Window.partitionBy(by).orderBy("slice")) - F.col("count")
+    slices = shortlist.groupBy(by, "slice").count().select(by, "slice", earlier.alias("earlier"))
+    within = F.row_number().over(Window.partitionBy(by, "slice").orderBy(ticket, key))
+    draw = (F.col("earlier") + within).alias("draw")
+    ranked = shortlist.join(slices, [by, "slice"]).select(by, key, "row.*", draw)
+    return ranked.where(F.col("draw") <= limit)
