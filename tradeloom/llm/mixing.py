@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tradeloom.llm.staging import scratch
 from tradeloom.workspace import materialize
 
-# The end of a prefix is found among 4,096 ranges of tickets first, and then within one range.
-TICKET_SHIFTS = (52, 0)
+# The end of a prefix is narrowed down by a ticket's leading bytes, 256 ranges at a time. That
+# leaves a few hundred documents to rank even of a leaf with ten billion.
+TICKET_SHIFTS = (56, 48, 40, 0)
 
 
 @dataclass(frozen=True)
