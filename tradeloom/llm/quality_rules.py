@@ -7,6 +7,7 @@ removes nothing from a group that is all clean.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ REPEAT_WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 SKETCH_SIZE = 1024
+GROUP_KEYS = {"source": ["lang", "source"], "language": ["lang"]}
 
 
 class Signal(NamedTuple):
@@ -127,7 +129,7 @@ def fit_fences(
     spreads: float = 4.0,
     least_documents: int = 50,
 ) -> DataFrame:
-    """The ``fences`` of each ``scope``: a language's source, a language, or the corpus.
+    """The ``fences`` of each ``group`` of a ``scope``: a language's source, a language, or all.
 
     A fence lies ``spreads`` interquartile ranges beyond a quartile. Sources and languages of
     fewer than ``least_documents`` get none of their own.
@@ -139,19 +141,14 @@ def fit_fences(
         floor = low - reach if signal.two_sided else F.lit(0.0)
         return F.struct(floor.alias("low"), (high + reach).alias("high")).alias(name)
 
-    scope = F.get(F.lit(["source", "language", "corpus"]), F.bit_count(F.grouping_id()))
-    return (
-        sketches.rollup("lang", "source")
-        .agg(scope.alias("scope"), *_merged(signals))
-        .where((F.col("n_documents") >= least_documents) | (F.col("scope") == "corpus"))
-        .select(
-            "scope",
-            "lang",
-            "source",
-            "n_documents",
-            F.struct(*(fence(name, signal) for name, signal in signals.items())).alias("fences"),
-        )
-    )
+    limits = F.struct(*(fence(name, signal) for name, signal in signals.items())).alias("fences")
+    scopes = []
+    for scope, keys in {**GROUP_KEYS, "corpus": []}.items():
+        sketches = sketches.groupBy(*keys).agg(*_merged(signals))
+        large = sketches.where(F.col("n_documents") >= (least_documents if keys else 1))
+        group = F.array(*keys).cast("array<string>").alias("group")
+        scopes.append(large.select(F.lit(scope).alias("scope"), group, "n_documents", limits))
+    return reduce(DataFrame.union, scopes)
 
 
 def apply_fences(
@@ -159,11 +156,10 @@ def apply_fences(
 ) -> DataFrame:
     """Join each row to its narrowest fences; adds ``kept``, ``outliers`` and ``scope``."""
     joined = measures
-    for scope, keys in {"source": ["lang", "source"], "language": ["lang"]}.items():
-        side = fences.where(F.col("scope") == scope).select(
-            F.array(*keys).alias("group"), F.struct("scope", "fences").alias(f"of_{scope}")
-        )
-        joined = joined.join(side, F.array(*keys) == side["group"], "left").drop("group")
+    for scope, keys in GROUP_KEYS.items():
+        own = F.struct("scope", "fences").alias(f"of_{scope}")
+        side = fences.where(F.col("scope") == scope).select("group", own)
+        joined = joined.join(side, F.array(*keys) == F.col("group"), "left").drop("group")
     corpus = fences.where(F.col("scope") == "corpus").select(F.struct("scope", "fences")).scalar()
 
     def outlier(name: str, signal: Signal) -> Column:
@@ -188,5 +184,6 @@ def judge_by_rules(documents: DataFrame, **fitting: float) -> DataFrame:
     randomised estimates within about 0.3% of rank.
     """
     measures = materialize(measure_documents(documents), "quality-measures")
-    fences = materialize(fit_fences(sketch_signals(measures), **fitting), "quality-fences")
+    sketches = materialize(sketch_signals(measures), "quality-sketches")
+    fences = materialize(fit_fences(sketches, **fitting), "quality-fences")
     return apply_fences(measures, fences)
