@@ -100,11 +100,6 @@ class VersionedTable:
         """The newest revision: the table read as a series of snapshots."""
         return self.read(*self.revisions()[-1:])
 
-    def read_before(self, revision: int) -> DataFrame | None:
-        """The newest revision below ``revision``, if any: the state a micro-batch starts from."""
-        earlier = next(filter(self.has, reversed(range(revision))), None)
-        return None if earlier is None else self.read(earlier)
-
 
 @dataclass(frozen=True)
 class UpsertTable:
