@@ -73,3 +73,22 @@ def test_document_labels_teach_spans_and_scores(spark):
     for row, (text, insults) in zip(rows, [*probes.items()] * 2, strict=True):
         assert [text[span["start"] : span["end"]] for span in row["spans"]] == insults
         assert (row["score"] >= 0.5) == bool(insults)
+
+
+def test_a_new_ending_is_caught_but_a_harmless_compound_is_not(spark):
+    chance = random.Random(14)
+    endings = ["".join(pair) for pair in product("aeiou", "bdgklmnrst")]
+
+    def text_with(tails: list[str]) -> str:
+        return " ".join(f"{prose(chance, 15)} grobbelz{tail}" for tail in tails)
+
+    def compounds() -> list[str]:
+        return ["".join(chance.choices(endings, k=3)) for _ in range(3)]
+
+    texts = [text_with(compounds()) for _ in range(150)]
+    texts += [text_with(chance.sample(endings, 3)) for _ in range(20)]
+    labels = labelled(spark, [(i, int(i >= 150)) for i in range(len(texts))])
+    model = toxicity.fit_toxicity_model(corpus(spark, texts), labels)
+    probes = corpus(spark, [text_with(["yx", "yz", "yv"]), text_with(compounds())])
+    rows = records(toxicity.score_toxicity(probes, model))
+    assert [(row["score"] >= 0.5, len(row["spans"])) for row in rows] == [(True, 3), (False, 0)]

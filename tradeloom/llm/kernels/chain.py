@@ -21,10 +21,13 @@ from tradeloom.llm.kernels.texts import (
 )
 
 STEM_LENGTHS = (4, 5, 6, 7)
+# A root is a token without so many last letters. Unlike a stem, it does not fit longer compounds.
+ENDING_LENGTHS = (1, 2, 3)
 # A feature looks at the token so many places on, and at this slice of it.
 TEMPLATES = (
     (0, 0, None),
     *((0, 0, length) for length in STEM_LENGTHS),
+    *((0, 0, -length) for length in ENDING_LENGTHS),
     (0, -4, None),
     (-1, 0, None),
     (1, 0, None),

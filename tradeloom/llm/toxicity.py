@@ -1,8 +1,8 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 The field (see ``kernels.chain``) learns from sequences of tagged tokens. Where only documents are
-labelled, the tags are derived first: words and stems that are far more common in toxic documents
-are cues, and a cue is tagged toxic where it stands in a toxic document.
+labelled, the tags are derived first: words, stems and roots that are far more common in toxic
+documents are cues, and a cue is tagged toxic where it stands in a toxic document.
 
 Tokens are lower-cased runs of letters, and offsets count code points.
 """
@@ -27,8 +27,11 @@ from tradeloom.operators.relational import compute_once
 TOKEN = r"[\p{L}\p{M}]+"
 SEQUENCE_TOKENS = 16
 SMALLEST_WEIGHT = 1e-3
-# This share of training tokens shows only a stem, as a new form of a known word will.
+# This share of training tokens shows only a stem or root, as a new form of a known word will.
 STEM_ONLY_SHARE = 0.3
+# A token that shows more than its longest stem shows its roots too.
+ROOTS_SHOWN = max(chain.STEM_LENGTHS) + 1
+SHORTEST_ROOT = 3
 
 
 class ToxicityModel(NamedTuple):
@@ -42,9 +45,11 @@ class ToxicityModel(NamedTuple):
 
 
 def _cues(token: Column) -> list[Column]:
-    """The token with a closing mark, and its stems."""
+    """The token with a closing mark, its stems, and its roots with a mark for the ending."""
     closed = F.concat(token, F.lit("$"))
-    return [closed, *(F.substring(closed, 1, length) for length in chain.STEM_LENGTHS)]
+    stems = (F.substring(closed, 1, length) for length in chain.STEM_LENGTHS)
+    kept = (F.greatest(F.length(token) - n, F.lit(SHORTEST_ROOT)) for n in chain.ENDING_LENGTHS)
+    return [closed, *stems, *(F.concat(F.left(token, length), F.lit("~")) for length in kept)]
 
 
 def _is_cued(token: Column, cues: list[str]) -> Column:
@@ -73,7 +78,7 @@ def _strongest_cues(examples: DataFrame, least_lift: float, max_cues: int) -> li
 
 
 def find_cues(examples: DataFrame, *, least_lift: float = 15.0, max_cues: int = 2_000) -> list[str]:
-    """The words and stems that mark toxic documents, given ``tokens`` and a boolean ``toxic``.
+    """The words, stems and roots that mark toxic documents, given ``tokens`` and ``toxic``.
 
     A cue is ``least_lift`` times as common in toxic documents as in others, by a log-likelihood
     ratio that chance does not explain in a vocabulary of this size. The strongest ``max_cues`` are
@@ -109,7 +114,7 @@ def tag_by_cues(examples: DataFrame, cues: list[str]) -> DataFrame:
 
 def _hide_endings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Recode tokens as forms; also returns each form's word and how many letters it shows."""
-    lengths = np.array([np.inf, *chain.STEM_LENGTHS])
+    lengths = np.array([np.inf, *chain.STEM_LENGTHS, ROOTS_SHOWN])
     chance = np.random.default_rng(0)
     hidden = chance.random(len(codes)) < STEM_ONLY_SHARE
     choices = hidden * chance.integers(1, len(lengths), len(codes))
@@ -117,6 +122,13 @@ def _hide_endings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return recoded, forms // len(lengths), lengths[forms % len(lengths)]
 
 
+def _letters_read(stop: int | None) -> float:
+    """How much of a token must show for a feature that ends at ``stop``."""
+    if stop is None:
+        return np.inf
+    return stop if stop > 0 else ROOTS_SHOWN
+
+
 def _fit_field(sample: pa.Table, ridge: float, iterations: int) -> chain.Tagger:
     """Maximise the penalised conditional likelihood of weighted, tagged sequences."""
     sequences = sample["tokens"].combine_chunks()
@@ -131,7 +143,7 @@ def _fit_field(sample: pa.Table, ridge: float, iterations: int) -> chain.Tagger:
     # The parameters are the bias, the coupling, a zero for hidden features, and the weights.
     bounds = 3 + bounds_of([len(feature.dictionary) for feature in features])
     places = [
-        np.where(shown >= (stop or np.inf), first + seen.indices.to_numpy()[word_of_form], 2)
+        np.where(shown >= _letters_read(stop), first + seen.indices.to_numpy()[word_of_form], 2)
         for (_, _, stop), seen, first in zip(chain.TEMPLATES, features, bounds[:-1], strict=True)
     ]
 
