@@ -1,11 +1,26 @@
-"""Bounded samples, checked broadcasts and scratch folders."""
+"""Bounded samples, checked broadcasts, salted joins and intermediate tables."""
 
+import random
+import re
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
-from tests.llm.support import corpus
+import pytest
+from pyspark.sql import functions as F
+
+from tests.llm.support import corpus, prose
 from tests.support import assert_same_rows, records
-from tradeloom.llm import staging
+from tradeloom.llm import mixing, quality_rules, staging
+
+
+@pytest.fixture
+def shuffling(spark):
+    """A session in which Spark neither broadcasts nor splits a partition by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
 
 
 def test_a_sample_is_bounded_and_ignores_repeats_and_partitioning(spark):
@@ -32,3 +47,47 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go(spark):
         file = Path(urlparse(store(rows).inputFiles()[0]).path)
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(shuffling, how):
+    site = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 5 > 0 THEN id % 99 END AS site"
+    rows = shuffling.range(20_000).selectExpr("nullif(id, 4) AS doc_id", site)
+    sites = shuffling.range(50).selectExpr("id AS site", "-id AS value")
+    joined = staging.salted_join(rows, sites, "site", how)
+    assert Counter(joined.collect()) == Counter(rows.join(sites, "site", how).collect())
+    loads = Counter(joined.select(F.spark_partition_id()).collect())
+    assert max(loads.values()) < loads.total() / 4
+    assert staging.salted_join(rows.limit(0), sites, "site", how).isEmpty()
+
+
+def mixed(session):
+    levels = [mixing.Level("source")]
+    source = "string(nullif(least(id % 9, 3), 0)) AS source"
+    sizes = session.range(3_000).selectExpr("id AS doc_id", source, "id % 70 AS n_tokens")
+    sizes = sizes.withColumns({"salt": F.lit("x"), "key_hash": F.lit("x")})
+    return mixing.apply_mixture(sizes, mixing.plan_mixture(sizes, levels), levels)
+
+
+def judged(session):
+    chance = random.Random(0)
+    groups = [("en", "hot")] * 400 + [("en", "small"), (None, None), ("de", None)] * 20
+    rows = [(i, prose(chance, 30), *group) for i, group in enumerate(groups)]
+    return quality_rules.judge_by_rules(corpus(session, rows))
+
+
+@pytest.mark.parametrize("operator", [mixed, judged])
+def test_groups_too_many_to_broadcast_give_the_same_rows(spark, shuffling, monkeypatch, operator):
+    expected = Counter(operator(spark).collect())
+    monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
+    result = operator(shuffling)
+    assert Counter(result.collect()) == expected
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin .*salt", plan)
+
+
+def test_only_a_finished_attempt_is_reused(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/attempt-broken")
+    (tmp_path / "attempt-broken" / "_SUCCESS").unlink()
+    assert staging.stored_once(spark, str(tmp_path), lambda: spark.range(5)).count() == 5
+    assert staging.stored_once(spark, str(tmp_path), lambda: spark.range(7)).count() == 5

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm.batching import map_batches, map_texts
 from tradeloom.llm.components import connected_components
 from tradeloom.llm.kernels import shingles, signature_trees
-from tradeloom.llm.staging import Store, scratch, without_ids
+from tradeloom.llm.staging import Store, salted_join, scratch, without_ids
 from tradeloom.llm.text import SHINGLE_WORDS, SIMILARITY, exact_share, text_or_empty
 from tradeloom.workspace import materialize
 
@@ -171,7 +171,7 @@ class _Forest:
         """Each document beside the columns of its set's row; those of an empty set are null."""
         sets = self.sets.select("doc_id", "n_shingles", "fingerprint")
         named = representatives.withColumnRenamed("doc_id", "representative_id")
-        return sets.join(named, "fingerprint", "left").withColumn(
+        return salted_join(sets, named, "fingerprint", "left").withColumn(
             "representative_id", F.coalesce("representative_id", "doc_id")
         )
 

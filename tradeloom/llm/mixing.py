@@ -17,7 +17,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.llm.staging import scratch
+from tradeloom.llm.staging import look_up, scratch
 from tradeloom.workspace import materialize
 
 # The end of a prefix is narrowed down by a ticket's leading bytes, 256 ranges at a time. That
@@ -103,7 +103,7 @@ def allocate_budgets(
 
 def _narrow(tickets: DataFrame, ends: DataFrame, shift: int) -> DataFrame:
     """Per leaf, the range of tickets in which its ``remaining`` tokens run out."""
-    inside = tickets.join(ends, "path").where(F.col("ticket").between(F.col("low"), F.col("high")))
+    inside = look_up(tickets, ends, "path").where("ticket BETWEEN low AND high")
     low = F.shiftleft(F.shiftright("ticket", shift), shift).alias("low")
     sums = inside.groupBy("path", "remaining", low).agg(F.sum("n_tokens").alias("held"))
     before = F.sum("held").over(Window.partitionBy("path").orderBy("low")) - F.col("held")
@@ -124,7 +124,7 @@ def plan_mixture(
 ) -> DataFrame:
     """Per leaf: ``path``, ``supply``, ``budget``, ``full_epochs``, ``seed`` and ``last_ticket``.
 
-    ``sizes`` has ``doc_id``, ``n_tokens`` and the levels' columns, and is read twice.
+    ``sizes`` has ``doc_id``, ``n_tokens`` and the levels' columns, and is read several times.
     ``total_tokens`` defaults to the size of the corpus. No leaf is read more than ``max_epochs``
     times, so a total beyond that is not reached. Documents stay whole: the one in which a budget
     runs out is taken if at least half of it fits.
@@ -141,8 +141,8 @@ def plan_mixture(
         epochs = {"full_epochs": F.expr("budget div supply"), "seed": F.lit(seed).cast("long")}
         plan = store(allocate_budgets(leaves, levels, total_tokens, max_epochs).withColumns(epochs))
 
-        tickets = rows.join(plan, "path").select(
-            "path", "n_tokens", _ticket(F.col("doc_id")).alias("ticket")
+        tickets = look_up(rows, plan, "path").select(
+            "doc_id", "path", "n_tokens", _ticket(F.col("doc_id")).alias("ticket")
         )
         ends = plan.select(
             "path",
@@ -163,8 +163,9 @@ def apply_mixture(documents: DataFrame, plan: DataFrame, levels: Sequence[Level]
 
     An earlier column ``epoch`` is replaced. Rows of leaves that the plan lacks are left out.
     """
-    rows = documents.select(F.struct("*").alias("row"), _path(levels)).join(plan, "path")
-    in_prefix = F.when(_ticket(F.col("row.doc_id")) <= F.col("last_ticket"), 1).otherwise(0)
+    rows = documents.select("doc_id", F.struct("*").alias("row"), _path(levels))
+    rows = look_up(rows, plan, "path")
+    in_prefix = F.when(_ticket(F.col("doc_id")) <= F.col("last_ticket"), 1).otherwise(0)
     copies = rows.select("row", (F.col("full_epochs") + in_prefix).cast("int").alias("copies"))
     epoch = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch")
     repeated = copies.where(F.col("copies") > 0).select("row", epoch)

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.llm.staging import look_up
 from tradeloom.llm.text import WORD, let, positions, text_or_empty, words_of
 from tradeloom.operators.relational import task_shard
 from tradeloom.workspace import materialize
@@ -159,7 +160,8 @@ def apply_fences(
     for scope, keys in GROUP_KEYS.items():
         own = F.struct("scope", "fences").alias(f"of_{scope}")
         side = fences.where(F.col("scope") == scope).select("group", own)
-        joined = joined.join(side, F.array(*keys) == F.col("group"), "left").drop("group")
+        grouped = joined.withColumn("group", F.array(*keys))
+        joined = look_up(grouped, side, "group", "left").drop("group")
     corpus = fences.where(F.col("scope") == "corpus").select(F.struct("scope", "fences")).scalar()
 
     def outlier(name: str, signal: Signal) -> Column:

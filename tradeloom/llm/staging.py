@@ -1,18 +1,21 @@
-"""Intermediate tables, size-checked broadcasts and bounded samples."""
+"""Intermediate tables, joins that withstand hot keys, and bounded samples."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeloom.sources.folders import locate
+from tradeloom.sources.folders import locate, matching
 from tradeloom.workspace import materialize, new_folder
 
 BROADCAST_BYTES = 32 << 20
 ROW_BYTES = 48
 SLICE_ROWS = 128
+# A key is salted once it holds more than one of this many equal parts of the rows.
+SALTED_PARTS = 10_000
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -35,14 +38,58 @@ def scratch(frame: DataFrame, purpose: str) -> Iterator[Store]:
         file_system.delete(location, True)
 
 
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that a finished attempt left in ``folder``, or else ``compute()`` stored there.
+
+    Every attempt writes under a name of its own, so a broken one is neither read nor in the way.
+    """
+    if finished := matching(spark, f"{folder}/attempt-*/_SUCCESS"):
+        return spark.read.parquet(min(finished).removesuffix("/_SUCCESS"))
+    path = f"{folder}/attempt-{uuid.uuid4().hex}"
+    compute().write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _is_small(stored: DataFrame, payload: Column | None) -> bool:
+    row_bytes = F.lit(ROW_BYTES) if payload is None else ROW_BYTES + F.coalesce(payload, F.lit(0))
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame, payload: Column | None = None) -> DataFrame:
     """Measure a stored table, whose rows hold ``payload`` bytes beyond a few numbers.
 
     If it is too large to broadcast, the join shuffles and adaptive execution splits hot keys.
     """
-    row_bytes = F.lit(ROW_BYTES) if payload is None else ROW_BYTES + F.coalesce(payload, F.lit(0))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _is_small(stored, payload) else stored
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which the ``rows`` of a hot key are spread out by ``doc_id``.
+
+    A key gets salts in proportion to its rows. Fewer than ``SALTED_PARTS`` keys can have several,
+    which bounds both the broadcast list of them and the copies made of their rows of ``table``.
+    The column ``key`` of ``rows`` is read twice.
+    """
+    counts = materialize(rows.groupBy(F.xxhash64(key).alias("key_hash")).count(), "key-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    needed = F.ceil(F.col("count") / max(total / SALTED_PARTS, SLICE_ROWS)).alias("n_salts")
+    hot = F.broadcast(counts.select("key_hash", needed).where(F.col("n_salts") > 1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("key_hash", F.xxhash64(key)).join(hot, "key_hash", "left")
+        return marked.select(*side.columns, salt.alias("salt"))
+
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    spread = salted(rows, F.pmod(F.xxhash64("doc_id"), n_salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copied, [key, "salt"], how).drop("salt")
+
+
+def look_up(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join documents to their group's row: by broadcast if ``stored`` is small, or else salted."""
+    if _is_small(stored, F.octet_length(F.to_json(F.struct("*")))):
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, key, how)
 
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
