@@ -6,10 +6,13 @@ lost executor repeats part of one stage at most. The operators' docstrings say w
 rows; an empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm import decontamination, jaccard_join, mixing, plans, quality_ranking
+from tradeloom.llm.staging import scratch, stored_once
 from tradeloom.workspace import materialize
 
 
@@ -51,13 +54,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, out: str | None = None, work: str | None = None
+) -> DataFrame:
     """Apply all stages to the table ``documents`` and return the last one's result.
 
-    The token files go to ``out``, or else to a new folder under ``spark.checkpoint.dir``.
+    The token files go to ``out``, or else to a new folder under ``spark.checkpoint.dir``. The
+    copies of the corpus between the stages are removed at the end, unless a shared folder ``work``
+    is given to keep them in. A later run with that folder skips the stages that are finished
+    there, so take a new one whenever the tables change.
     """
     docs = plans.read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        options = {"out": out} if stage is write_token_ids else {}
-        docs = materialize(stage(spark, docs, sf_dir, **options), name)
-    return docs
+    *selecting, (last_name, write) = STAGES
+    with scratch(docs, "corpus-stages") as store:
+        for name, stage in selecting:
+            compute = partial(stage, spark, docs, sf_dir)
+            docs = stored_once(spark, f"{work}/{name}", compute) if work else store(compute())
+        return materialize(write(spark, docs, sf_dir, out), last_name)
