@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,3 +55,30 @@ def test_stage_takes_odd_rows_and_extra_columns(side_by_side, corpus_tables, nam
 
 def test_an_empty_corpus_passes_through(spark, empty_corpus_tables):
     assert corpus_pipeline.run(spark, empty_corpus_tables).collect() == []
+
+
+def test_a_broken_run_resumes_and_a_plain_one_leaves_no_corpus(
+    spark, corpus_tables, tmp_path, monkeypatch
+):
+    calls = Counter()
+
+    def even(spark, docs, sf_dir):
+        calls["even"] += 1
+        return docs.where("doc_id % 2 = 0")
+
+    def early(spark, docs, sf_dir):
+        calls["early"] += 1
+        if calls["early"] == 1:
+            raise ConnectionError("an outage made up for the test")
+        return docs.where("doc_id BETWEEN 1 AND 6")
+
+    stages = [("even", even), ("early", early), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, corpus_tables, work=str(tmp_path))
+    resumed = records(corpus_pipeline.run(spark, corpus_tables, work=str(tmp_path)))
+    assert calls == {"even": 1, "early": 2}
+    assert sorted(row["doc_id"] for row in resumed) == [2, 4, 6]
+
+    assert_same_rows(records(corpus_pipeline.run(spark, corpus_tables)), resumed)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("corpus-stages-*"))
