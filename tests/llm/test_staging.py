@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import corpus, prose
 from tests.support import assert_same_rows, records
 from tradeloom.llm import mixing, quality_rules, staging
+from tradeloom.llm.components import connected_components
 
 
 @pytest.fixture
@@ -86,6 +87,25 @@ def test_groups_too_many_to_broadcast_give_the_same_rows(spark, shuffling, monke
     assert re.search(r"SortMergeJoin .*salt", plan)
 
 
+def test_the_edges_of_a_hub_are_shared_among_tasks(shuffling, monkeypatch):
+    salted_join, largest_shares = staging.salted_join, []
+
+    def watched(*arguments):
+        joined = salted_join(*arguments)
+        loads = Counter(joined.select(F.spark_partition_id()).collect())
+        largest_shares.append(max(loads.values()) / loads.total())
+        return joined
+
+    monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(staging, "salted_join", watched)
+    spokes = shuffling.range(20_000).where("id != 10000")
+    edges = spokes.selectExpr("least(id, 10000) AS left_id", "greatest(id, 10000) AS right_id")
+    with staging.scratch(edges, "probe") as store:
+        stars = connected_components(store(edges), store).collect()
+    assert sorted(stars) == [(0, node) for node in range(1, 20_000)]
+    assert largest_shares and max(largest_shares) < 1 / 4
+
+
 def test_only_a_finished_attempt_is_reused(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/attempt-broken")
     (tmp_path / "attempt-broken" / "_SUCCESS").unlink()

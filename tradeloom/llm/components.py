@@ -5,15 +5,15 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.staging import Store
+from tradeloom.llm.staging import Store, look_up
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """Reduce stored edges ``left_id < right_id`` to stars around each component's smallest id.
 
     The result has one edge for every other node, as ``right_id``. Steps grow with the logarithm of
-    a component's size. Each is a minimum that combines map-side and a join with a stored table,
-    which adaptive execution can split, so no task holds all neighbours of a node.
+    a component's size. Each is a minimum that combines map-side and a join that is either a
+    measured broadcast or salted, so no task holds all neighbours of a node.
     """
     left, right = F.col("left_id"), F.col("right_id")
     ends = F.inline(
@@ -30,10 +30,12 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
             .groupBy("node")
             .agg(F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest"))
             .where((lowest < node) & (lowest < F.col("highest")))
+            .drop("highest")
         )
         if unsettled.isEmpty():
             return store(edges.distinct())
-        joined = edges.join(unsettled, (left if large else right) == node, "left")
+        pivot, far_end = ("left_id", "right_id") if large else ("right_id", "left_id")
+        joined = look_up(edges.withColumn("node", F.col(pivot)), unsettled, "node", "left", far_end)
         moved = right if large else F.when(lowest < left, left).otherwise(right)
         pairs = joined.select(F.coalesce(lowest, left).alias("left_id"), moved.alias("right_id"))
         edges = store(pairs.distinct())

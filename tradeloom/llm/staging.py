@@ -63,8 +63,10 @@ def broadcast_if_small(stored: DataFrame, payload: Column | None = None) -> Data
     return F.broadcast(stored) if _is_small(stored, payload) else stored
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join in which the ``rows`` of a hot key are spread out by ``doc_id``.
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: str = "doc_id"
+) -> DataFrame:
+    """An inner or left join in which the ``rows`` of a hot key are spread out by ``spread_by``.
 
     A key gets salts in proportion to its rows. Fewer than ``SALTED_PARTS`` keys can have several,
     which bounds both the broadcast list of them and the copies made of their rows of ``table``.
@@ -80,16 +82,18 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
         return marked.select(*side.columns, salt.alias("salt"))
 
     n_salts = F.coalesce("n_salts", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64("doc_id"), n_salts))
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied, [key, "salt"], how).drop("salt")
 
 
-def look_up(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join documents to their group's row: by broadcast if ``stored`` is small, or else salted."""
+def look_up(
+    rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", spread_by: str = "doc_id"
+) -> DataFrame:
+    """Join rows to their group's row: by broadcast if ``stored`` is small, or else salted."""
     if _is_small(stored, F.octet_length(F.to_json(F.struct("*")))):
         return rows.join(F.broadcast(stored), key, how)
-    return salted_join(rows, stored, key, how)
+    return salted_join(rows, stored, key, how, spread_by)
 
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
