@@ -18,12 +18,16 @@ PLANS = (
     "url_verdicts",
     "toxicity_scores",
     "near_duplicates",
+    "infilled_documents",
+    "page_texts",
+    "importance_sample",
 )
 
 # Each plan's SQL, and the part of its result that the SQL states.
 STATED = {
     "benchmark_leaks": (plans_sql.BENCHMARK_LEAKS, ["*"]),
     "near_duplicates": (plans_sql.NEAR_DUPLICATES, ["*"]),
+    "infilled_documents": (plans_sql.INFILLED_DOCUMENTS, ["*"]),
     "adaptive_quality_rules": (plans_sql.BASE_QUALITY_COUNTS, ["* EXCEPT (kept, outliers)"]),
     "url_verdicts": (
         plans_sql.URL_RULINGS,

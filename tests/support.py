@@ -2,13 +2,15 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -140,3 +142,21 @@ def forget_last_commits(folder: Path) -> None:
         last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+@contextmanager
+def failing_write(*parts: str):
+    """Expect the block to fail just after it has written a path that holds all of ``parts``."""
+
+    def breaking(write):
+        def broken(writer, path, *arguments, **options):
+            write(writer, path, *arguments, **options)
+            if all(part in path for part in parts):
+                raise OSError("an outage made up for the test")
+
+        return broken
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="outage made up"):
+        for name in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, name, breaking(getattr(DataFrameWriter, name)))
+        yield

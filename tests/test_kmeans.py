@@ -12,7 +12,7 @@ from pyspark.ml.clustering import KMeansModel
 from tests import brute_force as slow
 from tests.support import assert_same_rows, records, stored
 from tradeloom import workspace
-from tradeloom.operators import kmeans, points
+from tradeloom.operators import kernels, kmeans, points
 from tradeloom.operators.ml_kmeans import fit_ml_kmeans
 from tradeloom.operators.scoring import BASELINE_CENTERS, nearest_centers
 from tradeloom.plans import clustering
@@ -175,3 +175,32 @@ def test_models_of_any_size_score_alike(spark, k):
     clusters, squares = slow.nearest(vectors, centers)
     assert [row["cluster"] for row in rows] == clusters.tolist()
     assert [row["distance"] for row in rows] == np.sqrt(squares).tolist()
+
+
+def test_pruned_steps_give_the_same_models_from_fewer_distances(spark, larger_tables):
+    vectors = slow.matrix(slow.archived(larger_tables, clustering.RELATIONSHIP_WEIGHTS))
+    frame = vector_frame(spark, {0: vectors})
+    plain, pruned = (
+        records(kmeans.fit_kmeans(frame, 4, [34, 34], max_iterations=4, attempts=1, prune=prune))
+        for prune in (False, True)
+    )
+    for whole, spared in zip(plain, pruned, strict=True):
+        assert spared.pop("distances") < 0.6 * whole.pop("distances")
+        assert_scored(vectors, spared)
+    assert_same_rows(pruned, plain)
+
+
+@pytest.mark.parametrize("scale", [1e-170, 1e-9, 1, 1e12, 1e154, 1e300])
+@pytest.mark.parametrize("k", [1, 2, 34])
+def test_bounds_keep_ties_and_extreme_values_as_they_are(scale, k):
+    chance = np.random.default_rng(k)
+    grid = chance.integers(-4, 5, (3, 5_000)) * float(scale)
+    grid = grid[:, np.argsort(kernels._z_order(grid))]
+    centers, counts = chance.choice(grid.T, k), chance.integers(1, 9, 5_000)
+    centers[-1] = centers[0]
+    with np.errstate(all="ignore"):
+        plain, pruned = (
+            np.delete(kernels.summarise(grid, counts, centers, pivots), kernels.COMPARED, axis=1)
+            for pivots in (None, kernels.Pivots.among(grid))
+        )
+    assert np.array_equal(pruned, plain)

@@ -4,30 +4,35 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.dictionary import category_weights
 from tradeloom.operators.features import with_line_features
 from tradeloom.operators.kmeans import CLUSTERS
+from tradeloom.operators.messages import with_features
 from tradeloom.operators.online_kmeans import Forgetting, OnlineKMeans
-from tradeloom.operators.reference import largest_ids
+from tradeloom.operators.windows import Windows
 from tradeloom.plans.catalog import PLANS
-from tradeloom.plans.common import PREVIEW_ROWS, banks_and_symbols, reference_data
+from tradeloom.plans.common import PREVIEW_ROWS, banks_and_symbols, lookup_tables
 from tradeloom.plans.reference import convert_delivery
-from tradeloom.schemas import FEATURES, TABLE_SCHEMAS, TRADES_TOPIC
+from tradeloom.schemas import DELIMITED_TOPIC, FEATURES, TABLE_SCHEMAS, TRADES_TOPIC
 from tradeloom.session import build_session
 from tradeloom.sources.files import read_reference_csv, read_vector_stream
 from tradeloom.sources.tables import Tables, stream_parquet
 from tradeloom.sources.topics import open_sink, read_topic_stream
+from tradeloom.streaming.archiving import TradeArchive, WholeMessageArchive
+from tradeloom.streaming.following import score_stream
+from tradeloom.streaming.holding import HoldingPublisher
 from tradeloom.streaming.intake import TopicRouter, VectorIntake
 from tradeloom.streaming.job import Schedule, run_together
 from tradeloom.streaming.models import ModelTraining
-from tradeloom.streaming.publishing import LegPublishing, run_trade_stream
+from tradeloom.streaming.publishing import run_trade_stream
 from tradeloom.streaming.totals import TopicCounts
-from tradeloom.workspace import materialize
+from tradeloom.streaming.windowing import TokenWindows
 
 OPTION_HELP = {
     "tables": "folder of the input tables, each named <table>.parquet",
@@ -38,10 +43,15 @@ OPTION_HELP = {
     "executions": "Parquet file or folder of executions",
     "vectors": "folder in which vector text files appear",
     "delivery": "folder of the banks, ccps, exchanges and symbols CSV files",
-    "out": "folder to write to",
+    "model": "the folder model within a training job's folder",
+    "out": "new folder to write to",
 }
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_topic_stream(spark, args.source, args.topics, max_bytes=args.max_bytes)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one plan over stored tables and show its first rows."""
     result = PLANS[args.plan](spark, args.tables, **dict(args.set))
@@ -63,35 +73,76 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         archive=args.archive,
         schedule=Schedule(args.every, args.final),
         per_trigger=args.per_trigger,
+        max_bytes=args.max_bytes,
         grace_batches=args.grace,
     )
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Archive trade messages, as typed wire fields or with every field sent."""
+    job = (WholeMessageArchive if args.all_fields else TradeArchive)(spark, args.folder)
+    job.run(_messages(spark, args), Schedule(args.every, args.final))
+
+
+def _publisher(spark: SparkSession, args: argparse.Namespace, **options: Any) -> HoldingPublisher:
+    lookups, sink = lookup_tables(spark, args.tables), open_sink(spark, args.sink)
+    return HoldingPublisher(spark, args.folder, *lookups, sink, args.topic, **options)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the legs of the executions that have not been published yet."""
-    reference, sink = reference_data(spark, args.tables).stored(), open_sink(spark, args.sink)
-    executions = stream_parquet(spark, args.executions, TABLE_SCHEMAS["executions"])
-    maxima = materialize(largest_ids(*banks_and_symbols(spark, args.tables)), "maxima")
-    job = LegPublishing(spark, args.folder, reference, maxima, sink, args.topic)
+    schema = TABLE_SCHEMAS["executions"]
+    executions = stream_parquet(spark, args.executions, schema, max_bytes=args.max_bytes)
+    job = _publisher(spark, args, horizon_seconds=args.horizon)
     job.publish(executions, Schedule(args.every, args.final))
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish what a stopped publisher held back, as far as newer tables make it tradable."""
+    _publisher(spark, args).retry()
+
+
 def _route(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver messages to one folder per topic, and keep count of them."""
     jobs = [TopicRouter(spark, args.folder), TopicCounts(spark, args.folder)]
-    messages = read_topic_stream(spark, args.source, args.topics)
-    run_together(jobs, messages, Schedule(args.every, args.final))
+    run_together(jobs, _messages(spark, args), Schedule(args.every, args.final))
+
+
+def _windows(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the comma-separated feed's token counts as each sliding window closes."""
+    windows = Windows(args.length, args.slide, args.lateness)
+    job = TokenWindows(spark, args.folder, windows=windows, grace_seconds=args.grace)
+    job.run(_messages(spark, args), Schedule(args.every, args.final))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the vectors of a watched folder and keep a model trained on them."""
+    """Keep a model trained on trade messages, or on a watched folder whose vectors it stores."""
     forgetting = Forgetting.half_life(args.half_life) if args.half_life else Forgetting()
     trainer = OnlineKMeans(len(FEATURES), args.k, forgetting=forgetting)
-    jobs = [VectorIntake(spark, args.folder), ModelTraining(spark, args.folder, trainer=trainer)]
-    vectors = with_line_features(read_vector_stream(spark, args.vectors))
+    jobs = [ModelTraining(spark, args.folder, trainer=trainer)]
+    if args.vectors:
+        jobs.append(VectorIntake(spark, args.folder))
+        vectors = with_line_features(read_vector_stream(spark, args.vectors, args.max_bytes))
+    else:
+        vectors = with_features(_messages(spark, args))
     run_together(jobs, vectors, Schedule(args.every, args.final))
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score trade messages by the model table that a training job keeps current."""
+    deadline = time.monotonic() + args.wait
+    score_stream(
+        spark,
+        source=args.source,
+        topics=args.topics,
+        model=args.model,
+        folder=args.folder,
+        schedule=Schedule(args.every, args.final),
+        max_bytes=args.max_bytes,
+        worth_waiting=lambda: time.monotonic() < deadline,
+    )
+
+
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert a delivery of reference CSV files to Parquet."""
     convert_delivery(read_reference_csv(spark, args.delivery), args.out)
@@ -124,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
             timing = sub.add_mutually_exclusive_group()
             timing.add_argument("--every", type=int, help="keep running, every so many seconds")
             timing.add_argument("--final", action="store_true", help="no more input will come")
+            sub.add_argument("--max-bytes", type=int, help="most input per micro-batch")
         return sub
 
     run = command(_run, "tables", streams=False)
@@ -137,8 +189,24 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--grace", type=int, default=0, help="batches to wait for stragglers")
     publish = command(_publish, "executions", "tables", "sink", "folder")
     publish.add_argument("--topic", default=TRADES_TOPIC)
+    publish.add_argument("--horizon", type=int, help="forget an id after this many seconds")
+    retry = command(_retry, "tables", "sink", "folder", streams=False)
+    retry.add_argument("--topic", default=TRADES_TOPIC)
+    archive = command(_archive, "source", "topics", "folder")
+    archive.add_argument("--all-fields", action="store_true", help="keep whole JSON objects")
     command(_route, "source", "folder").add_argument("--topics", help=OPTION_HELP["topics"])
-    train = command(_train, "vectors", "folder")
+    windows = command(_windows, "source", "folder")
+    windows.add_argument("--topics", default=DELIMITED_TOPIC, help=OPTION_HELP["topics"])
+    windows.add_argument("--grace", type=int, default=0, help="seconds to wait for stragglers")
+    for name, seconds in vars(Windows()).items():
+        windows.add_argument(f"--{name}", type=int, default=seconds, help="in seconds")
+    score = command(_score, "source", "topics", "model", "folder")
+    score.add_argument("--wait", type=int, default=0, help="seconds to give the trainer")
+    train = command(_train, "folder")
+    inputs = train.add_mutually_exclusive_group(required=True)
+    for name in ("vectors", "source"):
+        inputs.add_argument(f"--{name}", help=OPTION_HELP[name])
+    train.add_argument("--topics", default=TRADES_TOPIC, help=OPTION_HELP["topics"])
     train.add_argument("--k", type=int, default=CLUSTERS, help="number of clusters")
     train.add_argument("--half-life", type=float, help="forget half in this many batches")
     command(_convert, "delivery", "out", streams=False)

@@ -20,6 +20,9 @@ _STRICT = {
 _END = f"end_{secrets.token_hex(8)}"
 _END_MARKER = f'{{"{_END}":true}}'
 
+# The setting under which a variant takes the last value of a repeated name.
+LAST_NAME_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # JSON kinds by the first letters of a variant's type name.
 _KINDS = """map(
     'STR', 'string', 'BIG', 'bigint', 'DEC', 'double', 'DOU', 'double',
@@ -117,6 +120,20 @@ def json_members(text: Column) -> Column:
     return _only_object(text, "map<string, variant>", _reread(text, as_text, as_text, build))
 
 
+def json_variant(text: Column) -> Column:
+    """The whole value as a variant, or null unless the text is exactly one JSON value.
+
+    A repeated name gives null too, unless the session has ``LAST_NAME_COUNTS``.
+    """
+
+    def decide(items: Column) -> Column:
+        is_whole = F.try_variant_get(items, "$[1]", "string") == _END
+        return F.when(is_whole, F.variant_get(items, "$[0]", "variant"))
+
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    return F.transform(F.array(F.try_parse_json(wrapped)), decide)[0]
+
+
 def json_kind(value: Column) -> Column:
     """``string``, ``bigint``, ``double``, ``boolean``, ``array`` or ``struct``; null for null."""
     return F.try_element_at(F.expr(_KINDS), F.substring(F.schema_of_variant(value), 1, 3))
@@ -127,6 +144,18 @@ def json_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def json_texts(value: Column) -> Column:
+    """A variant's elements if it is a JSON array of nothing but strings, otherwise null."""
+    elements = value.try_cast("array<variant>")
+    are_texts = F.forall(elements, lambda element: F.schema_of_variant(element) == "STRING")
+    return F.when(are_texts, value.try_cast("array<string>"))
+
+
+def json_boolean(value: Column) -> Column:
+    """A variant's value if it is JSON's true or false, otherwise null."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
 def json_integer(value: Column) -> Column:
     """A variant's value if it is a JSON integer within 64 bits, otherwise null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("bigint"))

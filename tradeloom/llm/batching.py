@@ -1,7 +1,7 @@
 """Handing texts and tokenizers to the kernels that run inside tasks."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -28,13 +28,17 @@ def map_batches(frame: DataFrame, kernel: BatchKernel, schema: str) -> DataFrame
 
 
 def map_texts(
-    frame: DataFrame, kernel: texts.TextKernel, schema: str, chunk_bytes: int = texts.CHUNK_BYTES
+    frame: DataFrame,
+    kernel: texts.TextKernel,
+    schema: str,
+    chunk_bytes: int = texts.CHUNK_BYTES,
+    beside: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace the column ``text`` by the columns ``schema`` that ``kernel`` makes of it."""
-    kept = frame.drop("text")
-    rows = frame.select(*kept.columns, text_or_empty().alias("text"))
+    """Replace ``text``, and any columns ``beside`` it, by the ``schema`` that ``kernel`` makes."""
+    kept = frame.drop("text", *beside)
+    rows = frame.select(*kept.columns, text_or_empty().alias("text"), *beside)
     columns = [f"`{name}` {kind}" for name, kind in kept.dtypes]
-    per_text = partial(texts.per_text, kernel, chunk_bytes)
+    per_text = partial(texts.per_text, kernel, ["text", *beside], chunk_bytes)
     return map_batches(rows, per_text, ", ".join([*columns, schema]))
 
 

@@ -1,7 +1,7 @@
 """A batch of texts as flat arrays of bytes, code points or words."""
 
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ CHUNK_BYTES = 2 << 20
 ROW_BYTES = 256
 BLANK = ord(" ")
 
-TextKernel = Callable[[pa.Array], dict[str, pa.Array | np.ndarray]]
+TextKernel = Callable[..., dict[str, pa.Array | np.ndarray]]
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -51,12 +51,12 @@ def chunks(
 
 
 def per_text(
-    kernel: TextKernel, max_bytes: int, batches: Iterable[pa.RecordBatch]
+    kernel: TextKernel, inputs: Sequence[str], max_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``text`` by the columns that ``kernel`` makes of it."""
+    """Replace the columns ``inputs`` by the columns that ``kernel`` makes of them."""
     for chunk in chunks(batches, max_bytes):
-        kept = {name: chunk[name] for name in chunk.column_names if name != "text"}
-        yield pa.record_batch(kept | kernel(chunk["text"]))
+        kept = {name: chunk[name] for name in chunk.column_names if name not in inputs}
+        yield pa.record_batch(kept | kernel(*chunk.select(inputs).columns))
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,8 @@
 """Ready-made corpus jobs: each applies one operator to a folder of tables.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url). The classifiers leave a fold of the
-documents out of training and mark it ``held_out``, so that their results can be evaluated.
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). The classifiers leave a fold of
+the documents out of training and mark it ``held_out``, so that their results can be evaluated.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm import (
     decontamination,
+    html_extraction,
+    infilling,
     jaccard_join,
     language_id,
     mixing,
     quality_ranking,
     quality_rules,
+    resampling,
     token_counts,
     token_files,
     toxicity,
@@ -24,6 +27,8 @@ from tradeloom.llm.text import text_or_empty
 from tradeloom.sources.tables import spread_if_unsplittable, table_path
 from tradeloom.workspace import materialize, new_folder
 
+SEED = 7
+
 URL_RULES = (
     url_filter.Rule("allow", "org", "/"),
     url_filter.Rule("block", "example.org", "/es/"),
@@ -167,3 +172,33 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's group of copies and near copies, named by the group's smallest id."""
     groups = jaccard_join.near_duplicate_groups(read_corpus_table(spark, tables, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def infilled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document with some lines moved to its end: the cuts, and digests that prove them."""
+    documents = read_corpus_table(spark, tables, "documents")
+    restored = infilling.restore_text(F.col("text"), F.col("form"))
+    return infilling.fill_in_middle(documents, seed=SEED).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each page's article as plain text, without menus, adverts, comments and other furniture."""
+    networks = html_extraction.fit_block_labeller(spark.read.parquet(table_path(tables, "pages")))
+    texts = html_extraction.extract_main_text(read_corpus_table(spark, tables, "pages"), networks)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def importance_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank in a quarter drawn by that."""
+    documents = read_corpus_table(spark, tables, "documents")
+    model = resampling.fit_importance(documents, read_corpus_table(spark, tables, "benchmark"))
+    draws = resampling.draw_by_importance(documents, model, seed=SEED)
+    return draws.select("doc_id", "n_features", "weight", "score", "rank")

@@ -1,13 +1,14 @@
 """Intermediate tables, joins that withstand hot keys, and bounded samples."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeloom.llm.text import text_or_empty
 from tradeloom.sources.folders import locate, matching
 from tradeloom.workspace import materialize, new_folder
 
@@ -20,6 +21,11 @@ SALTED_PARTS = 10_000
 Store = Callable[[DataFrame], DataFrame]
 
 
+def lasting(frame: DataFrame) -> DataFrame:
+    """A ``Store`` for tables that a result goes on reading, and which therefore stay."""
+    return materialize(frame, "table")
+
+
 @contextmanager
 def scratch(frame: DataFrame, purpose: str) -> Iterator[Store]:
     """A function that stores tables in a new shared folder, which goes when the block ends."""
@@ -102,7 +108,37 @@ def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return documents.join(broadcast_if_small(ids), documents.doc_id == ids.doc_id, "left_anti")
 
 
-def bounded_sample(frame: DataFrame, by: str, key: str, limit: int, seed: int = 0) -> DataFrame:
+def text_digest() -> Column:
+    """A column ``digest`` that tells apart the texts of rows whose id is shared or null."""
+    return F.xxhash64(text_or_empty()).alias("digest")
+
+
+def matching_rows(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of documents with a list of ``doc_id`` and ``text_digest``."""
+    keys = materialize(listed.select("doc_id", "digest").distinct(), "listed-rows")
+    same = documents.doc_id.eqNullSafe(keys.doc_id) & (text_digest() == keys.digest)
+    return documents.join(broadcast_if_small(keys), same, how)
+
+
+def numbered(stored: DataFrame, order: Sequence[Column], name: str, store: Store) -> DataFrame:
+    """Add each row's place, from 1, in one order of the whole table.
+
+    Ranges of that order are numbered side by side and shifted by the sizes of the earlier ones, so
+    only one row per task is gathered and broadcast. Rows that tie may spread over several ranges.
+    """
+    marked = stored.withColumn("origin", F.spark_partition_id())
+    ranges = marked.repartitionByRange(*order, "origin")
+    placed = {"task": F.spark_partition_id(), "counter": F.monotonically_increasing_id()}
+    rows = store(ranges.sortWithinPartitions(*order).withColumns(placed))
+    sizes = rows.groupBy("task").agg(F.count("*").alias("size"), F.max("counter").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("task")) - F.col("last")
+    shifted = rows.join(F.broadcast(sizes.select("task", shift.alias("shift"))), "task")
+    return shifted.select(*stored.columns, (F.col("counter") + F.col("shift")).alias(name))
+
+
+def bounded_sample(
+    frame: DataFrame, by: str, key: str, limit: int, seed: int = 0, store: Store = lasting
+) -> DataFrame:
     """Per value of ``by``, the rows of up to ``limit`` distinct keys, chosen by hash.
 
     Adds each row's ``draw``, from 1, and its group's ``population``. A filter ahead of any shuffle
@@ -110,7 +146,7 @@ def bounded_sample(frame: DataFrame, by: str, key: str, limit: int, seed: int =
     """
     sizes = frame.groupBy(by).agg(F.count_distinct(F.xxhash64(key)).alias("population"))
     name_bytes = F.octet_length(F.col(by).cast("string"))
-    populations = broadcast_if_small(materialize(sizes, "populations"), name_bytes)
+    populations = broadcast_if_small(store(sizes), name_bytes)
     ticket = F.xxhash64(F.lit(seed), key)
     likely_rank = (ticket / 2.0**64 + 0.5) * F.col("population")
     rest = [name for name in frame.columns if name not in (by, key)]
@@ -120,7 +156,7 @@ def bounded_sample(frame: DataFrame, by: str, key: str, limit: int, seed: int =
         .groupBy(by, key, F.floor(likely_rank / SLICE_ROWS).alias("slice"))
         .agg(F.min(F.struct("population", *rest)).alias("row"))
     )
-    shortlist = materialize(shortlist, "shortlist")
+    shortlist = store(shortlist)
     earlier = F.sum("count").over(Window.partitionBy(by).orderBy("slice")) - F.col("count")
     slices = shortlist.groupBy(by, "slice").count().select(by, "slice", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy(by, "slice").orderBy(ticket, key))

@@ -16,6 +16,12 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def id_draws(seed: int, count: int) -> list[Column]:
+    """Up to eight 32-bit numbers from the SHA-256 of ``<seed>:<doc_id>``, as any tool can draw."""
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), text_or_empty("doc_id")), 256)
+    return [F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long") for i in range(count)]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often a lambda mentions it."""
     return F.transform(F.array(value), body)[0]

@@ -1,6 +1,7 @@
 """Delivered reference CSV files: parsing their lines and comparing them with the stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ def delivered_rows(parsed: DataFrame, dataset: str, columns: Sequence[str]) -> D
     return sound.select("line_id", *(F.col("fields")[i].alias(c) for i, c in enumerate(columns)))
 
 
+def dataset_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the four converted tables, as ``dataset`` and ``fields`` in header order."""
+    parts = (
+        tables[name].select(F.lit(name).alias("dataset"), F.array(*header).alias("fields"))
+        for name, header in CSV_HEADERS.items()
+    )
+    return reduce(DataFrame.union, parts)
+
+
 def _quarantined(parsed: DataFrame, reason: Column) -> DataFrame:
     lines = parsed.withColumn("reason", reason).drop("fields")
     return lines.where(F.col("reason").isNotNull())

@@ -7,17 +7,24 @@ sent along with the tasks, so executors need NumPy and PyArrow but not this pack
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# The columns of a model's totals, which have one row per cluster.
-SIZE, COST, DISTANCE, SUMS = 0, 1, 2, slice(3, None)
+# The columns of a model's totals, which have one row per cluster. COMPARED counts the distances
+# that were computed to assign the cluster's points.
+SIZE, COST, DISTANCE, COMPARED, SUMS = 0, 1, 2, 3, slice(4, None)
 
 START_ITERATIONS = 50
 LARGEST_SQUARE = 1e280
 
+POINTS_PER_PIVOT = 16
+POINTS_PER_SORT = 1 << 18
+# A bound counts only if it holds by this share, far more than rounding could account for.
+BOUND_MARGIN = 1e-9
+
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Shape (k, n). Differences are squared directly, so near ties fall as they do in SQL."""
@@ -43,13 +50,102 @@ def _nearest_clusters(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return clusters
 
 
-def summarise(points: np.ndarray, counts: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """The totals of the points nearest each centre."""
+class Pivots(NamedTuple):
+    """One of each run of neighbouring points, with each point's pivot and its distance from it."""
+
+    points: np.ndarray
+    of_point: np.ndarray
+    gaps: np.ndarray
+
+    @classmethod
+    def among(cls, points: np.ndarray) -> "Pivots":
+        n_points = points.shape[1]
+        middles = np.arange(0, n_points, POINTS_PER_PIVOT) + POINTS_PER_PIVOT // 2
+        own = points.take(middles, axis=1, mode="clip")
+        of_point = np.arange(n_points) // POINTS_PER_PIVOT
+        return cls(own, of_point, np.sqrt(_squares_to(points, own.T, of_point)))
+
+
+def _squares_to(points: np.ndarray, centers: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return sum((x - c[chosen]) ** 2 for x, c in zip(points, centers.T, strict=True))
+
+
+def _pruned_search(
+    points: np.ndarray, centers: np.ndarray, pivots: Pivots
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """``_nearest_clusters`` with the squared distances, and how many distances that took.
+
+    A point tries its pivot's nearest centre. By the triangle inequality, every other centre is at
+    least as far away as the pivot's second nearest less the gap to the pivot, and as the tried
+    centre's nearest neighbour less the distance to the tried one (Elkan, 2003). Only a point that
+    neither bound settles meets all centres. No bound outlives the pass, so none can go stale.
+    """
+    from_pivots = np.sqrt(squared_distances(pivots.points, centers))
+    tried = from_pivots.argmin(axis=0)
+    from_pivots[tried, np.arange(len(tried))] = np.inf
+    between = np.sqrt(squared_distances(centers.T, centers))
+    np.fill_diagonal(between, np.inf)
+    # A square may overflow, and is then only known to be very large.
+    second, neighbour = (
+        distances.min(axis=0, initial=LARGEST_SQUARE**0.5) * (1 - BOUND_MARGIN)
+        for distances in (from_pivots, between)
+    )
+    nearest = tried[pivots.of_point]
+    square = _squares_to(points, centers, nearest)
+    own = np.sqrt(square) + LARGEST_SQUARE**-0.5
+    others = np.maximum(second[pivots.of_point] - pivots.gaps, neighbour[nearest] - own)
+    unsettled = np.flatnonzero(own >= others)
+    nearest[unsettled] = _nearest_clusters(points[:, unsettled], centers)
+    square[unsettled] = _squares_to(points[:, unsettled], centers, nearest[unsettled])
+    for_bounds = from_pivots.size + between.size + 2 * len(own)
+    return nearest, square, for_bounds + len(unsettled) * len(centers)
+
+
+def summarise(
+    points: np.ndarray, counts: np.ndarray, centers: np.ndarray, pivots: Pivots | None = None
+) -> np.ndarray:
+    """The totals of the points nearest each centre. ``pivots`` spare distances and change none."""
     with np.errstate(over="ignore", invalid="ignore"):
-        nearest = _nearest_clusters(points, centers)
-        square = sum((x - c[nearest]) ** 2 for x, c in zip(points, centers.T))
+        if pivots:
+            nearest, square, compared = _pruned_search(points, centers, pivots)
+        else:
+            nearest, compared = _nearest_clusters(points, centers), len(counts) * len(centers)
+            square = _squares_to(points, centers, nearest)
     columns = (1.0, square, np.sqrt(square), *points)
-    return np.stack([np.bincount(nearest, counts * c, len(centers)) for c in columns], axis=1)
+    totals = np.stack([np.bincount(nearest, counts * c, len(centers)) for c in columns], axis=1)
+    return np.insert(totals, COMPARED, compared * (np.arange(len(centers)) == nearest[0]), axis=1)
+
+
+def _z_order(points: np.ndarray) -> np.ndarray:
+    """Keys along a curve through the points' bounding box, on which neighbours stay close."""
+    points = points[:62]
+    n_bits = min(62 // len(points), 16)
+    offsets = points / 2 - points.min(axis=1, keepdims=True) / 2
+    cells = (offsets / (offsets.max() or 1) * ((1 << n_bits) - 1)).astype(np.int64)
+    keys = np.zeros(points.shape[1], np.int64)
+    for bit in reversed(range(n_bits)):
+        for row in cells:
+            keys = keys << 1 | row >> bit & 1
+    return keys
+
+
+def neighbours_together(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reorder a task's points, a bounded number at a time, so that pivots lie near their points."""
+
+    def ordered(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        batch, *coordinates, _ = (column.to_numpy() for column in table.columns)
+        return table.take(np.lexsort((_z_order(np.stack(coordinates)), batch))).to_batches()
+
+    held = []
+    for piece in filter(len, pieces):
+        held.append(piece)
+        if sum(map(len, held)) >= POINTS_PER_SORT:
+            yield from ordered(held)
+            held = []
+    if held:
+        yield from ordered(held)
 
 
 def cluster_means(totals: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -63,6 +159,7 @@ def partition_totals(
     models: Mapping[int, Sequence[tuple[int, np.ndarray]]],
     names: Sequence[str],
     clusters: int,
+    prune: bool,
     pieces: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One partition's share of every model's totals.
@@ -75,8 +172,10 @@ def partition_totals(
         points = np.stack(coordinates)
         borders = [0, *(np.flatnonzero(np.diff(batch)) + 1), len(batch)]
         for start, stop in pairwise(borders):
+            own = points[:, start:stop]
+            pivots = Pivots.among(own) if prune else None
             for row, centers in models[batch[start]]:
-                part = summarise(points[:, start:stop], counts[start:stop], centers)
+                part = summarise(own, counts[start:stop], centers, pivots)
                 totals[row : row + len(centers)] += part
     rows = np.flatnonzero(totals[:, SIZE])
     yield pa.record_batch([rows, *totals[rows].T], names=["row", *names])

@@ -36,7 +36,7 @@ SAMPLE_PER_CLUSTER = 100
 
 MODEL_SCHEMA = (
     "batch bigint, run int, centers array<array<double>>, sizes array<bigint>, "
-    "costs array<double>, n bigint, cost double, score double, iterations int"
+    "costs array<double>, n bigint, cost double, score double, iterations int, distances bigint"
 )
 
 
@@ -49,6 +49,7 @@ class Fit:
     centers: np.ndarray
     totals: np.ndarray | None = None
     iterations: int = 0
+    distances: int = 0
 
     @property
     def cost(self) -> float:
@@ -79,6 +80,7 @@ class Fit:
             "cost": self.cost,
             "score": self.totals[:, kernels.DISTANCE].sum() / n if n else None,
             "iterations": self.iterations,
+            "distances": self.distances,
         }
 
 
@@ -86,6 +88,7 @@ def _measure(points: Points, fits: Sequence[Fit], size: int) -> None:
     measured = points.totals([(fit.batch, fit.centers) for fit in fits], size)
     for fit, totals in zip(fits, measured, strict=True):
         fit.totals = totals
+        fit.distances += int(totals[:, kernels.COMPARED].sum())
 
 
 def _lloyd(
@@ -171,6 +174,7 @@ def fit_kmeans(
     tolerance: float = TOLERANCE,
     attempts: int = 5,
     seed: int = 1,
+    prune: bool = False,
 ) -> DataFrame:
     """Fit one model per entry of ``ks`` to the ``features`` of each batch; see ``MODEL_SCHEMA``.
 
@@ -178,6 +182,8 @@ def fit_kmeans(
     entries the cost never rises. The best of ``attempts`` trials on a sample gives only the
     starting centres; every iteration, size and cost covers all vectors. A batch with fewer distinct
     vectors than k gets one centre for each.
+
+    ``prune`` gives the same models from fewer ``distances``, which pays with many centres.
     """
 
     def fitted(points: Points) -> Iterator[dict[str, Any]]:
@@ -189,7 +195,7 @@ def fit_kmeans(
                 unfinished = _regrow(fits)
             yield from (fit.as_row() for fit in fits)
 
-    with distinct_points(vectors, dimensions, by) as points:
+    with distinct_points(vectors, dimensions, by, prune) as points:
         return frame_from_rows(vectors.sparkSession, fitted(points), MODEL_SCHEMA)
 
 

@@ -4,6 +4,7 @@ Banks and symbols grow with the business, so no join here forces a broadcast. Sp
 side that it measures to be small, and otherwise splits the partitions of hot banks and symbols.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -104,6 +105,11 @@ def execution_problems(looked_up: DataFrame) -> DataFrame:
     return faulty.withColumns({"reasons": reasons, "blocked": ~_is_tradable()})
 
 
+def blocked_executions(looked_up: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The executions that give no legs, with their own ``columns`` and the ``reasons``."""
+    return execution_problems(looked_up).where("blocked").select(*columns, "reasons")
+
+
 def tradable_executions(looked_up: DataFrame) -> DataFrame:
     """The executions that give legs, with an unknown clearing house set to null."""
     return looked_up.where(_is_tradable()).withColumn("ccp", F.col("bic_code")).drop("bic_code")

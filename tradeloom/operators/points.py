@@ -23,9 +23,13 @@ MAX_PARTIAL_ROWS = 200_000
 
 @dataclass(frozen=True)
 class Points:
-    """The distinct vectors of each batch, as ``batch``, one column per coordinate and ``count``."""
+    """The distinct vectors of each batch, as ``batch``, one column per coordinate and ``count``.
+
+    With ``prune``, neighbours lie together and a pass skips the distances that cannot matter.
+    """
 
     frame: DataFrame
+    prune: bool = False
 
     @property
     def coordinates(self) -> list[str]:
@@ -64,7 +68,8 @@ class Points:
         by_batch = defaultdict(list)
         for (batch, centers), row in zip(models, first_rows):
             by_batch[batch].append((row, centers))
-        names, clusters = ["size", "cost", "distance", *self.coordinates], int(first_rows[-1])
+        names = ["size", "cost", "distance", "compared", *self.coordinates]
+        clusters = int(first_rows[-1])
 
         # The range lets Spark skip cached blocks by their statistics.
         wanted = self.frame.where(
@@ -73,7 +78,7 @@ class Points:
         )
         tasks = max(wanted.sparkSession.sparkContext.defaultParallelism, size // POINTS_PER_TASK)
         parts = wanted.coalesce(tasks).mapInArrow(
-            partial(kernels.partition_totals, dict(by_batch), names, clusters),
+            partial(kernels.partition_totals, dict(by_batch), names, clusters, self.prune),
             ddl({"row": "bigint"} | dict.fromkeys(names, "double")),
         )
         if tasks * clusters > MAX_PARTIAL_ROWS:
@@ -84,7 +89,9 @@ class Points:
 
 
 @contextmanager
-def distinct_points(vectors: DataFrame, dimensions: int, by: str | None = None) -> Iterator[Points]:
+def distinct_points(
+    vectors: DataFrame, dimensions: int, by: str | None = None, prune: bool = False
+) -> Iterator[Points]:
     """Cache ``features`` as counted points. ``by`` names a bigint column that tells the batch.
 
     Features are encoded categories, so vectors repeat heavily. Counting them first shrinks every
@@ -93,5 +100,8 @@ def distinct_points(vectors: DataFrame, dimensions: int, by: str | None = None)
     batch = (F.col(by) if by else F.lit(0)).cast("bigint").alias("batch")
     coordinates = (F.col("features")[i].alias(f"x{i}") for i in range(dimensions))
     counted = vectors.groupBy(batch, *coordinates).agg(F.sum(multiplicity(vectors)).alias("count"))
-    with cached(counted.sortWithinPartitions("batch")) as frame:
-        yield Points(frame)
+    ordered = counted.sortWithinPartitions("batch")
+    if prune:
+        ordered = ordered.mapInArrow(kernels.neighbours_together, ordered.schema)
+    with cached(ordered) as frame:
+        yield Points(frame, prune)

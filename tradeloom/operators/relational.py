@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeloom.functions.numbers import floor_div
+
 TASK_SHARDS = 256
 COPY_SHARDS = 256
 
@@ -44,6 +46,25 @@ def distinct_keys(frame: DataFrame, key: str) -> DataFrame:
     return first_per_key(frame.select(key), [key], key)
 
 
+def as_of(probes: DataFrame, history: DataFrame, time: str, span: int) -> DataFrame:
+    """Add to each probe the ``latest`` row of ``history`` at or before its whole-number ``time``.
+
+    Times are unique within ``history``. Both sides are sorted together in stretches of ``span``,
+    and only the last row of each stretch is carried on to the later ones.
+    """
+    entries = history.select(time, F.struct("*").alias("entry"))
+    asked = probes.select(time, F.struct("*").alias("probe"))
+    rows = entries.unionByName(asked, allowMissingColumns=True)
+    rows = rows.withColumn("stretch", floor_div(F.col(time), span))
+    last = F.max_by("entry", F.when(F.col("entry").isNotNull(), F.col(time)))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy("stretch").agg(last.alias("last"))
+    carried = ends.withColumn("carried", F.last("last", ignorenulls=True).over(earlier))
+    within = F.last("entry", ignorenulls=True).over(Window.partitionBy("stretch").orderBy(time))
+    answered = rows.join(carried, "stretch").withColumn("latest", F.coalesce(within, "carried"))
+    return answered.where(F.col("probe").isNotNull()).select("probe.*", "latest")
+
+
 def task_shard() -> Column:
     """A column ``shard`` that is constant within a task.
 
@@ -69,16 +90,31 @@ def top_rows(
     return best(best(sharded, *keys, "shard").drop("shard"), *keys)
 
 
-def drop_copies(frame: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
+def drop_copies(
+    frame: DataFrame, keys: Sequence[str], spread_by: Column, horizon_seconds: int | None = None
+) -> DataFrame:
     """One row per key, of a table or of a stream.
 
     A stream's de-duplication has no map-side step, so copies first meet in shards chosen by
     ``spread_by``, and at most ``COPY_SHARDS`` of them reach the task that owns their key.
+
+    With a horizon, a stream forgets a key that long after reading it. The watermark follows the
+    time of reading and not any time in the rows, so no row is ever dropped for being late.
     """
-    if frame.isStreaming:
-        sharded = frame.withColumn("shard", F.pmod(F.xxhash64(spread_by), F.lit(COPY_SHARDS)))
-        frame = sharded.dropDuplicates([*keys, "shard"]).drop("shard")
-    return frame.dropDuplicates(list(keys))
+    if not frame.isStreaming:
+        return frame.dropDuplicates(list(keys))
+    sharded = frame.withColumn("shard", F.pmod(F.xxhash64(spread_by), F.lit(COPY_SHARDS)))
+    if horizon_seconds is None:
+        return sharded.dropDuplicates([*keys, "shard"]).drop("shard").dropDuplicates(list(keys))
+    if horizon_seconds < 1:
+        raise ValueError(f"a horizon lasts at least a second, not {horizon_seconds}")
+    return (
+        sharded.withColumn("read_at", F.current_timestamp())
+        .withWatermark("read_at", f"{horizon_seconds} seconds")
+        .dropDuplicatesWithinWatermark([*keys, "shard"])
+        .dropDuplicatesWithinWatermark(list(keys))
+        .drop("shard", "read_at")
+    )
 
 
 def count_where(frame: DataFrame, **conditions: Column) -> DataFrame:

@@ -65,12 +65,23 @@ def nearest_centers(vectors: DataFrame, centers: Centers) -> DataFrame:
     return _with_nearest(vectors.withColumns(coordinates), squares).drop(*coordinates)
 
 
-def score_by_version(vectors: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add ``cluster`` and ``center`` under the version in force after each row's ``batch``."""
-    models = versions.select(F.col("in_force_after").alias("batch"), "centers")
+def score_by_batch(vectors: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``cluster``, ``center`` and ``distance`` under the ``centers`` of each row's ``batch``.
+
+    All three are null where those centres are.
+    """
     squares = squared_distances(F.col("features"), F.col("centers"))
     scored = _with_nearest(vectors.join(models, "batch"), squares)
-    return scored.withColumn("center", F.get("centers", "cluster")).drop("centers")
+    nearest = {
+        "cluster": F.when(F.col("centers").isNotNull(), F.col("cluster")),
+        "center": F.get("centers", "cluster"),
+    }
+    return scored.withColumns(nearest).drop("centers")
+
+
+def score_by_version(vectors: DataFrame, versions: DataFrame) -> DataFrame:
+    """``score_by_batch`` under the version in force after each row's ``batch``."""
+    return score_by_batch(vectors, versions.selectExpr("in_force_after AS batch", "centers"))
 
 
 def cluster_sizes(vectors: DataFrame, centers: Centers, by: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import has_text
@@ -136,22 +136,34 @@ def _every_batch(messages: DataFrame, seconds: int) -> DataFrame:
     return stretches.select(F.explode(F.sequence("start", end, F.lit(step))).alias("batch"))
 
 
-def intake_counts(messages: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Messages ``received``, ``empty``, ``rejected`` and ``accepted`` per arrival batch.
-
-    Silent batches between the first message and the last are listed with zeros.
-    """
-    outcome = (
+def intake_outcome() -> Column:
+    """Whether a message of ``with_features`` is ``accepted``, ``rejected`` or ``empty``."""
+    return (
         F.when(F.col("features").isNotNull(), "accepted")
         .when(has_text(F.col("value")), "rejected")
         .otherwise("empty")
     )
-    outcomes = with_features(messages).select(
-        batch_end_millis(F.col("arrival_time"), seconds).alias("batch"), outcome.alias("outcome")
-    )
-    padded = outcomes.unionByName(_every_batch(messages, seconds), allowMissingColumns=True)
-    kinds = ("empty", "rejected", "accepted")
+
+
+def intake_totals(tallies: DataFrame, messages: DataFrame, seconds: int) -> DataFrame:
+    """Add up rows of ``batch``, ``outcome`` and ``count``, over all batches that messages span."""
+    padded = tallies.unionByName(_every_batch(messages, seconds), allowMissingColumns=True)
+    outcome, count = F.col("outcome"), F.col("count")
+    kinds = {"received": outcome.isNotNull()}
+    kinds |= {kind: outcome == kind for kind in ("empty", "rejected", "accepted")}
     return padded.groupBy(F.timestamp_millis("batch").alias("batch_end")).agg(
-        F.count("outcome").alias("received"),
-        *(F.count_if(F.col("outcome") == kind).alias(kind) for kind in kinds),
+        *(F.sum(F.when(met, count).otherwise(0)).alias(kind) for kind, met in kinds.items())
+    )
+
+
+def intake_counts(messages: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Messages ``received``, ``empty``, ``rejected`` and ``accepted`` per arrival batch.
+
+    Silent batches between the first message and the last are listed with zeros.
+    """
+    tallies = with_features(messages).select(
+        batch_end_millis(F.col("arrival_time"), seconds).alias("batch"),
+        intake_outcome().alias("outcome"),
+        F.lit(1).alias("count"),
     )
+    return intake_totals(tallies, messages, seconds)

@@ -42,13 +42,26 @@ def clean_symbol_lines(lines: DataFrame) -> DataFrame:
     return clean.withColumn("line", F.replace("line", F.lit("\t"), F.lit(",")))
 
 
-def quote_candidates(lines: DataFrame, types: Sequence[str]) -> DataFrame:
-    """Comma-separated lines of twelve fields with a name, an exchange and one of ``types``."""
+def split_symbol_lines(lines: DataFrame) -> DataFrame:
+    """``line_id`` and the symbol fields of the comma-separated lines that have twelve."""
     split = compute_once(lines.select("line_id", "line"), fields=F.split("line", ","))
     fields = (F.get("fields", i).alias(name) for i, name in enumerate(SYMBOL_FIELDS))
-    listed = split.where(F.size("fields") == len(SYMBOL_FIELDS)).select("line_id", *fields)
+    return split.where(F.size("fields") == len(SYMBOL_FIELDS)).select("line_id", *fields)
+
+
+def unreadable_symbol_lines(lists: DataFrame) -> DataFrame:
+    """The ``raw`` and ``candidates`` lines whose ``reason`` is to be ``unclean`` or ``ragged``."""
+    is_raw, line = F.col("list_name") == "raw", F.col("line")
+    n_fields = F.regexp_count(line, F.when(is_raw, "\t").otherwise(",")) + 1
+    reason = F.when(is_raw & ~is_clean(line), "unclean")
+    judged = lists.withColumn("reason", reason.when(n_fields != len(SYMBOL_FIELDS), "ragged"))
+    return judged.where(F.col("list_name").isin("raw", "candidates") & F.col("reason").isNotNull())
+
+
+def quote_candidates(lines: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Comma-separated lines of twelve fields with a name, an exchange and one of ``types``."""
     is_named = (F.col("name") != "") & (F.col("exchange") != "")
-    return listed.where(is_named & F.col("type").isin(*types))
+    return split_symbol_lines(lines).where(is_named & F.col("type").isin(*types))
 
 
 def unquoted_symbols(candidates: DataFrame, done: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tradeloom.plans import (
     messages,
     online,
     reference,
+    releases,
     scoring,
     streams,
     symbols,
@@ -23,6 +24,7 @@ from tradeloom.plans import (
 PLAN_MODULES = (
     streams,
     chains,
+    releases,
     online,
     messages,
     executions,

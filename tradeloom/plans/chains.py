@@ -11,21 +11,20 @@ from tradeloom.operators.archive import daily_positions
 from tradeloom.operators.dictionary import category_weights
 from tradeloom.operators.features import attach_vector
 from tradeloom.operators.messages import with_features
-from tradeloom.operators.reference import largest_ids
 from tradeloom.operators.reports import latest_reports, report_batch_end
 from tradeloom.operators.scoring import BASELINE_CENTERS, nearest_centers
 from tradeloom.operators.symbols import newest_quotes
 from tradeloom.plans.common import (
     archive_vectors,
     banks_and_symbols,
+    lookup_tables,
     message_stream,
-    reference_data,
     report_counts,
     stored_messages,
 )
 from tradeloom.plans.reference import convert_delivery
 from tradeloom.schemas import CSV_HEADERS, FEATURE_WEIGHTS, FEATURES, REPORT_TOPIC, TRADES_TOPIC
-from tradeloom.sources import folders
+from tradeloom.sources.releases import Release
 from tradeloom.sources.symbol_table import SymbolTable
 from tradeloom.sources.tables import Tables, read_table, stream_table, table_path
 from tradeloom.sources.topics import FolderSink
@@ -40,8 +39,7 @@ HOUR_SECONDS = 3_600
 def _publish_legs(spark: SparkSession, tables: str, out: str) -> tuple[LegPublishing, Tables]:
     """Publish the executions as of their trade time; returns tables whose log is that topic."""
     sink = FolderSink(spark, f"{out}/topics")
-    reference = reference_data(spark, tables).stored()
-    maxima = materialize(largest_ids(*banks_and_symbols(spark, tables)), "maxima")
+    reference, maxima = lookup_tables(spark, tables)
     job = LegPublishing(spark, f"{out}/sender", reference, maxima, sink, at_trade_time=True)
     job.publish(stream_table(spark, tables, "executions"))
     return job, Tables(tables, messages=sink.log(TRADES_TOPIC))
@@ -53,14 +51,13 @@ def delivery_to_positions(spark: SparkSession, tables: str, out: str | None = No
     Rows per stage are added to ``load_counts``, and legs that went missing are an error.
     """
     out = out or new_folder(spark, "positions")
-    lines = read_table(spark, tables, "reference_lines", spread=True)
-    converted = {name: table_path(f"{out}/reference", name) for name in CSV_HEADERS}
-    if not all(folders.exists(spark, f"{path}/_SUCCESS") for path in converted.values()):
-        convert_delivery(lines, f"{out}/reference")
-    sender, tables = _publish_legs(spark, Tables(tables, **converted), out)
+    release = Release(spark, f"{out}/reference")
+    if not release.exists():
+        convert_delivery(read_table(spark, tables, "reference_lines", spread=True), release.folder)
+    sender, tables = _publish_legs(spark, release.over(tables), out)
     archive = TradeArchive(spark, out).run(message_stream(spark, tables, TRADES_TOPIC))
 
-    counts = {name: read_table(spark, tables, name).count() for name in converted} | {
+    counts = {name: read_table(spark, tables, name).count() for name in CSV_HEADERS} | {
         "executions_set_aside": sender.set_aside().count(),
         "published": stored_messages(spark, tables).count(),
         "archived": archive.trades().count(),

@@ -60,7 +60,8 @@ def best_of_restarts_score(
     """Fit the archive several times, mark the cheapest model and score each by mean distance."""
     legs = read_table(spark, tables, "trade_legs", spread=True)
     vectors, dimensions = feature_vectors(legs, RELATIONSHIP_WEIGHTS), len(RELATIONSHIP_WEIGHTS)
-    models = fit_kmeans(vectors, dimensions, [k] * restarts, max_iterations=20, attempts=1)
+    ks = [k] * restarts
+    models = fit_kmeans(vectors, dimensions, ks, max_iterations=20, attempts=1, prune=True)
     chosen = F.row_number().over(Window.partitionBy("batch").orderBy("cost", "run")) == 1
     return models.select("run", "centers", "cost", "score", "n", chosen.alias("chosen"))
 
@@ -70,7 +71,7 @@ def choose_cluster_count(
 ) -> DataFrame:
     """Cost and mean distance of models of several sizes, to choose the number of clusters."""
     ks = sorted(ks)
-    models = fit_kmeans(archive_counts(spark, tables), len(FEATURES), ks, attempts=2)
+    models = fit_kmeans(archive_counts(spark, tables), len(FEATURES), ks, attempts=2, prune=True)
     return models.select(F.get(F.lit(ks), "run").alias("k"), "centers", "cost", "score", "n")
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.features import counted_vectors, feature_vectors
 from tradeloom.operators.legs import ReferenceData
+from tradeloom.operators.reference import largest_ids
 from tradeloom.sources.tables import read_table, table_path
 from tradeloom.sources.topics import read_topic_stream, read_topics
 from tradeloom.sources.versions import VersionedTable
-from tradeloom.workspace import frame_from_rows
+from tradeloom.workspace import frame_from_rows, materialize
 
 PREVIEW_ROWS = 10
 
@@ -22,9 +23,11 @@ def stored_messages(spark: SparkSession, tables: str, topics: str | None = None)
     return read_topics(spark, table_path(tables, "messages"), topics)
 
 
-def message_stream(spark: SparkSession, tables: str, topics: str | None = None) -> DataFrame:
+def message_stream(
+    spark: SparkSession, tables: str, topics: str | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """The stored message log in micro-batches of bounded size, its files in any order."""
-    return read_topic_stream(spark, table_path(tables, "messages"), topics)
+    return read_topic_stream(spark, table_path(tables, "messages"), topics, max_bytes=max_bytes)
 
 
 def banks_and_symbols(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -37,6 +40,12 @@ def reference_data(spark: SparkSession, tables: str) -> ReferenceData:
     return ReferenceData.of(*banks_and_symbols(spark, tables), read_table(spark, tables, "ccps"))
 
 
+def lookup_tables(spark: SparkSession, tables: str) -> tuple[ReferenceData, DataFrame]:
+    """Reference data and its largest ids, stored so that a publishing stream prepares them once."""
+    maxima = materialize(largest_ids(*banks_and_symbols(spark, tables)), "maxima")
+    return reference_data(spark, tables).stored(), maxima
+
+
 def archive_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The archived legs that have a feature vector."""
     return feature_vectors(read_table(spark, tables, "trade_legs", spread=True))

@@ -4,6 +4,8 @@ Run again with the same ``out``, each goes on from its saved model. While the in
 growing, pass ``complete=False``, so that its last batch stays open.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from tradeloom.operators.online_kmeans import Forgetting, OnlineKMeans
 from tradeloom.operators.scoring import BASELINE_CENTERS
 from tradeloom.plans.common import archive_counts, message_stream
 from tradeloom.schemas import DELIMITED_TOPIC, FEATURES, TEST_TOPIC, TRADES_TOPIC
-from tradeloom.sources.tables import stream_table
+from tradeloom.session import session_settings, unset_defaults
+from tradeloom.sources.tables import stream_table, table_path
+from tradeloom.streaming.following import score_stream
 from tradeloom.streaming.job import Schedule
 from tradeloom.streaming.models import FixedModelScoring, ModelTraining, TrainAndScore
 from tradeloom.workspace import new_folder
@@ -119,6 +123,31 @@ def score_test_stream(
     return job.run(labelled, Schedule(final=complete)).scores()
 
 
+def score_from_model_table(
+    spark: SparkSession, tables: str, out: str | None = None, complete: bool = True
+) -> DataFrame:
+    """Score live and test trades in one job, by the model table that another job keeps current.
+
+    Both start together, each with its own progress, and the scorer waits for the trainer.
+    """
+    out = out or new_folder(spark, "following")
+    with session_settings(spark, unset_defaults(spark)), ThreadPoolExecutor(1) as pool:
+        training = pool.submit(
+            streaming_kmeans_half_life, spark, tables, f"{out}/trainer", complete=complete
+        )
+        scorer = score_stream(
+            spark,
+            source=table_path(tables, "messages"),
+            topics=f"{TRADES_TOPIC},{TEST_TOPIC}",
+            model=f"{out}/trainer/model",
+            folder=f"{out}/scorer",
+            schedule=Schedule(final=complete),
+            worth_waiting=lambda: not training.done(),
+        )
+        training.result()
+    return scorer.scores()
+
+
 def train_archive_score_stream(
     spark: SparkSession, tables: str, out: str | None = None, k: int = 5
 ) -> DataFrame:

@@ -1,7 +1,6 @@
 """Plans that build, update, screen and preview the reference tables."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators.deliveries import (
     compare_banks,
     corrupt_lines,
+    dataset_fields,
     delivered_rows,
     merge_symbols,
     parse_delivery,
@@ -26,9 +26,9 @@ from tradeloom.operators.reference import (
 from tradeloom.operators.sampling import sample_rows
 from tradeloom.plans.common import PREVIEW_ROWS, banks_and_symbols, save
 from tradeloom.schemas import BANK_FIELDS, CSV_HEADERS
-from tradeloom.sources import folders
 from tradeloom.sources.files import export_banks_json, infer_json_table
-from tradeloom.sources.tables import read_table, table_path
+from tradeloom.sources.releases import Release
+from tradeloom.sources.tables import read_table
 from tradeloom.sources.versions import VersionedTable
 from tradeloom.workspace import cached, new_folder
 
@@ -39,33 +39,24 @@ def convert_delivery(lines: DataFrame, out: str) -> dict[str, DataFrame]:
     """Write a Parquet table per dataset, and a ``quarantine`` of corrupt lines; returns them all.
 
     A table has its header's columns and then ``line_id``, which ranks rows that share a key.
-    Nothing is written if any of them exists already.
+    The folder ``out`` must be new, and appears with all five or not at all.
     """
-    spark = lines.sparkSession
-    paths = {name: table_path(out, name) for name in (*CSV_HEADERS, "quarantine")}
-    if taken := [path for path in paths.values() if folders.exists(spark, path)]:
-        raise FileExistsError(f"will not overwrite {', '.join(taken)}")
-    with cached(parse_delivery(lines)) as parsed:
+    release = Release(lines.sparkSession, out)
+    with release.draft() as draft, cached(parse_delivery(lines)) as parsed:
         outputs = {
             dataset: delivered_rows(parsed, dataset, header).select(*header, "line_id")
             for dataset, header in CSV_HEADERS.items()
         }
-        outputs["quarantine"] = corrupt_lines(parsed)
-        with ThreadPoolExecutor(len(outputs)) as pool:
-            list(pool.map(lambda name: outputs[name].write.parquet(paths[name]), outputs))
-    return {n: spark.read.schema(rows.schema).parquet(paths[n]) for n, rows in outputs.items()}
+        draft.write(outputs | {"quarantine": corrupt_lines(parsed)})
+    return release.read()
 
 
 def build_reference_tables(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Convert delivered CSV files to four tables; returns each line's fields or corrupt text."""
     lines = read_table(spark, tables, "reference_lines", spread=True)
     written = convert_delivery(lines, out or new_folder(spark, "reference"))
-    parts = [
-        written[name].select(F.lit(name).alias("dataset"), F.array(*header).alias("fields"))
-        for name, header in CSV_HEADERS.items()
-    ]
     corrupt = written["quarantine"].select("dataset", F.col("line").alias("corrupt_line"))
-    return reduce(DataFrame.union, parts).unionByName(corrupt, allowMissingColumns=True)
+    return dataset_fields(written).unionByName(corrupt, allowMissingColumns=True)
 
 
 def upsert_symbols(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

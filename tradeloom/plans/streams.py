@@ -4,15 +4,28 @@ Run again with the same ``out``, each reads only the files that were added since
 is still growing, pass ``complete=False`` where a plan takes it, so that its last batch stays open.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.operators.dictionary import category_weights
+from tradeloom.operators.open_fields import field_timeline, filled_members, read_fields
+from tradeloom.operators.relational import compute_once
 from tradeloom.operators.reports import latest_reports
+from tradeloom.operators.windows import Windows
 from tradeloom.plans.common import banks_and_symbols, message_stream, reference_data
-from tradeloom.schemas import DELIMITED_TOPIC, FEATURES, REPORT_TOPIC, TEST_TOPIC, TRADES_TOPIC
+from tradeloom.schemas import (
+    DELIMITED_TOPIC,
+    FEATURES,
+    REPORT_TOPIC,
+    TEST_TOPIC,
+    TRADES_TOPIC,
+    WIRE_FIELDS,
+)
 from tradeloom.sources.tables import read_table, stream_table, table_path
 from tradeloom.sources.topics import FolderSink
-from tradeloom.streaming.archiving import TradeArchive
+from tradeloom.streaming.archiving import TradeArchive, WholeMessageArchive
 from tradeloom.streaming.intake import (
     ResendFilter,
     TokenFiles,
@@ -23,7 +36,7 @@ from tradeloom.streaming.intake import (
 )
 from tradeloom.streaming.job import Schedule, run_together
 from tradeloom.streaming.pairing import LegPairing
-from tradeloom.streaming.publishing import run_trade_stream
+from tradeloom.streaming.publishing import MomentReports, run_trade_stream
 from tradeloom.streaming.totals import (
     DailyTotals,
     FeatureBaseline,
@@ -33,8 +46,21 @@ from tradeloom.streaming.totals import (
     TokenCounts,
     TopicCounts,
 )
+from tradeloom.streaming.windowing import TokenWindows
 from tradeloom.workspace import new_folder
 
+# Fields that senders have added or retyped over time: each column's path and JSON kind.
+EVOLVED_FIELDS = {
+    "volume_number": ("$.volume", "number"),
+    "volume_text": ("$.volume", "text"),
+    "desk_number": ("$.desk", "number"),
+    "desk_text": ("$.desk", "text"),
+    "amended": ("$.amended", "boolean"),
+    "tags": ("$.tags", "texts"),
+    "origin_price": ("$.origin.price", "number"),
+    "note": ("$.note", "text"),
+}
+
 
 def stream_cluster_reports(
     spark: SparkSession, tables: str, out: str | None = None, complete: bool = True
@@ -59,6 +85,49 @@ def archive_trades(spark: SparkSession, tables: str, out: str | None = None) ->
     return job.run(message_stream(spark, tables, TRADES_TOPIC)).trades().drop("arrival_time")
 
 
+def _whole_messages(
+    spark: SparkSession, tables: str, out: str | None, max_bytes: int | None = None
+) -> DataFrame:
+    job = WholeMessageArchive(spark, out or new_folder(spark, "archive"))
+    return job.run(message_stream(spark, tables, TRADES_TOPIC, max_bytes)).objects()
+
+
+def archive_evolving_fields(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    fields: Mapping[str, Sequence[str]] = EVOLVED_FIELDS,
+    max_bytes: int | None = None,
+) -> DataFrame:
+    """Archive trades with every field sent, and read chosen ``fields`` of old and new rows alike.
+
+    Also returns how many fields are ``filled``, and which of those are not wire fields. A backlog
+    is taken in micro-batches of ``max_bytes`` of log files.
+    """
+    objects = _whole_messages(spark, tables, out, max_bytes)
+    return compute_once(objects, names=F.map_keys(filled_members())).select(
+        "message_id",
+        F.size("names").alias("filled"),
+        F.sort_array(F.array_except("names", F.lit(list(WIRE_FIELDS)))).alias("new_fields"),
+        *read_fields(fields),
+    )
+
+
+def track_field_changes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """When each field was first and last sent in each JSON kind, to spot senders that change."""
+    return field_timeline(_whole_messages(spark, tables, out))
+
+
+def live_batch_counts(
+    spark: SparkSession, tables: str, out: str | None = None, complete: bool = True
+) -> DataFrame:
+    """The messages received, dropped and accepted per batch, as a report job counts in passing."""
+    out = out or new_folder(spark, "reports")
+    job = MomentReports(spark, out, sink=FolderSink(spark, f"{out}/topics"))
+    job.run(message_stream(spark, tables, TRADES_TOPIC), Schedule(final=complete))
+    return job.intake.counts()
+
+
 def route_by_topic(
     spark: SparkSession, tables: str, out: str | None = None, topics: str | None = None
 ) -> DataFrame:
@@ -121,6 +190,20 @@ def sliding_token_counts(spark: SparkSession, tables: str, out: str | None = Non
     return job.run(message_stream(spark, tables, DELIMITED_TOPIC)).sliding()
 
 
+def close_token_windows(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    length: int = Windows.length,
+    slide: int = Windows.slide,
+    lateness: int = Windows.lateness,
+) -> DataFrame:
+    """Publish each sliding minute of trade time's token counts once; returns the late ones too."""
+    windows = Windows(length, slide, lateness)
+    job = TokenWindows(spark, out or new_folder(spark, "windows"), windows=windows)
+    return job.run(message_stream(spark, tables, DELIMITED_TOPIC)).with_late()
+
+
 def running_topic_counts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Running totals of non-empty messages, per topic and overall, for monitoring traffic."""
     job = TopicCounts(spark, out or new_folder(spark, "counts"))

@@ -11,13 +11,15 @@ from tradeloom.plans.common_sql import (
     USABLE_SYMBOLS,
     batch_end,
     field,
+    field_type,
     integer_field,
     number,
     number_field,
     text_field,
     utc,
 )
-from tradeloom.schemas import MAXIMA, WEIGHTS
+from tradeloom.plans.messages_sql import BATCH_COUNTS
+from tradeloom.schemas import MAXIMA, WEIGHTS, WIRE_FIELDS
 
 _TEXTS = "party counterparty ccp exchange symbol currency side type category".split()
 _MATCHED = "trade_time exchange symbol side party counterparty".split()
@@ -142,3 +144,53 @@ FROM (
     FROM {TRADE_OBJECTS}
 ) WHERE COLUMNS(*) IS NOT NULL GROUP BY trade_date, exchange, symbol
 """
+
+LIVE_BATCH_COUNTS = BATCH_COUNTS
+
+_MEMBERS = f"""(
+    SELECT message_id, arrival_time, e.key AS field,
+           if(e.type = 'UBIGINT' AND try_cast(e.value AS BIGINT) IS NULL, 'DOUBLE', e.type) AS kind
+    FROM {TRADE_OBJECTS}, json_each(doc) e WHERE e.type <> 'NULL'
+)"""
+
+ARCHIVE_EVOLVING_FIELDS = f"""
+SELECT message_id, len(coalesce(names, [])) AS filled,
+       [n FOR n IN coalesce(names, []) IF n NOT IN {tuple(WIRE_FIELDS)}] AS new_fields,
+       {number_field("volume")} AS volume_number, {text_field("volume")} AS volume_text,
+       {number_field("desk")} AS desk_number, {text_field("desk")} AS desk_text,
+       CASE WHEN {field_type("amended")} = 'BOOLEAN'
+            THEN {field("amended")} = 'true' END AS amended,
+       CASE WHEN {field_type("tags")} = 'ARRAY' AND {field_type("tags[*]")} <@ ['VARCHAR']
+            THEN {field("tags[*]")} END AS tags,
+       {number_field("origin.price")} AS origin_price, {text_field("note")} AS note
+FROM {TRADE_OBJECTS} LEFT JOIN (
+    SELECT message_id, list(field ORDER BY field) AS names FROM {_MEMBERS} GROUP BY message_id
+) USING (message_id)
+"""
+
+TRACK_FIELD_CHANGES = f"""
+SELECT field, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'struct'
+                        WHEN 'UBIGINT' THEN 'bigint' ELSE lower(kind) END AS kind,
+       count(*) AS messages, {utc("min(arrival_time)")} AS first_seen,
+       {utc("max(arrival_time)")} AS last_seen
+FROM {_MEMBERS} GROUP BY 1, 2
+"""
+
+CLOSE_TOKEN_WINDOWS = rf"""
+WITH feed AS (
+    SELECT value, {utc("arrival_time")} AS arrival, trim(split_part(value, ',', 2), ' ') AS sent
+    FROM messages WHERE topic = 'flat_trades'
+), placed AS (
+    SELECT value, arrival, time_bucket(INTERVAL 10 SECOND, try_cast(sent AS TIMESTAMP))
+           - to_seconds(unnest(range(0, 60, 10))) AS window_start
+    FROM feed
+    WHERE regexp_full_match(sent, '\d\d\d\d-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d\d\dZ')
+), closed AS (
+    SELECT window_start, arrival >= window_start + INTERVAL 120 SECOND AS late,
+           unnest(string_split(rtrim(value, ','), ',')) AS token
+    FROM placed WHERE window_start + INTERVAL 120 SECOND <= (SELECT max(arrival) FROM feed)
+)
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, token,
+       count(*) FILTER (NOT late) AS occurrences, count(*) FILTER (late) AS late_occurrences
+FROM closed GROUP BY window_start, token
+"""

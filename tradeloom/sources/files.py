@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 
 from tradeloom.schemas import BANK_FIELDS, BANK_SCHEMA, CSV_HEADERS, SYMBOL_FIELDS, SYMBOL_SCHEMA
 from tradeloom.sources import folders
+from tradeloom.sources.admission import file_limits
 from tradeloom.workspace import materialize
 
 # Standard quoting, with a quote inside a field doubled, and no trimming.
@@ -64,9 +65,10 @@ def read_reference_csv(spark: SparkSession, delivery: str) -> DataFrame:
     return reduce(DataFrame.unionByName, datasets)
 
 
-def read_vector_stream(spark: SparkSession, folder: str) -> DataFrame:
+def read_vector_stream(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """Stream the lines of the text files that appear in a folder, shaped like ``vector_lines``."""
-    return spark.readStream.text(folder, recursiveFileLookup=True).select(
+    reader = spark.readStream.options(**file_limits(spark, max_bytes=max_bytes))
+    return reader.text(folder, recursiveFileLookup=True).select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrival_time"),
@@ -74,6 +76,14 @@ def read_vector_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def through_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new, fully quoted header CSV and read it back. Only empty text changes, to null."""
+    # With the line end fixed, carriage returns inside a value are left as they are.
+    dialect = CSV_DIALECT | {"header": "true", "lineSep": "\n"}
+    rows.write.options(**dialect).csv(path, quoteAll=True)
+    return rows.sparkSession.read.options(**dialect).csv(path, rows.schema, multiLine=True)
+
+
 def append_symbols(symbols: DataFrame, path: str) -> None:
     """Add symbols to a headerless CSV of the twelve symbol fields."""
     symbols.select(*SYMBOL_FIELDS).write.options(**CSV_DIALECT).csv(path, "append")

@@ -1,5 +1,6 @@
 """Paths and small files, on any file system that Spark can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,12 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, target: str) -> bool:
+    """Give a file or folder another name; returns whether that worked."""
+    file_system, location = locate(spark, path)
+    return file_system.rename(location, locate(spark, target)[1])
+
+
 def _unchecked(spark: SparkSession, path: str):
     """``locate`` without the side files of checksums, which a torn write would contradict."""
     file_system, location = locate(spark, path)
@@ -73,6 +80,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         file.write(bytearray(text.encode()))
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Let a small file appear whole, as a stream may be watching, unless it is there already."""
+    if not exists(spark, path):
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        write_text(spark, draft, text)
+        if not rename(spark, draft, path):
+            raise OSError(f"could not publish {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file without a Spark job."""
     file_system, location = _unchecked(spark, path)

@@ -13,14 +13,13 @@ from pyspark.sql.types import StructType
 
 from tradeloom.schemas import CONSOLIDATED_SCHEMA, TABLE_SCHEMAS, WRITTEN_AS, ddl
 from tradeloom.sources import folders
+from tradeloom.sources.admission import file_limits
 from tradeloom.sources.compaction import CompactedTable
 
 # A table in this size range may be a single row group, yet is worth more than one core.
 SPREAD_FROM_BYTES = 1 << 20
 SPREAD_UP_TO_BYTES = 128 << 20
 
-FILES_PER_TRIGGER = 10_000
-
 
 class Tables(str):
     """A folder of tables, some of which lie ``elsewhere``. Every plan takes it for a folder."""
@@ -94,16 +93,21 @@ def read_table(spark: SparkSession, tables: str, name: str, *, spread: bool = Fa
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_trigger: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Stream a Parquet file, or the present and future files of a folder, each once.
 
-    Fails if the files that are there already lack a column of ``schema``.
+    A micro-batch is limited in files or, by default, in bytes (see ``admission``). Fails if the
+    files that are there already lack a column of ``schema``.
     """
     names = StructType.fromDDL(schema).names
     _require(path, _as_stored(spark, path, schema).columns, names)
-    reader = spark.readStream.schema(schema)
-    reader = reader.option("maxFilesPerTrigger", files_per_trigger or FILES_PER_TRIGGER)
+    limits = file_limits(spark, files_per_trigger, max_bytes)
+    reader = spark.readStream.schema(schema).options(**limits)
     if folders.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         parent, slash, name = path.rpartition("/")

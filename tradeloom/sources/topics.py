@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.schemas import TABLE_SCHEMAS
 from tradeloom.sources import folders
+from tradeloom.sources.admission import kafka_limits
 from tradeloom.sources.tables import read_parquet, spread_if_unsplittable, stream_parquet
 from tradeloom.sources.versions import VersionedTable
 
@@ -68,18 +69,21 @@ def read_topics(spark: SparkSession, log: str, topics: str | None = None) -> Dat
 
 
 def read_topic_stream(
-    spark: SparkSession, source: str, topics: str | None = None, per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    topics: str | None = None,
+    per_trigger: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Stream ``topics`` from the earliest offset, or from a job's saved progress.
 
-    ``per_trigger`` limits a micro-batch to that many Kafka messages or log files.
+    A micro-batch takes ``per_trigger`` Kafka messages or log files, or else ``max_bytes``, which by
+    default suits the number of cores.
     """
     if source.startswith(KAFKA_SCHEME):
-        reader = spark.readStream.format("kafka").options(**kafka_options(source, topics))
-        if per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", per_trigger)
-        return from_kafka_records(reader.load())
-    messages = stream_parquet(spark, source, TABLE_SCHEMAS["messages"], per_trigger)
+        options = kafka_options(source, topics) | kafka_limits(spark, per_trigger, max_bytes)
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+    messages = stream_parquet(spark, source, TABLE_SCHEMAS["messages"], per_trigger, max_bytes)
     return spread_if_unsplittable(_subscribed(messages, topics), source)
 
 

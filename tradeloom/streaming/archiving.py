@@ -1,18 +1,23 @@
 """Jobs that keep the archive of typed trades, and the messages that it could not take."""
 
 from abc import abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tradeloom.functions.json_values import LAST_NAME_COUNTS
 from tradeloom.functions.numbers import to_number
+from tradeloom.functions.timestamps import utc_date
 from tradeloom.operators.messages import (
     REJECT_SCHEMA,
     drop_empty_messages,
     repair_weights,
     triage_messages,
 )
+from tradeloom.operators.open_fields import whole_objects
 from tradeloom.schemas import ARCHIVE_FIELDS, CONSOLIDATED_SCHEMA, WEIGHTS, ddl
 from tradeloom.sources import folders
 from tradeloom.sources.compaction import CompactedTable
@@ -27,27 +32,32 @@ REPLAYED = -1
 class _Archiving(StreamJob):
     """Parses each non-empty message once, and stores it either as a trade or as a reject."""
 
+    columns: ClassVar[Mapping[str, str]] = TRADE_COLUMNS
+
     def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
         """One query for both outputs, each of which a retried micro-batch leaves as it was."""
         folders.create(self.spark, self.archive)
-        triaged = triage_messages(drop_empty_messages(stream))
+        triaged = self._triage(drop_empty_messages(stream))
         return {"archive": triaged.writeStream.foreachBatch(self._file)}
 
     @property
     def archive(self) -> str:
-        """Where the trades lie. Plans can read this path as the table ``trade_legs``."""
+        """Where the trades lie. Plans can read typed ones as the table ``trade_legs``."""
         return self._path("archive")
 
     def rejects(self) -> DataFrame:
         """Every message that was rejected, with its reason."""
         return self._table("rejects", REJECT_SCHEMA).read_all()
 
+    def _triage(self, messages: DataFrame) -> DataFrame:
+        return triage_messages(messages)
+
     def _file(self, triaged: DataFrame, number: int) -> None:
         is_rejected = F.col("reason").isNotNull()
         with cached(triaged) as messages:
             rejects = messages.where(is_rejected).select(*REJECT_COLUMNS)
             self._table("rejects").write(rejects, number)
-            self._add(messages.where(~is_rejected).select(*TRADE_COLUMNS), number)
+            self._add(messages.where(~is_rejected).select(*self.columns), number)
 
     @abstractmethod
     def _add(self, trades: DataFrame, number: int) -> None:
@@ -85,6 +95,31 @@ class TradeArchive(_Archiving):
         return outcomes
 
 
+class WholeMessageArchive(_Archiving):
+    """Every JSON object with all its fields, partitioned by ``arrival_date`` and micro-batch.
+
+    The fields are one variant, so a new one or a changed type needs no restart or rewrite.
+    Readers type what they need with ``read_fields``. Of a repeated name, the last value is kept.
+    """
+
+    columns = {"message_id": "bigint", "arrival_time": "timestamp", "fields": "variant"}
+    settings = LAST_NAME_COUNTS
+
+    def _triage(self, messages: DataFrame) -> DataFrame:
+        return whole_objects(messages.select("message_id", "topic", "arrival_time", "value"))
+
+    def _add(self, trades: DataFrame, number: int) -> None:
+        # A task reads a short stretch of the log, so it writes to few dates without a shuffle.
+        folder = {"arrival_date": utc_date(F.col("arrival_time")), "delivery": F.lit(number)}
+        writer = trades.withColumns(folder).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.archive, "overwrite", list(folder))
+
+    def objects(self) -> DataFrame:
+        """The archived objects. A filter on ``arrival_date`` skips the other dates' files."""
+        schema = ddl(self.columns | {"arrival_date": "date", "delivery": "bigint"})
+        return self._appended("archive", schema).drop("delivery")
+
+
 class ConsolidatedArchive(_Archiving):
     """An old archive and the stream in one table, told apart by ``origin`` and ``source_id``."""
 

@@ -9,10 +9,8 @@ A watermarked window would close batches too, but it would drop that row, and it
 over a batch's rows by gathering them in one group.
 """
 
-import json
 import time
 from abc import abstractmethod
-from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import groupby
@@ -22,16 +20,14 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradeloom.functions.timestamps import BATCH_SECONDS
+from tradeloom.functions.timestamps import AFTER_ALL_BATCHES, BATCH_SECONDS, BEFORE_ALL_BATCHES
 from tradeloom.sources import folders
+from tradeloom.sources.bookmarks import Bookmark
 from tradeloom.sources.stretches import StretchTable
-from tradeloom.streaming.job import Schedule, StreamJob
+from tradeloom.streaming.job import Schedule, StreamJob, consume
 
-BEFORE_ALL_BATCHES = -(2**62)
 MAX_PENDING_BATCHES = 100_000
 MAX_BATCHES_PER_RUN = 10_000
-# A run this small is planned as one partition, which spares it every shuffle.
-ONE_TASK_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
@@ -39,12 +35,13 @@ class Position:
     """How far a job has come. Batches are named by their end in epoch milliseconds.
 
     ``pending`` maps each batch that awaits processing to the first micro-batch with rows of it.
-    ``step`` counts the saved positions, and ``runs`` the finished runs of batches.
+    ``runs`` counts the finished runs of batches, and ``followed`` the revisions of another job's
+    table that they take into account.
     """
 
-    step: int = -1
     micro_batch: int = -1
     runs: int = 0
+    followed: int = 0
     schema: str = ""
     last_closed: int = BEFORE_ALL_BATCHES
     last_processed: int = BEFORE_ALL_BATCHES
@@ -92,8 +89,10 @@ class BatchedJob(StreamJob):
                 position = self._saved_position()
                 if number > position.micro_batch:
                     position = self._store(arrived, number, position)
+                else:
+                    consume(arrived)
                 if schedule.every_seconds or len(position.pending) > MAX_PENDING_BATCHES:
-                    self._work_off(self._close(position))
+                    self._advance(position, self._left_behind(position))
 
         return {"batches": self.prepare(stream).writeStream.foreachBatch(handle)}
 
@@ -102,31 +101,27 @@ class BatchedJob(StreamJob):
         with self._turn:
             position, until = self._saved_position(), BEFORE_ALL_BATCHES
             if schedule.final:
-                until = max(position.pending, default=until)
+                until = AFTER_ALL_BATCHES
             elif schedule.by_clock or schedule.every_seconds:
                 patience = (schedule.every_seconds or 0) + self.grace_batches * self.batch_seconds
                 until = int((time.time() - patience) * 1_000)
-            self._work_off(self._close(position, until))
+            self._advance(position, max(until, self._left_behind(position)))
 
     @cached_property
     def _rows(self) -> StretchTable:
         return StretchTable(self.spark, self._path("rows"), self.batch_seconds)
 
+    @property
+    def _bookmark(self) -> Bookmark:
+        return Bookmark(self.spark, self._path("position"))
+
     def _saved_position(self) -> Position:
-        saved = [Position()]
-        for path in folders.matching(self.spark, self._path("position/*.json")):
-            with suppress(json.JSONDecodeError):
-                position = Position(**json.loads(folders.read_text(self.spark, path)))
-                pending = {int(batch): since for batch, since in position.pending.items()}
-                saved.append(replace(position, pending=pending))
-        return max(saved, key=lambda position: position.step)
+        saved = Position(**self._bookmark.read())
+        return replace(saved, pending={int(batch): since for batch, since in saved.pending.items()})
 
     def _save(self, position: Position, **changes: object) -> Position:
-        """Two files take turns, so a write that breaks off leaves the position before it."""
-        position = replace(position, step=position.step + 1, **changes)
-        path = self._path(f"position/{position.step % 2}.json")
-        folders.write_text(self.spark, path, json.dumps(vars(position)))
-        return position
+        self._bookmark.update(**changes)
+        return replace(position, **changes)
 
     def _store(self, arrived: DataFrame, number: int, position: Position) -> Position:
         batches = self._rows.add(arrived, number)
@@ -137,14 +132,18 @@ class BatchedJob(StreamJob):
         schema = arrived.schema.toNullable().toDDL()
         return self._save(position, micro_batch=number, schema=schema, pending=pending)
 
-    def _close(self, position: Position, until: int = BEFORE_ALL_BATCHES) -> Position:
+    def _left_behind(self, position: Position) -> int:
+        """The last batch that later rows have closed."""
         newest = max([position.last_processed, *position.pending])
-        until = max(until, newest - (self.grace_batches + 1) * self._rows.batch_millis)
+        return newest - (self.grace_batches + 1) * self._rows.batch_millis
+
+    def _advance(self, position: Position, until: int) -> None:
+        """Close and process the batches that end no later than ``until``."""
         closing = [batch for batch in position.pending if position.last_closed < batch <= until]
-        return self._save(position, last_closed=max(closing)) if closing else position
+        self._work_off(self._save(position, last_closed=max(closing)) if closing else position)
 
-    def _next_run(self, position: Position) -> tuple[list[int], list[str], float]:
-        """The earliest closed batches that fit a run, the folders of their rows, and its size."""
+    def _next_run(self, position: Position) -> tuple[list[int], list[str]]:
+        """The earliest closed batches that fit a run, and the folders of their rows."""
         closed = sorted(batch for batch in position.pending if batch <= position.last_closed)
         batches, deliveries, size = [], [], 0.0
         for stretch, group in groupby(closed[:MAX_BATCHES_PER_RUN], self._rows.stretch_of):
@@ -157,15 +156,13 @@ class BatchedJob(StreamJob):
                 batches.append(batch)
                 size += each
                 if size >= self.bytes_per_run:
-                    return batches, deliveries, size
-        return batches, deliveries, size
+                    return batches, deliveries
+        return batches, deliveries
 
     def _work_off(self, position: Position) -> None:
         while (planned := self._next_run(position))[0]:
-            batches, deliveries, size = planned
+            batches, deliveries = planned
             rows = self._rows.read(deliveries, position.schema, batches)
-            if size <= ONE_TASK_BYTES:
-                rows = rows.coalesce(1)
             self.process(rows, Run(position.runs, batches))
             waiting = position.pending.keys() - set(batches)
             position = self._save(

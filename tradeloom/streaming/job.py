@@ -1,9 +1,9 @@
 """What all stream jobs share: a folder, a schedule and checkpointed queries."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,6 +40,9 @@ class StreamJob(ABC):
     spark: SparkSession
     folder: str
 
+    # The Spark settings that the job's results depend on.
+    settings: ClassVar[Mapping[str, str]] = {}
+
     def __post_init__(self) -> None:
         if not self.folder:
             raise ValueError(f"{type(self).__name__} needs a folder for its outputs and progress")
@@ -50,7 +53,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, schedule: Schedule = Schedule()) -> list[StreamingQuery]:
         """Start the job and return at once."""
-        with session_settings(self.spark, unset_defaults(self.spark)):
+        with session_settings(self.spark, unset_defaults(self.spark) | self.settings):
             return [
                 schedule.apply(writer).start(checkpointLocation=self._path(f"progress/{name}"))
                 for name, writer in self.writers(stream, schedule).items()
@@ -78,6 +81,11 @@ class StreamJob(ABC):
         return read_output(self.spark, self._path(name), schema, file_format)
 
 
+def consume(micro_batch: DataFrame) -> None:
+    """Run a micro-batch whose output exists already, for the sake of its state and metrics."""
+    micro_batch.write.format("noop").mode("append").save()
+
+
 def _is_idle(query: StreamingQuery) -> bool:
     status = query.status
     return status["message"].startswith("Waiting") and not status["isDataAvailable"]

@@ -6,22 +6,17 @@ They take a stream with ``arrival_time`` and ``features``, which are null where
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.operators.features import with_vector
 from tradeloom.operators.kmeans import CLUSTERS, MODEL_SCHEMA, fit_kmeans
-from tradeloom.operators.online_kmeans import (
-    VERSION_SCHEMA,
-    ModelVersion,
-    OnlineKMeans,
-    version_history,
-)
-from tradeloom.operators.relational import last_per_key
+from tradeloom.operators.online_kmeans import OnlineKMeans, version_history
 from tradeloom.operators.scoring import nearest_centers, score_by_version
+from tradeloom.sources.model_table import ModelTable, TrainingProgress
 from tradeloom.sources.versions import REVISION
-from tradeloom.streaming.batches import BatchedJob, Run
+from tradeloom.streaming.batches import BatchedJob, Position, Run
 from tradeloom.streaming.job import Schedule, StreamJob
 
 
@@ -45,28 +40,32 @@ class ModelTraining(BatchedJob):
         """Train on these batches."""
         self._train(closed, run)
 
+    @property
+    def model(self) -> ModelTable:
+        """The table of versions, which scoring jobs can follow."""
+        return ModelTable(self.spark, self._path("model"))
+
     def history(self) -> DataFrame:
         """One row per version and cluster."""
-        return version_history(self._current_versions())
-
-    def _current_versions(self) -> DataFrame:
-        table = self._table("model", VERSION_SCHEMA)
-        return last_per_key(table.read_numbered(table.revisions()), ["in_force_after"], REVISION)
-
-    def _model_before(self, run: Run) -> ModelVersion | None:
-        """The version in force ahead of a run. Unless rows came late, the last run wrote it."""
-        table = self._table("model", VERSION_SCHEMA)
+        return version_history(self.model.versions())
 
-        def search(revisions: range) -> Row | None:
-            earlier = table.read_numbered(revisions).where(F.col("in_force_after") < run.batches[0])
-            return earlier.orderBy(F.desc("in_force_after"), F.desc(REVISION)).first()
+    def _announce(self, revisions: int, passed: int) -> None:
+        start = [list(map(float, center)) for center in self.trainer.centers or ()]
+        whole_batches = passed - passed % self._rows.batch_millis
+        self.model.announce(TrainingProgress(revisions, whole_batches, start or None))
 
-        found = run.revision and (search(range(run.revision)[-1:]) or search(range(run.revision)))
-        return ModelVersion.from_row(found) if found and found.version else None
+    def _advance(self, position: Position, until: int) -> None:
+        """Announce the quiet batches too, or scorers would wait for the next trade."""
+        super()._advance(position, until)
+        reached = self._saved_position()
+        self._announce(reached.runs, max(until, reached.last_closed))
 
     def _train(self, vectors: DataFrame, run: Run) -> DataFrame:
-        versions = self.trainer.train(vectors, self._model_before(run))
-        return self._table("model").write(versions, run.revision)
+        if self.model.progress().revisions <= run.revision:
+            before = self.model.version_before(run.batches[0], run.revision)
+            self.model.table.write(self.trainer.train(vectors, before), run.revision)
+            self._announce(run.revision + 1, run.batches[-1])
+        return self.model.table.read(run.revision)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -102,7 +101,7 @@ class TrainAndScore(ModelTraining):
         table = self._table("scores", schema)
         scores = table.read_numbered(table.revisions())
         end = F.timestamp_millis("in_force_after").alias("batch_end")
-        current = self._current_versions().select(end, REVISION)
+        current = self.model.versions().select(end, REVISION)
         kept = scores.join(current, ["batch_end", REVISION], "left_semi")
         return kept.select(*scores.columns).drop(REVISION)
 

@@ -1,6 +1,5 @@
 """Jobs that publish JSON messages: trade legs from executions, and cluster reports from trades."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,7 +13,7 @@ from tradeloom.operators.features import with_vector
 from tradeloom.operators.kmeans import CLUSTERS
 from tradeloom.operators.legs import (
     ReferenceData,
-    execution_problems,
+    blocked_executions,
     look_up_executions,
     wire_legs,
 )
@@ -26,7 +25,7 @@ from tradeloom.operators.reports import (
     report_documents,
     report_labeller,
 )
-from tradeloom.schemas import REPORT_TOPIC, TABLE_SCHEMAS, TRADES_TOPIC
+from tradeloom.schemas import REPORT_TOPIC, TABLE_SCHEMAS, TRADES_TOPIC, WIRE_FIELDS
 from tradeloom.session import session_settings
 from tradeloom.sources.topics import (
     TopicSink,
@@ -35,13 +34,13 @@ from tradeloom.sources.topics import (
     read_topic_stream,
     topic_names,
 )
+from tradeloom.sources.versions import VersionedTable
 from tradeloom.streaming.archiving import TradeArchive
 from tradeloom.streaming.batches import BatchedJob, Run
 from tradeloom.streaming.job import Schedule, StreamJob, run_together
+from tradeloom.streaming.monitoring import IntakeMonitor
 from tradeloom.workspace import cached
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class LegPublishing(StreamJob):
@@ -49,6 +48,9 @@ class LegPublishing(StreamJob):
 
     A message holds the wire fields only; ``execution_id`` and ``leg`` travel as headers. With
     ``at_trade_time``, past executions are replayed as if each had been sent when it was made.
+
+    A stream remembers every id for ever, or only for ``horizon_seconds`` after reading it. Its
+    state then stays level, and a copy that comes later than that may be published again.
     """
 
     reference: ReferenceData
@@ -56,6 +58,7 @@ class LegPublishing(StreamJob):
     sink: TopicSink
     topic: str = TRADES_TOPIC
     at_trade_time: bool = False
+    horizon_seconds: int | None = None
 
     def publish(self, executions: DataFrame, schedule: Schedule = Schedule()) -> None:
         """Publish a table of executions, or a stream of them until its ``schedule`` ends."""
@@ -66,13 +69,25 @@ class LegPublishing(StreamJob):
 
     def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
         """An execution that is delivered again, in whichever micro-batch, is published once."""
-        fresh = drop_copies(stream, ["execution_id"], spread_by=F.spark_partition_id())
+        fresh = drop_copies(stream, ["execution_id"], F.spark_partition_id(), self.horizon_seconds)
         return {"legs": fresh.writeStream.foreachBatch(self._deliver)}
 
     def set_aside(self) -> DataFrame:
         """The executions that gave no legs, with the reasons."""
-        schema = f"{TABLE_SCHEMAS['executions']}, reasons array<string>"
-        return self._table("set_aside", schema).read_all()
+        return self._set_aside.read_all()
+
+    @property
+    def _set_aside(self) -> VersionedTable:
+        return self._table("set_aside", f"{TABLE_SCHEMAS['executions']}, reasons array<string>")
+
+    def _delivery(self, number: int | None) -> int | None:
+        """The number under which the sink gets a micro-batch."""
+        return number
+
+    def _send(self, legs: DataFrame, delivery: int | None) -> None:
+        arrival = F.col("trade_time").cast("timestamp") if self.at_trade_time else None
+        headers = [name for name in legs.columns if name not in WIRE_FIELDS]
+        publish_json(legs, self.sink, self.topic, delivery, headers, arrival)
 
     def _deliver(self, executions: DataFrame, number: int | None = None) -> None:
         # A stateful stream turns adaptive execution off, but the lookups need it to split hot keys.
@@ -80,11 +95,8 @@ class LegPublishing(StreamJob):
             session_settings(executions.sparkSession, {"spark.sql.adaptive.enabled": "true"}),
             cached(look_up_executions(executions, self.reference)) as looked_up,
         ):
-            legs = wire_legs(looked_up, self.maxima)
-            arrival = F.col("trade_time").cast("timestamp") if self.at_trade_time else None
-            publish_json(legs, self.sink, self.topic, number, ["execution_id", "leg"], arrival)
-            blocked = execution_problems(looked_up).where("blocked")
-            self._table("set_aside").write(blocked.select(*executions.columns, "reasons"), number)
+            self._send(wire_legs(looked_up, self.maxima), self._delivery(number))
+            self._set_aside.write(blocked_executions(looked_up, executions.columns), number)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -97,16 +109,29 @@ class MomentReports(BatchedJob):
     sink: TopicSink
     topic: str = REPORT_TOPIC
 
+    @cached_property
+    def intake(self) -> IntakeMonitor:
+        """The counts of the messages that the job has read."""
+        return IntakeMonitor(self.spark, self._path("intake"), self.batch_seconds)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each message's vector; null for a bad message, which therefore stops nothing."""
-        return with_features(stream).select("message_id", "arrival_time", "features")
+        counted = self.intake.observe(with_features(stream))
+        return counted.select("message_id", "arrival_time", "features")
+
+    def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
+        """The one query, with the monitor listening."""
+        writers = super().writers(stream, schedule)
+        return {name: self.intake.attach(writer) for name, writer in writers.items()}
+
+    def caught_up(self, schedule: Schedule) -> None:
+        """A job that stops also waits for its last counts."""
+        super().caught_up(schedule)
+        if not schedule.every_seconds:
+            self.intake.wait()
 
     def process(self, closed: DataFrame, run: Run) -> None:
-        """Log the intake of these batches and publish their reports."""
-        if logger.isEnabledFor(logging.INFO):
-            intake = closed.groupBy("batch").agg(F.count("*"), F.count("features"))
-            for row in sorted(intake.collect()):
-                logger.info("batch ending %d ms: %d messages received, %d vectors accepted", *row)
+        """Publish the reports of these batches."""
         reports = self._reports(with_vector(closed))
         publish_json(report_documents(reports), self.sink, self.topic, run.revision)
 
@@ -140,6 +165,7 @@ def run_trade_stream(
     archive: str | None = None,
     schedule: Schedule = Schedule(),
     per_trigger: int | None = None,
+    max_bytes: int | None = None,
     batch_seconds: int = BATCH_SECONDS,
     grace_batches: int = 0,
 ) -> None:
@@ -158,4 +184,4 @@ def run_trade_stream(
     ]
     if archive:
         jobs.append(TradeArchive(spark, archive))
-    run_together(jobs, read_topic_stream(spark, source, topics, per_trigger), schedule)
+    run_together(jobs, read_topic_stream(spark, source, topics, per_trigger, max_bytes), schedule)
