@@ -19,6 +19,8 @@ from tradeloom.workspace import materialize
 # Standard quoting, with a quote inside a field doubled, and no trimming.
 CSV_DIALECT = {
     "escape": '"',
+    # Left unset, this is NUL, which the reader would then drop from a field that has a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
