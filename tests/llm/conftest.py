@@ -3,7 +3,8 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import ODD_TEXTS, SCHEMAS, arrow_rows, prose
+from tests.llm.support import ODD_TEXTS, SCHEMAS, arrow_rows, largest_task_share, prose
+from tradeloom.llm import staging, url_filter
 
 ODD_URLS = [
     None,
@@ -19,11 +20,37 @@ ODD_URLS = [
 ]
 
 
+@pytest.fixture
+def shuffling(spark):
+    """A session in which Spark neither broadcasts nor splits a partition by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+@pytest.fixture
+def salted_shares(monkeypatch) -> dict[str, float]:
+    """Rules out broadcasts, and notes per key the largest task's share of any sizeable join."""
+    salted_join, shares = staging.salted_join, {}
+
+    def watched(rows, table, key, *rest, **options):
+        joined = salted_join(rows, table, key, *rest, **options)
+        if joined.count() > 8 * staging.SLICE_ROWS:
+            shares[key] = max(shares.get(key, 0), largest_task_share(joined))
+        return joined
+
+    monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
+    for module in (staging, url_filter):
+        monkeypatch.setattr(module, "salted_join", watched)
+    return shares
+
+
 @pytest.fixture(scope="session")
 def corpus_tables(spark, data_dir, tmp_path_factory) -> str:
     """The smallest sample of the corpus tables, with awkward rows added."""
     folder, first = tmp_path_factory.mktemp("corpus"), 10**12
-    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(0), 8_000)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(0), 20_000)]
     added = {
         "documents": [(first + i, text) for i, text in enumerate(texts)],
         "labels": [(first, 1, 1), (first + 3, None, None), (-5, 0, 1)],

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -37,7 +38,8 @@ ODD_TEXTS = [
 # Names that the operators use for their own working columns.
 CLASHING = (
     "count hash score label size path row epoch n_tokens features tokens token weight window "
-    "fingerprint seed ticket host verdict kept found set_id digest origin shard draw"
+    "fingerprint seed ticket host verdict kept found set_id digest origin shard draw first width "
+    "checksum salt shingles example"
 ).split()
 
 
@@ -74,9 +76,17 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 def plain_tokenizer(name: str = "byte_bpe_50k.json") -> Tokenizer:
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    loads = Counter(rows.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    return max(loads.values()) / loads.total()
+
+
+def shared_tables(spark) -> set[str]:
+    """The names of what lies in the shared folder."""
+    return {path.name for path in Path(spark.conf.get("spark.checkpoint.dir")).iterdir()}
 
 
 def assert_matches_sql(result: DataFrame, tables, sql: str) -> None:

@@ -57,3 +57,10 @@ def test_few_landmarks_tell_unseen_texts_apart_despite_a_hot_language(spark):
     rows = records(identify_languages(corpus(spark, [text for text, _ in unseen]), model))
     assert [row["lang_pred"] for row in rows] == [name for _, name in unseen]
     assert all((0 < row["score"] <= 1) == (row["lang_pred"] != "und") for row in rows)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    model = fit_language_model(corpus(spark, examples(6, 2, 5)[::-1]))
+    undecided = model.weights._replace(values=np.ones_like(model.weights.values))
+    (row,) = records(identify_languages(corpus(spark, ["дако"]), model._replace(weights=undecided)))
+    assert (row["lang_pred"], row["score"]) == ("aa", 0.333333)

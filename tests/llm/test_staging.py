@@ -9,21 +9,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import corpus, prose
+from tests.llm.support import corpus, largest_task_share, prose
 from tests.support import assert_same_rows, records
-from tradeloom.llm import mixing, quality_rules, staging
+from tradeloom.llm import bloom, mixing, quality_rules, staging
 from tradeloom.llm.components import connected_components
 
 
-@pytest.fixture
-def shuffling(spark):
-    """A session in which Spark neither broadcasts nor splits a partition by itself."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
-
-
 def test_a_sample_is_bounded_and_ignores_repeats_and_partitioning(spark):
     rows = spark.range(5_000).selectExpr("id", "id < 7 AS rare")
     drawn = staging.bounded_sample(rows, "rare", "id", 100)
@@ -57,8 +48,7 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(shuffling, how):
     sites = shuffling.range(50).selectExpr("id AS site", "-id AS value")
     joined = staging.salted_join(rows, sites, "site", how)
     assert Counter(joined.collect()) == Counter(rows.join(sites, "site", how).collect())
-    loads = Counter(joined.select(F.spark_partition_id()).collect())
-    assert max(loads.values()) < loads.total() / 4
+    assert largest_task_share(joined) < 1 / 4
     assert staging.salted_join(rows.limit(0), sites, "site", how).isEmpty()
 
 
@@ -87,23 +77,21 @@ def test_groups_too_many_to_broadcast_give_the_same_rows(spark, shuffling, monke
     assert re.search(r"SortMergeJoin .*salt", plan)
 
 
-def test_the_edges_of_a_hub_are_shared_among_tasks(shuffling, monkeypatch):
-    salted_join, largest_shares = staging.salted_join, []
-
-    def watched(*arguments):
-        joined = salted_join(*arguments)
-        loads = Counter(joined.select(F.spark_partition_id()).collect())
-        largest_shares.append(max(loads.values()) / loads.total())
-        return joined
-
-    monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(staging, "salted_join", watched)
+def test_the_edges_of_a_hub_are_shared_among_tasks(shuffling, salted_shares):
     spokes = shuffling.range(20_000).where("id != 10000")
     edges = spokes.selectExpr("least(id, 10000) AS left_id", "greatest(id, 10000) AS right_id")
     with staging.scratch(edges, "probe") as store:
         stars = connected_components(store(edges), store).collect()
     assert sorted(stars) == [(0, node) for node in range(1, 20_000)]
-    assert largest_shares and max(largest_shares) < 1 / 4
+    assert salted_shares["node"] < 1 / 4
+
+
+@pytest.mark.parametrize(("max_bytes", "most_strangers"), [(1 << 20, 0.01), (8 << 10, 0.4)])
+def test_a_bloom_filter_passes_every_member_and_few_others(spark, max_bytes, most_strangers):
+    members = spark.range(20_000)
+    passed = bloom.possible_matches(spark.range(120_000), members, "id", max_bytes)
+    counts = dict(passed.groupBy(F.col("id") < 20_000).count().collect())
+    assert counts[True] == 20_000 and counts[False] < most_strangers * 100_000
 
 
 def test_only_a_finished_attempt_is_reused(spark, tmp_path):

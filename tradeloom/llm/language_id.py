@@ -84,7 +84,7 @@ def fit_language_model(
     labelled = rows.dropna().where(F.col("text").rlike(LETTER))
     with scratch(documents, "language-examples") as store:
         ids = store(labelled.select("doc_id", "lang"))
-        drawn = store(bounded_sample(ids, "lang", "doc_id", max_per_language))
+        drawn = store(bounded_sample(ids, "lang", "doc_id", max_per_language, store=store))
         languages = sorted(row.lang for row in drawn.where("draw = 1").collect())
         if not languages:
             return LanguageModel([], longest, None)

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.batching import map_batches, map_texts
 from tradeloom.llm.kernels import word_grams
-from tradeloom.llm.staging import matching_rows, numbered, scratch, text_digest
+from tradeloom.llm.staging import lasting, matching_rows, numbered, scratch, text_digest
 from tradeloom.llm.text import id_draws, text_or_empty
-from tradeloom.workspace import materialize
 
 SCALE = 1_000
 # The gains are collected and sent to every task, so their number is limited.
@@ -96,7 +95,7 @@ def draw_by_importance(
         order = [eligible.desc(), F.desc("score"), F.asc_nulls_last("doc_id"), F.col("digest")]
         ranked = numbered(scores, order, "rank", store)
         drawn = F.when(F.col("rank") <= n_drawn, F.col("rank"))
-        return materialize(ranked.withColumn("rank", drawn), "importance-draws")
+        return lasting(ranked.withColumn("rank", drawn), "importance-draws")
 
 
 def resample(documents: DataFrame, target: DataFrame, **drawing: int) -> DataFrame:

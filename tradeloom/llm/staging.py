@@ -3,11 +3,13 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeloom.llm.bloom import possible_matches
 from tradeloom.llm.text import text_or_empty
 from tradeloom.sources.folders import locate, matching
 from tradeloom.workspace import materialize, new_folder
@@ -20,10 +22,23 @@ SALTED_PARTS = 10_000
 
 Store = Callable[[DataFrame], DataFrame]
 
+_result_store: ContextVar[Store | None] = ContextVar("result_store", default=None)
 
-def lasting(frame: DataFrame) -> DataFrame:
+
+def lasting(frame: DataFrame, purpose: str = "table") -> DataFrame:
     """A ``Store`` for tables that a result goes on reading, and which therefore stay."""
-    return materialize(frame, "table")
+    store = _result_store.get()
+    return store(frame) if store else materialize(frame, purpose)
+
+
+@contextmanager
+def results_in(store: Store) -> Iterator[None]:
+    """Inside the block, operators put their results in ``store``, so that they go with it."""
+    token = _result_store.set(store)
+    try:
+        yield
+    finally:
+        _result_store.reset(token)
 
 
 @contextmanager
@@ -61,10 +76,14 @@ def _is_small(stored: DataFrame, payload: Column | None) -> bool:
     return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def _row_bytes() -> Column:
+    return F.octet_length(F.to_json(F.struct("*")))
+
+
 def broadcast_if_small(stored: DataFrame, payload: Column | None = None) -> DataFrame:
     """Measure a stored table, whose rows hold ``payload`` bytes beyond a few numbers.
 
-    If it is too large to broadcast, the join shuffles and adaptive execution splits hot keys.
+    If it is too large to broadcast, the join shuffles; for keys that may be hot, see ``look_up``.
     """
     return F.broadcast(stored) if _is_small(stored, payload) else stored
 
@@ -78,10 +97,12 @@ def salted_join(
     which bounds both the broadcast list of them and the copies made of their rows of ``table``.
     The column ``key`` of ``rows`` is read twice.
     """
-    counts = materialize(rows.groupBy(F.xxhash64(key).alias("key_hash")).count(), "key-counts")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    needed = F.ceil(F.col("count") / max(total / SALTED_PARTS, SLICE_ROWS)).alias("n_salts")
-    hot = F.broadcast(counts.select("key_hash", needed).where(F.col("n_salts") > 1))
+    with scratch(rows, "key-counts") as store:
+        counts = store(rows.groupBy(F.xxhash64(key).alias("key_hash")).count())
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        needed = F.ceil(F.col("count") / max(total / SALTED_PARTS, SLICE_ROWS)).alias("n_salts")
+        listed = counts.select("key_hash", needed).where(F.col("n_salts") > 1).toArrow()
+    hot = F.broadcast(rows.sparkSession.createDataFrame(listed))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("key_hash", F.xxhash64(key)).join(hot, "key_hash", "left")
@@ -97,14 +118,21 @@ def look_up(
     rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", spread_by: str = "doc_id"
 ) -> DataFrame:
     """Join rows to their group's row: by broadcast if ``stored`` is small, or else salted."""
-    if _is_small(stored, F.octet_length(F.to_json(F.struct("*")))):
+    if _is_small(stored, _row_bytes()):
         return rows.join(F.broadcast(stored), key, how)
     return salted_join(rows, stored, key, how, spread_by)
 
 
+def sieved_join(rows: DataFrame, stored: DataFrame, key: str, store: Store) -> DataFrame:
+    """``look_up`` for rows of which few match: only those that pass a Bloom filter are shuffled."""
+    if _is_small(stored, _row_bytes()):
+        return rows.join(F.broadcast(stored), key)
+    return salted_join(store(possible_matches(rows, stored, key)), stored, key)
+
+
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` is null or not in ``unwanted``."""
-    ids = materialize(unwanted.select("doc_id").distinct(), "unwanted-ids")
+    ids = lasting(unwanted.select("doc_id").distinct(), "unwanted-ids")
     return documents.join(broadcast_if_small(ids), documents.doc_id == ids.doc_id, "left_anti")
 
 
@@ -115,7 +143,7 @@ def text_digest() -> Column:
 
 def matching_rows(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """A semi or anti join of documents with a list of ``doc_id`` and ``text_digest``."""
-    keys = materialize(listed.select("doc_id", "digest").distinct(), "listed-rows")
+    keys = lasting(listed.select("doc_id", "digest").distinct(), "listed-rows")
     same = documents.doc_id.eqNullSafe(keys.doc_id) & (text_digest() == keys.digest)
     return documents.join(broadcast_if_small(keys), same, how)
 

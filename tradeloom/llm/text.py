@@ -52,3 +52,8 @@ def exact_share(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError(f"a similarity must be above 0 and at most 1, not {threshold}")
     return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    """Whether a count is at least ``share`` of another."""
+    return part * share.denominator >= whole * share.numerator
