@@ -34,7 +34,7 @@ def slow_shares(offsets, sections, rule) -> list[float]:
 def test_rules_match_brute_force(spark, rule, name):
     chance, rows = random.Random(2), []
     long_words = "internationalization responsibilities " * 3
-    for doc_id, text in enumerate([*ODD_TEXTS, prose(chance, 3_000), *[long_words] * 20]):
+    for doc_id, text in enumerate([*ODD_TEXTS, prose(chance, 20_000), *[long_words] * 20]):
         cuts = sorted(chance.randint(0, len(text or "")) for _ in range(chance.randint(0, 30)))
         parts = [("part", *ends) for ends in zip(cuts, cuts[1:]) if chance.random() < 0.8]
         rows.append((doc_id, text, parts))

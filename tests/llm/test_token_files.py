@@ -9,32 +9,36 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, corpus, plain_tokenizer, prose, tokenizer_file
-from tests.support import assert_same_rows, records
-from tradeloom.llm import plans, token_files
+from tests.support import assert_same_rows, failing_write, records
+from tradeloom.llm import plans, token_counts, token_files
 from tradeloom.llm.kernels import encoding
 
 AWKWARD = "ab Z'sll .1\n\t \u0085é  　 \x1c\x00\U0001f600"
+SPECIAL = "<|endoftext|>"
+PIECES = st.lists(st.sampled_from([*AWKWARD, SPECIAL, SPECIAL[:-1]]), max_size=30)
 
 
 def slow_digest(rows) -> list[tuple]:
+    """Where documents lie in files that have them in the given order."""
     tokenizer, digest, start = plain_tokenizer(), [], 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0])):
+    for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         digest.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
         start += len(ids)
     return digest
 
 
-@pytest.fixture(scope="module")
-def encoders():
+@pytest.fixture(scope="module", params=[False, True])
+def encoders(request):
     definition = Path(tokenizer_file()).read_text("utf-8")
-    return encoding.Encoder(definition), encoding.PieceEncoder(definition)
+    return [kind(definition, request.param) for kind in (encoding.Encoder, encoding.PieceEncoder)]
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(texts=st.lists(st.text(AWKWARD, max_size=30) | st.text(), min_size=1, max_size=5))
+@given(texts=st.lists(PIECES.map("".join) | st.text(), min_size=1, max_size=5))
 def test_remembered_words_encode_like_whole_texts(encoders, texts):
     whole, by_piece = ((*e.ids(pa.array(texts)), *e.spans(pa.array(texts))) for e in encoders)
     assert [part.tolist() for part in by_piece] == [part.tolist() for part in whole]
@@ -55,7 +59,16 @@ def test_round_trip_over_shards_and_blocks(spark, monkeypatch):
     texts = [*ODD_TEXTS, prose(chance, 500_000), *(prose(chance, 30) for _ in range(40))]
     rows = list(zip(chance.sample(range(-(2**40), 2**40), len(texts)), texts))
     rows += [rows[4], rows[4], (None, "nameless")]
-    assert_same_rows(records(plans.export_and_verify(corpus(spark, rows))), slow_digest(rows))
+    by_id = sorted(rows, key=lambda row: (row[0] is not None, row[0]))
+    assert_same_rows(records(plans.export_and_verify(corpus(spark, rows))), slow_digest(by_id))
+
+
+@pytest.mark.parametrize(("as_text", "n_ids"), [(False, 5), (True, 10)])
+def test_a_spelled_special_token_is_one_id_unless_taken_as_text(spark, tmp_path, as_text, n_ids):
+    documents = corpus(spark, [f"a {SPECIAL} b"])
+    written = token_files.write_token_files(documents, str(tmp_path), special_as_text=as_text)
+    counted = token_counts.count_tokens(documents, special_as_text=as_text)
+    assert written.first().n_tokens == counted.first().n_tokens + 1 == n_ids
 
 
 @pytest.mark.parametrize(
@@ -82,3 +95,24 @@ def test_files_of_a_failed_attempt_are_never_read(spark, tmp_path):
     with pytest.raises(FileExistsError):
         token_files.write_token_files(corpus(spark, ["second", "third"]), str(tmp_path))
     assert token_files.read_token_files(spark, str(tmp_path)).count() == 1
+
+
+def test_only_the_same_call_may_be_repeated(spark, tmp_path):
+    documents = corpus(spark, ["first", "second", None]).withColumn("rank", -F.col("doc_id"))
+    with failing_write("_draft"):
+        token_files.write_token_files(documents, str(tmp_path))
+    first, again = (
+        records(token_files.write_token_files(documents.repartition(n), str(tmp_path)))
+        for n in (1, 3)
+    )
+    assert first == again
+    for change in ({"end_id": 1}, {"order": ["rank"]}, {"special_as_text": True}):
+        with pytest.raises(FileExistsError):
+            token_files.write_token_files(documents, str(tmp_path), **change)
+
+
+def test_schemes_are_translated_or_refused_before_any_work(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "full_uri", lambda spark, folder: folder)
+    assert token_files.shard_location(spark, "s3a://made-up/ids") == "s3://made-up/ids"
+    with pytest.raises(ValueError, match="ftp://made-up"):
+        token_files.write_token_files(spark.range(1), "ftp://made-up/ids")

@@ -42,7 +42,11 @@ def map_texts(
     return map_batches(rows, per_text, ", ".join([*columns, schema]))
 
 
-def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
-    """Send a ``tokenizers`` file to the executors; by default, the one in ``TOKENIZER_DIR``."""
+def share_tokenizer(spark: SparkSession, path: str | None, special_as_text: bool) -> Broadcast:
+    """Send a ``tokenizers`` file to the executors; by default, the one in ``TOKENIZER_DIR``.
+
+    With ``special_as_text``, a text cannot produce a special token by spelling it.
+    """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast({"definition": file.read_text("utf-8")})
+    held = {"definition": file.read_text("utf-8"), "special_as_text": special_as_text}
+    return spark.sparkContext.broadcast(held)

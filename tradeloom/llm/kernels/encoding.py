@@ -1,10 +1,13 @@
 """Encoding batches of whole texts with the ``tokenizers`` library."""
 
 import json
+import re
+from collections.abc import Callable
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
@@ -13,6 +16,9 @@ from tradeloom.llm.kernels.texts import BLANK, bounds_of, ranges, utf8
 REMEMBERED_PIECES = 400_000
 PIECES_PER_CALL = 10_000
 
+# Gives one or more values per token of all texts in a row, and then each text's number of tokens.
+Encode = Callable[[pa.Array], tuple[np.ndarray, ...]]
+
 
 def _splits_at_words(definition: dict[str, Any]) -> bool:
     """Whether this is a plain byte-level BPE, whose tokens never cross a ``_piece_cuts`` cut."""
@@ -26,7 +32,6 @@ def _splits_at_words(definition: dict[str, Any]) -> bool:
         and model.get("type") == "BPE"
         and not any(model.get(extra) for extra in extras)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and all(token["special"] for token in definition["added_tokens"])
     )
 
 
@@ -47,13 +52,16 @@ def _piece_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes with any tokenizer. Nothing is added or cut, and special tokens are plain text."""
+    """Encodes with any tokenizer, adding and cutting nothing.
+
+    Where a text spells a special token, it gets that token's id, unless ``special_as_text``.
+    """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
 
     def _each(self, texts: pa.Array, field: str) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self.tokenizer.encode(t.as_py(), add_special_tokens=False) for t in texts)
@@ -73,9 +81,11 @@ class Encoder:
 class PieceEncoder(Encoder):
     """Gives the same results for a byte-level BPE, but encodes each distinct word only once."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        vocabulary = self.tokenizer.get_vocab()
+    def __init__(self, definition: str, special_as_text: bool = False):
+        super().__init__(definition, special_as_text)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added_tokens = "|".join(re.escape(token.content) for token in added)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.pieces = pa.array([], pa.large_string())
@@ -106,7 +116,7 @@ class PieceEncoder(Encoder):
         self.pieces = encoded.dictionary
         return encoded.indices.to_numpy()[known:]
 
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _ids_by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = utf8(texts)
         cuts = _piece_cuts(data, text_bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -116,8 +126,8 @@ class PieceEncoder(Encoder):
         counts = np.diff(bounds_of(lengths)[np.searchsorted(cuts, text_bounds)])
         return self.piece_ids[ranges(starts, lengths)], counts
 
-    def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, counts = self.ids(texts)
+    def _spans_by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, counts = self._ids_by_piece(texts)
         data, text_bounds = utf8(texts)
         characters_before = bounds_of((data & 0xC0) != 0x80)
         edges = bounds_of(self.token_bytes[ids])
@@ -125,13 +135,31 @@ class PieceEncoder(Encoder):
         starts = characters_before[edges[:-1] + 1] - 1 - origin
         return starts, characters_before[edges[1:]] - origin, counts
 
+    def _either(self, texts: pa.Array, by_piece: Encode, whole: Encode) -> tuple[np.ndarray, ...]:
+        """An added token may reach over a cut, so the texts that spell one are encoded whole."""
+        marked = pc.match_substring_regex(texts, self.added_tokens)
+        if not (self.added_tokens and marked.true_count):
+            return by_piece(texts)
+        *ours, counts = by_piece(pc.if_else(marked, "", texts))
+        *theirs, sizes = whole(texts.filter(marked))
+        rows = np.flatnonzero(marked.to_numpy(zero_copy_only=False))
+        places = np.repeat(bounds_of(counts)[rows], sizes)
+        counts[rows] = sizes
+        return *(np.insert(a, places, b) for a, b in zip(ours, theirs, strict=True)), counts
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._either(texts, self._ids_by_piece, super().ids)
+
+    def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self._either(texts, self._spans_by_piece, super().spans)
+
 
 def worker_encoder(tokenizer: Broadcast) -> Encoder:
     """The encoder for a broadcast tokenizer. It lasts as long as the worker's copy of that."""
     held = tokenizer.value
     if "encoder" not in held:
         kind = PieceEncoder if _splits_at_words(json.loads(held["definition"])) else Encoder
-        held["encoder"] = kind(held["definition"])
+        held["encoder"] = kind(held["definition"], held["special_as_text"])
     return held["encoder"]
 
 

@@ -27,7 +27,7 @@ def write_shard(
     name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
-    n_documents = n_tokens = 0
+    n_documents = n_tokens = checksum = 0
     with (
         store.open_output_stream(f"{path}/{name}.tokens") as tokens,
         store.open_output_stream(f"{path}/{name}.offsets") as offsets,
@@ -41,8 +41,9 @@ def write_shard(
             documents.write(chunk["doc_id"].fill_null(NO_DOC_ID).to_numpy().astype("<i8"))
             n_documents += len(counts)
             n_tokens += len(ids) + len(counts)
+            checksum += chunk["checksum"].sum().as_py()
     row = {"shard": shard, "name": name, "n_documents": n_documents, "n_tokens": n_tokens}
-    yield pa.RecordBatch.from_pylist([row])
+    yield pa.RecordBatch.from_pylist([row | {"checksum": checksum}])
 
 
 def _view(store: fs.FileSystem, path: str, kind: str, first: int, count: int) -> np.ndarray:

@@ -20,10 +20,12 @@ from tradeloom.llm.text import let, text_or_empty
 RULES = ("first", "last", "largest", "proportional")
 
 
-def count_tokens(rows: DataFrame, *, tokenizer: str | None = None) -> DataFrame:
+def count_tokens(
+    rows: DataFrame, *, tokenizer: str | None = None, special_as_text: bool = False
+) -> DataFrame:
     """Replace the column ``text`` by ``n_tokens``; a null text has none."""
-    kernel = partial(encoding.count_tokens, share_tokenizer(rows.sparkSession, tokenizer))
-    return map_texts(rows.drop("n_tokens"), kernel, "n_tokens long")
+    shared = share_tokenizer(rows.sparkSession, tokenizer, special_as_text)
+    return map_texts(rows.drop("n_tokens"), partial(encoding.count_tokens, shared), "n_tokens long")
 
 
 def _section(name: str, start: Column, end: Column) -> Column:
@@ -73,6 +75,7 @@ def attribute_tokens(
     *,
     rule: str = "largest",
     tokenizer: str | None = None,
+    special_as_text: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``sections`` with their counts, and ``n_unattributed``.
 
@@ -92,9 +95,10 @@ def attribute_tokens(
         text_or_empty().alias("text"),
         let(F.length(text_or_empty()), lambda length: _within(sections, length)).alias("sections"),
     )
+    shared = share_tokenizer(documents.sparkSession, tokenizer, special_as_text)
     counted = map_batches(
         rows,
-        partial(intervals.attribute, share_tokenizer(documents.sparkSession, tokenizer), rule),
+        partial(intervals.attribute, shared, rule),
         "doc_id long, n_tokens long, sections array<struct<"
         "name: string, start: long, end: long, n_tokens: double, n_crossing: long>>",
     )

@@ -9,10 +9,12 @@ little-endian files per shard:
 
 The manifest's ``token_base`` and ``document_base`` are prefix sums over the earlier shards, so the
 shards read as one array. A retried task writes under a new name, and only the attempt that Spark
-commits is listed.
+commits is listed. The shards' ``checksum`` adds up to a fingerprint of rows, order and tokenizer.
 """
 
+from collections.abc import Sequence
 from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,56 +24,92 @@ from tradeloom.llm.batching import map_batches, share_tokenizer
 from tradeloom.llm.kernels import shards
 from tradeloom.llm.text import text_or_empty
 from tradeloom.sources.folders import exists, full_uri
+from tradeloom.sources.releases import drafted
 
 DOCUMENTS_PER_BLOCK = 2048
+# The file systems that PyArrow can write to: Spark's name for each, and PyArrow's.
+ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+
+
+def shard_location(spark: SparkSession, folder: str) -> str:
+    """The URI by which tasks open a folder of token files. Fails if they could not."""
+    scheme, _, rest = full_uri(spark, folder).partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"token files can lie on {', '.join(ARROW_SCHEMES)}, but not in {folder}")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"
+
+
+def _checksum(rows: DataFrame) -> int | None:
+    return rows.agg(F.sum("checksum")).first()[0]
 
 
 def write_token_files(
     documents: DataFrame,
     folder: str,
     *,
+    order: Sequence[str] = (),
     tokenizer: str | None = None,
+    special_as_text: bool = False,
     end_id: int = 0,
     n_shards: int | None = None,
 ) -> DataFrame:
-    """Encode ``text``, end each document with ``end_id`` and write all in order of ``doc_id``.
+    """Encode ``text``, end each document with ``end_id``, and write all by ``order`` and id.
 
-    Returns the manifest, and fails if the folder has one already. Shards follow the session's
-    shuffle partitions unless ``n_shards`` is given; each is streamed, so it may be of any size.
+    Returns the manifest. If the folder has one already, the call does nothing if it would write the
+    same ids, and fails otherwise. Shards follow the session's shuffle partitions unless
+    ``n_shards`` is given; each is streamed, so it may be of any size.
 
     A null or empty text is just the end id, and a long one is encoded whole. Every row is written,
-    repeated ones too; rows of one id are ordered by a hash of their text, and null ids come first.
+    repeated ones too; rows that tie are ordered by a hash of their text, and nulls come first.
     An empty table gives an empty manifest.
     """
     if not 0 <= end_id < 1 << 32:
         raise ValueError(f"the end id must be an unsigned 32-bit integer, not {end_id}")
     spark = documents.sparkSession
-    if exists(spark, f"{folder}/manifest"):
-        raise FileExistsError(f"{folder} holds token files already")
-    shared = share_tokenizer(spark, tokenizer)
+    location = shard_location(spark, folder)
+    shared = share_tokenizer(spark, tokenizer, special_as_text)
     largest_id = max(end_id, *Tokenizer.from_str(shared.value["definition"]).get_vocab().values())
     width = 2 if largest_id < 1 << 16 else 4
 
+    keys = {f"key_{place}": F.col(name) for place, name in enumerate(order)}
+    keys["doc_id"] = F.col("doc_id").cast("long")
     rows = documents.select(
-        F.col("doc_id").cast("long"),
+        *(key.alias(name) for name, key in keys.items()),
         text_or_empty().alias("text"),
         # Lets the copies of one row spread over several shards.
         F.spark_partition_id().alias("origin"),
     ).withColumn("digest", F.xxhash64("text"))
-    order = ["doc_id", "digest", "origin"]
-    ordered = rows.repartitionByRange(*([n_shards] if n_shards else []), *order)
+    settings = F.lit(crc32(repr((shared.value, end_id)).encode()))
+    checksum = F.hash(settings, *keys, "digest").alias("checksum")
+    if exists(spark, f"{folder}/manifest"):
+        if _checksum(rows.select(checksum)) != _checksum(read_manifest(spark, folder)):
+            raise FileExistsError(f"{folder} holds other token files already")
+        return read_manifest(spark, folder)
+
+    ranking = [*keys, "digest", "origin"]
+    ordered = rows.repartitionByRange(*([n_shards] if n_shards else []), *ranking)
     written = map_batches(
-        ordered.sortWithinPartitions(*order).select("doc_id", "text"),
-        partial(shards.write_shard, full_uri(spark, folder), shared, end_id, width),
-        "shard long, name string, n_documents long, n_tokens long",
+        ordered.sortWithinPartitions(*ranking).select("doc_id", "text", checksum),
+        partial(shards.write_shard, location, shared, end_id, width),
+        "shard long, name string, n_documents long, n_tokens long, checksum long",
     )
     so_far = Window.orderBy("shard")
-    written.select(
-        "*",
-        F.lit(width).alias("width"),
-        (F.sum("n_documents").over(so_far) - F.col("n_documents")).alias("document_base"),
-        (F.sum("n_tokens").over(so_far) - F.col("n_tokens")).alias("token_base"),
-    ).write.parquet(f"{folder}/manifest")
+    with drafted(spark, f"{folder}/manifest") as draft:
+        written.select(
+            "*",
+            F.lit(width).alias("width"),
+            (F.sum("n_documents").over(so_far) - F.col("n_documents")).alias("document_base"),
+            (F.sum("n_tokens").over(so_far) - F.col("n_tokens")).alias("token_base"),
+        ).write.parquet(draft)
     return read_manifest(spark, folder)
 
 
@@ -94,6 +132,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     n_tasks = max(manifest.count(), spark.sparkContext.defaultParallelism)
     return blocks.repartition(n_tasks, "token_base", "first").mapInArrow(
-        partial(shards.read_blocks, full_uri(spark, folder)),
+        partial(shards.read_blocks, shard_location(spark, folder)),
         "doc_id long, start long, n_tokens long, ids binary",
     )
