@@ -1,28 +1,28 @@
 """The containment search against a comparison of every item with every document."""
 
 import random
-import re
+import unicodedata
 
 import pytest
 
 from tests.llm.support import ODD_TEXTS, SCHEMAS, corpus, prose, table, with_clashes
 from tests.support import assert_same_rows, records
+from tradeloom.llm import staging
 from tradeloom.llm.decontamination import find_leaks
 
 
-def shingle_set(text: str, width: int = 5) -> set:
-    words = re.findall(r"[^\x20\x09-\x0d]+", text)
-    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+def words_in(text: str | None) -> list[str]:
+    kept = (c if unicodedata.category(c)[0] in "LMN" else " " for c in (text or "").lower())
+    return "".join(kept).split()
 
 
 def slow_leaks(documents: dict, items: dict, percent: int = 75) -> list[tuple]:
-    item_sets = {key: shingle_set((text or "").lower()) for key, text in items.items()}
-    leaks = []
-    for doc_id, text in documents.items():
-        own = shingle_set((text or "").lower())
-        for item_id, item in item_sets.items():
-            if item and 100 * (shared := len(item & own)) >= percent * len(item):
-                leaks.append((doc_id, item_id, shared / len(item), shared, len(item)))
+    leaks, texts = [], {key: f" {' '.join(words_in(text))} " for key, text in documents.items()}
+    for item_id, words in zip(items, map(words_in, items.values())):
+        runs = {f" {' '.join(words[i : i + 5])} " for i in range(max(len(words) - 4, bool(words)))}
+        for doc_id, text in texts.items():
+            if runs and 100 * (shared := sum(run in text for run in runs)) >= percent * len(runs):
+                leaks.append((doc_id, item_id, shared / len(runs), shared, len(runs)))
     return leaks
 
 
@@ -48,3 +48,38 @@ def test_halves_of_an_item_in_rows_of_one_id_are_no_match(spark):
     documents = corpus(spark, [(1, " ".join(words[:24])), (1, " ".join(words[16:]))])
     benchmark = table(spark, [(7, " ".join(words))], SCHEMAS["benchmark"])
     assert find_leaks(documents, benchmark).isEmpty()
+
+
+def test_short_and_quoted_items_are_found_inside_long_documents(spark):
+    question = "What is the tallest tree that grows on this island?"
+    items = ["Zanzibar", "twelve 12", "name the moon", "who wrote Moby Dick", question]
+    frames = ["{}", '"{}"', '{{"question":"{}"}}', "<b>{}</b>,"]
+    filler = prose(random.Random(1), 2_000)
+    texts = [f"{filler} {frame.format(item)} {filler}" for frame in frames for item in items]
+    texts.append("Zanzibars, twelve 120, name the full moon; who wrote Moby")
+    benchmark = table(spark, enumerate(items), SCHEMAS["benchmark"])
+    found = records(find_leaks(corpus(spark, texts), benchmark))
+    assert {(row["doc_id"], row["item_id"]) for row in found} == {(i, i % 5) for i in range(20)}
+    assert_same_rows(found, slow_leaks(dict(enumerate(texts)), dict(enumerate(items))))
+    longer = find_leaks(corpus(spark, texts), benchmark, least_words=3)
+    assert_same_rows(records(longer), [row for row in found if row["item_id"] >= 2])
+
+
+def test_a_large_benchmark_shuffles_few_hashes_and_splits_a_hot_item(
+    shuffling, salted_shares, monkeypatch
+):
+    sieve, passing = staging.possible_matches, []
+
+    def watched(rows, *rest):
+        passed = sieve(rows, *rest)
+        passing.append(passed.count() / rows.count())
+        return passed
+
+    monkeypatch.setattr(staging, "possible_matches", watched)
+    chance = random.Random(2)
+    items = {i: f"pick the best answer to this {prose(chance, 6)}" for i in range(60)}
+    texts = {i: f"{prose(chance, 150)} {items[i % 60 * (i % 3 == 0)]}" for i in range(4_000)}
+    benchmark = table(shuffling, items.items(), SCHEMAS["benchmark"])
+    found = find_leaks(corpus(shuffling, texts.items()), benchmark)
+    assert_same_rows(records(found), slow_leaks(texts, items))
+    assert passing[0] < 0.1 and salted_shares["set_id"] < 1 / 3 and salted_shares["hash"] < 1 / 3

@@ -4,78 +4,98 @@ The containment of an item is the share of its distinct shingles that a document
 similarity would vanish as documents grow, so the search works on containment directly:
 
 1. Items are partitioned by size, in powers of two. An item's MinHash signature is its ``k`` lowest
-   shingle hashes, where ``k`` exceeds the number that the partition's largest item may lose.
+   shingle hashes, where ``k`` exceeds the number that the partition's largest item may lose. Items
+   shorter than a shingle have partitions whose shingles are as wide as they are.
 2. A document's size decides which partitions it could contain. Its sketch is its hashes up to the
    highest that those partitions' signatures use.
-3. Sketches are joined with signatures. A document that contains an item must hit all of the
-   signature but the permitted losses, so no match is missed.
+3. Sketches are joined with signatures: by broadcast, or else behind a Bloom filter. A document that
+   contains an item must hit all of the signature but the permitted losses, so no match is missed.
 4. The candidates are verified on the shingles themselves.
 """
 
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tradeloom.llm.staging import broadcast_if_small, without_ids
+from tradeloom.llm.staging import (
+    Store,
+    broadcast_if_small,
+    lasting,
+    look_up,
+    scratch,
+    sieved_join,
+    without_ids,
+)
 from tradeloom.llm.text import (
     SHINGLE_WORDS,
     SIMILARITY,
     exact_share,
+    let,
     shingles_of,
     text_or_empty,
     words_of,
 )
 from tradeloom.operators.relational import compute_once
-from tradeloom.workspace import materialize
 
+# Punctuation only separates words, so an item is found in quotes, markup or JSON too.
+BARE_WORD = r"[\p{L}\p{M}\p{N}]+"
 # A candidate hits at least this many signature values, so a stock phrase is not enough.
 LEAST_HITS = 4
 
 
-def _hashes(width: int) -> Column:
-    return shingles_of(words_of(F.lower(text_or_empty())), width, F.xxhash64)
+def _words() -> Column:
+    return words_of(F.lower(text_or_empty()), BARE_WORD)
+
+
+def _spelled(run: Column) -> Column:
+    return F.array_join(run, " ")
+
 
+def _per_width(widths: Sequence[int], form: Callable[[Column], Column]) -> Column:
+    """For each ``width``, ``form`` of the text's ``shingles``."""
 
-def _shingles(width: int) -> Column:
-    words = words_of(F.lower(text_or_empty()))
-    return F.array_distinct(shingles_of(words, width, lambda run: F.array_join(run, " ")))
+    def of_width(words: Column, width: int) -> Column:
+        shingles = shingles_of(words, width, form)
+        return F.struct(F.lit(width).alias("width"), shingles.alias("shingles"))
 
+    return let(_words(), lambda words: F.array(*(of_width(words, width) for width in widths)))
 
-def _item_sets(benchmark: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """One row per distinct shingle set, however many items have it."""
-    items = benchmark.select(
-        F.sort_array(_shingles(width)).alias("shingles"),
-        F.sort_array(F.array_distinct(_hashes(width))).alias("hashes"),
+
+def _items(benchmark: DataFrame, width: int, least_words: int, share: Fraction) -> DataFrame:
+    """Each item's shingles, their ``width``, and a ``set_id`` that items of equal sets share."""
+    words, size = F.col("words"), F.size("shingles").cast("long")
+    split = compute_once(benchmark.select("item_id", "text"), words=_words())
+    items = split.where(F.size(words) >= max(least_words, 1)).select(
+        "item_id",
+        F.least(F.size(words), F.lit(width)).alias("width"),
+        F.sort_array(F.array_distinct(shingles_of(words, width, _spelled))).alias("shingles"),
+        F.sort_array(F.array_distinct(shingles_of(words, width, F.xxhash64))).alias("hashes"),
     )
-    size = F.size("shingles").cast("long")
-    return items.distinct().select(
-        _set_id(F.col("shingles")).alias("set_id"),
-        "shingles",
-        "hashes",
+    return items.select(
+        "*",
+        F.unhex(F.md5(F.array_join("shingles", "\n"))).alias("set_id"),
         size.alias("n_item_shingles"),
         F.ceil(size * share.numerator / share.denominator).alias("needed"),
     )
 
 
-def _set_id(shingles: Column) -> Column:
-    return F.unhex(F.md5(F.array_join(F.sort_array(shingles), "\n")))
-
-
-def _signatures(sets: DataFrame, share: Fraction) -> DataFrame:
+def _signatures(sets: DataFrame, share: Fraction, store: Store) -> DataFrame:
     """One row per signature value, with the hits and the document size that its item asks for."""
-    values = sets.select("set_id", "n_item_shingles", "needed", F.explode("hashes").alias("hash"))
-    uses = values.groupBy("hash").agg(F.count("*").alias("n_sets"))
+    values = sets.withColumn("hash", F.explode("hashes")).drop("shingles", "hashes")
+    shared = store(values.groupBy("hash").agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
     item = Window.partitionBy("set_id")
     partition = F.floor(F.log2("n_item_shingles"))
     planned = F.floor(F.pow(2, partition + 1) * float(1 - share)) + LEAST_HITS
     length = F.least(planned, F.count("*").over(item))
     # Hashes of a template that many items share come last, or one phrase would call them all up.
-    rank = F.row_number().over(item.orderBy("n_sets", "hash"))
-    ranked = values.join(uses, "hash").select(
+    rank = F.row_number().over(item.orderBy(F.asc_nulls_first("n_sets"), "hash"))
+    ranked = look_up(values, shared, "hash", "left", "set_id").select(
         "set_id",
         "hash",
         "needed",
+        "width",
         partition.alias("partition"),
         (length - (F.col("n_item_shingles") - F.col("needed"))).alias("least_hits"),
         (rank <= length).alias("chosen"),
@@ -83,17 +103,24 @@ def _signatures(sets: DataFrame, share: Fraction) -> DataFrame:
     return ranked.where("chosen").drop("chosen")
 
 
-def _candidates(documents: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
-    partitions = signatures.groupBy("partition").agg(F.max("hash"), F.min("needed")).collect()
+def _sketches(documents: DataFrame, partitions: Sequence[Row], widths: Sequence[int]) -> DataFrame:
+    """One row per ``hash`` of a document that a partition which fits in it could ask for."""
     ceiling = F.lit(None).cast("long")
-    for _, highest, least_size in sorted(partitions, key=lambda row: row[1]):
-        ceiling = F.when(F.col("size") >= least_size, highest).otherwise(ceiling)
-    hashed = compute_once(documents.select("doc_id", "text"), hashes=_hashes(width))
-    sized = hashed.withColumn("size", F.size("hashes"))
-    sketches = sized.select("doc_id", "size", F.explode("hashes").alias("hash"))
+    for partition in sorted(partitions, key=lambda row: row.highest):
+        fits = (F.col("width") == partition.width) & (F.col("size") >= partition.needed)
+        ceiling = F.when(fits, partition.highest).otherwise(ceiling)
     return (
-        sketches.where(F.col("hash") <= ceiling)
-        .join(broadcast_if_small(signatures), "hash")
+        documents.select("doc_id", F.inline(_per_width(widths, F.xxhash64)))
+        .withColumn("size", F.size("shingles"))
+        .select("doc_id", "width", "size", F.explode("shingles").alias("hash"))
+        .where(F.col("hash") <= ceiling)
+        .drop("width")
+    )
+
+
+def _candidates(sketches: DataFrame, signatures: DataFrame, store: Store) -> DataFrame:
+    return (
+        sieved_join(sketches, signatures.drop("width", "partition"), "hash", store)
         .where(F.col("size") >= F.col("needed"))
         .groupBy("doc_id", "set_id", "least_hits")
         .agg(F.count_distinct("hash").alias("hits"))
@@ -102,45 +129,51 @@ def _candidates(documents: DataFrame, signatures: DataFrame, width: int) -> Data
     )
 
 
+def _verified(
+    documents: DataFrame, candidates: DataFrame, sets: DataFrame, widths: Sequence[int]
+) -> DataFrame:
+    suspects = documents.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
+    spelled = compute_once(suspects, found=F.flatten(_per_width(widths, _spelled)["shingles"]))
+    compared = look_up(spelled.join(candidates, "doc_id"), sets.drop("hashes"), "set_id")
+    n_shared = F.size(F.array_intersect("found", "shingles")).cast("long")
+    counted = compute_once(compared, n_shared=n_shared).where(F.col("n_shared") >= F.col("needed"))
+    containment = (F.col("n_shared") / F.col("n_item_shingles")).alias("containment")
+    match = F.struct(containment, "n_shared", "n_item_shingles")
+    return counted.select("doc_id", "set_id", match.alias("match"))
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
     threshold: float = SIMILARITY,
     width: int = SHINGLE_WORDS,
+    least_words: int = 1,
 ) -> DataFrame:
     """Every ``doc_id`` and ``item_id`` whose ``containment`` reaches the threshold, once.
 
-    Also returns ``n_item_shingles`` and ``n_shared``. Words are lower-cased and split at white
-    space, over whole texts of any length. An item of fewer than ``width`` words matches only a
-    document of just those words. Null and empty texts match nothing, nor do rows without a
-    ``doc_id``; a null ``item_id`` is reported as it is. Of rows that share an id, the best match
-    counts. An empty table gives no rows.
+    Also returns ``n_shared`` and ``n_item_shingles``. Words are lower-cased runs of letters and
+    digits, over whole texts of any length. An item of fewer than ``width`` words is found wherever
+    all of them stand in a row; raise ``least_words`` to ignore items such as "yes".
+
+    Texts that are null or have no word match nothing, nor do rows without a ``doc_id``; a null
+    ``item_id`` is reported as it is. A containment on the threshold counts. Of rows that share an
+    id, the best match counts. An empty table gives no rows.
     """
     share = exact_share(threshold)
-    sets = materialize(_item_sets(benchmark, width, share), "item-sets")
-    signatures = materialize(_signatures(sets, share), "item-signatures")
-    candidates = materialize(_candidates(documents, signatures, width), "leak-candidates")
-    candidates = broadcast_if_small(candidates)
-
-    suspects = documents.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
-    payload = F.octet_length(F.array_join("shingles", " " * 16))
-    compared = (
-        compute_once(suspects, found=_shingles(width))
-        .join(candidates, "doc_id")
-        .join(broadcast_if_small(sets.drop("hashes"), payload), "set_id")
-    )
-    n_shared = F.size(F.array_intersect("found", "shingles")).cast("long")
-    items = benchmark.select("item_id", _set_id(_shingles(width)).alias("set_id")).distinct()
-    containment = (F.col("n_shared") / F.col("n_item_shingles")).alias("containment")
-    return (
-        compute_once(compared, n_shared=n_shared)
-        .where(F.col("n_shared") >= F.col("needed"))
-        .join(materialize(items, "item-ids"), "set_id")
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct(containment, "n_shared", "n_item_shingles")).alias("best"))
-        .select("doc_id", "item_id", "best.*")
-    )
+    with scratch(documents, "leak-search") as store:
+        items = store(_items(benchmark, width, least_words, share))
+        sets = store(items.drop("item_id").distinct())
+        signatures = store(_signatures(sets, share, store))
+        bounds = F.max("hash").alias("highest"), F.min("needed").alias("needed")
+        partitions = signatures.groupBy("width", "partition").agg(*bounds).collect()
+        widths = sorted({partition.width for partition in partitions}) or [width]
+
+        candidates = store(_candidates(_sketches(documents, partitions, widths), signatures, store))
+        matches = store(_verified(documents, broadcast_if_small(candidates), sets, widths))
+        named = look_up(matches, items.select("item_id", "set_id").distinct(), "set_id")
+        best = named.groupBy("doc_id", "item_id").agg(F.max("match").alias("match"))
+        return lasting(best.select("doc_id", "item_id", "match.*"), "leaks")
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, **search: float) -> DataFrame:

@@ -3,19 +3,22 @@
 from string import ascii_lowercase, ascii_uppercase
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_BARE_WORD = r"'[\p{L}\p{M}\p{N}]+'"
 
 
 def _ascii_lower(text: str) -> str:
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
-def _shingles(table: str, key: str, text: str) -> str:
+def _shingles(table: str, key: str, text: str, word: str = _WORD, shortest: int = 5) -> str:
+    runs = " || ".join(
+        f"[array_to_string(w[i:i + {n - 1}], ' ') FOR i IN range(1, greatest(len(w) + 2 - {n}, 2))]"
+        for n in range(shortest, 6)
+    )
     return f"""(
         SELECT {key}, len(own) AS size, unnest(own) AS shingle FROM (
-            SELECT {key}, list_distinct(
-                [array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]
-            ) AS own
-            FROM (SELECT {key}, regexp_extract_all({text}, {_WORD}) AS w FROM {table})
+            SELECT {key}, list_distinct({runs}) AS own
+            FROM (SELECT {key}, regexp_extract_all({text}, {word}) AS w FROM {table})
             WHERE len(w) > 0
         )
     )"""
@@ -24,8 +27,8 @@ def _shingles(table: str, key: str, text: str) -> str:
 BENCHMARK_LEAKS = f"""
 SELECT doc_id, item_id, count(*) / item.size AS containment, count(*) AS n_shared,
        item.size AS n_item_shingles
-FROM {_shingles("documents", "doc_id", "lower(text)")}
-JOIN {_shingles("benchmark", "item_id", "lower(text)")} item USING (shingle)
+FROM {_shingles("documents", "doc_id", "lower(text)", _BARE_WORD, shortest=1)}
+JOIN {_shingles("benchmark", "item_id", "lower(text)", _BARE_WORD)} item USING (shingle)
 GROUP BY doc_id, item_id, item.size HAVING 100 * count(*) >= 75 * item.size
 """
 
