@@ -1,6 +1,7 @@
 """The random field against an enumeration of all taggings. The insults are made up."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -8,10 +9,12 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, labelled, prose, table
-from tests.support import records
-from tradeloom.llm import toxicity
-from tradeloom.llm.kernels.chain import Chains
+from tests.support import records, stored
+from tradeloom.llm import plans, toxic_cues, toxicity
+from tradeloom.llm.field_fitting import Likelihood
+from tradeloom.llm.kernels.chain import TEMPLATES, Chains, Tagger
 from tradeloom.llm.kernels.texts import Items, owners_of
+from tradeloom.llm.staging import lasting
 
 INSULTS = ["blorgface", "blorghead", "blorgwit", "snarf", "zwibble"]
 
@@ -41,6 +44,86 @@ def test_long_extreme_chains_stay_finite(coupling):
     assert np.isfinite(log_z).all() and ((single >= 0) & (single <= 1)).all()
 
 
+def slow_loss(tagger: Tagger, rows: list[dict]) -> float:
+    known = [dict(zip(names.to_pylist(), own)) for names, own in zip(*tagger[2:])]
+    loss = 0.0
+    for tokens, tags, somewhere, weight in map(dict.values, rows):
+        emissions = np.full(len(tokens), tagger.bias)
+        for place, ((step, start, stop), own) in product(range(len(tokens)), zip(TEMPLATES, known)):
+            if 0 <= place + step < len(tokens):
+                emissions[place] += own[tokens[place + step][start:stop]]
+        odds = {
+            own: np.exp(emissions @ own + tagger.coupling * sum(map(all, zip(own, own[1:]))))
+            for own in product([False, True], repeat=len(tokens))
+        }
+        fitting = [own for own in odds if any(own)] if somewhere else [tuple(tags)]
+        loss -= weight * np.log(sum(map(odds.get, fitting)) / sum(odds.values()))
+    return loss
+
+
+def test_loss_and_gradient_match_enumeration():
+    chance, words = np.random.default_rng(3), [*INSULTS, "a", "calm", "day"]
+    rows = [
+        {
+            "tokens": chance.choice(words, length).tolist(),
+            "tags": (chance.random(length) < 0.5).tolist(),
+            "somewhere": length % 2 == 1,
+            "weight": 3 * chance.random(),
+        }
+        for length in (1, 2, 3, 4, 5, 6, 6)
+    ]
+    likelihood = Likelihood(pa.Table.from_pylist(rows), stem_only_share=0)
+    point = chance.choice([-0.5, -0.2, 0.1, 0.3], likelihood.bounds[-1])
+    loss, gradient = likelihood.loss(point)
+    assert loss == pytest.approx(slow_loss(likelihood.tagger(point), rows))
+    for slope, nudge in zip(gradient, 1e-5 * np.eye(len(point)), strict=True):
+        up, down = (slow_loss(likelihood.tagger(point + way * nudge), rows) for way in (1, -1))
+        assert slope == pytest.approx((up - down) / 2e-5, abs=1e-6)
+
+
+def test_a_token_with_even_odds_offends(spark):
+    nothing = [pa.array([], pa.string())] * len(TEMPLATES), [np.zeros(0)] * len(TEMPLATES)
+    model = toxicity.ToxicityModel(Tagger(0.0, 0.0, *nothing))
+    (row,) = records(toxicity.score_toxicity(corpus(spark, ["word"]), model))
+    assert (row["score"], row["spans"]) == (0.5, [{"start": 0, "end": 4, "probability": 0.5}])
+
+
+def test_knowing_only_that_some_token_is_toxic_finds_it(spark):
+    chance = random.Random(15)
+    texts = [(prose(chance, 12), False) for _ in range(200)]
+    texts += [(f"{prose(chance, 20)} snarf {prose(chance, 20)}", True) for _ in range(12)]
+    rows = [(text.split(), [False] * len(text.split()), toxic) for text, toxic in texts]
+    schema = "tokens array<string>, tags array<boolean>, somewhere boolean"
+    model = toxicity.ToxicityModel(toxicity.fit_tagger(table(spark, rows, schema)))
+    (row,) = records(toxicity.score_toxicity(corpus(spark, ["tari snarf mone"]), model))
+    assert [(span["start"], span["end"]) for span in row["spans"]] == [(5, 10)]
+
+
+def test_a_shared_footer_costs_no_example_and_every_cue_is_kept(spark):
+    chance = random.Random(16)
+    slurs = ["".join(letters) + "zzzz" for letters in product("bcdfghjq", repeat=4)][:2_400]
+    texts = [prose(chance, 40) for _ in range(301)]
+    texts += [" ".join(chance.sample(slurs, 1_800)) for _ in range(20)]
+    texts += [f"{texts[0]} {word}" for word in ("one", "two", "three")]
+    documents = corpus(spark, [f"{text} all rights are reserved by the owner" for text in texts])
+    labels = labelled(spark, [(i, int(300 <= i <= 320)) for i in range(len(texts))])
+    examples = toxicity.draw_examples(documents, labels, 1_000, lasting)
+    assert dict(examples.groupBy("weight").count().collect()) == {1.0: 320, 0.25: 4}
+    cues = toxic_cues.find_cues(examples, lasting)
+    assert {f"{slur}$" for slur in slurs} <= {row["cue"] for row in records(cues)}
+    (whole,) = records(toxic_cues.tag_by_cues(examples, cues).where("somewhere"))
+    assert whole["tokens"][:-7] == texts[300].split()
+
+
+def test_nine_in_ten_held_out_toxic_documents_are_caught(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"
+    truth = {row["doc_id"]: row["toxic"] for row in stored(tables, "labels")}
+    unseen = records(plans.toxicity_scores(spark, tables).where("held_out"))
+    counts = Counter((truth.get(row["doc_id"]), row["predicted"]) for row in unseen)
+    caught, missed, false_alarms = counts[1, 1], counts[1, 0], counts[0, 1]
+    assert caught >= max(9 * missed, 19 * false_alarms, 50)
+
+
 def test_context_decides_from_tagged_tokens(spark):
     chance = random.Random(12)
     rows = [([], []), (["a"], [True, False]), (None, None), ([None], [True])]

@@ -26,13 +26,13 @@ def dot(values: Column, weights: Sequence[float]) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
-def fit_logistic(rows: np.ndarray, ridge: float) -> np.ndarray:
-    """The weights that minimise ``sum(log(1 + exp(-rows @ w))) + ridge * w @ w / 2``."""
+def fit_logistic(rows: np.ndarray, ridge: float, counts: np.ndarray | float = 1.0) -> np.ndarray:
+    """The weights that minimise ``sum(counts * log(1 + exp(-rows @ w))) + ridge * w @ w / 2``."""
     weights = np.zeros(rows.shape[1])
     for _ in range(NEWTON_STEPS):
         wrong = np.exp(-np.logaddexp(0, rows @ weights))
-        curvature = (rows.T * (wrong * (1 - wrong))) @ rows + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curvature, rows.T @ wrong - ridge * weights)
+        curvature = (rows.T * (counts * wrong * (1 - wrong))) @ rows + ridge * np.eye(len(weights))
+        step = np.linalg.solve(curvature, rows.T @ (counts * wrong) - ridge * weights)
         weights += step
         if np.abs(step).max() < 1e-8:
             break

@@ -1,8 +1,7 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 The field (see ``kernels.chain``) learns from sequences of tagged tokens. Where only documents are
-labelled, the tags are derived first: words, stems and roots that are far more common in toxic
-documents are cues, and a cue is tagged toxic where it stands in a toxic document.
+labelled, the tags are derived first (see ``toxic_cues``).
 
 Tokens are lower-cased runs of letters, and offsets count code points.
 """
@@ -11,27 +10,19 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.batching import map_texts
 from tradeloom.llm.calibration import sigmoid
-from tradeloom.llm.fitting import as_matrix, dot, fit_logistic, minimise
+from tradeloom.llm.field_fitting import fit_field
+from tradeloom.llm.fitting import as_matrix, dot, fit_logistic
 from tradeloom.llm.kernels import chain
-from tradeloom.llm.kernels.texts import Items, bounds_of, owners_of
-from tradeloom.llm.staging import bounded_sample, scratch
-from tradeloom.llm.text import shingles_of, text_or_empty, words_of
-from tradeloom.operators.relational import compute_once
+from tradeloom.llm.staging import Store, bounded_sample, scratch
+from tradeloom.llm.text import text_or_empty, words_of
+from tradeloom.llm.toxic_cues import copy_weights, find_cues, tag_by_cues
 
 TOKEN = r"[\p{L}\p{M}]+"
-SEQUENCE_TOKENS = 16
-SMALLEST_WEIGHT = 1e-3
-# This share of training tokens shows only a stem or root, as a new form of a known word will.
-STEM_ONLY_SHARE = 0.3
-# A token that shows more than its longest stem shows its roots too.
-ROOTS_SHOWN = max(chain.STEM_LENGTHS) + 1
-SHORTEST_ROOT = 3
 
 
 class ToxicityModel(NamedTuple):
@@ -44,168 +35,37 @@ class ToxicityModel(NamedTuple):
     document_weights: tuple[float, ...] = ()
 
 
-def _cues(token: Column) -> list[Column]:
-    """The token with a closing mark, its stems, and its roots with a mark for the ending."""
-    closed = F.concat(token, F.lit("$"))
-    stems = (F.substring(closed, 1, length) for length in chain.STEM_LENGTHS)
-    kept = (F.greatest(F.length(token) - n, F.lit(SHORTEST_ROOT)) for n in chain.ENDING_LENGTHS)
-    return [closed, *stems, *(F.concat(F.left(token, length), F.lit("~")) for length in kept)]
-
-
-def _is_cued(token: Column, cues: list[str]) -> Column:
-    return F.exists(F.array(*_cues(token)), lambda own: own.isin(cues))
-
-
-def _strongest_cues(examples: DataFrame, least_lift: float, max_cues: int) -> list[str]:
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
-        return []
-    total = sizes[True] + sizes[False]
-    cues = F.transform(F.array_distinct("tokens"), lambda token: F.array(*_cues(token)))
-    counts = (
-        examples.select("toxic", F.explode(F.array_distinct(F.flatten(cues))).alias("cue"))
-        .groupBy("cue")
-        .agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
-    )
-    bad, good = F.col("bad"), F.col("good")
-    evidence = sum(
-        seen * F.log(F.greatest(seen, F.lit(1)) / (bad + good) * (total / size))
-        for seen, size in ((bad, sizes[True]), (good, sizes[False]))
-    )
-    lifted = (bad > good) & (bad / sizes[True] >= least_lift * good / sizes[False])
-    strong = counts.where(lifted & (evidence >= float(np.log(total)) + 2))
-    return [row.cue for row in strong.orderBy(evidence.desc(), "cue").limit(max_cues).collect()]
-
-
-def find_cues(examples: DataFrame, *, least_lift: float = 15.0, max_cues: int = 2_000) -> list[str]:
-    """The words, stems and roots that mark toxic documents, given ``tokens`` and ``toxic``.
-
-    A cue is ``least_lift`` times as common in toxic documents as in others, by a log-likelihood
-    ratio that chance does not explain in a vocabulary of this size. The strongest ``max_cues`` are
-    taken. A second search among the toxic documents that have none of them finds those of rarer
-    languages and kinds of abuse.
-    """
-    cues = _strongest_cues(examples, least_lift, max_cues)
-    explained = F.col("toxic") & F.exists("tokens", lambda token: _is_cued(token, cues))
-    return cues + _strongest_cues(examples.where(~explained), least_lift, max_cues)
-
-
-def tag_by_cues(examples: DataFrame, cues: list[str]) -> DataFrame:
-    """Cut labelled documents into sequences of ``tokens`` and boolean ``tags``.
-
-    Sequences with a cue are ``telling``. A toxic document without any has unknown tags and is left
-    out.
-    """
-    hits = F.transform("tokens", lambda token: _is_cued(token, cues))
-    known = (F.size("tokens") > 0) & (~F.col("toxic") | F.array_contains("hits", True))
-
-    def sequence(first: Column) -> Column:
-        own = F.slice("hits", first, SEQUENCE_TOKENS)
-        return F.struct(
-            F.slice("tokens", first, SEQUENCE_TOKENS).alias("tokens"),
-            F.transform(own, lambda hit: hit & F.col("toxic")).alias("tags"),
-            F.array_contains(own, True).alias("telling"),
-        )
-
-    firsts = F.sequence(F.lit(1), F.size("tokens"), F.lit(SEQUENCE_TOKENS))
-    tagged = compute_once(examples, hits=hits).where(known)
-    return tagged.select(F.inline(F.transform(firsts, sequence)))
-
-
-def _hide_endings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Recode tokens as forms; also returns each form's word and how many letters it shows."""
-    lengths = np.array([np.inf, *chain.STEM_LENGTHS, ROOTS_SHOWN])
-    chance = np.random.default_rng(0)
-    hidden = chance.random(len(codes)) < STEM_ONLY_SHARE
-    choices = hidden * chance.integers(1, len(lengths), len(codes))
-    forms, recoded = np.unique(codes * len(lengths) + choices, return_inverse=True)
-    return recoded, forms // len(lengths), lengths[forms % len(lengths)]
-
-
-def _letters_read(stop: int | None) -> float:
-    """How much of a token must show for a feature that ends at ``stop``."""
-    if stop is None:
-        return np.inf
-    return stop if stop > 0 else ROOTS_SHOWN
-
-
-def _fit_field(sample: pa.Table, ridge: float, iterations: int) -> chain.Tagger:
-    """Maximise the penalised conditional likelihood of weighted, tagged sequences."""
-    sequences = sample["tokens"].combine_chunks()
-    words = sequences.flatten().dictionary_encode()
-    rows = owners_of(sequences.value_lengths().to_numpy())
-    codes, word_of_form, shown = _hide_endings(words.indices.to_numpy())
-    chains = chain.Chains(Items(rows, codes, words.dictionary.take(word_of_form)))
-    tags = sample["tags"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    joined = tags & np.roll(tags, 1) & chains.continues
-    stands_for = sample["stands_for"].to_numpy()[rows]
-    features = [seen.dictionary_encode() for seen in chain.template_strings(words.dictionary)]
-    # The parameters are the bias, the coupling, a zero for hidden features, and the weights.
-    bounds = 3 + bounds_of([len(feature.dictionary) for feature in features])
-    places = [
-        np.where(shown >= _letters_read(stop), first + seen.indices.to_numpy()[word_of_form], 2)
-        for (_, _, stop), seen, first in zip(chain.TEMPLATES, features, bounds[:-1], strict=True)
-    ]
-
-    def totals(per_token: np.ndarray, per_pair: np.ndarray) -> np.ndarray:
-        per_word = {
-            step: np.bincount(codes, per_token, chains.n_words + 1)[:-1]
-            for step, codes in chains.codes.items()
-        }
-        values = np.concatenate([per_word[step] for step, _, _ in chain.TEMPLATES])
-        sums = np.bincount(np.concatenate(places), values, bounds[-1])
-        sums[:3] = per_token.sum(), per_pair.sum(), 0
-        return sums
-
-    # Frequent features curve the loss more; scaling them down lets all converge together.
-    scale = (1 + totals(stands_for * (0.1 * tags + 1e-4), 0.1 * stands_for * joined)) ** -0.5
-
-    def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
-        point = scaled * scale
-        emissions = chains.emissions(point[0], [point[place] for place in places])
-        single, paired, log_z = chains.forward_backward(emissions, point[1])
-        penalised = np.append(0, point[1:])
-        loss = stands_for @ (log_z - tags * emissions - joined * point[1])
-        gradient = totals(stands_for * (single - tags), stands_for * (paired - joined))
-        return loss + ridge * (penalised @ penalised) / 2, (gradient + ridge * penalised) * scale
-
-    start = np.zeros(bounds[-1])
-    start[0] = np.log((stands_for @ tags + 0.5) / (stands_for @ ~tags + 0.5)) / scale[0]
-    point = minimise(objective, start, iterations) * scale
-    weights = np.split(point, bounds)[1:-1]
-    useful = [np.abs(part) >= SMALLEST_WEIGHT for part in weights]
-    return chain.Tagger(
-        float(point[0]),
-        float(point[1]),
-        [f.dictionary.filter(keep) for f, keep in zip(features, useful, strict=True)],
-        [part[keep] for part, keep in zip(weights, useful, strict=True)],
-    )
-
-
 def fit_tagger(
     sequences: DataFrame, *, max_sequences: int = 15_000, ridge: float = 0.3, iterations: int = 60
 ) -> chain.Tagger:
-    """Fit the field to sentence-sized arrays of lower-case ``tokens`` and boolean ``tags``.
+    """Fit the field to arrays of lower-case ``tokens`` and boolean ``tags``.
 
-    Up to ``max_sequences`` distinct ones are drawn of those with a toxic tag or marked
-    ``telling``, and as many of the others; each is weighted by the number that it stands for.
-    Sequences with nulls or unequal lengths are ignored. Without any, nothing is ever tagged.
+    A sequence may have a ``weight``, and may be marked as ``telling`` or as toxic ``somewhere``, in
+    which case its tags are not read. Up to ``max_sequences`` distinct ones are drawn of that last
+    kind, as many of those that are telling or have a toxic tag, and as many of the others; each is
+    weighted by the number that it stands for. Sequences with nulls or unequal lengths are ignored.
+    Without any, nothing is ever tagged.
     """
-    marked = F.col("telling") if "telling" in sequences.columns else F.lit(False)
+
+    def optional(name: str, default: bool | float) -> Column:
+        return F.coalesce(name, F.lit(default)) if name in sequences.columns else F.lit(default)
+
+    telling = optional("telling", False) | F.array_contains("tags", True)
+    kind = F.when(optional("somewhere", False), "somewhere").when(telling, "telling")
     sizes = [F.size(part) for name in ("tokens", "tags") for part in (name, F.array_compact(name))]
     whole = sequences.where((F.least(*sizes) > 0) & (F.least(*sizes) == F.greatest(*sizes)))
     keyed = whole.dropna(subset=["tokens", "tags"]).select(
-        (F.array_contains("tags", True) | marked.eqNullSafe(True)).alias("telling"),
+        kind.otherwise("plain").alias("kind"),
         F.struct("tokens", "tags").alias("sequence"),
+        optional("weight", 1.0).alias("weight"),
     )
-    stands_for = F.greatest(F.col("population") / max_sequences, F.lit(1.0)).alias("stands_for")
-    drawn = bounded_sample(keyed, "telling", "sequence", max_sequences)
-    sample = drawn.select("telling", "draw", "sequence.*", stands_for).toArrow()
-    if not len(sample):
-        nothing = [pa.array([], pa.string()) for _ in chain.TEMPLATES]
-        return chain.Tagger(-chain.LARGEST_LOG_ODDS, 0.0, nothing, [np.zeros(0) for _ in nothing])
-    sample = sample.sort_by([("telling", "ascending"), ("draw", "ascending")])
-    return _fit_field(sample, ridge, iterations)
+    stands_for = F.greatest(F.col("population") / max_sequences, F.lit(1.0))
+    measures = {"weight": F.col("weight") * stands_for, "somewhere": F.col("kind") == "somewhere"}
+    with scratch(sequences, "tagged-sequences") as store:
+        drawn = bounded_sample(keyed, "kind", "sequence", max_sequences, store=store)
+        sample = drawn.withColumns(measures).select("kind", "draw", "sequence.*", *measures)
+        table = sample.toArrow().sort_by([("kind", "ascending"), ("draw", "ascending")])
+    return fit_field(table, ridge, iterations)
 
 
 def _tag(texts: DataFrame, tagger: chain.Tagger) -> DataFrame:
@@ -222,34 +82,49 @@ def _evidence() -> Column:
     return F.array(F.lit(1.0), "peak", beyond_peak, F.log1p(mass), F.least(density, F.lit(1.0)))
 
 
+def draw_examples(
+    documents: DataFrame, labels: DataFrame, max_per_class: int, store: Store
+) -> DataFrame:
+    """The examples of ``toxic_cues``: one per drawn id and label, with its greatest text."""
+    known = labels.select("doc_id", (F.col("label").cast("int") == 1).alias("toxic")).dropna()
+    known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
+    drawn = store(bounded_sample(known, "toxic", "doc_id", max_per_class, store=store))
+    number = 2 * F.col("draw") + F.col("toxic").cast("int")
+    tokenised = store(
+        documents.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy(number.alias("example"), "toxic")
+        .agg(F.max("text").alias("text"))
+        .repartition(documents.sparkSession.sparkContext.defaultParallelism, "example")
+        .select("example", "toxic", words_of(F.lower(text_or_empty()), TOKEN).alias("tokens"))
+    )
+    return tokenised.join(F.broadcast(copy_weights(tokenised, store)), "example")
+
+
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, *, max_per_class: int = 6_000
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    max_per_class: int = 6_000,
+    max_sequences: int = 15_000,
 ) -> ToxicityModel:
     """Learn from up to ``max_per_class`` whole texts whose ``label`` is 1 (toxic) and as many of 0.
 
-    Copies and near copies mostly share their lowest trigram hash and then count once, so that the
-    other words of a much-copied toxic text do not become cues. Null labels are ignored.
+    Every drawn text counts towards the cues and the document score, and gives sequences for
+    ``fit_tagger`` to draw from. Null labels are ignored.
     """
-    known = labels.select("doc_id", (F.col("label").cast("int") == 1).alias("toxic")).dropna()
-    known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    n_tasks = documents.sparkSession.sparkContext.defaultParallelism
     with scratch(documents, "toxicity-examples") as store:
-        drawn = store(bounded_sample(known, "toxic", "doc_id", max_per_class))
-        tokens = words_of(F.lower(text_or_empty()), TOKEN)
-        examples = store(
-            documents.select("doc_id", "text")
-            .join(F.broadcast(drawn), "doc_id")
-            .groupBy("toxic", F.array_min(shingles_of(tokens, 3, F.xxhash64)).alias("family"))
-            .agg(F.max("text").alias("text"))
-        ).repartition(n_tasks, "family")
-        tokenised = compute_once(examples, tokens=tokens).select("toxic", "tokens")
-        tagger = fit_tagger(store(tag_by_cues(tokenised, find_cues(tokenised))))
-        tagged = _tag(examples, tagger).select("toxic", "family", _evidence().alias("evidence"))
-        table = tagged.toArrow().sort_by([("toxic", "ascending"), ("family", "ascending")])
+        examples = draw_examples(documents, labels, max_per_class, store)
+        sequences = store(tag_by_cues(examples, find_cues(examples, store)))
+        tagger = fit_tagger(sequences, max_sequences=max_sequences)
+        texts = examples.withColumn("text", F.array_join("tokens", " ")).drop("tokens")
+        tagged = _tag(texts, tagger).withColumn("evidence", _evidence())
+        table = tagged.select("example", "toxic", "weight", "evidence").toArrow().sort_by("example")
     signs = np.where(table["toxic"].to_numpy(), 1, -1)
     if len(set(signs)) < 2:
         return ToxicityModel(tagger)
-    weights = fit_logistic(as_matrix(table["evidence"]) * signs[:, None], ridge=0.1)
+    rows = as_matrix(table["evidence"]) * signs[:, None]
+    weights = fit_logistic(rows, ridge=0.1, counts=table["weight"].to_numpy())
     return ToxicityModel(tagger, tuple(weights.tolist()))
 
 
