@@ -1,17 +1,20 @@
 """The signature-tree join against a comparison of all pairs."""
 
 import random
+import re
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, table
-from tests.llm.test_decontamination import shingle_set
 from tests.support import assert_same_rows, records
 from tradeloom.llm import jaccard_join
 from tradeloom.llm.components import connected_components
+from tradeloom.llm.crowds import LEAF_COLUMNS, Crowds
 from tradeloom.llm.jaccard_join import JoinSettings
 from tradeloom.llm.kernels import signature_trees
 from tradeloom.llm.staging import scratch
@@ -23,6 +26,18 @@ SETTINGS = {
 }
 
 
+def shingle_set(text: str, width: int = 5) -> set:
+    words = re.findall(r"[^\x20\x09-\x0d]+", text)
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+
+
+def templated(n_pages: int, n_slots: int, n_choices: int) -> list[str]:
+    """Pages whose slots each hold one of a few passages."""
+    chance = random.Random(n_choices)
+    stock = [[prose(chance, 15) for _ in range(n_choices)] for _ in range(n_slots)]
+    return [" ".join(map(chance.choice, stock)) for _ in range(n_pages)]
+
+
 def sets_of(texts: dict) -> dict:
     return {key: shingle_set((text or "").encode().lower().decode()) for key, text in texts.items()}
 
@@ -93,6 +108,58 @@ def test_every_link_between_distinct_sets_is_found_once(side_by_side, texts, nam
     side_by_side(check)
 
 
+def test_templated_pages_are_grouped_from_few_copies_of_each_leaf(spark, monkeypatch):
+    traverse, copies = jaccard_join._Forest.traverse, []
+
+    def counted(forest, meetings, **options):
+        copies.append(meetings.select("low", "high", F.explode("members")).distinct().count())
+        return traverse(forest, meetings, **options)
+
+    monkeypatch.setattr(jaccard_join._Forest, "traverse", counted)
+    pages = templated(8_000, 10, 12)
+    pages += [f"{page[:-60]} {other[-60:]}" for page, other in zip(pages[:50], pages[50:])]
+    groups = jaccard_join.near_duplicate_groups(corpus(spark, pages))
+
+    # Pages that link differ in one slot at most, so they have a half in common.
+    sets, halves = sets_of(dict(enumerate(pages))), defaultdict(dict)
+    for key, words in enumerate(map(str.split, pages)):
+        for half in (words[:75], words[75:]):
+            halves[tuple(half)][key] = sets[key]
+    links = [link for own in halves.values() for link in slow_links(own)]
+    assert dict(groups.select("doc_id", "component_id").collect()) == closure(sets, links)
+    assert len(links) >= 50 and sum(copies) < 15 * len(pages)
+
+
+def test_split_crowds_are_small_and_keep_every_link_under_some_token(spark):
+    chance, weights = np.random.default_rng(5), np.array([1, 1, 2, 2, 3, 3, 4, 4])
+    choices = chance.integers(12, size=(2_000, 8)) + 12 * np.arange(8)
+    choices[:600] = np.where(chance.random((600, 8)) < 0.15, choices[:600], choices[600:1_200])
+    held = weights * (chance.random(choices.shape) < 0.95)
+    rows = []
+    for key, (tokens, own) in enumerate(zip(choices.tolist(), held.tolist())):
+        entries = [(tokens[i], own[i], sum(own[i:])) for i in range(8) if own[i]]
+        rows.append((key, sum(own), key, 1, 1, entries))
+    schema = ", ".join(f"{name} long" for name in LEAF_COLUMNS)
+    entry = "struct<token: long, weight: long, rest: long>"
+    with scratch(spark.range(0), "crowds") as store:
+        leaves = store(table(spark, rows, f"{schema}, tokens array<{entry}>"))
+        rare = leaves.select(*LEAF_COLUMNS, F.inline("tokens")).where("4 * rest >= 3 * size")
+        crowds = Crowds(leaves, Fraction(3, 4), 8, 2, 8, store)
+        postings = records(crowds.gather(rare.withColumn("reach", F.col("rest"))))
+
+    under = defaultdict(dict)
+    for posting in postings:
+        under[posting["doc_id"]][posting["token"]] = posting["rest"]
+    assert max(Counter(posting["token"] for posting in postings).values()) < 60
+    shared = (np.minimum(held[:, None], held) * (choices[:, None] == choices)).sum(axis=2)
+    union = np.add.outer(*[held.sum(axis=1)] * 2) - shared
+    links = np.argwhere(np.triu(4 * shared >= 3 * union, 1))
+    assert len(links) > 100
+    for a, b in links:
+        bounds = (min(rest, under[b].get(token, 0)) for token, rest in under[a].items())
+        assert max(bounds) >= shared[a, b]
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, "b"), (1, "b"), (2, "a"), (2, "b"), (3, "a"), (4, None), (5, ""), (None, "b")]
     kept = jaccard_join.drop_near_duplicates(corpus(spark, rows)).select("doc_id", "text")

@@ -10,7 +10,8 @@ bitmaps and prune nothing, so the corpus becomes a forest:
 2. Sets that share enough to have a link are the leaves. A MinHash of their tokens gathers similar
    ones into trees, which are split to a bounded load.
 3. Spark pairs the roots. Their bitmaps are kept sparse, as rows of their leaves' rarest tokens:
-   two sets that link must share one of those.
+   two sets that link must share one of those. Where many trees have such a token, its leaves get
+   trees of their own or must share further tokens (see ``crowds``).
 4. Tasks traverse the surviving pairs of trees (see ``kernels.signature_trees``). A bit stands for
    one token, so the bound of two leaves is their exact overlap.
 
@@ -30,10 +31,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.batching import map_batches, map_texts
 from tradeloom.llm.components import connected_components
+from tradeloom.llm.crowds import LEAF_COLUMNS, Crowds
 from tradeloom.llm.kernels import shingles, signature_trees
-from tradeloom.llm.staging import Store, salted_join, scratch, without_ids
-from tradeloom.llm.text import SHINGLE_WORDS, SIMILARITY, exact_share, text_or_empty
-from tradeloom.workspace import materialize
+from tradeloom.llm.staging import Store, lasting, look_up, salted_join, scratch, without_ids
+from tradeloom.llm.text import SHINGLE_WORDS, SIMILARITY, exact_share, reaches, text_or_empty
 
 LEAF_LOAD = 256
 MAX_SHUFFLE_PARTITIONS = 100_000
@@ -46,6 +47,7 @@ class JoinSettings:
     A task holds about ``bucket_postings`` pairs of shingle and document at a time. Shingles seen
     ``hot_from`` times are salted over all buckets; ``max_hot`` bounds the list of them that tasks
     are sent. A tree holds about ``tree_load`` tokens, with each leaf counting ``LEAF_LOAD`` more.
+    A token in ``crowd_from`` trees may get its own, and is split if it fills ``split_from``.
     """
 
     threshold: float = SIMILARITY
@@ -54,6 +56,8 @@ class JoinSettings:
     hot_from: int = 10_000
     max_hot: int = 1_000_000
     tree_load: int = 200_000
+    crowd_from: int = 6
+    split_from: int = 16
 
 
 class _Forest:
@@ -80,6 +84,8 @@ class _Forest:
             .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
         )
         self.leaves = store(self._plant(store(self._leaves(self._shared_tokens(texts)))))
+        limits = settings.tree_load, settings.crowd_from, settings.split_from
+        self.postings = Crowds(self.leaves, self.share, *limits, store).gather(self._rare_tokens())
 
     def _shared_tokens(self, texts: DataFrame) -> DataFrame:
         settings = self.settings
@@ -105,7 +111,7 @@ class _Forest:
         )
 
     def _enough(self, overlap: Column, size: Column) -> Column:
-        return overlap * self.share.denominator >= size * self.share.numerator
+        return reaches(overlap, size, self.share)
 
     def _leaves(self, shared: DataFrame) -> DataFrame:
         """The sets that could link. A token's ``rest`` weighs it and all more frequent ones."""
@@ -125,41 +131,48 @@ class _Forest:
                 F.collect_list(F.struct("token", "weight", "rest")).alias("tokens"),
                 F.coalesce(F.min_by("token", F.when(in_core, draw)), F.lit(0)).alias("anchor"),
                 F.max("rest").alias("n_shared"),
+                (F.count("*") + LEAF_LOAD).alias("load"),
+                F.count_if(self._enough(F.col("rest"), size)).alias("n_rare"),
             )
             .where(self._enough(F.col("n_shared"), size))
         )
 
     def _plant(self, leaves: DataFrame) -> DataFrame:
-        n_trees = F.ceil(F.sum(F.size("tokens") + LEAF_LOAD) / self.settings.tree_load)
-        crowded = leaves.groupBy("anchor").agg(n_trees.alias("n_trees")).where("n_trees > 1")
-        salt = F.pmod(F.xxhash64("doc_id"), F.col("n_trees"))
-        return leaves.join(self.store(crowded), "anchor", "left").select(
-            "doc_id", "size", F.xxhash64("anchor", salt).alias("tree"), "tokens"
-        )
+        n_trees = F.ceil(F.sum("load") / self.settings.tree_load)
+        overfull = leaves.groupBy("anchor").agg(n_trees.alias("n_trees")).where("n_trees > 1")
+        tree = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.col("n_trees")))
+        counted = look_up(leaves, self.store(overfull), "anchor", "left")
+        return counted.withColumn("tree", tree).select(*LEAF_COLUMNS, "tokens")
 
-    def rare_tokens(self) -> DataFrame:
+    def _rare_tokens(self) -> DataFrame:
         """Each leaf's tokens that could be the rarest one that it shares with a linked set."""
-        tokens = self.leaves.select("doc_id", "size", "tree", F.inline("tokens"))
-        return tokens.where(self._enough(F.col("rest"), F.col("size")))
+        tokens, rest = self.leaves.select(*LEAF_COLUMNS, F.inline("tokens")), F.col("rest")
+        return tokens.where(self._enough(rest, F.col("size"))).withColumn("reach", rest)
 
     def meetings(self, ours: DataFrame, theirs: DataFrame, wanted: Column) -> DataFrame:
-        """The pairs of roots that share a bit and pass the bound, with the leaves that have it."""
+        """The pairs of stored roots that share a bit and pass the bound, as one row per side."""
         overlap = F.least("ours.rest", "theirs.rest")
         least_sizes = F.greatest("ours.smallest", overlap) + F.greatest("theirs.smallest", overlap)
-        pairs = ours.alias("ours").join(theirs.alias("theirs"), "token")
+        ours, theirs = (
+            roots.select("token", F.struct("*").alias(name))
+            for roots, name in ((ours, "ours"), (theirs, "theirs"))
+        )
+        sides = (F.struct(f"{name}.tree", f"{name}.members") for name in ("ours", "theirs"))
+        pairs = look_up(theirs, ours, "token", spread_by="theirs.tree")
         return pairs.where(wanted & self._enough(overlap, least_sizes - overlap)).select(
             F.least("ours.tree", "theirs.tree").alias("low"),
             F.greatest("ours.tree", "theirs.tree").alias("high"),
-            F.concat("ours.members", "theirs.members").alias("members"),
+            F.inline(F.array(*sides)),
         )
 
     def traverse(self, meetings: DataFrame, *, spanning: bool) -> DataFrame:
         """The links of the meetings, or if ``spanning`` only edges that connect the same sets."""
-        guests = meetings.select("low", "high", F.explode("members").alias("doc_id")).distinct()
+        guests = meetings.select("low", "high", "tree", F.explode("members").alias("doc_id"))
         gathered = (
-            guests.join(self.leaves, "doc_id")
+            guests.distinct()
+            .join(self.leaves.drop("tree"), "doc_id")
             .groupBy("low", "high")
-            .agg(F.collect_list(F.struct(*self.leaves.columns)).alias("leaves"))
+            .agg(F.collect_list(F.struct("doc_id", "size", "tree", "tokens")).alias("leaves"))
         )
         return map_batches(
             gathered.select("leaves"),
@@ -176,9 +189,9 @@ class _Forest:
         )
 
 
-def _roots(rare_tokens: DataFrame, *by: str, **more: Column) -> DataFrame:
+def _roots(postings: DataFrame, *by: str, **more: Column) -> DataFrame:
     """One row per set bit of a root, with the bounds of the leaves that have it."""
-    return rare_tokens.groupBy("token", "tree", *by).agg(
+    return postings.groupBy("token", "tree", *by).agg(
         F.collect_list("doc_id").alias("members"),
         F.min("size").alias("smallest"),
         F.max("rest").alias("rest"),
@@ -187,7 +200,8 @@ def _roots(rare_tokens: DataFrame, *by: str, **more: Column) -> DataFrame:
 
 
 def _with_themselves(roots: DataFrame) -> DataFrame:
-    return roots.where(F.size("members") > 1).selectExpr("tree low", "tree high", "members")
+    shared = roots.where(F.size("members") > 1)
+    return shared.selectExpr("tree low", "tree high", "tree", "members")
 
 
 def _components(forest: _Forest) -> DataFrame:
@@ -197,24 +211,26 @@ def _components(forest: _Forest) -> DataFrame:
     in linear time. Other pairs of trees then meet only where they hold different components.
     """
     store, ours, theirs = forest.store, F.col("ours.tree"), F.col("theirs.tree")
-    roots = store(_roots(forest.rare_tokens()))
+    roots = store(_roots(forest.postings))
     best = F.struct(F.col("rest") / F.col("smallest"), "tree", "members", "smallest", "rest")
     hubs = roots.groupBy("token").agg(F.max(best).alias("hub"), F.count("*").alias("n_trees"))
     hubs = store(hubs.where("n_trees > 1").select("token", "n_trees", "hub.*"))
     first = forest.meetings(hubs, roots, ours != theirs).unionByName(_with_themselves(roots))
     stars = connected_components(store(forest.traverse(first, spanning=True)), store)
 
-    component = F.col("component")
+    component, busy = F.col("component"), hubs.where("n_trees > 2").selectExpr("token", "tree hub")
+    if busy.isEmpty():
+        return stars
     others = store(
-        forest.rare_tokens()
-        .join(hubs.where("n_trees > 2").selectExpr("token", "tree hub"), "token")
+        look_up(forest.postings, busy, "token")
         .where(F.col("tree") != F.col("hub"))
         .join(stars, F.col("doc_id") == F.col("right_id"), "left")
         .withColumn("component", F.coalesce("left_id", "doc_id"))
     )
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     majorities = store(others.groupBy("token", "component").count().groupBy("token").agg(largest))
-    split = others.join(majorities, "token").withColumn("outside", component != F.col("largest"))
+    outside = component != F.col("largest")
+    split = look_up(others, majorities, "token").withColumn("outside", outside)
     sole = F.when(F.min(component) == F.max(component), F.min(component))
     parts = store(_roots(split, "outside", sole=sole))
     apart = F.coalesce(F.col("ours.sole") != F.col("theirs.sole"), F.lit(True))
@@ -236,12 +252,12 @@ def similar_pairs(
     """
     with scratch(documents, "signature-trees") as store:
         forest = _Forest(documents, settings, store)
-        roots = store(_roots(forest.rare_tokens()))
+        roots = store(_roots(forest.postings))
         across = forest.meetings(roots, roots, F.col("ours.tree") < F.col("theirs.tree"))
         links = forest.traverse(across.unionByName(_with_themselves(roots)), spanning=False)
-        links = links.withColumn("similarity", F.col("n_shared") / F.col("n_union"))
+        links = links.distinct().withColumn("similarity", F.col("n_shared") / F.col("n_union"))
         members = forest.membership(forest.representatives).drop("fingerprint", "size")
-        return materialize(links, "similar-pairs"), materialize(members, "set-members")
+        return lasting(links, "similar-pairs"), lasting(members, "set-members")
 
 
 def near_duplicate_groups(
@@ -259,7 +275,7 @@ def near_duplicate_groups(
         groups = forest.membership(placed).select(
             "doc_id", "n_shingles", component, "representative_id"
         )
-        return materialize(groups, "near-duplicate-groups")
+        return lasting(groups, "near-duplicate-groups")
 
 
 def drop_near_duplicates(
