@@ -3,33 +3,41 @@
 import math
 import random
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import SCHEMAS, table, with_clashes
 from tradeloom.llm import url_filter
+from tradeloom.llm.calibration import BINS_PER_UNIT
 from tradeloom.llm.url_filter import Rule
 
+TOPICS = {"allow": ["science", "library", "history"], "block": ["casino", "jackpot", "xxx-777"]}
+RULES = [Rule(verdict, f"{verdict}.test") for verdict in TOPICS]
+
 
 def steps(url: str, order: int) -> list[tuple[str, str]]:
     padded = "\x02" * order + url.lower() + "\x03"
     return [(padded[i : i + order], padded[i + order]) for i in range(len(padded) - order)]
 
 
-def slow_log_likelihood(url: str, training: list[str], order: int) -> float:
+def slow_model(training: list[str], order: int) -> Callable[[str], float]:
     followers = defaultdict(Counter)
     for context, character in (step for known in training for step in steps(known, order)):
         for length in range(order + 1):
             followers[context[order - length :]][character] += 1
-    total = 0.0
-    for context, character in steps(url, order):
+
+    def log_chance(context: str, character: str) -> float:
         chance = 1 / 256
         for length in range(order + 1):
             if seen := followers[context[order - length :]]:
                 chance = (seen[character] + len(seen) * chance) / (seen.total() + len(seen))
-        total += math.log(chance)
-    return total / len(steps(url, order))
+        return math.log(chance)
+
+    return lambda url: fmean(log_chance(*step) for step in steps(url or "", order))
 
 
 @pytest.mark.parametrize("order", [0, 3])
@@ -40,24 +48,21 @@ def test_scores_match_brute_force(spark, order):
     probes = ["HTTP://A.test/$", "", "\U0001f600\né", *allowed]
     urls = table(spark, zip(probes), "url string").withColumn("url_key", F.unhex(F.md5("url")))
     scored = url_filter.score_urls(urls, model).join(urls, "url_key").select("url", "log_ratio")
-    expected = {
-        url: slow_log_likelihood(url, allowed, order) - slow_log_likelihood(url, blocked, order)
-        for url in probes
-    }
+    good, bad = slow_model(allowed, order), slow_model(blocked, order)
+    expected = {url: good(url) - bad(url) for url in probes}
     assert dict(scored.collect()) == pytest.approx(expected, abs=1e-8)
 
 
 def test_unruled_hosts_are_judged_by_what_they_resemble(spark):
     chance = random.Random(11)
-    topics = {"allow": ["science", "library", "history"], "block": ["casino", "jackpot", "xxx-777"]}
 
     def url(verdict: str, host: str) -> str:
-        return f"http://{host}/{'/'.join(chance.choices(topics[verdict], k=3))}/{chance.random()}"
+        return f"http://{host}/{'/'.join(chance.choices(TOPICS[verdict], k=3))}/{chance.random()}"
 
-    ruled = [(0, url(verdict, f"{verdict}.test")) for verdict in topics for _ in range(100)]
-    unruled = [(n, url(verdict, "new.example")) for n, verdict in enumerate(list(topics) * 30, 1)]
+    ruled = [(0, url(verdict, f"{verdict}.test")) for verdict in TOPICS for _ in range(100)]
+    unruled = [(n, url(verdict, "new.example")) for n, verdict in enumerate(list(TOPICS) * 30, 1)]
     pages = with_clashes(table(spark, ruled + unruled * 2, SCHEMAS["pages"]))
-    judged = url_filter.filter_urls(pages, [Rule(verdict, f"{verdict}.test") for verdict in topics])
+    judged = url_filter.filter_urls(pages, RULES)
     rows = judged.where("rule IS NULL").collect()
     assert Counter((row.page_id % 2, row.verdict) for row in rows) == {
         (1, "allow"): 60,
@@ -71,3 +76,36 @@ def test_without_allowed_examples_only_rules_block(spark):
     judged = url_filter.filter_urls(pages, [Rule("allow", "a.test"), Rule("block", "a.test")])
     verdicts = dict(judged.select("page_id", "verdict").collect())
     assert verdicts == {1: "block", 2: "allow", None: "allow"}
+
+
+def test_hot_keys_are_split_and_the_threshold_has_the_least_error(shuffling, salted_shares):
+    chance, words = random.Random(12), [*TOPICS["allow"], *TOPICS["block"]]
+
+    def url(host: str) -> str:
+        odds = [3, 3, 3, 2, 2, 2] if host == "allow" else [2, 2, 2, 3, 3, 3]
+        return f"http://{host}.test/{'/'.join(chance.choices(words, odds, k=30))}/{chance.random()}"
+
+    rulings = {url(host): host for host in ["allow", "block", "new"] * 60}
+    rows = enumerate([*rulings, *[url("new"), None] * 1_500])
+    pages = table(shuffling, rows, SCHEMAS["pages"])
+    judged = url_filter.filter_urls(pages, RULES, order=2).join(pages, "page_id")
+    held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+    rows = judged.withColumn("held_out", held_out).drop("page_id").distinct().collect()
+    assert len(rows) == 182 and set(salted_shares) == {"context", "gram", "window", "url_key"}
+    assert max(salted_shares.values()) < 1 / 3
+
+    training = [
+        [row.url for row in rows if rulings.get(row.url) == verdict and not row.held_out]
+        for verdict in TOPICS
+    ]
+    allowed, blocked = (slow_model(urls, 2) for urls in training)
+    for row in rows:
+        assert row.log_ratio == pytest.approx(allowed(row.url) - blocked(row.url), abs=1e-8)
+        assert row.rule or (row.verdict == "block") == (row.log_ratio < row.threshold)
+    good, bad = (
+        np.array([row.log_ratio for row in rows if row.held_out and row.rule == f"{verdict}.test/"])
+        for verdict in TOPICS
+    )
+    cuts = [rows[0].threshold, *np.arange(-1, 1, 1 / BINS_PER_UNIT)]
+    errors = [(good < cut).mean() + (bad >= cut).mean() for cut in cuts]
+    assert errors[0] == pytest.approx(min(errors)) and errors[0] < 0.5

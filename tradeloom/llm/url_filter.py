@@ -5,7 +5,9 @@ smoothed by Witten-Bell interpolation: a context is trusted more the more often
 fewer different characters followed it. A URL without a rule is judged by its mean log-likelihood
 ratio per character, against a threshold that is calibrated on held-out URLs.
 
-The models are tables and are applied by joins, so they may grow with the crawl.
+The models are tables and are applied by joins, so they may grow with the crawl. Nearly every URL
+has the window ``http:`` and every window the empty context, so the joins are salted once their
+tables are too large to broadcast.
 """
 
 from collections.abc import Sequence
@@ -16,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.calibration import score_histogram
-from tradeloom.llm.staging import broadcast_if_small
+from tradeloom.llm.staging import lasting, look_up, results_in, salted_join, scratch
 from tradeloom.llm.text import text_or_empty
-from tradeloom.workspace import materialize
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -91,12 +92,12 @@ def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
         .agg(*(F.count_if(F.col("ruling") == verdict).alias(verdict) for verdict in VERDICTS))
     )
     grams = windows.select(_endings(order), *VERDICTS).groupBy("gram")
-    grams = materialize(grams.agg(*(F.sum(v).alias(v) for v in VERDICTS)), "url-grams")
+    grams = lasting(grams.agg(*(F.sum(v).alias(v) for v in VERDICTS)), "url-grams")
     contexts = grams.groupBy(_context()).agg(
         *(F.sum(verdict).alias(f"{verdict}_uses") for verdict in VERDICTS),
         *(F.count_if(F.col(verdict) > 0).alias(f"{verdict}_followers") for verdict in VERDICTS),
     )
-    return UrlModel(order, grams, materialize(contexts, "url-contexts"))
+    return UrlModel(order, grams, lasting(contexts, "url-contexts"))
 
 
 def _chance(verdict: str) -> Column:
@@ -116,24 +117,31 @@ def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
     counts = [name for name in model.contexts.columns if name != "context"]
     step = F.struct(F.length("gram"), *VERDICTS, *counts)
     units = (F.log(_chance(ALLOW) / _chance(BLOCK)) / UNIT).cast("long")
+    distinct = lasting(windows.select("window").distinct(), "url-windows")
+    endings = distinct.select("window", _endings(model.order)).withColumn("context", _context())
+    in_context = look_up(endings, model.contexts, "context", "left", "window")
     ratios = (
-        windows.select("window")
-        .distinct()
-        .select("window", _endings(model.order))
-        .withColumn("context", _context())
-        .join(model.contexts, "context", "left")
-        .join(model.grams, "gram", "left")
+        look_up(in_context, model.grams, "gram", "left", "window")
         .groupBy("window")
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
         .select("window", units.alias("units"))
     )
     return (
-        windows.join(broadcast_if_small(materialize(ratios, "url-ratios")), "window")
+        look_up(windows, lasting(ratios, "url-ratios"), "window", spread_by="url_key")
         .groupBy("url_key")
         .agg((F.sum("units") * UNIT / F.count("*")).alias("log_ratio"))
     )
 
 
+def _calibrate(ruled: DataFrame, scores: DataFrame) -> float | None:
+    if ruled.where(~F.col("held_out")).select("ruling").distinct().count() < len(VERDICTS):
+        return None
+    unseen = ruled.where("held_out").select(_url_key(), "ruling").join(scores, "url_key")
+    histogram = score_histogram(unseen, F.col("log_ratio"), F.col("ruling") == ALLOW)
+    best = histogram.cut_at(histogram.best_quantile(balanced=True))
+    return best if histogram.has_both_classes() else 0.0
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], *, order: int = 4) -> DataFrame:
     """Per ``page_id``: ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``threshold``.
 
@@ -148,20 +156,16 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], *, order: int = 4) -> D
     rows = pages.select("page_id", text_or_empty("url").alias("url"))
     held_out = (F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0).alias("held_out")
     urls = apply_rules(rows.select("url").distinct(), rules).select("url", "ruling", held_out)
-    urls = materialize(urls, "urls")
-    examples = urls.where(F.col("ruling").isNotNull() & ~F.col("held_out"))
-    scores = materialize(score_urls(urls, fit_url_model(examples, order)), "url-scores")
-
-    threshold = None
-    if examples.select("ruling").distinct().count() == len(VERDICTS):
-        unseen = urls.where(F.col("ruling").isNotNull() & F.col("held_out"))
-        unseen = unseen.select(_url_key(), "ruling").join(scores, "url_key")
-        histogram = score_histogram(unseen, F.col("log_ratio"), F.col("ruling") == ALLOW)
-        best = histogram.cut_at(histogram.best_quantile(balanced=True))
-        threshold = best if histogram.has_both_classes() else 0.0
-    limit = F.lit(threshold).cast("double")
+    with scratch(pages, "url-models") as store:
+        urls = store(urls)
+        ruled = urls.where(F.col("ruling").isNotNull())
+        with results_in(store):
+            scores = score_urls(urls, fit_url_model(ruled.where(~F.col("held_out")), order))
+        scores = lasting(scores, "url-scores")
+        limit = F.lit(_calibrate(ruled, scores)).cast("double")
     by_model = F.when(F.col("log_ratio") < limit, BLOCK).otherwise(ALLOW)
-    return apply_rules(rows.select("*", _url_key()).join(scores, "url_key"), rules).select(
+    scored = salted_join(rows.select("*", _url_key()), scores, "url_key", spread_by="page_id")
+    return apply_rules(scored, rules).select(
         "page_id",
         "host",
         "path",
