@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tradeloom.llm.batching import map_texts
 from tradeloom.llm.kernels import block_labels
 from tradeloom.llm.kernels.lstm import Network
-from tradeloom.llm.staging import bounded_sample, scratch
 from tradeloom.llm.text import text_or_empty
 
 
@@ -43,30 +42,29 @@ def fit_block_labeller(
     if min(n_composed, n_networks, steps) < 1:
         raise ValueError("training needs at least one composed page, network and step")
     known = F.col(main_text) if main_text else F.lit(None)
-    rows = pages.select(
-        F.lit("pages").alias("kind"),
-        "page_id",
-        text_or_empty("html").alias("html"),
-        known.cast("string").alias("main_text"),
-    )
+    page = F.struct(text_or_empty("html").alias("html"), known.cast("string").alias("main_text"))
+    rows = pages.select(F.xxhash64(F.lit(seed), "page_id").alias("draw"), page.alias("page"))
+    drawn = rows.select("draw").distinct().orderBy("draw").limit(max_pages)
     # With a blank page, every network is trained even if no page is drawn.
     blank = pages.sparkSession.range(1).selectExpr("id draw", "'' html", "'' main_text")
+    seeds = F.lit([seed * n_networks + member for member in range(n_networks)])
     train = partial(block_labels.train_network, n_composed, steps)
-    with scratch(pages, "labeller-pages") as store:
-        drawn = bounded_sample(rows, "kind", "page_id", max_pages, seed, store)
-        examples = drawn.where(F.octet_length("html") <= max_page_bytes).select(*blank.columns)
-        seeds = F.lit([seed * n_networks + member for member in range(n_networks)])
-        trained = (
-            examples.union(blank)
-            .select("*", F.posexplode(seeds).alias("member", "seed"))
-            .repartitionById(n_networks, "member")
-            .groupBy("member")
-            .applyInArrow(
-                lambda own: train(own),
-                "seed long, name string, shape array<long>, weights array<float>",
-            )
-            .collect()
+    trained = (
+        rows.join(F.broadcast(drawn), "draw")
+        .groupBy("draw")
+        .agg(F.min("page").alias("page"))
+        .select("draw", "page.*")
+        .where(F.octet_length("html") <= max_page_bytes)
+        .union(blank)
+        .select("*", F.posexplode(seeds).alias("member", "seed"))
+        .repartitionById(n_networks, "member")
+        .groupBy("member")
+        .applyInArrow(
+            lambda own: train(own),
+            "seed long, name string, shape array<long>, weights array<float>",
         )
+        .collect()
+    )
     networks = defaultdict(dict)
     for row in trained:
         networks[row.seed][row.name] = np.array(row.weights, np.float32).reshape(row.shape)
