@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import table, with_clashes
+from tests.llm.support import corpus, largest_task_share, table, with_clashes
+from tradeloom.llm import mixing
 from tradeloom.llm.mixing import Level, allocate_budgets, apply_mixture, plan_mixture
 
 SIZES = "doc_id long, lang string, source string, n_tokens long"
@@ -31,6 +32,12 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark, supplies, total, bu
     assert [row.budget for row in allocated] == budgets
 
 
+def test_of_two_equal_siblings_the_first_gets_the_odd_token(spark):
+    leaves = table(spark, [(["b"], 50), (["a"], 50)], "path array<string>, supply long")
+    allocated = allocate_budgets(leaves, [Level("source")], 7, max_epochs=1).orderBy("path")
+    assert [row.budget for row in allocated.collect()] == [4, 3]
+
+
 def test_each_leaf_takes_whole_epochs_and_then_the_closest_prefix(spark):
     chance = random.Random(10)
     leaves = [("en", "hot")] * 9_000 + [("en", None), ("de", "a"), (None, "a")] * 900
@@ -64,3 +71,24 @@ def test_repeated_rows_are_taken_together(spark):
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="lang"):
         Level("lang", {"en": -1})
+
+
+def test_each_epoch_is_whole_and_has_a_seeded_order_of_its_own(spark):
+    rows = [(i, "x") for i in range(30)] * 2 + [(0, "x"), (0, "y"), (None, None), (None, "")]
+
+    def order(seed: int, n_partitions: int) -> list[tuple]:
+        shuffled = mixing.shuffle_epochs(corpus(spark, rows).repartition(n_partitions), seed)
+        return [row[:2] for row in shuffled.orderBy(*mixing.TRAINING_ORDER, "text").collect()]
+
+    found = order(1, 1)
+    first, second, third = found[:32], found[32:63], found[63:]
+    assert set(first) == {*rows} - {(None, None)} == {*second, (0, "y")} and third == [(0, "x")]
+    assert second != [row for row in first if row in second]
+    assert order(1, 5) == found != order(2, 1)
+
+
+def test_the_copies_of_a_hot_document_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES_PER_BLOCK", 10)
+    shuffled = mixing.shuffle_epochs(corpus(spark, [(1, "hot")] * 995))
+    assert sorted(row.epoch for row in shuffled.collect()) == list(range(995))
+    assert largest_task_share(shuffled) < 2 / spark.sparkContext.defaultParallelism

@@ -17,12 +17,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.llm.staging import look_up, scratch
-from tradeloom.workspace import materialize
+from tradeloom.llm.staging import lasting, look_up, scratch
+from tradeloom.llm.text import text_or_empty
 
 # The end of a prefix is narrowed down by a ticket's leading bytes, 256 ranges at a time. That
 # leaves a few hundred documents to rank even of a leaf with ten billion.
 TICKET_SHIFTS = (56, 48, 40, 0)
+COPIES_PER_BLOCK = 10_000
+TRAINING_ORDER = ("epoch", "ticket")
 
 
 @dataclass(frozen=True)
@@ -130,7 +132,9 @@ def plan_mixture(
     runs out is taken if at least half of it fits.
 
     A null name is a node like any other, and null or negative sizes count as 0. Rows of one id and
-    leaf are taken or left together. An empty table gives an empty plan.
+    leaf are taken or left together. Siblings that tie are served in order of name, each up to its
+    running total rounded half up, so of two the first gets an odd token. An empty table gives an
+    empty plan.
     """
     n_tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
     rows = sizes.select("doc_id", _path(levels), n_tokens)
@@ -155,7 +159,7 @@ def plan_mixture(
             ends = store(_narrow(tickets, ends, shift))
         too_long = (2 * F.col("remaining") < F.col("held")).cast("long")
         last = ends.select("path", F.try_subtract("low", too_long).alias("last_ticket"))
-        return materialize(plan.join(last, "path", "left"), "mixture-plan")
+        return lasting(plan.join(last, "path", "left"), "mixture-plan")
 
 
 def apply_mixture(documents: DataFrame, plan: DataFrame, levels: Sequence[Level]) -> DataFrame:
@@ -171,3 +175,23 @@ def apply_mixture(documents: DataFrame, plan: DataFrame, levels: Sequence[Level]
     repeated = copies.where(F.col("copies") > 0).select("row", epoch)
     numbered = F.col("row").withField("epoch", F.col("epoch"))
     return repeated.select(numbered.alias("row")).select("row.*")
+
+
+def shuffle_epochs(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """Per row: ``doc_id``, ``text``, and the columns of ``TRAINING_ORDER``.
+
+    The copies of a document are numbered as its ``epoch``, from 0, and each epoch has an order of
+    its own by ``ticket``. Sorted so, no document comes again before all others have come once.
+    Null ids count as one id and null texts as empty ones. An empty table gives no rows.
+    """
+    count, first = F.col("count"), F.col("first")
+    counted = documents.groupBy("doc_id", text_or_empty().alias("text")).count()
+    firsts = F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_BLOCK))
+    blocks = counted.withColumn("first", F.explode(firsts))
+    if not documents.groupBy("doc_id").count().where(count > COPIES_PER_BLOCK).isEmpty():
+        n_tasks = documents.sparkSession.sparkContext.defaultParallelism
+        later = blocks.where(first > 0).repartition(n_tasks, "doc_id", "first")
+        blocks = blocks.where(first == 0).union(later)
+    epoch = F.explode(F.sequence(first, F.least(first + COPIES_PER_BLOCK, count) - 1))
+    copies = blocks.select("doc_id", "text", epoch.alias("epoch"))
+    return copies.withColumn("ticket", F.xxhash64(F.lit(f"order {seed}"), "epoch", "doc_id"))
