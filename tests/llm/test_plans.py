@@ -28,7 +28,10 @@ STATED = {
     "benchmark_leaks": (plans_sql.BENCHMARK_LEAKS, ["*"]),
     "near_duplicates": (plans_sql.NEAR_DUPLICATES, ["*"]),
     "infilled_documents": (plans_sql.INFILLED_DOCUMENTS, ["*"]),
-    "adaptive_quality_rules": (plans_sql.BASE_QUALITY_COUNTS, ["* EXCEPT (kept, outliers)"]),
+    "adaptive_quality_rules": (
+        plans_sql.BASE_QUALITY_COUNTS,
+        "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split(),
+    ),
     "url_verdicts": (
         plans_sql.URL_RULINGS,
         ["page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict) AS ruling"],

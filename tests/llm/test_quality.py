@@ -1,6 +1,7 @@
 """Adaptive quality rules, and the ranking that is learned from preferences."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tradeloom.llm import quality_ranking, quality_rules
 LONG_SYLLABLES = "schaft keiten lichst ungens strung"
 
 
-def test_fences_follow_the_group_and_fall_back_when_it_is_small(spark):
+def test_fences_follow_a_large_group_and_a_small_one_leans_on_its_parents(spark):
     chance = random.Random(5)
     rows = [(i, prose(chance, 80), "short", "a") for i in range(200)]
     rows += [(200 + i, prose(chance, 80, LONG_SYLLABLES), None, None) for i in range(55)]
@@ -31,14 +32,52 @@ def test_fences_follow_the_group_and_fall_back_when_it_is_small(spark):
         records(judged.where("doc_id < 0").select("doc_id", "kept", "outliers", "scope")),
         [
             (-1, False, "word_length", "source"),
-            (-2, True, "", "language"),
-            (-3, False, "word_length", "corpus"),
+            (-2, True, "", "source"),
+            (-3, False, "word_length", "source"),
             (-4, False, "symbols", "source"),
             (-5, False, "word_length", "source"),
         ],
     )
 
 
+def slow_fence(row: dict, rows: list[dict], signal: quality_rules.Signal) -> list[float]:
+    group, quartiles = [other for other in rows if not other["base_failed"]], None
+    for key in (None, "lang", "source"):
+        if group := [other for other in group if other.get(key) == row.get(key)]:
+            values = [other[signal.count] / max(other[signal.per], 1) for other in group]
+            own = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+            quartiles = (len(group) * own + 20 * quartiles) / (len(group) + 20) if key else own
+    low, high = quartiles
+    reach = 4 * max(high - low, signal.least_spread)
+    return [low - reach if signal.two_sided else 0, high + reach]
+
+
+def test_fences_and_verdicts_match_exact_quartiles_at_every_group_size(spark, larger_tables):
+    documents = spark.read.parquet(f"{larger_tables}/documents.parquet")
+    source = F.when(F.col("doc_id") % 3 > 0, F.col("source"))
+    rows = records(quality_rules.judge_by_rules(documents.withColumn("source", source)))
+    for row in rows:
+        kept = not row["base_failed"]
+        for name, signal in quality_rules.SIGNALS.items():
+            low, high = slow_fence(row, rows, signal)
+            assert list(row["fences"][name].values()) == pytest.approx([low, high])
+            kept &= low <= row[signal.count] / max(row[signal.per], 1) <= high
+        assert row["kept"] == kept
+    assert any(not (row["kept"] or row["base_failed"]) for row in rows)
+
+
+def test_a_value_on_a_stored_fence_passes_and_new_groups_get_their_parents(spark, tmp_path):
+    def text(length: int) -> str:
+        return " ".join(str(n).zfill(length) for n in range(30))
+
+    quality_rules.judge_by_rules(corpus(spark, [(0, text(5), "en", "a")]), str(tmp_path))
+    groups = {"source": ("en", "a"), "language": ("en", "b"), "corpus": ("de", "a")}
+    later = corpus(spark, [(n, text(n), *own) for n in (2, 3, 7, 8) for own in groups.values()])
+    judged = quality_rules.judge_by_rules(later, str(tmp_path)).select("doc_id", "scope", "kept")
+    expected = [(n, scope, n in (3, 7)) for n in (2, 3, 7, 8) for scope in groups]
+    assert_same_rows(records(judged), expected)
+
+
 def test_sketches_of_two_deliveries_merge_into_those_of_both(spark):
     texts = [prose(random.Random(seed), 20) for seed in range(90)]
     measures = quality_rules.measure_documents(corpus(spark, texts))
@@ -79,6 +118,34 @@ def test_noisy_preferences_recover_a_hidden_order(spark):
     assert np.corrcoef([row.strength for row in unseen], truth[200:])[0, 1] > 0.98
 
 
+def slow_ramps(features: list[float]) -> np.ndarray:
+    knots = [*quality_ranking.KNOTS, 1]
+    return np.array([np.interp(x, ends, [0, 1]) for x in features for ends in pairwise(knots)])
+
+
+def test_strengths_and_scores_match_gradient_descent_on_the_pairs(spark):
+    chance = random.Random(6)
+    texts = [prose(chance, 50).replace(" ", "$ ", n) for n in range(39)]
+    documents = corpus(spark, [prose(chance, 20_000), *texts])
+    pairs = sorted({tuple(sorted(chance.sample(range(40), 2))) for _ in range(60)})
+    features = records(quality_ranking.style_features(documents).orderBy("doc_id"))
+    assert features[0]["n_words"] == 20_000
+    ramps = np.array([slow_ramps(row["features"]) for row in features])
+    differences = np.array([ramps[winner] - ramps[loser] for winner, loser in pairs])
+    weights = np.zeros(ramps.shape[1])
+    for _ in range(5_000):
+        weights += 0.01 * (differences.T @ (1 / (1 + np.exp(differences @ weights))) - weights)
+    strengths = ramps @ weights
+
+    given = {"preferences": table(spark, pairs, "winner long, loser long"), "reject_quantile": 0.25}
+    scored = quality_ranking.classify_quality(documents, labelled(spark, []), **given)
+    found = scored.orderBy("doc_id").toArrow().to_pydict()
+    cut = np.sort(strengths)[9:11].mean()
+    assert found["strength"] == pytest.approx(strengths, abs=1e-5)
+    assert found["score"] == pytest.approx(1 / (1 + 3 / 7 * np.exp(cut - strengths)), abs=2e-3)
+    assert found["accepted"] == list(strengths > cut)
+
+
 def test_a_given_quantile_is_rejected(spark):
     chance = random.Random(9)
     texts = [prose(chance, 100).replace(" ", "$$ ", n) for n in range(100)]

@@ -5,6 +5,8 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 the documents out of training and mark it ``held_out``, so that their results can be evaluated.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,10 @@ from tradeloom.llm import (
     toxicity,
     url_filter,
 )
+from tradeloom.llm.staging import lasting
 from tradeloom.llm.text import text_or_empty
 from tradeloom.sources.tables import spread_if_unsplittable, table_path
-from tradeloom.workspace import materialize, new_folder
+from tradeloom.workspace import new_folder
 
 SEED = 7
 
@@ -74,14 +77,16 @@ def with_domain(documents: DataFrame) -> DataFrame:
 def mixture_sizes(documents: DataFrame) -> DataFrame:
     """A stored table of each document's place in the standard mixture and its ``n_tokens``."""
     rows = with_domain(documents).select("doc_id", "domain", "lang", "source", "text")
-    return materialize(token_counts.count_tokens(rows), "document-sizes")
+    return lasting(token_counts.count_tokens(rows), "document-sizes")
 
 
-def export_and_verify(documents: DataFrame, out: str | None = None) -> DataFrame:
+def export_and_verify(
+    documents: DataFrame, out: str | None = None, order: Sequence[str] = ()
+) -> DataFrame:
     """Write token files, and read each document's position and checksum back from them."""
     spark = documents.sparkSession
     folder = out or new_folder(spark, "token-files")
-    token_files.write_token_files(documents, folder)
+    token_files.write_token_files(documents, folder, order=order)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -110,9 +115,20 @@ def section_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     return token_counts.attribute_tokens(documents, sections).select("doc_id", "n_tokens", *parts)
 
 
-def adaptive_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's counts, and whether they are ordinary for its language and source."""
-    return quality_rules.judge_by_rules(read_corpus_table(spark, tables, "documents")).select(
+def adaptive_quality_rules(
+    spark: SparkSession, tables: str, fences: str | None = None
+) -> DataFrame:
+    """Each document's counts, its language's and source's fences, and whether it is within them.
+
+    Runs that name the same folder ``fences`` all use the fences of the first.
+    """
+    documents = read_corpus_table(spark, tables, "documents")
+    limits = (
+        F.col("fences")[name][side].alias(f"{name}_{side}")
+        for name, signal in quality_rules.SIGNALS.items()
+        for side in (("low", "high") if signal.two_sided else ("high",))
+    )
+    return quality_rules.judge_by_rules(documents, fences).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -122,6 +138,7 @@ def adaptive_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
         "base_failed",
         "kept",
         "outliers",
+        *limits,
     )
 
 

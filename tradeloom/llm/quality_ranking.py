@@ -15,8 +15,14 @@ from tradeloom.llm.batching import map_texts
 from tradeloom.llm.calibration import LARGEST_SCORE, clamp_score, score_histogram, sigmoid
 from tradeloom.llm.fitting import as_matrix, dot, fit_logistic
 from tradeloom.llm.kernels.style import measure_style
-from tradeloom.llm.staging import bounded_sample, without_ids
-from tradeloom.workspace import materialize
+from tradeloom.llm.staging import (
+    bounded_sample,
+    lasting,
+    matching_rows,
+    results_in,
+    scratch,
+    text_digest,
+)
 
 # Strength is piecewise linear in each feature, bending at these values.
 KNOTS = (0.0, 0.02, 0.05, 0.1, 0.2, 0.4, 0.7)
@@ -24,8 +30,8 @@ PASS_SCORE = 0.7
 
 
 def style_features(documents: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``n_words`` and the ``features`` of its whole text."""
-    texts = documents.select("doc_id", "text")
+    """Per row: ``doc_id``, ``digest``, ``n_words`` and the ``features`` of its whole text."""
+    texts = documents.select("doc_id", text_digest(), "text")
     return map_texts(texts, measure_style, "n_words long, features array<float>")
 
 
@@ -49,7 +55,7 @@ def preferences_from_labels(
     class meets ``opponents`` of the smaller, in turn. Other labels and null ids are ignored.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).dropna().where("label IN (0, 1)")
-    drawn = materialize(bounded_sample(known, "label", "doc_id", max_per_class), "contestants")
+    drawn = lasting(bounded_sample(known, "label", "doc_id", max_per_class), "contestants")
     sizes = {0: 0, 1: 0} | dict(drawn.groupBy("label").count().collect())
     smaller = min(sizes, key=sizes.get)
     turn = F.explode(F.sequence(F.lit(1), F.lit(opponents))).alias("turn")
@@ -73,7 +79,7 @@ def fit_ranker(
     """
     pairs = preferences.select("winner", "loser").dropna().distinct()
     pairs = pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
-    pairs = materialize(pairs, "preference-pairs")
+    pairs = lasting(pairs, "preference-pairs")
     players = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
     drawn = features.join(F.broadcast(players), "doc_id", "left_semi")
     drawn = drawn.groupBy("doc_id").agg(F.min("features").alias("features"))
@@ -89,9 +95,10 @@ def fit_ranker(
 
 
 def rank_documents(features: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Each row's ``strength``. A text without words gets the lowest there is."""
+    """Replace each row's measures by its ``strength``, the lowest there is if it has no words."""
     strength = F.when(F.col("n_words") > 0, clamp_score(dot(_ramps("features"), weights)))
-    return features.select("doc_id", strength.otherwise(-LARGEST_SCORE).alias("strength"))
+    ranked = features.withColumn("strength", strength.otherwise(-LARGEST_SCORE))
+    return ranked.drop("n_words", "features")
 
 
 def classify_quality(
@@ -101,7 +108,7 @@ def classify_quality(
     preferences: DataFrame | None = None,
     reject_quantile: float | None = None,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``strength``, a ``score`` from 0 to 1, and ``accepted``.
+    """Per row: ``doc_id``, ``digest``, ``strength``, a ``score`` from 0 to 1, and ``accepted``.
 
     ``labels`` has ``doc_id`` and a ``label`` of 1 for good or 0 for bad; it yields the
     ``preferences`` unless they are given. Of the texts with words, the weakest
@@ -112,10 +119,13 @@ def classify_quality(
     their verdict. Without both labels, every text with words is accepted. An empty table gives no
     rows.
     """
-    features = materialize(style_features(documents), "style-features")
-    if preferences is None:
-        preferences = preferences_from_labels(labels.join(features, "doc_id", "left_semi"))
-    ranked = materialize(rank_documents(features, fit_ranker(features, preferences)), "strengths")
+    with scratch(documents, "style-features") as store:
+        features = store(style_features(documents))
+        with results_in(store):
+            if preferences is None:
+                preferences = preferences_from_labels(labels.join(features, "doc_id", "left_semi"))
+            weights = fit_ranker(features, preferences)
+        ranked = lasting(rank_documents(features, weights), "strengths")
 
     strength = F.col("strength")
     verdicts = labels.groupBy("doc_id").agg(F.min(F.col("label").cast("int")).alias("label"))
@@ -129,5 +139,9 @@ def classify_quality(
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose id ``classify_quality`` does not reject."""
-    return without_ids(documents, classify_quality(documents, labels).where(~F.col("accepted")))
+    """The rows, with all their columns, that ``classify_quality`` accepts.
+
+    Each row goes by its own text, even if its id is null or shared.
+    """
+    rejected = classify_quality(documents, labels).where(~F.col("accepted"))
+    return matching_rows(documents, rejected, "left_anti")

@@ -4,6 +4,9 @@ What is a long word in English is an ordinary one in German, and a forum uses mo
 newspaper. So each signal's quartiles are taken from a mergeable KLL sketch of the document's own
 group, and a document fails if it lies far outside them. Unlike a percentile cutoff, such a fence
 removes nothing from a group that is all clean.
+
+A few documents say little, so a source's quartiles are blended with its language's, and those with
+the corpus's. One rule holds at every size: the more documents, the more a group's own count.
 """
 
 from collections.abc import Mapping
@@ -13,16 +16,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.staging import look_up
+from tradeloom.llm.staging import lasting, look_up, scratch, stored_once
 from tradeloom.llm.text import WORD, let, positions, text_or_empty, words_of
 from tradeloom.operators.relational import task_shard
-from tradeloom.workspace import materialize
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 SKETCH_SIZE = 1024
+QUARTILES = (0.25, 0.75)
 GROUP_KEYS = {"source": ["lang", "source"], "language": ["lang"]}
 
 
@@ -123,39 +126,66 @@ def sketch_signals(measures: DataFrame, signals: Mapping[str, Signal] = SIGNALS)
     )
 
 
+def _quartiles(sketches: DataFrame, signals: Mapping[str, Signal]) -> DataFrame:
+    """Each group's lower and upper quartile of every signal, in one array."""
+    own = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for name in signals for q in QUARTILES)
+    quartiles, scopes = F.array(*own).alias("quartiles"), []
+    for scope, keys in {**GROUP_KEYS, "corpus": []}.items():
+        sketches = sketches.groupBy(*keys).agg(*_merged(signals))
+        group = F.array(*keys).cast("array<string>").alias("group")
+        filled = sketches.where(F.col("n_documents") > 0)
+        scopes.append(filled.select(F.lit(scope).alias("scope"), group, "n_documents", quartiles))
+    return reduce(DataFrame.union, scopes)
+
+
 def fit_fences(
     sketches: DataFrame,
     signals: Mapping[str, Signal] = SIGNALS,
     *,
     spreads: float = 4.0,
-    least_documents: int = 50,
+    prior_documents: float = 20.0,
 ) -> DataFrame:
     """The ``fences`` of each ``group`` of a ``scope``: a language's source, a language, or all.
 
-    A fence lies ``spreads`` interquartile ranges beyond a quartile. Sources and languages of
-    fewer than ``least_documents`` get none of their own.
+    A group's quartiles are the mean of its own, weighted by its documents, and its parent's,
+    weighted by ``prior_documents``. A fence lies ``spreads`` interquartile ranges beyond them.
     """
-
-    def fence(name: str, signal: Signal) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        reach = spreads * F.greatest(high - low, F.lit(signal.least_spread))
-        floor = low - reach if signal.two_sided else F.lit(0.0)
+    if spreads < 0 or prior_documents < 0:
+        raise ValueError(f"spreads and prior must not be negative: {spreads}, {prior_documents}")
+
+    def blended(groups: DataFrame) -> DataFrame:
+        trust = F.col("n_documents") / (F.col("n_documents") + prior_documents)
+        mean = F.zip_with("quartiles", "prior", lambda own, prior: prior + trust * (own - prior))
+        return groups.select("scope", "group", "n_documents", mean.alias("quartiles"))
+
+    def fence(place: int, name: str) -> Column:
+        low, high = (F.col("quartiles")[2 * place + side] for side in (0, 1))
+        reach = spreads * F.greatest(high - low, F.lit(signals[name].least_spread))
+        floor = low - reach if signals[name].two_sided else F.lit(0.0)
         return F.struct(floor.alias("low"), (high + reach).alias("high")).alias(name)
 
-    limits = F.struct(*(fence(name, signal) for name, signal in signals.items())).alias("fences")
-    scopes = []
-    for scope, keys in {**GROUP_KEYS, "corpus": []}.items():
-        sketches = sketches.groupBy(*keys).agg(*_merged(signals))
-        large = sketches.where(F.col("n_documents") >= (least_documents if keys else 1))
-        group = F.array(*keys).cast("array<string>").alias("group")
-        scopes.append(large.select(F.lit(scope).alias("scope"), group, "n_documents", limits))
-    return reduce(DataFrame.union, scopes)
+    with scratch(sketches, "quality-quartiles") as store:
+        quartiles = store(_quartiles(sketches, signals))
+        sources, languages, corpus = (
+            quartiles.where(F.col("scope") == scope) for scope in (*GROUP_KEYS, "corpus")
+        )
+        overall = corpus.select("quartiles").scalar()
+        languages = store(blended(languages.withColumn("prior", overall)))
+        parents = languages.selectExpr("group AS parent", "quartiles AS prior")
+        sources = sources.withColumn("parent", F.slice("group", 1, 1))
+        sources = look_up(sources, parents, "parent", spread_by="group")
+        groups = blended(sources).union(languages).union(corpus)
+        limits = F.struct(*(fence(*signal) for signal in enumerate(signals)))
+        return lasting(groups.withColumn("fences", limits).drop("quartiles"), "quality-fences")
 
 
 def apply_fences(
     measures: DataFrame, fences: DataFrame, signals: Mapping[str, Signal] = SIGNALS
 ) -> DataFrame:
-    """Join each row to its narrowest fences; adds ``kept``, ``outliers`` and ``scope``."""
+    """Add ``kept``, ``outliers``, and the ``scope`` and ``fences`` by which each row was judged.
+
+    A group that the fences have not seen has no documents of its own, and so gets its parent's.
+    """
     joined = measures
     for scope, keys in GROUP_KEYS.items():
         own = F.struct("scope", "fences").alias(f"of_{scope}")
@@ -173,19 +203,26 @@ def apply_fences(
         *measures.columns,
         (~F.col("base_failed") & (F.size(outliers) == 0)).alias("kept"),
         F.array_join(outliers, ",").alias("outliers"),
-        "narrowest.scope",
+        "narrowest.*",
     )
 
 
-def judge_by_rules(documents: DataFrame, **fitting: float) -> DataFrame:
+def judge_by_rules(documents: DataFrame, fences: str | None = None, **fitting: float) -> DataFrame:
     """Measure every whole text, fit fences to all of them (see ``fit_fences``) and apply those.
 
     A null or empty text has no words and so fails the base rules. A null ``lang`` or ``source`` is
     a group like any other. A value on a fence passes. Repeated rows are each counted and returned,
-    and an empty table gives no rows. Above ``SKETCH_SIZE`` rows in a group, its quartiles are
-    randomised estimates within about 0.3% of rank.
+    and an empty table gives no rows.
+
+    Above ``SKETCH_SIZE`` rows in a group, its quartiles are randomised estimates within about 0.3%
+    of rank. For verdicts that repeat, name a folder ``fences``: the first run stores its fences
+    there, and later runs apply those.
     """
-    measures = materialize(measure_documents(documents), "quality-measures")
-    sketches = materialize(sketch_signals(measures), "quality-sketches")
-    fences = materialize(fit_fences(sketches, **fitting), "quality-fences")
-    return apply_fences(measures, fences)
+    measures = lasting(measure_documents(documents), "quality-measures")
+
+    def fit() -> DataFrame:
+        with scratch(documents, "quality-sketches") as store:
+            return fit_fences(store(sketch_signals(measures)), **fitting)
+
+    limits = stored_once(documents.sparkSession, fences, fit) if fences else fit()
+    return apply_fences(measures, limits)
