@@ -11,28 +11,47 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import decontamination, jaccard_join, mixing, plans, quality_ranking
-from tradeloom.llm.staging import scratch, stored_once
-from tradeloom.workspace import materialize
+from tradeloom.llm import (
+    decontamination,
+    jaccard_join,
+    mixing,
+    plans,
+    quality_ranking,
+    token_files,
+)
+from tradeloom.llm.staging import results_in, scratch, stored_once
+from tradeloom.workspace import materialize, new_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality ranking rejects, null and empty texts among them."""
+    """Drop the rows that the quality ranking rejects, null and empty texts among them.
+
+    Each row is judged by its own text, whatever its id, so repeated rows stay or go together.
+    """
     return quality_ranking.drop_low_quality(docs, plans.read_labels(spark, sf_dir, "quality"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    One row stays of a repeated id. Rows without an id or without words are in no group, and stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Rows of one id stay or go together. Rows without an id or without words stay.
+    """
     return decontamination.drop_leaks(docs, plans.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents to the standard mixture, at the same number of tokens."""
+    """Thin out and repeat documents to the standard mixture, at the same number of tokens.
+
+    A null language or source is one like any other, and rows of one id and leaf go together.
+    """
     plan = mixing.plan_mixture(plans.mixture_sizes(docs), plans.MIXTURE)
     rows = plans.with_domain(docs.select("doc_id", "lang", "source", F.struct("*").alias("whole")))
     return mixing.apply_mixture(rows, plan, plans.MIXTURE).select("whole.*")
@@ -41,8 +60,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_token_ids(
     spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Write token files; returns each row's place in them and a checksum."""
-    return plans.export_and_verify(docs, out)
+    """Write token files; returns each row's place in them and a checksum.
+
+    All documents come once in a seeded order, then those that the mixture repeats in another, and
+    so on. Every row is written, and a null text as an empty one.
+    """
+    shuffled = mixing.shuffle_epochs(docs, plans.SEED)
+    return plans.export_and_verify(shuffled, out, mixing.TRAINING_ORDER)
 
 
 STAGES = [
@@ -59,14 +83,17 @@ def run(
 ) -> DataFrame:
     """Apply all stages to the table ``documents`` and return the last one's result.
 
-    The token files go to ``out``, or else to a new folder under ``spark.checkpoint.dir``. The
-    copies of the corpus between the stages are removed at the end, unless a shared folder ``work``
-    is given to keep them in. A later run with that folder skips the stages that are finished
-    there, so take a new one whenever the tables change.
+    The token files go to ``out``, or else to a new folder under ``spark.checkpoint.dir``. Only they
+    and the result stay, unless a shared folder ``work`` is given to keep each stage's documents in.
+    A later run with that folder skips the stages that are finished there, and token files that are
+    complete, so take a new one whenever the tables change.
     """
+    out = out or new_folder(spark, "token-files")
+    # A folder that the last stage could not write to is refused before the first one runs.
+    token_files.shard_location(spark, out)
     docs = plans.read_corpus_table(spark, sf_dir, "documents")
     *selecting, (last_name, write) = STAGES
-    with scratch(docs, "corpus-stages") as store:
+    with scratch(docs, "corpus-stages") as store, results_in(store):
         for name, stage in selecting:
             compute = partial(stage, spark, docs, sf_dir)
             docs = stored_once(spark, f"{work}/{name}", compute) if work else store(compute())
