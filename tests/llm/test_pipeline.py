@@ -1,17 +1,16 @@
 """The corpus pipeline, stage by stage."""
 
+import random
 from collections import Counter
-from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import with_clashes
+from tests.llm.support import corpus, prose, shared_tables
 from tests.llm.test_decontamination import slow_leaks
 from tests.llm.test_jaccard_join import slow_components
 from tests.llm.test_token_files import slow_digest
-from tests.support import assert_same_rows, records, stored
+from tests.support import assert_same_rows, failing_write, records, stored
 from tradeloom.workspace import materialize
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -21,6 +20,16 @@ def texts_of(rows) -> dict:
     return {row["doc_id"]: row["text"] for row in rows}
 
 
+def assert_written_by_epoch(written: list[dict], rows: list[tuple]) -> None:
+    """Every row is in the files, and no copy comes before all earlier copies of all documents."""
+    ids = [row["doc_id"] for row in sorted(written, key=lambda row: row["start"])]
+    texts = dict(rows)
+    assert Counter(ids) == Counter(doc_id for doc_id, _ in rows)
+    assert_same_rows(written, slow_digest([(doc_id, texts[doc_id]) for doc_id in ids]))
+    epochs = [ids[:place].count(doc_id) for place, doc_id in enumerate(ids)]
+    assert epochs == sorted(epochs) and epochs[-1] > 0
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_tables):
     documents = spark.read.parquet(f"{corpus_tables}/documents.parquet")
     docs, results = documents, []
@@ -37,29 +46,51 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_tables):
     assert set(clean) == set(single) - {leak[0] for leak in slow_leaks(single, items)} < set(single)
     assert mixed.items() < clean.items()
     assert max(Counter(row["doc_id"] for row in results[3]).values()) == 2
-    assert_same_rows(results[4], slow_digest([(row["doc_id"], row["text"]) for row in results[3]]))
+    assert_written_by_epoch(results[4], [(row["doc_id"], row["text"]) for row in results[3]])
+
+
+def odd_rows(name: str, tables: str) -> tuple[list[tuple], list[tuple]]:
+    """For a stage, rows with null, shared and repeated ids: those that stay, and those that go."""
+    long, wordless = prose(random.Random(1), 20_000), [(-1, None), (-2, ""), (None, None)]
+    if name == "quality_classifier":
+        texts, rated = texts_of(stored(tables, "documents")), {0: [], 1: []}
+        for doc_id, quality, _ in map(dict.values, stored(tables, "labels")[:-3]):
+            rated[quality].append((doc_id, texts[doc_id]))
+        (good_id, good), (_, bad) = rated[1][0], rated[0][0]
+        staying = [*rated[1], (good_id, good), (None, good), (-1, good)]
+        return staying, [*rated[0], (None, bad), *wordless]
+    if name == "jaccard_join":
+        going = [(1, long), (2, long), (3, f"{long} more"), (4, "a")]
+        return [(1, long), (4, "b"), (None, long), (None, long), *wordless], going
+    if name == "decontamination":
+        leak = f'{long} "{stored(tables, "benchmark")[0]["text"]}"'
+        return [(1, long), (1, long), (None, leak), *wordless], [(2, leak), (2, leak), (2, "b")]
+    return [(1, long), (1, long), (2, long), *wordless, *wordless], []
 
 
 @pytest.mark.parametrize("name", STAGES)
-def test_stage_takes_odd_rows_and_extra_columns(side_by_side, corpus_tables, name):
+def test_stage_gives_odd_rows_their_stated_result(side_by_side, corpus_tables, name):
     def check(spark, name):
-        documents = spark.read.parquet(f"{corpus_tables}/documents.parquet")
-        nameless = documents.limit(3).withColumn("doc_id", F.lit(None))
-        docs = materialize(with_clashes(documents.union(documents).union(nameless)), "odd")
+        staying, going = odd_rows(name, corpus_tables)
+        docs = materialize(corpus(spark, staying + going), "odd")
         result = STAGES[name](spark, docs, corpus_tables)
-        assert name == "token_ids" or result.dtypes == docs.dtypes
-        assert result.collect()
+        if name == "token_ids":
+            assert_written_by_epoch(records(result), staying)
+        else:
+            assert result.dtypes == docs.dtypes
+            assert_same_rows(records(result), records(corpus(spark, staying)))
 
     side_by_side(check)
 
 
-def test_an_empty_corpus_passes_through(spark, empty_corpus_tables):
+def test_an_empty_corpus_passes_through_and_only_results_stay(spark, empty_corpus_tables):
+    before = shared_tables(spark)
     assert corpus_pipeline.run(spark, empty_corpus_tables).collect() == []
+    left = sorted(name.rpartition("-")[0] for name in shared_tables(spark) - before)
+    assert left == ["token-files", "token_ids"]
 
 
-def test_a_broken_run_resumes_and_a_plain_one_leaves_no_corpus(
-    spark, corpus_tables, tmp_path, monkeypatch
-):
+def test_a_broken_run_resumes(spark, corpus_tables, tmp_path, monkeypatch):
     calls = Counter()
 
     def even(spark, docs, sf_dir):
@@ -74,11 +105,13 @@ def test_a_broken_run_resumes_and_a_plain_one_leaves_no_corpus(
 
     stages = [("even", even), ("early", early), corpus_pipeline.STAGES[-1]]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    folders = {"work": f"{tmp_path}/work", "out": f"{tmp_path}/out"}
     with pytest.raises(ConnectionError):
-        corpus_pipeline.run(spark, corpus_tables, work=str(tmp_path))
-    resumed = records(corpus_pipeline.run(spark, corpus_tables, work=str(tmp_path)))
-    assert calls == {"even": 1, "early": 2}
+        corpus_pipeline.run(spark, corpus_tables, **folders)
+    with failing_write("token_ids"):
+        corpus_pipeline.run(spark, corpus_tables, **folders)
+    files = set(tmp_path.glob("out/shard-*"))
+    resumed = records(corpus_pipeline.run(spark, corpus_tables, **folders))
+    assert calls == {"even": 1, "early": 2} and files == set(tmp_path.glob("out/shard-*"))
     assert sorted(row["doc_id"] for row in resumed) == [2, 4, 6]
-
     assert_same_rows(records(corpus_pipeline.run(spark, corpus_tables)), resumed)
-    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("corpus-stages-*"))
