@@ -4,6 +4,9 @@ import json
 import math
 import random
 from bisect import bisect_right
+from collections import defaultdict
+from datetime import timedelta
+from statistics import fmean
 
 import pytest
 
@@ -31,7 +34,7 @@ from tradeloom.streaming.models import ModelTraining
 from tradeloom.workspace import frame_from_rows
 
 
-def test_scores_match_brute_force(spark, tables):
+def slow_scores(tables, lag: timedelta = timedelta()) -> list[tuple]:
     trained = slow.message_batches(tables)
     steps = slow.train_in_order(
         map(slow.matrix, trained.values()), BASELINE_CENTERS, lambda _: 0.5 ** (1 / 12)
@@ -40,14 +43,26 @@ def test_scores_match_brute_force(spark, tables):
     expected = []
     for topic in ("trades", "ttrades"):
         for end, rows in slow.message_batches(tables, topic).items():
-            version = bisect_right(ends, end)
+            version = bisect_right(ends, end - lag)
             model_end = [None, *ends][version]
             nearest = slow.nearest(slow.matrix(rows), models[version])
             for row, cluster, square in zip(rows, *nearest):
                 label = json.loads(row["value"]).get("category")
                 named = row["message_id"], topic, label if isinstance(label, str) else None
                 expected.append((*named, end, model_end, int(cluster), math.sqrt(square)))
-    assert_same_rows(records(online.score_from_model_table(spark, tables)), expected)
+    return expected
+
+
+def test_scores_match_brute_force(spark, tables):
+    assert_same_rows(records(online.score_from_model_table(spark, tables)), slow_scores(tables))
+
+
+def test_each_batch_is_measured_by_the_model_before_it(spark, tables):
+    groups = defaultdict(list)
+    for _, topic, _, end, model_end, _, distance in slow_scores(tables, timedelta(seconds=5)):
+        groups[end, topic, model_end].append(distance)
+    expected = [(*key, len(d), fmean(d), max(d), math.sumprod(d, d)) for key, d in groups.items()]
+    assert_same_rows(records(online.model_fit_on_unseen_batches(spark, tables)), expected)
 
 
 def test_a_separate_scorer_equals_scoring_inside_the_trainer(spark, tables, tmp_path):
@@ -77,7 +92,7 @@ class TwoJobs:
         job = ModelTraining(self.spark, f"{self.folder}/trainer", trainer=trainer)
         job.run(with_features(stream), Schedule(final=final))
 
-    def score(self, *seconds: int) -> list[tuple]:
+    def score(self, *seconds: int, lag: int = 0) -> list[tuple]:
         """Every scored message so far: its second, its model's second and its distance."""
         rows = [message(second, trade_json([0] * 4), second, "ttrades") for second in seconds]
         job = score_stream(
@@ -87,6 +102,7 @@ class TwoJobs:
             model=f"{self.folder}/trainer/model",
             folder=f"{self.folder}/scorer",
             schedule=Schedule(final=True),
+            lag_batches=lag,
         )
         scores = records(job.scores().select("message_id", "model_end", "distance"))
         values = (row.values() for row in scores)
@@ -118,6 +134,16 @@ def test_late_training_rows_have_only_their_batches_scored_again(spark, tmp_path
     assert spark.read.parquet(f"{tmp_path}/scorer/scores").count() == 4
 
 
+def test_a_lag_lets_the_scorer_run_that_far_ahead_of_the_trainer(spark, tmp_path):
+    jobs = TwoJobs(spark, tmp_path)
+    jobs.train(6, 21)
+    assert jobs.score(7, 17, 27, 32, lag=2) == [(7, None, 100), (17, 10, 6), (27, 10, 6)]
+    jobs.train(12, final=True)
+    assert jobs.score(lag=2) == [(7, None, 100), (17, 10, 6), (27, 15, 9), (32, 25, 13)]
+    with pytest.raises(ValueError, match="lag_batches of 2"):
+        jobs.score()
+
+
 def test_without_any_trade_the_starting_centres_apply(spark, tmp_path):
     jobs = TwoJobs(spark, tmp_path)
     jobs.train(final=True)

@@ -124,7 +124,11 @@ def score_test_stream(
 
 
 def score_from_model_table(
-    spark: SparkSession, tables: str, out: str | None = None, complete: bool = True
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    lag_batches: int = 0,
+    complete: bool = True,
 ) -> DataFrame:
     """Score live and test trades in one job, by the model table that another job keeps current.
 
@@ -142,12 +146,30 @@ def score_from_model_table(
             model=f"{out}/trainer/model",
             folder=f"{out}/scorer",
             schedule=Schedule(final=complete),
+            lag_batches=lag_batches,
             worth_waiting=lambda: not training.done(),
         )
         training.result()
     return scorer.scores()
 
 
+def model_fit_on_unseen_batches(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    lag_batches: int = 1,
+    complete: bool = True,
+) -> DataFrame:
+    """How well the live model fits each batch before it learns from it, which shows it go stale."""
+    scores = score_from_model_table(spark, tables, out, lag_batches, complete)
+    return scores.groupBy("batch_end", "topic", "model_end").agg(
+        F.count("*").alias("n"),
+        F.avg("distance").alias("mean_distance"),
+        F.max("distance").alias("max_distance"),
+        F.sum(F.col("distance") * F.col("distance")).alias("cost"),
+    )
+
+
 def train_archive_score_stream(
     spark: SparkSession, tables: str, out: str | None = None, k: int = 5
 ) -> DataFrame:

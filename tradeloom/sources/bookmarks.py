@@ -35,3 +35,11 @@ class Bookmark:
             note |= values | {"step": note["step"] + 1}
             path = f"{self.folder}/{note['step'] % 2}.json"
             folders.write_text(self.spark, path, json.dumps(note))
+
+    def fix(self, **settings: Any) -> None:
+        """Save settings on which a job's output depends, and refuse others from then on."""
+        saved = self.read()
+        if changed := [name for name, value in settings.items() if saved.get(name, value) != value]:
+            held = ", ".join(f"{name} of {saved[name]}" for name in changed)
+            raise ValueError(f"{self.folder} holds {held}; other settings need a new folder")
+        self.update(**settings)

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.functions.json_values import json_text
 from tradeloom.operators.features import with_vector
 from tradeloom.operators.messages import with_features
 from tradeloom.operators.relational import last_per_key
 from tradeloom.operators.scoring import score_by_batch
+from tradeloom.sources.bookmarks import Bookmark
 from tradeloom.sources.model_table import ModelTable, TrainingProgress
 from tradeloom.sources.topics import read_topic_stream, topic_names
 from tradeloom.sources.versions import REVISION
@@ -32,9 +34,20 @@ class ModelFollowing(BatchedJob):
     A batch waits in storage until the trainer has passed it, so the scores are the same whichever
     job runs ahead. Later versions change none. Only if late rows make the trainer redo a batch is
     that scored again, with those after it. Where the model has no centres yet, the cluster is null.
+
+    With ``lag_batches``, a trade meets the model of so many batches before its own. The trainer may
+    then fall that far behind without holding up a score, and no model scores what it learned from.
     """
 
     model: ModelTable
+    lag_batches: int = 0
+
+    def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
+        """Fails for another lag than the job's earlier scores had."""
+        if self.lag_batches < 0:
+            raise ValueError(f"a scorer cannot be {-self.lag_batches} batches ahead of its model")
+        Bookmark(self.spark, self._path("settings")).fix(lag_batches=self.lag_batches)
+        return super().writers(stream, schedule)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each message's vector, with its category as ``label`` if that is text."""
@@ -45,8 +58,9 @@ class ModelFollowing(BatchedJob):
     def process(self, closed: DataFrame, run: Run) -> None:
         """Note which version serves each batch, and score by that note."""
         progress = self.model.progress()._replace(revisions=self._saved_position().followed)
-        in_force = self.model.in_force(run.batches, progress)
-        models = self._table("served").write(in_force, run.revision)
+        in_force = self.model.in_force([batch - self._lag for batch in run.batches], progress)
+        served = in_force.withColumn("batch", F.col("batch") + self._lag)
+        models = self._table("served").write(served, run.revision)
         end = F.timestamp_millis("batch").alias("batch_end")
         scores = score_by_batch(with_vector(closed), models).select(
             "message_id", "topic", "label", end, "model_end", "cluster", "distance"
@@ -76,23 +90,27 @@ class ModelFollowing(BatchedJob):
                 time.sleep(POLL_SECONDS)
             self.caught_up(schedule)
 
+    @property
+    def _lag(self) -> int:
+        return self.lag_batches * self._rows.batch_millis
+
     def _advance(self, position: Position, until: int) -> None:
         progress = self.model.progress()
         if progress.revisions > position.followed:
             position = self._take_in(position, progress)
-        super()._advance(position, min(until, progress.passed))
+        super()._advance(position, min(until, progress.passed + self._lag))
 
     def _take_in(self, position: Position, progress: TrainingProgress) -> Position:
         """Move on to the trainer's new revisions, and queue the scored batches that they cover."""
         fresh, again = range(position.followed, progress.revisions), []
         first = self.model.first_batch(fresh) if position.runs else None
-        if first is not None and first <= position.last_processed:
-            first += -first % self._rows.batch_millis
+        if first is not None and first + self._lag <= position.last_processed:
+            first += -first % self._rows.batch_millis + self._lag
             again = self._rows.batches_between(first, position.last_processed)
         return self._save(
             position,
             followed=progress.revisions,
-            last_closed=min(position.last_closed, progress.passed),
+            last_closed=min(position.last_closed, progress.passed + self._lag),
             pending=position.pending | dict.fromkeys(again, 0),
         )
 
@@ -105,6 +123,7 @@ def score_stream(
     model: str,
     folder: str,
     schedule: Schedule = Schedule(),
+    lag_batches: int = 0,
     max_bytes: int | None = None,
     worth_waiting: Callable[[], bool] = lambda: False,
 ) -> ModelFollowing:
@@ -116,7 +135,7 @@ def score_stream(
     given = {"source": source, "topics": topic_names(topics), "model": model, "folder": folder}
     if missing := [name for name, value in given.items() if not value]:
         raise ValueError(f"the scorer needs: {', '.join(missing)}")
-    job = ModelFollowing(spark, folder, model=ModelTable(spark, model))
+    job = ModelFollowing(spark, folder, model=ModelTable(spark, model), lag_batches=lag_batches)
     job.run(read_topic_stream(spark, source, topics, max_bytes=max_bytes), schedule)
     job.wait_for_trainer(schedule, worth_waiting)
     return job
