@@ -1,6 +1,7 @@
 """Reference tables appear together or not at all, and held executions are published once."""
 
 import time
+from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -17,14 +18,16 @@ from tests.support import (
     records,
     stored,
 )
+from tradeloom.operators.deliveries import DeliveryLimits
 from tradeloom.operators.legs import ReferenceData
 from tradeloom.plans import chains, chains_sql, reference, reference_sql, releases, releases_sql
 from tradeloom.schemas import CSV_HEADERS, MAXIMA, TABLE_SCHEMAS
 from tradeloom.sources.files import through_csv
-from tradeloom.sources.releases import Release
-from tradeloom.sources.tables import stream_parquet
+from tradeloom.sources.releases import Release, ReleaseSeries
+from tradeloom.sources.tables import read_table, stream_parquet
 from tradeloom.sources.topics import FolderSink
 from tradeloom.streaming.holding import HoldingPublisher
+from tradeloom.streaming.job import Schedule
 from tradeloom.workspace import frame_from_rows
 
 
@@ -127,9 +130,8 @@ def test_held_executions_leave_once_whatever_fails_or_repeats(spark, tmp_path):
 
     with failing_write("topics/trades"):
         desk.knowing(1).publish(desk.executions(1, 2, 2, 3, 4))
-    with pytest.raises(RuntimeError, match="resume"):
-        desk.knowing(2).retry()
-    desk.knowing(1).publish(desk.executions())
+    # The broken micro-batch is resumed with other banks, which must not change what became of it.
+    desk.knowing(2).publish(desk.executions())
     assert (desk.sent(), held()) == ([1], [2, 3, 4])
 
     for step in ("held.parquet", "topics/trades"):
@@ -143,6 +145,41 @@ def test_held_executions_leave_once_whatever_fails_or_repeats(spark, tmp_path):
         assert (desk.sent(), held()) == ([1, 2, 3, 5, 6], [4])
 
 
+def test_a_running_publisher_moves_on_to_each_release(spark, tmp_path):
+    desk, series = Desk(spark, tmp_path), ReleaseSeries(spark, f"{tmp_path}/releases", "unused")
+
+    def release(*banks: int) -> None:
+        with series.upcoming().draft() as draft:
+            draft.add("banks", desk.knowing(*banks).reference.banks)
+
+    def load(tables: str) -> tuple:
+        return replace(job.reference, banks=read_table(spark, tables, "banks")), job.maxima
+
+    job, schedule = desk.knowing(1, releases=series, load=load), Schedule(every_seconds=1)
+    (query,) = job.start(desk.executions(1, 2, 3), schedule)
+    try:
+        query.processAllAvailable()
+        release(2, 4)
+        desk.executions(1, 2, 4, 5)
+        query.processAllAvailable()
+        assert desk.sent() == [1, 2, 4]
+        release(3)
+        job.caught_up(schedule)
+    finally:
+        query.stop()
+    assert desk.sent() == [1, 2, 3, 4] and [row.execution_id for row in job.held().collect()] == [5]
+
+
+def test_only_a_sound_delivery_that_changes_something_is_released(spark, tables, tmp_path):
+    series = ReleaseSeries(spark, str(tmp_path), tables)
+    lines = read_table(spark, tables, "reference_lines")
+    cut_off = lines.where("dataset != 'banks' OR line_no < 5")
+    for own, percent, released in ((lines, 100, True), (lines, 100, False), (cut_off, 25, False)):
+        audit = releases.release_delivery(own, series, DeliveryLimits(percent, 100)).collect()
+        assert {row.released for row in audit} == {released} and series.newest() == 1
+    assert [row.dataset for row in audit if not row.within_limits] == ["banks"]
+
+
 def test_copies_within_the_horizon_go_out_once_and_old_trades_are_not_lost(spark, tmp_path):
     desk = Desk(spark, tmp_path)
     for ids in ((1, 1, 2), (2, 3)):

@@ -1,15 +1,24 @@
 """Delivered reference CSV files: parsing their lines and comparing them with the stored tables."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.text import csv_fields, null_if_empty
+from tradeloom.functions.text import csv_fields, has_text, null_if_empty
 from tradeloom.operators.reference import INSTRUMENT, valid_banks
 from tradeloom.operators.relational import compute_once, first_per_key
-from tradeloom.schemas import BANK_FIELDS, CSV_HEADERS, SYMBOL_FIELDS
+from tradeloom.schemas import BANK_FIELDS, CSV_HEADERS, SYMBOL_FIELDS, WRITTEN_AS
+
+# The columns by which a stored table is looked up, and the id that ranks rows which share them.
+LOOKUP_KEYS = {
+    "banks": (("swift",), "bank_id"),
+    "ccps": (("bic_code",), None),
+    "exchanges": (("exchange",), None),
+    "symbols": (INSTRUMENT, "symbol_id"),
+}
 
 
 def parse_delivery(lines: DataFrame, datasets: Sequence[str] = tuple(CSV_HEADERS)) -> DataFrame:
@@ -133,3 +142,52 @@ def compare_banks(banks: DataFrame, parsed: DataFrame) -> DataFrame:
         _outcome("added", "removed", "changed").alias("change"),
     )
     return compared.select("row.*", "change")
+
+
+def _keyed_sides(dataset: str, stored: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The stored and the delivered rows of a dataset that have a key, in one shape."""
+    keys, row_id = LOOKUP_KEYS[dataset]
+    fields = [name for name in stored.columns if name != row_id]
+    texts = F.array(*(F.coalesce(name, F.lit("")) for name in fields)).alias("texts")
+    key = F.array(*keys)
+
+    def side(rows: DataFrame, name: str, rank: str | None) -> DataFrame:
+        row = F.struct((F.col(rank) if row_id else F.lit(0)).cast("bigint").alias("rank"), texts)
+        keyed = rows.where(F.forall(key, has_text))
+        return keyed.select(F.lit(dataset).alias("dataset"), key.alias("key"), row.alias(name))
+
+    stored_names = {written: own for own, written in WRITTEN_AS[dataset].items()}
+    header = [stored_names.get(name, name.lower()) for name in CSV_HEADERS[dataset]]
+    delivered = side(delivered_rows(parsed, dataset, header), "delivered", "line_id")
+    return side(stored, "stored", row_id).unionByName(delivered, allowMissingColumns=True)
+
+
+def delivery_changes(tables: Mapping[str, DataFrame], parsed: DataFrame) -> DataFrame:
+    """Per dataset, what a delivery would do to the keys of its table, and its ``corrupt`` lines.
+
+    A key is ``added``, ``removed``, ``changed`` or ``unchanged`` by the row that a lookup takes:
+    the first, or in a table without ids the least. Empty text equals null.
+    """
+    sides = reduce(DataFrame.union, (_keyed_sides(*table, parsed) for table in tables.items()))
+    taken = (F.min(side)["texts"].alias(side) for side in ("stored", "delivered"))
+    compared = sides.groupBy("dataset", "key").agg(*taken)
+    keys = compared.select("dataset", _outcome("added", "removed", "changed").alias("outcome"))
+    lines = parsed.select("dataset", F.when(F.col("fields").isNull(), "corrupt").otherwise("sound"))
+    outcomes = ("sound", "corrupt", "added", "removed", "changed", "unchanged")
+    counts = (F.count_if(F.col("outcome") == name).alias(name) for name in outcomes)
+    return keys.union(lines).groupBy("dataset").agg(*counts)
+
+
+@dataclass(frozen=True)
+class DeliveryLimits:
+    """How much of a table's keys a delivery may remove, and of its own lines be corrupt."""
+
+    removed_percent: float = 25
+    corrupt_percent: float = 15
+
+    def met(self) -> Column:
+        """Whether a row of ``delivery_changes`` is within both; on a limit, it is."""
+        removed, corrupt = F.col("removed"), F.col("corrupt")
+        n_keys, n_lines = removed + F.col("changed") + F.col("unchanged"), corrupt + F.col("sound")
+        is_whole = 100 * removed <= self.removed_percent * n_keys
+        return is_whole & (100 * corrupt <= self.corrupt_percent * n_lines)

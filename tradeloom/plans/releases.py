@@ -4,17 +4,19 @@ Run again with the same ``out``, each keeps a finished release and makes an unfi
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators.crawl import bank_directory, unparsed_responses
 from tradeloom.operators.deliveries import (
+    DeliveryLimits,
     compare_banks,
     corrupt_lines,
     dataset_fields,
     delivered_rows,
+    delivery_changes,
     merge_symbols,
     parse_delivery,
     unusable_symbol_lines,
@@ -30,10 +32,11 @@ from tradeloom.operators.symbols import (
     unquoted_symbols,
     unreadable_symbol_lines,
 )
-from tradeloom.plans.common import lookup_tables, report_counts
+from tradeloom.plans.common import lookup_tables, report_counts, save
+from tradeloom.plans.reference import convert_delivery
 from tradeloom.schemas import BANK_FIELDS, BUY, CSV_HEADERS, SELL, SYMBOL_FIELDS, TRADES_TOPIC
 from tradeloom.sources.files import through_csv
-from tradeloom.sources.releases import Draft, Release
+from tradeloom.sources.releases import Draft, Release, ReleaseSeries
 from tradeloom.sources.tables import read_table, stream_table
 from tradeloom.sources.topics import FolderSink
 from tradeloom.streaming.holding import HoldingPublisher
@@ -127,6 +130,36 @@ def sources_to_reference_tables(
     return dataset_fields(released)
 
 
+def release_delivery(lines: DataFrame, series: ReleaseSeries, limits: DeliveryLimits) -> DataFrame:
+    """Make a delivery the next release, if it changes a key and all of it is ``within_limits``.
+
+    Returns its ``delivery_changes`` against the newest release, which are also kept in ``audits``.
+    """
+    spark, current = lines.sparkSession, series.tables(series.newest())
+    in_use = {name: read_table(spark, current, name) for name in CSV_HEADERS}
+    with cached(parse_delivery(lines)) as parsed:
+        changes = delivery_changes(in_use, parsed).withColumn("within_limits", limits.met())
+        audit = save(changes, series.folder, "audits")
+        datasets = audit.collect()
+        is_new = any(row.added or row.removed or row.changed for row in datasets)
+        if released := is_new and all(row.within_limits for row in datasets):
+            convert_delivery(lines, series.upcoming().folder)
+    return audit.withColumn("released", F.lit(released))
+
+
+def audit_and_release_delivery(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    removed_percent: float = DeliveryLimits.removed_percent,
+    corrupt_percent: float = DeliveryLimits.corrupt_percent,
+) -> DataFrame:
+    """Compare the delivered files with the tables in use, and release them unless one looks cut."""
+    series = ReleaseSeries(spark, out or new_folder(spark, "releases"), tables)
+    lines = read_table(spark, tables, "reference_lines", spread=True)
+    return release_delivery(lines, series, DeliveryLimits(removed_percent, corrupt_percent))
+
+
 def _revise_reference(spark: SparkSession, tables: str, draft: Draft) -> None:
     lines = read_table(spark, tables, "reference_lines", spread=True)
     with cached(parse_delivery(lines, ["banks", "symbols"])) as parsed:
@@ -173,15 +206,12 @@ def release_held_executions(spark: SparkSession, tables: str, out: str | None =
     Returns whether each execution was ``published`` at once, was ``released`` or is still ``held``.
     """
     out = out or new_folder(spark, "held")
-    sink, revision = FolderSink(spark, f"{out}/topics"), Release(spark, f"{out}/reference")
-
-    def publisher(reference: str) -> HoldingPublisher:
-        return HoldingPublisher(spark, f"{out}/sender", *lookup_tables(spark, reference), sink)
-
-    publisher(tables).publish(stream_table(spark, tables, "executions"))
-    if not revision.exists():
-        with revision.draft() as draft:
+    sink, series = FolderSink(spark, f"{out}/topics"), ReleaseSeries(spark, out, tables)
+    following = {"releases": series, "load": partial(lookup_tables, spark)}
+    job = HoldingPublisher(spark, f"{out}/sender", *lookup_tables(spark, tables), sink, **following)
+    job.publish(stream_table(spark, tables, "executions"))
+    if not series.newest():
+        with series.upcoming().draft() as draft:
             _revise_reference(spark, tables, draft)
-    revised = publisher(revision.over(tables))
-    revised.retry()
-    return _execution_outcomes(sink.read(TRADES_TOPIC), revised.held())
+    job.follow_releases()
+    return _execution_outcomes(sink.read(TRADES_TOPIC), job.held())

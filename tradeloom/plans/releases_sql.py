@@ -49,3 +49,35 @@ UNION ALL BY NAME (
     FROM ({UNMATCHED_EXECUTIONS}) WHERE blocked
 )
 """
+
+AUDIT_AND_RELEASE_DELIVERY = f"""
+WITH lines AS MATERIALIZED {DELIVERED_RECORDS}, sides (dataset, is_new, place, fields) AS (
+    SELECT dataset, true, if(dataset IN ('banks', 'symbols'), line_id, 0), fields FROM lines
+    UNION ALL SELECT 'banks', false, bank_id, [name, country, city, branch, swift] FROM banks
+    UNION ALL SELECT 'symbols', false, symbol_id, [{", ".join(SYMBOL_COLUMNS)}] FROM symbols
+    UNION ALL SELECT 'ccps', false, 0, [bic_code, full_name, country_code, authority] FROM ccps
+    UNION ALL
+    SELECT 'exchanges', false, 0, [country, exchange, suffix, open_hour, close_hour, utc_offset]
+    FROM exchanges
+), taken AS (
+    SELECT dataset, is_new, [coalesce(x, '') FOR x IN fields] AS f,
+           CASE dataset WHEN 'banks' THEN [f[5]] WHEN 'symbols' THEN [f[3], f[1]]
+                        WHEN 'exchanges' THEN [f[2]] ELSE [f[1]] END AS key
+    FROM sides WHERE fields IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY dataset, is_new, key ORDER BY place, f)
+), compared AS (
+    SELECT dataset, max(f) FILTER (NOT is_new) AS before, max(f) FILTER (is_new) AS after
+    FROM taken WHERE NOT list_contains(key, '') GROUP BY dataset, key
+), counted AS (
+    SELECT dataset, count(fields) AS sound, count(line) - count(fields) AS corrupt,
+           count(after) FILTER (before IS NULL) AS added,
+           count(before) FILTER (after IS NULL) AS removed,
+           count(*) FILTER (before <> after) AS changed,
+           count(*) FILTER (before = after) AS unchanged,
+           100 * removed <= 25 * count(before)
+           AND 100 * corrupt <= 15 * count(line) AS within_limits
+    FROM (FROM compared UNION ALL BY NAME FROM lines) GROUP BY dataset
+)
+SELECT *, bool_and(within_limits) OVER () AND sum(added + removed + changed) OVER () > 0 AS released
+FROM counted
+"""

@@ -49,17 +49,17 @@ class Draft:
     folder: str
     written: dict[str, dict[str, Any]] = field(default_factory=dict)
 
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Write one Parquet table."""
+        path = table_path(self.folder, name)
+        rows.write.parquet(path)
+        size = folders.total_size(rows.sparkSession, path)
+        self.written[name] = {"schema": rows.schema.toNullable().toDDL(), "bytes": size}
+
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Write Parquet tables side by side."""
-
-        def write_one(name: str) -> None:
-            rows, path = tables[name], table_path(self.folder, name)
-            rows.write.parquet(path)
-            size = folders.total_size(rows.sparkSession, path)
-            self.written[name] = {"schema": rows.schema.toNullable().toDDL(), "bytes": size}
-
         with ThreadPoolExecutor(len(tables)) as pool:
-            list(pool.map(write_one, tables))
+            list(pool.map(self.add, tables, tables.values()))
 
 
 @dataclass(frozen=True)
@@ -106,3 +106,35 @@ class Release:
         if not (names := self._manifest()):
             raise FileNotFoundError(f"{self.folder} is not a finished release")
         return Tables(tables, **{name: table_path(self.folder, name) for name in names})
+
+
+@dataclass(frozen=True)
+class ReleaseSeries:
+    """Releases under ``folder``, numbered from 1. Number 0 is the folder of tables ``base``.
+
+    None is ever changed, so a job can work on with one while the next appears.
+    """
+
+    spark: SparkSession
+    folder: str
+    base: str
+
+    def _release(self, number: int) -> Release:
+        return Release(self.spark, f"{self.folder}/release-{number}")
+
+    def _numbers(self) -> list[int]:
+        paths = folders.matching(self.spark, f"{self.folder}/release-*")
+        return sorted((int(path.rpartition("-")[2]) for path in paths), reverse=True)
+
+    def newest(self, known: int = 0) -> int:
+        """The number of the last finished release. Those up to ``known`` are not checked again."""
+        later = (number for number in self._numbers() if number > known)
+        return next((number for number in later if self._release(number).exists()), known)
+
+    def tables(self, number: int) -> str:
+        """A release's tables, and those of ``base`` that it lacks."""
+        return self._release(number).over(self.base) if number else self.base
+
+    def upcoming(self) -> Release:
+        """The release to draft next. Of two that are drafted at once, the slower fails."""
+        return self._release(max(self._numbers(), default=0) + 1)

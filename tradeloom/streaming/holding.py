@@ -1,81 +1,129 @@
-"""Holding executions back until newer reference data makes them tradable."""
-
+"""Holding executions back until newer reference data makes them tradable.
+
+The publisher works in numbered passes, each over a micro-batch or over all that is held. A pass
+first stores its legs and the executions that it holds, both or neither, and only then sends those
+legs. So whatever fails, and whichever reference data the next attempt has, an execution is either
+held or sent.
+"""
+
+import json
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from threading import RLock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.legs import blocked_executions, look_up_executions, wire_legs
+from tradeloom.operators.legs import ReferenceData
 from tradeloom.sources import folders
-from tradeloom.sources.releases import Release
-from tradeloom.streaming.job import consume
-from tradeloom.streaming.publishing import LegPublishing
-from tradeloom.workspace import cached
+from tradeloom.sources.bookmarks import Bookmark
+from tradeloom.sources.releases import Release, ReleaseSeries
+from tradeloom.sources.tables import table_path
+from tradeloom.streaming.job import Schedule, consume
+from tradeloom.streaming.publishing import BLOCKED_SCHEMA, LegPublishing, sorted_out
+from tradeloom.workspace import frame_from_rows
+
+Lookups = tuple[ReferenceData, DataFrame]
 
 
-class _Retry(NamedTuple):
-    """The ``number`` of a retry, from 0, and how many micro-batches it came ``after``."""
+class _Progress(NamedTuple):
+    """The number of passes, the last of them that was a retry, and what they have taken in."""
 
-    number: int
-    after: int
+    passes: int = 0
+    last_retry: int = 0
+    micro_batch: int = -1
+    release: int = 0
 
 
+@dataclass(frozen=True, kw_only=True)
 class HoldingPublisher(LegPublishing):
-    """A leg publisher that can retry what it set aside, once its stream is stopped.
+    """A leg publisher that retries what it sets aside. Legs of a retry carry the header ``retry``.
 
-    A retry first stores the released legs and the rest that is still held, both or neither, and
-    only then sends those legs. So whatever fails, and whichever reference data the next attempt
-    has, an execution is either held or sent. Released legs carry the header ``retry``.
+    Given ``releases``, and a way to ``load`` the lookups of a folder of tables, it follows them
+    while it runs: each new one is tried on what is held, and then serves all later executions.
     """
 
+    releases: ReleaseSeries | None = None
+    load: Callable[[str], Lookups] | None = None
+    _loaded: dict[int, Lookups] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _turn: RLock = field(default_factory=RLock, init=False, repr=False, compare=False)
+
     def held(self) -> DataFrame:
         """The executions that still give no legs, with the reasons of their last attempt."""
-        last = max(self._retries(), default=None)
-        since = (n for n in self._set_aside.revisions() if last is None or n >= last.after)
-        rows = self._set_aside.read(*since)
-        return rows.unionByName(self._outcome(last).read()["held"]) if last else rows
+        progress = _Progress(**self._bookmark.read())
+        since_retry = map(self._pass, range(progress.last_retry, progress.passes))
+        if paths := [table_path(stored.folder, "held") for stored in since_retry]:
+            return self.spark.read.schema(BLOCKED_SCHEMA).parquet(*paths)
+        return frame_from_rows(self.spark, [], BLOCKED_SCHEMA)
+
+    set_aside = held
 
     def retry(self) -> None:
-        """Publish the held executions that this job's reference data matches."""
-        begun = self._set_aside.next_revision()
-        if begun and not self._set_aside.has(begun - 1):
-            raise RuntimeError(f"publishing broke off in {self.folder}; resume it before a retry")
-        retry = _Retry(len(self._finish_retries()), begun)
-        waiting = self.held().drop("reasons")
-        with (
-            cached(look_up_executions(waiting, self.reference)) as looked_up,
-            self._outcome(retry).draft() as draft,
-        ):
-            legs = wire_legs(looked_up, self.maxima).withColumn("retry", F.lit(retry.number))
-            draft.write({"legs": legs, "held": blocked_executions(looked_up, waiting.columns)})
-        self._finish_retries()
-
-    def _retries(self) -> list[_Retry]:
-        paths = folders.matching(self.spark, self._path("retries/*-after-*"))
-        return sorted(_Retry(*map(int, path.rpartition("/")[2].split("-after-"))) for path in paths)
-
-    def _outcome(self, retry: _Retry) -> Release:
-        return Release(self.spark, self._path(f"retries/{retry.number}-after-{retry.after}"))
-
-    def _finish_retries(self) -> list[_Retry]:
-        """Send the last retry's legs unless that is known to be done; returns all retries."""
-        retries = self._retries()
-        for retry in retries[-1:]:
-            receipt = self._path(f"retries/{retry.number}.sent")
-            if not folders.exists(self.spark, receipt):
-                self._send(self._outcome(retry).read()["legs"], retry.after + retry.number)
-                folders.write_text(self.spark, receipt, "")
-        return retries
+        """Publish the held executions that the present reference data matches."""
+        with self._turn:
+            self._retry(self._finish())
+
+    def follow_releases(self) -> None:
+        """Move on to the newest release, if that is new, and retry what is held."""
+        with self._turn:
+            progress = self._finish()
+            newest = self.releases.newest(progress.release) if self.releases else 0
+            if newest > progress.release:
+                self._retry(progress._replace(release=newest))
+
+    def caught_up(self, schedule: Schedule) -> None:
+        """A release takes effect in a silence too."""
+        self.follow_releases()
+
+    @property
+    def _bookmark(self) -> Bookmark:
+        return Bookmark(self.spark, self._path("position"))
+
+    def _pass(self, number: int) -> Release:
+        return Release(self.spark, self._path(f"passes/{number}"))
+
+    def _lookups(self, release: int) -> Lookups:
+        if not (self.releases and release):
+            return self.reference, self.maxima
+        if release not in self._loaded:
+            self._loaded.clear()
+            self._loaded[release] = self.load(self.releases.tables(release))
+        return self._loaded[release]
 
     def _deliver(self, executions: DataFrame, number: int | None = None) -> None:
-        number = self._set_aside.next_revision() if number is None else number
-        if self._set_aside.has(number):
-            # By newer reference data, a repeat would let go of executions that it never sent.
-            consume(executions)
-        else:
-            folders.create(self.spark, self._set_aside.folder(number))
-            super()._deliver(executions, number)
-
-    def _delivery(self, number: int) -> int:
-        """Micro-batches and retries share the topic, and are numbered in the order they ran."""
-        return number + sum(retry.after <= number for retry in self._finish_retries())
+        with self._turn:
+            self.follow_releases()
+            progress = self._finish()
+            if number is None:
+                self._make_pass(executions, progress)
+            elif number > progress.micro_batch:
+                self._make_pass(executions, progress._replace(micro_batch=number))
+            else:
+                consume(executions)
+
+    def _retry(self, progress: _Progress) -> None:
+        waiting, number = self.held().drop("reasons"), progress.passes
+        self._make_pass(waiting, progress._replace(last_retry=number), retry=number)
+
+    def _make_pass(self, executions: DataFrame, progress: _Progress, **headers: int) -> None:
+        after = json.dumps(progress._replace(passes=progress.passes + 1)._asdict())
+        with (
+            sorted_out(executions, *self._lookups(progress.release)) as (legs, blocked),
+            self._pass(progress.passes).draft() as draft,
+        ):
+            draft.add("legs", legs.withColumns({name: F.lit(n) for name, n in headers.items()}))
+            draft.add("held", blocked)
+            folders.write_text(self.spark, f"{draft.folder}/after.json", after)
+        self._finish()
+
+    def _finish(self) -> _Progress:
+        """Send the legs of a pass that is stored but not known to be sent."""
+        progress = _Progress(**self._bookmark.read())
+        unsent = self._pass(progress.passes)
+        if tables := unsent.read():
+            self._send(tables["legs"], progress.passes)
+            after = json.loads(folders.read_text(self.spark, f"{unsent.folder}/after.json"))
+            self._bookmark.update(**after)
+            return _Progress(**after)
+        return progress

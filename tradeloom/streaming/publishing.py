@@ -1,6 +1,7 @@
 """Jobs that publish JSON messages: trade legs from executions, and cluster reports from trades."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -35,12 +36,27 @@ from tradeloom.sources.topics import (
     topic_names,
 )
 from tradeloom.sources.versions import VersionedTable
-from tradeloom.streaming.archiving import TradeArchive
+from tradeloom.streaming.archiving import TradeArchive, WholeMessageArchive
 from tradeloom.streaming.batches import BatchedJob, Run
 from tradeloom.streaming.job import Schedule, StreamJob, run_together
 from tradeloom.streaming.monitoring import IntakeMonitor
 from tradeloom.workspace import cached
 
+BLOCKED_SCHEMA = f"{TABLE_SCHEMAS['executions']}, reasons array<string>"
+
+
+@contextmanager
+def sorted_out(
+    executions: DataFrame, reference: ReferenceData, maxima: DataFrame
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The legs of some executions, and the executions that give none, from one lookup."""
+    # A stateful stream turns adaptive execution off, but the lookups need it to split hot keys.
+    with (
+        session_settings(executions.sparkSession, {"spark.sql.adaptive.enabled": "true"}),
+        cached(look_up_executions(executions, reference)) as looked_up,
+    ):
+        yield wire_legs(looked_up, maxima), blocked_executions(looked_up, executions.columns)
+
 
 @dataclass(frozen=True)
 class LegPublishing(StreamJob):
@@ -78,11 +94,7 @@ class LegPublishing(StreamJob):
 
     @property
     def _set_aside(self) -> VersionedTable:
-        return self._table("set_aside", f"{TABLE_SCHEMAS['executions']}, reasons array<string>")
-
-    def _delivery(self, number: int | None) -> int | None:
-        """The number under which the sink gets a micro-batch."""
-        return number
+        return self._table("set_aside", BLOCKED_SCHEMA)
 
     def _send(self, legs: DataFrame, delivery: int | None) -> None:
         arrival = F.col("trade_time").cast("timestamp") if self.at_trade_time else None
@@ -90,13 +102,9 @@ class LegPublishing(StreamJob):
         publish_json(legs, self.sink, self.topic, delivery, headers, arrival)
 
     def _deliver(self, executions: DataFrame, number: int | None = None) -> None:
-        # A stateful stream turns adaptive execution off, but the lookups need it to split hot keys.
-        with (
-            session_settings(executions.sparkSession, {"spark.sql.adaptive.enabled": "true"}),
-            cached(look_up_executions(executions, self.reference)) as looked_up,
-        ):
-            self._send(wire_legs(looked_up, self.maxima), self._delivery(number))
-            self._set_aside.write(blocked_executions(looked_up, executions.columns), number)
+        with sorted_out(executions, self.reference, self.maxima) as (legs, blocked):
+            self._send(legs, number)
+            self._set_aside.write(blocked, number)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -163,6 +171,7 @@ def run_trade_stream(
     folder: str,
     dictionary: DataFrame,
     archive: str | None = None,
+    all_fields: bool = False,
     schedule: Schedule = Schedule(),
     per_trigger: int | None = None,
     max_bytes: int | None = None,
@@ -172,7 +181,8 @@ def run_trade_stream(
     """The main job: report on the trades of ``topics`` at ``source``, batch by batch.
 
     Reports go to the location ``reports`` and progress to ``folder``. Given an ``archive`` folder,
-    separate queries also archive the trades, so slow clustering never holds them up.
+    separate queries also archive the trades, so slow clustering never holds them up. That archive
+    has the typed wire fields, or with ``all_fields`` whatever was sent.
     """
     given = {"source": source, "topics": topic_names(topics), "reports": reports, "folder": folder}
     if missing := [name for name, value in given.items() if not value]:
@@ -183,5 +193,5 @@ def run_trade_stream(
         ClusterReports(spark, folder, sink=sink, dictionary=dictionary, **batching)
     ]
     if archive:
-        jobs.append(TradeArchive(spark, archive))
+        jobs.append((WholeMessageArchive if all_fields else TradeArchive)(spark, archive))
     run_together(jobs, read_topic_stream(spark, source, topics, per_trigger, max_bytes), schedule)
