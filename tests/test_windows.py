@@ -99,6 +99,17 @@ def test_closed_windows_leave_the_state_of_a_live_job(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(hour" in newest._jdf.queryExecution().toString()
 
 
+def test_arrival_windows_close_by_later_messages_or_else_by_the_clock(spark, tmp_path):
+    job = TokenWindows(spark, f"{tmp_path}/out", windows=Windows(20, 10, 0, by_arrival=True))
+    sent = [message(0, "a,b", 1, "flat_trades"), flat("a", -500, 10)]
+    stream = read_topic_stream(spark, deliver(tmp_path, "messages", sent))
+    closed = [(-10, "a", 1), (-10, "b", 1)]
+    assert counts_of(job.run(stream).published()) == closed
+    closed += [(0, "a", 2), (0, "b", 1), (10, "a", 1)]
+    assert counts_of(job.run(stream, Schedule(by_clock=True)).published()) == closed
+    assert job.set_aside().isEmpty()
+
+
 def test_live_counts_need_no_logging_and_no_job_of_their_own(spark, tmp_path, caplog):
     caplog.set_level(logging.ERROR, "tradeloom")
     session, log = spark.newSession(), deliver(tmp_path, "messages", [])

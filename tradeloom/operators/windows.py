@@ -1,4 +1,4 @@
-"""Sliding windows of trade time that close by arrival time.
+"""Sliding windows of trade time or arrival time, which close by arrival time.
 
 A window is numbered by its start in slides since the epoch, so the windows of a message are a range
 of numbers. Whether it is late for one depends only on its own two times.
@@ -30,11 +30,15 @@ ASIDE_FIELDS = {
 
 @dataclass(frozen=True)
 class Windows:
-    """In seconds: how long windows last, how far apart they start, and how long they then wait."""
+    """In seconds: how long windows last, how far apart they start, and how long they then wait.
+
+    They hold the messages that were traded in them, or ``by_arrival`` those that arrived in them.
+    """
 
     length: int = WINDOW_SECONDS
     slide: int = PANE_SECONDS
     lateness: int = LATENESS_SECONDS
+    by_arrival: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.slide <= self.length or self.lateness < 0:
@@ -64,6 +68,11 @@ class Windows:
         return F.timestamp_seconds(window * self.slide + self.lifetime).alias("deadline")
 
 
+def _trade_time() -> Column:
+    text = F.trim(F.get(F.split("value", ",", 3), 1))
+    return F.when(F.length(text) == INSTANT_CHARACTERS, parse_instant(text))
+
+
 def place_messages(messages: DataFrame, windows: Windows, first_open: int | None) -> DataFrame:
     """Add each comma-separated message's windows, ``first`` to ``last``, and its ``first_open``.
 
@@ -71,18 +80,17 @@ def place_messages(messages: DataFrame, windows: Windows, first_open: int | None
     but was read when all windows before ``first_open`` were closed. ``no_time`` is the reason if
     the second field of a message that is not empty is no instant in milliseconds.
     """
-    text = F.trim(F.get(F.split("value", ",", 3), 1))
-    in_millis = F.length(text) == INSTANT_CHARACTERS
-    timed = compute_once(messages, time=F.when(in_millis, parse_instant(text)))
-    by_arrival = windows.first_after(F.col("arrival_time"), windows.lifetime)
+    arrival = F.col("arrival_time")
+    timed = compute_once(messages, time=arrival if windows.by_arrival else _trade_time())
+    open_on_arrival = windows.first_after(arrival, windows.lifetime)
     ranges = {
         "first": windows.first_after(F.col("time"), windows.length),
         "last": windows.first_after(F.col("time"), windows.slide),
-        "first_open": F.greatest(by_arrival, F.lit(first_open)),
+        "first_open": F.greatest(open_on_arrival, F.lit(first_open)),
     }
     reason = (
         F.when(F.col("time").isNull(), F.when(has_text(F.col("value")), "no_time"))
-        .when(F.col("first") < by_arrival, "late")
+        .when(F.col("first") < open_on_arrival, "late")
         .when(F.col("first") < F.col("first_open"), "overtaken")
     )
     return timed.withColumns(ranges).withColumn("reason", reason)

@@ -13,9 +13,9 @@ from tradeloom.operators.legs import (
 )
 from tradeloom.operators.reference import largest_ids
 from tradeloom.operators.statistics import feature_stats
-from tradeloom.plans.common import banks_and_symbols, reference_data
+from tradeloom.plans.common import banks_and_symbols, lookup_tables, reference_data
 from tradeloom.schemas import TRADES_TOPIC, WIRE_FIELDS, ddl
-from tradeloom.sources.tables import read_table
+from tradeloom.sources.tables import read_table, stream_table
 from tradeloom.sources.topics import FolderSink
 from tradeloom.streaming.publishing import LegPublishing
 from tradeloom.workspace import new_folder
@@ -30,6 +30,16 @@ def _legs(spark: SparkSession, tables: str) -> DataFrame:
     return expand_legs(tradable_executions(_looked_up(spark, tables)))
 
 
+def _sent_legs(sink: FolderSink, topic: str) -> DataFrame:
+    as_sent = WIRE_FIELDS | {"trade_date": "string", "trade_time": "string"}
+    messages = sink.read(topic).withColumn("trade", F.from_json("value", ddl(as_sent)))
+    return messages.select(
+        F.col("headers.execution_id").cast("bigint").alias("execution_id"),
+        F.col("headers.leg").cast("int").alias("leg"),
+        "trade.*",
+    )
+
+
 def publish_trade_legs(
     spark: SparkSession, tables: str, out: str | None = None, topic: str = TRADES_TOPIC
 ) -> DataFrame:
@@ -39,13 +49,18 @@ def publish_trade_legs(
     maxima = largest_ids(*banks_and_symbols(spark, tables))
     job = LegPublishing(spark, out, reference_data(spark, tables), maxima, sink, topic)
     job.publish(read_table(spark, tables, "executions"))
-    as_sent = WIRE_FIELDS | {"trade_date": "string", "trade_time": "string"}
-    messages = sink.read(topic).withColumn("trade", F.from_json("value", ddl(as_sent)))
-    return messages.select(
-        F.col("headers.execution_id").cast("bigint").alias("execution_id"),
-        F.col("headers.leg").cast("int").alias("leg"),
-        "trade.*",
-    )
+    return _sent_legs(sink, topic)
+
+
+def stream_trade_legs(
+    spark: SparkSession, tables: str, out: str | None = None, horizon_seconds: int = 86_400
+) -> DataFrame:
+    """Publish the legs of a stream of executions, remembering each id for one day and no longer."""
+    out = out or new_folder(spark, "legs")
+    sink, lookups = FolderSink(spark, f"{out}/topics"), lookup_tables(spark, tables)
+    job = LegPublishing(spark, out, *lookups, sink, horizon_seconds=horizon_seconds)
+    job.publish(stream_table(spark, tables, "executions"))
+    return _sent_legs(sink, job.topic)
 
 
 def enrich_executions(spark: SparkSession, tables: str) -> DataFrame:

@@ -40,6 +40,8 @@ SELECT execution_id, leg, strftime({utc("l.trade_time")}, '%Y-%m-%d') AS trade_d
 FROM {_LEGS} l LEFT JOIN ccps ON bic_code = l.ccp
 """
 
+STREAM_TRADE_LEGS = PUBLISH_TRADE_LEGS
+
 ENRICH_EXECUTIONS = f"""
 SELECT execution_id, {utc("trade_time")} AS trade_time, party, counterparty, bic_code AS ccp,
        exchange, symbol, side, price, volume, country AS party_country,

@@ -144,9 +144,11 @@ def stream_enrich_trades(spark: SparkSession, tables: str, out: str | None = Non
     return job.run(message_stream(spark, tables, TRADES_TOPIC)).trades()
 
 
-def stream_drop_resent(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def stream_drop_resent(
+    spark: SparkSession, tables: str, out: str | None = None, horizon_seconds: int | None = None
+) -> DataFrame:
     """Pass each message of the JSON trade topics on once, however often its sender repeated it."""
-    job = ResendFilter(spark, out or new_folder(spark, "unique"))
+    job = ResendFilter(spark, out or new_folder(spark, "unique"), horizon_seconds)
     return job.run(message_stream(spark, tables, f"{TRADES_TOPIC},{TEST_TOPIC}")).values()
 
 
@@ -204,6 +206,16 @@ def close_token_windows(
     return job.run(message_stream(spark, tables, DELIMITED_TOPIC)).with_late()
 
 
+def close_arrival_windows(
+    spark: SparkSession, tables: str, out: str | None = None, complete: bool = True
+) -> DataFrame:
+    """Publish what the feed held in the last minute once every ten seconds, from bounded state."""
+    windows = Windows(lateness=0, by_arrival=True)
+    job = TokenWindows(spark, out or new_folder(spark, "windows"), windows=windows)
+    job.run(message_stream(spark, tables, DELIMITED_TOPIC), Schedule(final=complete))
+    return job.published()
+
+
 def running_topic_counts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Running totals of non-empty messages, per topic and overall, for monitoring traffic."""
     job = TopicCounts(spark, out or new_folder(spark, "counts"))

@@ -91,6 +91,8 @@ FROM (SELECT token, batch_end + to_seconds(unnest(range(0, 60, 10))) AS window_e
 GROUP BY window_end, token
 """
 
+CLOSE_ARRIVAL_WINDOWS = SLIDING_TOKEN_COUNTS
+
 RUNNING_TOPIC_COUNTS = """
 SELECT topic, count(*) AS topic_count, (sum(count(*)) OVER ())::BIGINT AS total_count
 FROM messages WHERE value <> '' GROUP BY topic

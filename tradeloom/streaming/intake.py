@@ -57,18 +57,21 @@ class TradeNaming(StreamJob):
         )
 
 
+@dataclass(frozen=True)
 class ResendFilter(StreamJob):
     """Each topic's distinct non-empty values, passed on when first seen.
 
-    A copy is recognised however late it comes, so state never expires. It holds a SHA-256 digest
-    in place of each value.
+    State holds a SHA-256 digest in place of each value. A copy is recognised however late it comes,
+    or only within ``horizon_seconds`` of reading the first, which keeps the state level.
     """
 
+    horizon_seconds: int | None = None
+
     def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
         """De-duplication in two steps, which spreads a much-resent value over many tasks."""
         digested = drop_empty_messages(stream).withColumn("digest", F.unhex(F.sha2("value", 256)))
         values = digested.select("message_id", "topic", "value", "digest")
-        first = drop_copies(values, ["topic", "digest"], spread_by=F.col("message_id"))
+        first = drop_copies(values, ["topic", "digest"], F.col("message_id"), self.horizon_seconds)
         return {"unique": self._append(first.select("topic", "value"), "unique")}
 
     def values(self) -> DataFrame:

@@ -7,6 +7,7 @@ late rows unseen, and a trade dated far ahead would close every window.
 """
 
 import json
+import time
 from dataclasses import asdict, dataclass, field
 from threading import Lock
 
@@ -72,11 +73,12 @@ class _WindowClosing(StreamJob):
 
 @dataclass(frozen=True, kw_only=True)
 class TokenWindows(StreamJob):
-    """Token counts of the comma-separated feed, per sliding window of trade time.
+    """Token counts of the comma-separated feed, per sliding window.
 
     A window closes once a message has arrived at or after its deadline. A job that takes what is
     there and stops closes windows only at its end, so a backlog may be read in any order. One that
     keeps running closes them after each micro-batch, but ``grace_seconds`` later while it is busy.
+    A schedule ``by_clock`` also closes windows in a silence, and a ``final`` one closes them all.
     """
 
     windows: Windows = Windows()
@@ -87,10 +89,7 @@ class TokenWindows(StreamJob):
 
     def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
         """The first query, and the second beside it if the job keeps running."""
-        wanted = asdict(self.windows)
-        if (begun := self._bookmark.read().get("windows", wanted)) != wanted:
-            raise ValueError(f"{self.folder} holds windows of {begun}, not of {wanted}")
-        self._bookmark.update(windows=wanted)
+        self._bookmark.fix(windows=asdict(self.windows))
         for name in ("counts", "clock"):
             folders.create(self.spark, self._path(name))
 
@@ -98,17 +97,24 @@ class TokenWindows(StreamJob):
             with self._turn:
                 if not self._table("counts").has(number):
                     self._take(messages, number)
-                if schedule.every_seconds:
-                    self._tick(self.grace_seconds)
+                latest = self._bookmark.read().get("latest")
+                if schedule.every_seconds and latest is not None:
+                    self._tick(latest - self.grace_seconds)
 
         needed = stream.select("message_id", "arrival_time", "value")
         closing = self._closing.writers(self._counts(), schedule) if schedule.every_seconds else {}
         return {"counts": needed.writeStream.foreachBatch(handle)} | closing
 
     def caught_up(self, schedule: Schedule) -> None:
-        """Close every window whose deadline the messages have reached."""
+        """Close every window whose deadline the messages or the schedule have reached."""
         with self._turn:
-            self._tick(0)
+            note = self._bookmark.read()
+            reached = [note.get("latest"), note.get("last_deadline") if schedule.final else None]
+            if schedule.by_clock:
+                patience = (schedule.every_seconds or 0) + self.grace_seconds
+                reached.append(int(time.time()) - patience)
+            if known := [second for second in reached if second is not None]:
+                self._tick(max(known))
         if not schedule.every_seconds:
             self._closing.run(self._counts())
 
@@ -161,17 +167,18 @@ class TokenWindows(StreamJob):
         note = self._bookmark.read()
         with cached(place_messages(messages, self.windows, note.get("first_open"))) as placed:
             self._table("aside").write(missed_messages(placed), number)
-            latest = F.greatest(F.unix_seconds(F.max("arrival_time")), F.lit(note.get("latest")))
-            self._bookmark.update(latest=placed.agg(latest).first()[0])
+            ends = {
+                "latest": F.max("arrival_time"),
+                "last_deadline": self.windows.deadline(F.max("last")),
+            }
+            furthest = (F.greatest(F.unix_seconds(ends[key]), F.lit(note.get(key))) for key in ends)
+            self._bookmark.update(**dict(zip(ends, placed.agg(*furthest).first(), strict=True)))
             self._table("counts").publish(timely_counts(placed), number)
 
-    def _tick(self, grace_seconds: int) -> None:
+    def _tick(self, epoch_second: int) -> None:
         """Stop counting for the windows that are due, and only then tell the second query."""
-        note = self._bookmark.read()
-        if note.get("latest") is None:
-            return
-        first_open = self.windows.first_open(note["latest"] - grace_seconds)
-        first_open = max(first_open, note.get("first_open", first_open))
+        first_open = self.windows.first_open(epoch_second)
+        first_open = max(first_open, self._bookmark.read().get("first_open", first_open))
         self._bookmark.update(first_open=first_open)
         tick = json.dumps({"window": first_open - 1})
         folders.publish_text(self.spark, self._path(f"clock/{first_open}.json"), tick)
