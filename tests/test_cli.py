@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import message_batches
-from tests.support import assert_same_rows, stored
+from tests.support import assert_same_rows, duckdb_over, stored
 from tradeloom.cli import main
 from tradeloom.plans.catalog import PLANS
 from tradeloom.plans.reference import build_reference_tables
+from tradeloom.plans.streams_sql import ARCHIVE_EVOLVING_FIELDS, SLIDING_TOKEN_COUNTS
 from tradeloom.schemas import CSV_HEADERS
 from tradeloom.sources.topics import FolderSink
 from tradeloom.streaming.archiving import TradeArchive
@@ -67,6 +68,35 @@ def test_executions_are_published_once(spark, tables, tmp_path):
     assert len(counts) == 1 and counts.pop() > 500
 
 
+def test_a_scorer_follows_a_trainer(spark, tables, tmp_path):
+    log = f"--source {tables}/messages.parquet --final"
+    run(f"train {log} --folder {tmp_path}")
+    run(f"score {log} --topics ttrades --model {tmp_path}/model --folder {tmp_path}/job --lag 1")
+    n_vectors = sum(map(len, message_batches(tables, "ttrades").values()))
+    assert spark.read.parquet(f"{tmp_path}/job/scores").count() == n_vectors
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "sql"),
+    [
+        ("archive", "--topics trades --all-fields", ARCHIVE_EVOLVING_FIELDS),
+        ("windows", "--by-arrival --max-bytes 1000", SLIDING_TOKEN_COUNTS),
+    ],
+    ids=["archive", "windows"],
+)
+def test_a_job_covers_the_whole_log(spark, tables, tmp_path, job, options, sql):
+    run(f"{job} --source {tables}/messages.parquet --folder {tmp_path} --final {options}")
+    written = spark.read.schema("token string").parquet(f"{tmp_path}/{job}")
+    assert written.count() == len(duckdb_over(tables).execute(sql).fetchall())
+
+
+def test_a_delivery_that_lacks_files_is_not_released(spark, tables, tmp_path):
+    (tmp_path / "ccps.csv").write_text(",".join(CSV_HEADERS["ccps"]))
+    with pytest.raises(SystemExit, match="banks, ccps, exchanges, symbols"):
+        run(f"release --delivery {tmp_path} --tables {tables} --releases {tmp_path}/releases")
+    assert not list(tmp_path.glob("releases/release-*"))
+
+
 def test_routed_topics_are_counted(spark, tables, tmp_path):
     run(f"route --source {tables}/messages.parquet --folder {tmp_path} --topics kmstats,007")
     totals = TopicCounts(spark, str(tmp_path)).totals().collect()

@@ -6,10 +6,12 @@ import json
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.operators.deliveries import DeliveryLimits
 from tradeloom.operators.dictionary import category_weights
 from tradeloom.operators.features import with_line_features
 from tradeloom.operators.kmeans import CLUSTERS
@@ -19,9 +21,11 @@ from tradeloom.operators.windows import Windows
 from tradeloom.plans.catalog import PLANS
 from tradeloom.plans.common import PREVIEW_ROWS, banks_and_symbols, lookup_tables
 from tradeloom.plans.reference import convert_delivery
+from tradeloom.plans.releases import release_delivery
 from tradeloom.schemas import DELIMITED_TOPIC, FEATURES, TABLE_SCHEMAS, TRADES_TOPIC
 from tradeloom.session import build_session
 from tradeloom.sources.files import read_reference_csv, read_vector_stream
+from tradeloom.sources.releases import ReleaseSeries
 from tradeloom.sources.tables import Tables, stream_parquet
 from tradeloom.sources.topics import open_sink, read_topic_stream
 from tradeloom.streaming.archiving import TradeArchive, WholeMessageArchive
@@ -44,6 +48,7 @@ OPTION_HELP = {
     "vectors": "folder in which vector text files appear",
     "delivery": "folder of the banks, ccps, exchanges and symbols CSV files",
     "model": "the folder model within a training job's folder",
+    "releases": "folder of the numbered releases that succeed the tables",
     "out": "new folder to write to",
 }
 
@@ -71,6 +76,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         folder=args.folder,
         dictionary=category_weights(*banks_and_symbols(spark, args.tables), FEATURES),
         archive=args.archive,
+        all_fields=args.all_fields,
         schedule=Schedule(args.every, args.final),
         per_trigger=args.per_trigger,
         max_bytes=args.max_bytes,
@@ -93,7 +99,9 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the legs of the executions that have not been published yet."""
     schema = TABLE_SCHEMAS["executions"]
     executions = stream_parquet(spark, args.executions, schema, max_bytes=args.max_bytes)
-    job = _publisher(spark, args, horizon_seconds=args.horizon)
+    series = ReleaseSeries(spark, args.releases, args.tables) if args.releases else None
+    following = {"releases": series, "load": partial(lookup_tables, spark)}
+    job = _publisher(spark, args, horizon_seconds=args.horizon, **following)
     job.publish(executions, Schedule(args.every, args.final))
 
 
@@ -110,9 +118,9 @@ def _route(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _windows(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the comma-separated feed's token counts as each sliding window closes."""
-    windows = Windows(args.length, args.slide, args.lateness)
+    windows = Windows(args.length, args.slide, args.lateness, args.by_arrival)
     job = TokenWindows(spark, args.folder, windows=windows, grace_seconds=args.grace)
-    job.run(_messages(spark, args), Schedule(args.every, args.final))
+    job.run(_messages(spark, args), Schedule(args.every, args.final, args.by_clock))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,6 +146,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
         model=args.model,
         folder=args.folder,
         schedule=Schedule(args.every, args.final),
+        lag_batches=args.lag,
         max_bytes=args.max_bytes,
         worth_waiting=lambda: time.monotonic() < deadline,
     )
@@ -148,6 +157,16 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     convert_delivery(read_reference_csv(spark, args.delivery), args.out)
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make a delivery the next release of the reference tables, unless it looks damaged."""
+    series = ReleaseSeries(spark, args.releases, args.tables)
+    limits = DeliveryLimits(args.removed_percent, args.corrupt_percent)
+    audit = release_delivery(read_reference_csv(spark, args.delivery), series, limits)
+    audit.show()
+    if refused := sorted(row.dataset for row in audit.collect() if not row.within_limits):
+        raise SystemExit(f"not released; beyond the limits: {', '.join(refused)}")
+
+
 def _plan_argument(text: str) -> tuple[str, Any]:
     name, _, value = text.partition("=")
     try:
@@ -190,18 +209,22 @@ def _parser() -> argparse.ArgumentParser:
     publish = command(_publish, "executions", "tables", "sink", "folder")
     publish.add_argument("--topic", default=TRADES_TOPIC)
     publish.add_argument("--horizon", type=int, help="forget an id after this many seconds")
+    publish.add_argument("--releases", help=f"follow this {OPTION_HELP['releases']}")
     retry = command(_retry, "tables", "sink", "folder", streams=False)
     retry.add_argument("--topic", default=TRADES_TOPIC)
-    archive = command(_archive, "source", "topics", "folder")
-    archive.add_argument("--all-fields", action="store_true", help="keep whole JSON objects")
+    for archiving in (report, command(_archive, "source", "topics", "folder")):
+        archiving.add_argument("--all-fields", action="store_true", help="keep whole JSON objects")
     command(_route, "source", "folder").add_argument("--topics", help=OPTION_HELP["topics"])
     windows = command(_windows, "source", "folder")
     windows.add_argument("--topics", default=DELIMITED_TOPIC, help=OPTION_HELP["topics"])
     windows.add_argument("--grace", type=int, default=0, help="seconds to wait for stragglers")
-    for name, seconds in vars(Windows()).items():
-        windows.add_argument(f"--{name}", type=int, default=seconds, help="in seconds")
+    for name in ("length", "slide", "lateness"):
+        windows.add_argument(f"--{name}", type=int, default=getattr(Windows, name), help="seconds")
+    windows.add_argument("--by-arrival", action="store_true", help="instead of by trade time")
+    windows.add_argument("--by-clock", action="store_true", help="close windows in a silence too")
     score = command(_score, "source", "topics", "model", "folder")
     score.add_argument("--wait", type=int, default=0, help="seconds to give the trainer")
+    score.add_argument("--lag", type=int, default=0, help="use the model of so many batches ago")
     train = command(_train, "folder")
     inputs = train.add_mutually_exclusive_group(required=True)
     for name in ("vectors", "source"):
@@ -210,6 +233,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--k", type=int, default=CLUSTERS, help="number of clusters")
     train.add_argument("--half-life", type=float, help="forget half in this many batches")
     command(_convert, "delivery", "out", streams=False)
+    release = command(_release, "delivery", "tables", "releases", streams=False)
+    for name, percent in vars(DeliveryLimits()).items():
+        release.add_argument(f"--{name.replace('_', '-')}", type=float, default=percent)
     return parser
 
 
