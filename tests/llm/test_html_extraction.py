@@ -41,6 +41,18 @@ LAYOUTS = {
         {own}</FONT><TR><TD colspan=2>&copy; {said}</TABLE>""",
     "one form": """<form id=page><div id=nav>{links}</div><div id=content><h1>{title}</h1>
         <p>{own}<p>{own}<p>{own}</div><div id=footer>{said}</div></form>""",
+    "compound names": """<div id=topmenu>{links}</div><div id=cookiebar>{said}</div>
+        <div id=maincontent><h1>{title}</h1><p>{own}<div class=adbox>{said}</div><p>{own}
+        <div class=sharebar>{said}</div></div><div id=rightsidebar><p>{said}</div>
+        <div id=usercomments><p>{said}<p>{said}</div><div id=pagefooter>{said}</div>""",
+    "anchors": """<nav>{links}</nav><article><h1><a href=/>{title}</a></h1><p>{own}
+        <h2><a name=part>{title}</a></h2><p>{own}<p><a href=/>{title}</a><p>{own}</article>""",
+    "hidden": """<article><h1>{title}</h1><p title="not hidden">{own}<div hidden>{said}</div>
+        <div style="display: none">{said}</div><p>{own}</article>""",
+    "no boxes": "{links}<h1>{title}</h1><p>{own}<p>{own}<p>{own}<hr><p>&copy; {said}",
+    "long unsigned comments": """<div>{links}</div><div><h1>{title}</h1><p>{own}<p>{own}</div>
+        <div><h3>{word}</h3><div><p>{said} {said} {said}</div><div><p>{said} {said}</div>
+        <div><p>{said} {said} {said}</div></div><div>&copy; {said}</div>""",
     "no article": "<nav>{links}</nav><div class=ad>{said}</div><footer>{said}</footer>",
     "only text": "<p>{own}</p><p>{own}</p>",
 }

@@ -28,9 +28,9 @@ def fit_block_labeller(
     main_text: str | None = None,
     max_pages: int = 300,
     max_page_bytes: int = 256 << 10,
-    n_composed: int = 1_200,
+    n_composed: int = 1_500,
     n_networks: int = 3,
-    steps: int = 400,
+    steps: int = 700,
     seed: int = 0,
 ) -> list[Network]:
     """Train networks side by side, each on the drawn pages and ``n_composed`` layouts of its own.

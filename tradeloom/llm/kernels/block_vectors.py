@@ -36,6 +36,13 @@ CONTENT = ROLES["article"] | ROLES["main"]
 FURNITURE = sum(ROLES.values()) - CONTENT
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words of place and shape that are run together with those of a role, as in "topmenu" or "adbox".
+FILLERS = (
+    "area bar block body bottom box col column container inline inner item left link links list "
+    "page panel reader right section site slot sub text top unit user wrap wrapper"
+).split()
+_PART = f"({'|'.join(sorted({*ROLE_OF_WORD, *FILLERS}, key=lambda word: (-len(word), word)))})"
+COMPOUND = re.compile(f"{_PART}{_PART}?{_PART}?")
 # Names such as "has-sidebar" describe what is beside an element, not what it is.
 INCIDENTAL_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_][\w-]+")
 
@@ -66,7 +73,8 @@ def _own_bits(element: Element, wraps_article: bool) -> int:
     roles = of_tag = ROLE_OF_WORD.get(element.tag, 0)
     if element.names:
         for word in map(str.lower, NAME_WORD.findall(INCIDENTAL_NAME.sub("", element.names))):
-            roles |= ROLE_OF_WORD.get(word, 0)
+            for part in compound.groups() if (compound := COMPOUND.fullmatch(word)) else ():
+                roles |= ROLE_OF_WORD.get(part, 0)
             bits |= 1 << NAME_BITS + crc32(word.encode()) % NAME_BUCKETS
     if roles & FURNITURE:
         # A "main-menu" is a menu, but a form around the whole page is no form.
@@ -101,6 +109,9 @@ def leaves_of(html: str) -> list[Leaf]:
     for block, group in zip(page.blocks, groups):
         own_prose[group] += len(block.text) - block.link_chars
 
+    headed = (own_prose[group] for group in groups if headlines[group])
+    beside_headline = min(log1p(max(headed, default=0) / 100), 2)
+
     leaves, last_depth, last_group = [], 0, None
     all_prose, most_prose = prose[0] or 1, max(own_prose) or 1
     for block, group in zip(page.blocks, groups):
@@ -121,6 +132,8 @@ def leaves_of(html: str) -> list[Leaf]:
             prose[outer] / chars[outer],
             headlines[group] > 0,
             headlines[outer] > 0,
+            # Where the headline has its text beside it, text elsewhere is seldom the article.
+            beside_headline * (headlines[group] == 0),
         )
         path, link_share = paths[block.element.number], block.link_chars / len(text)
         path |= 1 << OWN_TAG_BITS + TAGS.get(holder.tag, TAGS["div"])

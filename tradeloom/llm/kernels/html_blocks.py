@@ -17,6 +17,9 @@ MARKUP = re.compile(
 NAMING = re.compile(
     r"""(?<![\w-])(?:class|id|role|itemprop)\s*+=\s*+("[^"]*+"|'[^']*+'|\S++)""", re.IGNORECASE
 )
+HIDING = re.compile(r"""display\s*+:\s*+none|^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b""", re.I)
+# An anchor that only names a place, or leads to one on the same page, is no link.
+LOCAL_ANCHOR = re.compile(r"""href\s*+=\s*+["']?#\w|^(?!.*href)\s++(?:name|id)\b""", re.I | re.S)
 LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # The HTML elements that end a block of text, and those that have no end tag.
@@ -48,12 +51,17 @@ IMPLIED_ENDS = {
 class Element:
     """A tag with the ``names`` that its attributes give it. Parents are told by their number."""
 
-    def __init__(self, number: int, tag: str, names: str, parent: "Element | None"):
-        self.number, self.tag, self.names = number, tag, names
+    def __init__(self, number: int, tag: str, attributes: str, parent: "Element | None"):
+        self.number, self.tag, self.names = number, tag, ""
+        if attributes:
+            # What is hidden at first is laid over the page later, if it is ever shown.
+            hidden = ["overlay"] if HIDING.search(attributes) else []
+            self.names = " ".join(NAMING.findall(attributes) + hidden)
         self.parent = parent.number if parent else 0
         self.depth = parent.depth + 1 if parent else 0
         self.holder = parent.holder if parent and tag not in BLOCK_TAGS else number
-        self.is_link = tag == "a" or bool(parent and parent.is_link)
+        leads_away = tag == "a" and not LOCAL_ANCHOR.search(attributes)
+        self.is_link = leads_away or bool(parent and parent.is_link)
         self.is_silent = tag in SILENT_TAGS or bool(parent and parent.is_silent)
 
 
@@ -141,8 +149,7 @@ class Page:
             self._end(tag)
         if tag in VOID_TAGS or (tag in SILENT_TAGS and attributes.endswith("/")):
             return
-        names = " ".join(NAMING.findall(attributes)) if attributes else ""
-        element = Element(len(self.elements), tag, names, self._open[-1])
+        element = Element(len(self.elements), tag, attributes, self._open[-1])
         self.elements.append(element)
         self._open.append(element)
         self._depths[tag].append(element.depth)

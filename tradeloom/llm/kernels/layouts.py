@@ -115,15 +115,19 @@ class Layout:
 
     def _comments(self) -> str:
         wrapper = self.chance.choice(["div", "div", "li", "article", "span"])
+        listed = self._odds(0.25)
         signature = self.chance.choice(["b", "span", "div", "h4", "p", "a"])
-        signed, answerable = self._odds(0.8), self._odds(0.4)
+        signed, answerable = self._odds(0.55), self._odds(0.3)
 
         def comment() -> str:
             said = self._several(1, 1 + self._odds(0.3), lambda: _tag("p", self._say(5, 110)))
             author = signed * _tag(signature, self._say(1, 4))
+            if listed:
+                return _tag("li", _tag("article", author + self._box("comment", said)))
             return _tag(wrapper, author + said + answerable * self._link(1))
 
-        thread = self._maybe(0.7, self._title) + self._several(1, 5, comment)
+        thread = self._several(1, 5, comment)
+        thread = self._maybe(0.7, self._title) + (_tag("ol", thread) if listed else thread)
         return self._box("comment", thread + self._maybe(0.3, self._form))
 
     def _footer(self) -> str:
@@ -147,6 +151,7 @@ class Layout:
         kinds = [
             lambda: self._one_of("h2 h2 h3 h4 h5 h6", self._own(1, 9)),
             lambda: self._one_of("h2 h3", self._own(1, 9)),
+            lambda: self._one_of("p p h2", _tag("a", self._own(1, 12))),
             lambda: self._one_of("ul ol", cells("li", 25)),
             lambda: self._one_of("blockquote pre", self._one_of("p span", self._own(4, 60))),
             lambda: _tag("table", self._one_of("tbody span", 2 * _tag("tr", cells("td th", 5)))),
@@ -174,13 +179,16 @@ class Layout:
         boxed, named = self._odds(0.25), self._odds(self.named_share)
         sections = [self._section() for _ in range(self.chance.randint(1, 3))]
         body = "".join(self._box(None, own) if boxed else own for own in sections)
-        if self._odds(0.12):
-            body = self._paragraph()
+        if self._odds(0.25):
+            body = self._several(1, 2, self._paragraph)
         if self._odds(0.3):
             body = self._box("article" if named else None, body)
-        headline = self._maybe(0.85, lambda: self._one_of("h1 h1 h1 h1 h2", self._own(2, 12)))
+        title = self._one_of("span span span span a", self._own(2, 12))
+        headline = self._maybe(0.85, lambda: self._one_of("h1 h1 h1 h1 h2", title))
         if named and self._odds(0.25):
             headline = self._box("header", headline + self._maybe(0.4, self._related))
+        if named and self._odds(0.15):
+            body += self._box("footer", self._say(3, 40), always_named=True)
         if self._odds(0.1):
             return headline + self._box("article" if named else None, body, named) + afterword
         if self._odds(0.25):
@@ -188,12 +196,25 @@ class Layout:
         role = self.chance.choice(["article", "article", "main"]) if named else None
         return self._box(role, headline + body, named) + afterword
 
+    def _old_page(self) -> str:
+        """A page without any box: all parts in a row, or each in a cell of one table."""
+        text = _tag("h1", self._own(2, 12)) + self._several(1, 5, self._paragraph)
+        rights = f"© {self._say(3, 40)}"
+        if self._odds(0.5):
+            return self._links() + text + _tag("p", rights)
+        rows = [[self._say(1, 4)], [self._links(), text, self._say(5, 50)], [rights]]
+        cells = ("".join(_tag("td", own) for own in row) for row in rows)
+        return _tag("table", "".join(_tag("tr", row) for row in cells))
+
     def page(self) -> str:
         """The HTML. Some pages have no article, and some have nothing else."""
         if self._odds(0.15):
             text = self._section() if self._odds(0.4) else self._paragraph()
-            return self.chance.choice([self._article(""), self._box("article", text), text])
-        after = self._maybe(0.25, self._related) + self._maybe(0.5, self._comments)
+            forms = [self._article(""), self._box("article", text), text, self._own(1, 130)]
+            return self.chance.choice(forms)
+        if self._odds(0.1):
+            return self._old_page()
+        after = self._maybe(0.25, self._related) + self._maybe(0.6, self._comments)
         middle = self._maybe(0.15, self._menu) + self._maybe(0.94, lambda: self._article(after))
         columns = [self._box("main", middle) if self._odds(0.5) else middle]
         columns.insert(self._odds(0.6), self._maybe(0.6, self._sidebar))
