@@ -134,7 +134,7 @@ def score_from_model_table(
 
     Both start together, each with its own progress, and the scorer waits for the trainer.
     """
-    out = out or new_folder(spark, "following")
+    out, schedule = out or new_folder(spark, "following"), Schedule(final=complete)
     with session_settings(spark, unset_defaults(spark)), ThreadPoolExecutor(1) as pool:
         training = pool.submit(
             streaming_kmeans_half_life, spark, tables, f"{out}/trainer", complete=complete
@@ -145,11 +145,13 @@ def score_from_model_table(
             topics=f"{TRADES_TOPIC},{TEST_TOPIC}",
             model=f"{out}/trainer/model",
             folder=f"{out}/scorer",
-            schedule=Schedule(final=complete),
+            schedule=schedule,
             lag_batches=lag_batches,
             worth_waiting=lambda: not training.done(),
         )
         training.result()
+        # Late rows may have made the trainer redo batches that the scorer had no cause to wait for.
+        scorer.caught_up(schedule)
     return scorer.scores()
 
 
