@@ -21,6 +21,7 @@ START_ITERATIONS = 50
 LARGEST_SQUARE = 1e280
 
 POINTS_PER_PIVOT = 16
+CENTERS_TRIED = 3
 POINTS_PER_SORT = 1 << 18
 # A bound counts only if it holds by this share, far more than rounding could account for.
 BOUND_MARGIN = 1e-9
@@ -76,29 +77,33 @@ def _pruned_search(
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """``_nearest_clusters`` with the squared distances, and how many distances that took.
 
-    A point tries its pivot's nearest centre. By the triangle inequality, every other centre is at
-    least as far away as the pivot's second nearest less the gap to the pivot, and as the tried
-    centre's nearest neighbour less the distance to the tried one (Elkan, 2003). Only a point that
+    A point tries the few centres nearest its pivot. By the triangle inequality, every other
+    centre is at least as far away as the pivot's next nearest less the gap to the pivot, and as the
+    best centre's nearest neighbour less the distance to that (Elkan, 2003). Only a point that
     neither bound settles meets all centres. No bound outlives the pass, so none can go stale.
     """
     from_pivots = np.sqrt(squared_distances(pivots.points, centers))
-    tried = from_pivots.argmin(axis=0)
-    from_pivots[tried, np.arange(len(tried))] = np.inf
+    nearest, square = np.zeros(points.shape[1], np.intp), np.full(points.shape[1], np.inf)
+    for _ in range(CENTERS_TRIED):
+        of_pivot = from_pivots.argmin(axis=0)
+        from_pivots[of_pivot, np.arange(len(of_pivot))] = np.inf
+        tried = of_pivot[pivots.of_point]
+        to_tried = _squares_to(points, centers, tried)
+        is_better = (to_tried < square) | ((to_tried == square) & (tried < nearest))
+        nearest, square = np.where(is_better, tried, nearest), np.minimum(to_tried, square)
     between = np.sqrt(squared_distances(centers.T, centers))
     np.fill_diagonal(between, np.inf)
     # A square may overflow, and is then only known to be very large.
-    second, neighbour = (
+    untried, neighbour = (
         distances.min(axis=0, initial=LARGEST_SQUARE**0.5) * (1 - BOUND_MARGIN)
         for distances in (from_pivots, between)
     )
-    nearest = tried[pivots.of_point]
-    square = _squares_to(points, centers, nearest)
     own = np.sqrt(square) + LARGEST_SQUARE**-0.5
-    others = np.maximum(second[pivots.of_point] - pivots.gaps, neighbour[nearest] - own)
+    others = np.maximum(untried[pivots.of_point] - pivots.gaps, neighbour[nearest] - own)
     unsettled = np.flatnonzero(own >= others)
     nearest[unsettled] = _nearest_clusters(points[:, unsettled], centers)
     square[unsettled] = _squares_to(points[:, unsettled], centers, nearest[unsettled])
-    for_bounds = from_pivots.size + between.size + 2 * len(own)
+    for_bounds = from_pivots.size + between.size + (CENTERS_TRIED + 1) * len(own)
     return nearest, square, for_bounds + len(unsettled) * len(centers)
 
 

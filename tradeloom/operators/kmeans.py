@@ -183,7 +183,8 @@ def fit_kmeans(
     starting centres; every iteration, size and cost covers all vectors. A batch with fewer distinct
     vectors than k gets one centre for each.
 
-    ``prune`` gives the same models from fewer ``distances``, which pays with many centres.
+    ``prune`` gives the same models from fewer ``distances``. Without it they are one fast matrix
+    product, so it saves time only with dense points and from about a hundred centres.
     """
 
     def fitted(points: Points) -> Iterator[dict[str, Any]]:

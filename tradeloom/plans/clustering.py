@@ -55,23 +55,23 @@ def id_clustering_cost(spark: SparkSession, tables: str, k: int = 2) -> DataFram
 
 
 def best_of_restarts_score(
-    spark: SparkSession, tables: str, k: int = 34, restarts: int = 10
+    spark: SparkSession, tables: str, k: int = 34, restarts: int = 10, prune: bool = False
 ) -> DataFrame:
     """Fit the archive several times, mark the cheapest model and score each by mean distance."""
     legs = read_table(spark, tables, "trade_legs", spread=True)
     vectors, dimensions = feature_vectors(legs, RELATIONSHIP_WEIGHTS), len(RELATIONSHIP_WEIGHTS)
     ks = [k] * restarts
-    models = fit_kmeans(vectors, dimensions, ks, max_iterations=20, attempts=1, prune=True)
+    models = fit_kmeans(vectors, dimensions, ks, max_iterations=20, attempts=1, prune=prune)
     chosen = F.row_number().over(Window.partitionBy("batch").orderBy("cost", "run")) == 1
     return models.select("run", "centers", "cost", "score", "n", chosen.alias("chosen"))
 
 
 def choose_cluster_count(
-    spark: SparkSession, tables: str, ks: Sequence[int] = (2, 5, 10, 20, 34)
+    spark: SparkSession, tables: str, ks: Sequence[int] = (2, 5, 10, 20, 34), prune: bool = False
 ) -> DataFrame:
     """Cost and mean distance of models of several sizes, to choose the number of clusters."""
     ks = sorted(ks)
-    models = fit_kmeans(archive_counts(spark, tables), len(FEATURES), ks, attempts=2, prune=True)
+    models = fit_kmeans(archive_counts(spark, tables), len(FEATURES), ks, attempts=2, prune=prune)
     return models.select(F.get(F.lit(ks), "run").alias("k"), "centers", "cost", "score", "n")
 
 
