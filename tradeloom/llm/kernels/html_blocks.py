@@ -18,8 +18,8 @@ NAMING = re.compile(
     r"""(?<![\w-])(?:class|id|role|itemprop)\s*+=\s*+("[^"]*+"|'[^']*+'|\S++)""", re.IGNORECASE
 )
 HIDING = re.compile(r"""display\s*+:\s*+none|^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b""", re.I)
-# An anchor that only names a place, or leads to one on the same page, is no link.
-LOCAL_ANCHOR = re.compile(r"""href\s*+=\s*+["']?#\w|^(?!.*href)\s++(?:name|id)\b""", re.I | re.S)
+# An anchor that only names a place is no link.
+PLACE_ANCHOR = re.compile(r"(?!.*href)\s++(?:name|id)\b", re.IGNORECASE | re.DOTALL)
 LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # The HTML elements that end a block of text, and those that have no end tag.
@@ -60,7 +60,7 @@ class Element:
         self.parent = parent.number if parent else 0
         self.depth = parent.depth + 1 if parent else 0
         self.holder = parent.holder if parent and tag not in BLOCK_TAGS else number
-        leads_away = tag == "a" and not LOCAL_ANCHOR.search(attributes)
+        leads_away = tag == "a" and not PLACE_ANCHOR.match(attributes)
         self.is_link = leads_away or bool(parent and parent.is_link)
         self.is_silent = tag in SILENT_TAGS or bool(parent and parent.is_silent)
 
