@@ -7,9 +7,11 @@ from collections import defaultdict
 import pytest
 
 from tests.support import assert_same_rows, deliver, failing_write, message, records, trade_json
+from tradeloom.cli import main
 from tradeloom.operators.open_fields import read_fields
 from tradeloom.plans import streams
 from tradeloom.sources import admission
+from tradeloom.sources.tables import read_parquet
 from tradeloom.sources.topics import read_topic_stream
 from tradeloom.streaming.archiving import TradeArchive, WholeMessageArchive
 
@@ -96,6 +98,20 @@ def test_later_fields_and_types_are_read_beside_untouched_older_rows(spark, tmp_
         read_fields({"day": ("$.day", "date")})
 
 
+def test_the_main_job_keeps_all_fields_in_an_archive_that_plans_can_read(spark, tables, tmp_path):
+    main(
+        f"report --source {tables}/messages.parquet --topics trades --tables {tables} --all-fields "
+        f"--sink {tmp_path}/topics --folder {tmp_path}/job --archive {tmp_path}/whole".split()
+    )
+    streams.archive_trades(spark, tables, f"{tmp_path}/typed")
+    whole, typed = (
+        records(read_parquet(spark, f"{tmp_path}/{name}/archive", "trade_legs"))
+        for name in ("whole", "typed")
+    )
+    assert_same_rows(whole, typed)
+    assert WholeMessageArchive(spark, f"{tmp_path}/whole").objects().count() > len(typed) > 0
+
+
 @pytest.mark.parametrize("kind", [TradeArchive, WholeMessageArchive])
 def test_a_backlog_of_unequal_files_is_archived_in_bounded_volumes(spark, tmp_path, kind):
     chance, limit = random.Random(0), 60_000

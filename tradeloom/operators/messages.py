@@ -63,6 +63,13 @@ def json_trades(
     return parsed.where(F.col("trade").isNotNull())
 
 
+def _attach_features(parsed: DataFrame) -> DataFrame:
+    trade = F.col("trade")
+    weights = F.array(*(parse_decimal(trade[name]) for name in FEATURE_WEIGHTS))
+    has_price = trade["price"].cast("string").isNotNull()
+    return attach_vector(parsed, F.when(has_price, weights))
+
+
 def with_features(
     messages: DataFrame, text: Iterable[str] = (), variants: Iterable[str] = ()
 ) -> DataFrame:
@@ -70,11 +77,8 @@ def with_features(
 
     A message gives features if it is a JSON object with a price and four numeric feature weights.
     """
-    trade = F.col("trade")
-    weights = F.array(*(parse_decimal(trade[name]) for name in FEATURE_WEIGHTS))
-    parsed = messages.withColumn("trade", _trade_struct([*REQUIRED_FIELDS, *text], variants))
-    has_price = trade["price"].cast("string").isNotNull()
-    return attach_vector(parsed, F.when(has_price, weights))
+    trade = _trade_struct([*REQUIRED_FIELDS, *text], variants)
+    return _attach_features(messages.withColumn("trade", trade))
 
 
 def message_vectors(messages: DataFrame) -> DataFrame:
@@ -126,6 +130,14 @@ def triage_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def typed_trades(objects: DataFrame) -> DataFrame:
+    """What ``triage_messages`` would accept of objects stored as the variant ``fields``."""
+    kinds = dict.fromkeys(WIRE_FIELDS, "string") | dict.fromkeys(_NUMBER_FIELDS, "variant")
+    sent = (F.variant_get("fields", f"$.{name}", kind).alias(name) for name, kind in kinds.items())
+    accepted = with_vector(_attach_features(objects.withColumn("trade", F.struct(*sent))))
+    return accepted.select("message_id", "arrival_time", *_typed_fields())
+
+
 def repair_weights(rejects: DataFrame) -> DataFrame:
     """Rejected JSON objects as typed trades, with missing or bad feature weights encoded anew.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators.dictionary import category_weights
+from tradeloom.operators.messages import typed_trades
 from tradeloom.operators.open_fields import field_timeline, filled_members, read_fields
 from tradeloom.operators.relational import compute_once
 from tradeloom.operators.reports import latest_reports
@@ -113,6 +114,11 @@ def archive_evolving_fields(
     )
 
 
+def type_whole_messages(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Read typed trades from the archive of all fields, so that analyses need no second archive."""
+    return typed_trades(_whole_messages(spark, tables, out)).drop("arrival_time")
+
+
 def track_field_changes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """When each field was first and last sent in each JSON kind, to spot senders that change."""
     return field_timeline(_whole_messages(spark, tables, out))

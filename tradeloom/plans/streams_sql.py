@@ -170,6 +170,8 @@ FROM {TRADE_OBJECTS} LEFT JOIN (
 ) USING (message_id)
 """
 
+TYPE_WHOLE_MESSAGES = ARCHIVE_TRADES
+
 TRACK_FIELD_CHANGES = f"""
 SELECT field, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'struct'
                         WHEN 'UBIGINT' THEN 'bigint' ELSE lower(kind) END AS kind,

@@ -1,7 +1,7 @@
 """The stored input tables: one Parquet file or folder each, named ``<table>.parquet``.
 
 What the library's own jobs write can stand in for a table: converted reference files, a revision of
-the symbol table, a published topic, and the streamed or consolidated archive.
+the symbol table, a published topic, and the typed, whole-message or consolidated archive.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tradeloom.operators.messages import typed_trades
 from tradeloom.schemas import CONSOLIDATED_SCHEMA, TABLE_SCHEMAS, WRITTEN_AS, ddl
 from tradeloom.sources import folders
 from tradeloom.sources.admission import file_limits
@@ -75,6 +76,8 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
         stored = consolidated.read().selectExpr("*", row_id)
     else:
         stored = _as_stored(spark, path, TABLE_SCHEMAS[name])
+    if name == "trade_legs" and ("fields", "variant") in stored.dtypes:
+        stored = typed_trades(stored)
     fields, found = StructType.fromDDL(TABLE_SCHEMAS[name]), stored.columns
     renamed = {own: other for own, other in WRITTEN_AS.get(name, {}).items() if other in found}
     sources = [own if own in found else renamed.get(own, own) for own in fields.names]

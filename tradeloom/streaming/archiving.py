@@ -42,7 +42,7 @@ class _Archiving(StreamJob):
 
     @property
     def archive(self) -> str:
-        """Where the trades lie. Plans can read typed ones as the table ``trade_legs``."""
+        """Where the trades lie. Plans can read them as the table ``trade_legs``."""
         return self._path("archive")
 
     def rejects(self) -> DataFrame:
