@@ -41,9 +41,10 @@ def test_a_failure_in_any_write_of_a_conversion_leaves_nothing(spark, tables, tm
     assert_matches_sql(result, tables, reference_sql.BUILD_REFERENCE_TABLES)
 
 
-def test_positions_recover_from_a_failed_quarantine(spark, tables, tmp_path):
-    with failing_write("quarantine.parquet"):
-        chains.delivery_to_positions(spark, tables, str(tmp_path))
+def test_positions_recover_from_a_failure_in_any_write(spark, tables, tmp_path):
+    for name in (*CSV_HEADERS, "quarantine"):
+        with failing_write(f"{name}.parquet"):
+            chains.delivery_to_positions(spark, tables, str(tmp_path))
     result = chains.delivery_to_positions(spark, tables, str(tmp_path))
     assert_matches_sql(result, tables, chains_sql.DELIVERY_TO_POSITIONS)
     assert not Release(spark, f"{tmp_path}/reference").read()["quarantine"].isEmpty()

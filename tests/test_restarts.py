@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from inspect import signature
 
 import pytest
@@ -85,6 +86,12 @@ def test_partitions_read_one_after_the_other_change_nothing(side_by_side, tables
     side_by_side(check)
 
 
+def test_resends_within_a_horizon_are_dropped_across_restarts(spark, tables, tmp_path):
+    bounded = partial(streams.stream_drop_resent, horizon_seconds=3_600)
+    result = run_with_interruptions(spark, bounded, tables, tmp_path)
+    assert_matches_sql(result, tables, sql_of("stream_drop_resent"))
+
+
 def test_reports_and_archive_restart_together(spark, tables, tmp_path):
     sink, archive = FolderSink(spark, f"{tmp_path}/topics"), TradeArchive(spark, f"{tmp_path}/legs")
     jobs = [MomentReports(spark, f"{tmp_path}/reports", sink=sink), archive]

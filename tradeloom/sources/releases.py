@@ -123,7 +123,7 @@ class ReleaseSeries:
         return Release(self.spark, f"{self.folder}/release-{number}")
 
     def _numbers(self) -> list[int]:
-        paths = folders.matching(self.spark, f"{self.folder}/release-*")
+        paths = folders.matching(self.spark, f"{self.folder}/release-[0-9]*")
         return sorted((int(path.rpartition("-")[2]) for path in paths), reverse=True)
 
     def newest(self, known: int = 0) -> int:
