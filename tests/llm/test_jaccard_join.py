@@ -108,6 +108,14 @@ def test_every_link_between_distinct_sets_is_found_once(side_by_side, texts, nam
     side_by_side(check)
 
 
+def test_salted_joins_give_the_same_groups(shuffling, salted_shares):
+    pages = dict(enumerate(templated(600, 10, 4)))
+    settings = JoinSettings(tree_load=8_000, crowd_from=2, split_from=2)
+    groups = jaccard_join.near_duplicate_groups(corpus(shuffling, pages.items()), settings)
+    assert dict(groups.select("doc_id", "component_id").collect()) == slow_components(pages)
+    assert salted_shares["token"] < 1 / 3 and not groups.where("doc_id != component_id").isEmpty()
+
+
 def test_templated_pages_are_grouped_from_few_copies_of_each_leaf(spark, monkeypatch):
     traverse, copies = jaccard_join._Forest.traverse, []
 
