@@ -51,7 +51,7 @@ def slow_loss(tagger: Tagger, rows: list[dict]) -> float:
         emissions = np.full(len(tokens), tagger.bias)
         for place, ((step, start, stop), own) in product(range(len(tokens)), zip(TEMPLATES, known)):
             if 0 <= place + step < len(tokens):
-                emissions[place] += own[tokens[place + step][start:stop]]
+                emissions[place] += own.get(tokens[place + step][start:stop], 0)
         odds = {
             own: np.exp(emissions @ own + tagger.coupling * sum(map(all, zip(own, own[1:]))))
             for own in product([False, True], repeat=len(tokens))
@@ -111,7 +111,7 @@ def test_a_shared_footer_costs_no_example_and_every_cue_is_kept(spark):
     assert dict(examples.groupBy("weight").count().collect()) == {1.0: 320, 0.25: 4}
     cues = toxic_cues.find_cues(examples, lasting)
     assert {f"{slur}$" for slur in slurs} <= {row["cue"] for row in records(cues)}
-    (whole,) = records(toxic_cues.tag_by_cues(examples, cues).where("somewhere"))
+    (whole,) = records(toxic_cues.tag_by_cues(examples, cues, lasting).where("somewhere"))
     assert whole["tokens"][:-7] == texts[300].split()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.llm.kernels import chain
-from tradeloom.llm.staging import Store, look_up
+from tradeloom.llm.staging import Store
 from tradeloom.llm.text import shingles_of
 
 SEQUENCE_TOKENS = 16
@@ -29,16 +29,21 @@ def copy_weights(examples: DataFrame, store: Store, similarity: float = 0.5) ->
     grams = F.sort_array(F.array_distinct(shingles_of(F.col("tokens"), COPY_WORDS, F.xxhash64)))
     sets = store(examples.select("example", "toxic", grams.alias("grams")))
     lowest = F.explode(F.slice("grams", 1, COPY_HASHES)).alias("hash")
-    shared = F.size(F.array_intersect("grams", "others"))
-    originals = (
+    # Each example proposes a few others at most, so the pairs are as bounded as the sample.
+    pairs = F.broadcast(
         sets.select("example", "toxic", lowest)
         .withColumn("original", F.min("example").over(Window.partitionBy("toxic", "hash")))
         .where(F.col("original") < F.col("example"))
         .groupBy("example", "original")
         .count()
         .where(F.col("count") >= COPY_HITS)
-        .join(sets, "example")
-        .join(sets.selectExpr("example original", "grams others"), "original")
+        .drop("count")
+    )
+    earlier = sets.selectExpr("example original", "grams others").join(pairs, "original", "semi")
+    shared = F.size(F.array_intersect("grams", "others"))
+    originals = (
+        sets.join(pairs, "example")
+        .join(earlier, "original")
         .where(shared >= similarity * (F.size("grams") + F.size("others") - shared))
         .select("example", "original")
         .union(sets.selectExpr("example", "example original"))
@@ -57,12 +62,12 @@ def _cues(token: Column) -> Column:
     return F.array(closed, *stems, *(F.concat(F.left(token, n), F.lit("~")) for n in kept))
 
 
-def _with_cued_words(examples: DataFrame, cues: DataFrame) -> DataFrame:
+def _with_cued_words(examples: DataFrame, cues: DataFrame, store: Store) -> DataFrame:
     """Add the distinct tokens that bear a cue as ``cued``, which is null if there are none."""
     words = examples.select("example", F.explode(F.array_distinct("tokens")).alias("word"))
     offered = words.withColumn("cue", F.explode(_cues(F.col("word"))))
-    found = look_up(offered, cues, "cue", spread_by="example").groupBy("example")
-    return examples.join(found.agg(F.collect_set("word").alias("cued")), "example", "left")
+    found = offered.join(cues, "cue", "left_semi").groupBy("example")
+    return examples.join(store(found.agg(F.collect_set("word").alias("cued"))), "example", "left")
 
 
 def _class_weights() -> list[Column]:
@@ -100,14 +105,14 @@ def find_cues(examples: DataFrame, store: Store, least_lift: float = 15.0) -> Da
     n_bad, n_good = examples.agg(*_class_weights()).first()
     counts = store(_cue_counts(examples))
     common = _significant(counts, n_bad, n_good, least_lift)
-    rest = store(_with_cued_words(examples.where("toxic"), common).where("cued IS NULL"))
+    rest = _with_cued_words(examples.where("toxic"), common, store).where("cued IS NULL")
     recounted = _cue_counts(rest).drop("good").join(counts.drop("bad"), "cue")
     n_rest, _ = rest.agg(*_class_weights()).first()
     rare = _significant(recounted.where("bad > good + 0.5"), n_rest, n_good, least_lift)
     return store(common.union(rare))
 
 
-def tag_by_cues(examples: DataFrame, cues: DataFrame) -> DataFrame:
+def tag_by_cues(examples: DataFrame, cues: DataFrame, store: Store) -> DataFrame:
     """Cut examples into the sequences that ``toxicity.fit_tagger`` takes.
 
     Those with a cue are ``telling``. A toxic example without any stays whole, as one sequence that
@@ -120,7 +125,7 @@ def tag_by_cues(examples: DataFrame, cues: DataFrame) -> DataFrame:
     pieces = F.transform(firsts, lambda first: F.slice("tokens", first, length))
     tags = F.transform("tokens", lambda token: F.col("toxic") & F.array_contains(cued, token))
     return (
-        _with_cued_words(examples, cues)
+        _with_cued_words(examples, cues, store)
         .where(F.size("tokens") > 0)
         .withColumn("tokens", F.explode(pieces))
         .select(

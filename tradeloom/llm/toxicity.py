@@ -115,7 +115,7 @@ def fit_toxicity_model(
     """
     with scratch(documents, "toxicity-examples") as store:
         examples = draw_examples(documents, labels, max_per_class, store)
-        sequences = store(tag_by_cues(examples, find_cues(examples, store)))
+        sequences = store(tag_by_cues(examples, find_cues(examples, store), store))
         tagger = fit_tagger(sequences, max_sequences=max_sequences)
         texts = examples.withColumn("text", F.array_join("tokens", " ")).drop("tokens")
         tagged = _tag(texts, tagger).withColumn("evidence", _evidence())
