@@ -52,28 +52,39 @@ class Likelihood:
         self.tagged = tags * (self.weights * ~self.somewhere)[self.rows]
         self.joined = self.tagged * (np.roll(tags, 1) & self.chains.continues)
 
-        features = [seen.dictionary_encode() for seen in chain.template_strings(words.dictionary)]
-        self.strings = [feature.dictionary for feature in features]
-        self.bounds = FIRST_WEIGHT + bounds_of(list(map(len, self.strings)))
-        self.places = np.full((len(features), len(shown)), HIDDEN)
-        for row, (_, _, stop) in enumerate(chain.TEMPLATES):
-            seen = shown >= _letters_read(stop)
-            own = features[row].indices.to_numpy()[word_of_form[seen]]
-            self.places[row, seen] = self.bounds[row] + own
-
-    def totals(self, per_token: np.ndarray, per_pair: np.ndarray) -> np.ndarray:
-        """Per parameter, the sum over the tokens or neighbouring pairs that it applies to."""
-        per_word = {
+        # A feature of one clean token alone teaches next to nothing, yet most features are such.
+        support = self._per_form(1 + (tags | self.somewhere[self.rows]))
+        views = zip(chain.TEMPLATES, chain.template_strings(words.dictionary), strict=True)
+        self.strings, self.bounds, places = [], [FIRST_WEIGHT], []
+        for (step, _, stop), strings in views:
+            features, seen = strings.dictionary_encode(), shown >= _letters_read(stop)
+            own = features.indices.to_numpy()[word_of_form]
+            kept = np.bincount(own, support[step] * seen) > 1
+            numbers = self.bounds[-1] + bounds_of(kept)
+            places.append(np.where(seen & kept[own], numbers[own], HIDDEN))
+            self.strings.append(features.dictionary.filter(kept))
+            self.bounds.append(self.bounds[-1] + kept.sum())
+        self.places = np.stack(places)
+
+    def _per_form(self, per_token: np.ndarray) -> dict[int, np.ndarray]:
+        """For each step, the sum over the tokens that have each form that far from them."""
+        return {
             step: np.bincount(codes, per_token, self.chains.n_words + 1)[:-1]
             for step, codes in self.chains.codes.items()
         }
-        values = np.concatenate([per_word[step] for step, _, _ in chain.TEMPLATES])
+
+    def totals(self, per_token: np.ndarray, per_pair: np.ndarray) -> np.ndarray:
+        """Per parameter, the sum over the tokens or neighbouring pairs that it applies to."""
+        per_form = self._per_form(per_token)
+        values = np.concatenate([per_form[step] for step, _, _ in chain.TEMPLATES])
         sums = np.bincount(self.places.ravel(), values, self.bounds[-1])
         sums[:FIRST_WEIGHT] = per_token.sum(), per_pair.sum(), 0
         return sums
 
     def loss(self, point: np.ndarray) -> tuple[float, np.ndarray]:
         """The weighted negative log-likelihood at these parameters, and its gradient."""
+        point = point.copy()
+        point[HIDDEN] = 0
         emissions = self.chains.emissions(point[BIAS], list(point[self.places]))
         single, paired, log_z = self.chains.forward_backward(emissions, point[COUPLING])
         losses, slopes = np.bincount(self.rows, log_z), np.ones(len(self.weights))
