@@ -121,6 +121,8 @@ class PieceEncoder(Encoder):
         cuts = _piece_cuts(data, text_bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         places = self._places(pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers))
+        # Arrow would keep the memory of its hash table, on top of what NumPy needs next.
+        pa.default_memory_pool().release_unused()
         starts = self.piece_bounds[places]
         lengths = self.piece_bounds[places + 1] - starts
         counts = np.diff(bounds_of(lengths)[np.searchsorted(cuts, text_bounds)])
