@@ -19,6 +19,7 @@ from tradeloom.operators.messages import (
 )
 from tradeloom.operators.open_fields import whole_objects
 from tradeloom.schemas import ARCHIVE_FIELDS, CONSOLIDATED_SCHEMA, WEIGHTS, ddl
+from tradeloom.session import session_settings
 from tradeloom.sources import folders
 from tradeloom.sources.compaction import CompactedTable
 from tradeloom.streaming.job import Schedule, StreamJob
@@ -28,6 +29,9 @@ TRADE_COLUMNS = {"message_id": "bigint", "arrival_time": "timestamp"} | ARCHIVE_
 REJECT_COLUMNS = ("message_id", "topic", "arrival_time", "reason", "value")
 REPLAYED = -1
 
+# A task that meets more dates than this sorts the rest of its own rows.
+_FILE_PER_DATE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class _Archiving(StreamJob):
     """Parses each non-empty message once, and stores it either as a trade or as a reject."""
@@ -68,9 +72,12 @@ class TradeArchive(_Archiving):
     """Typed trades partitioned by ``trade_date``, and below that by micro-batch."""
 
     def _add(self, trades: DataFrame, number: int, mode: str = "overwrite") -> None:
-        rows = trades.hint("rebalance", "trade_date").withColumn("delivery", F.lit(number))
+        # Most trades of a micro-batch share a date, so a shuffle by date would pile them up. Each
+        # task writes what it has read instead, and with a file open per date it need not sort.
+        rows = trades.withColumn("delivery", F.lit(number))
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.archive, mode, ["trade_date", "delivery"])
+        with session_settings(rows.sparkSession, _FILE_PER_DATE):
+            writer.parquet(self.archive, mode, ["trade_date", "delivery"])
 
     def _stored(self) -> DataFrame:
         return self._appended("archive", ddl(TRADE_COLUMNS | {"delivery": "bigint"}))
