@@ -1,8 +1,12 @@
 """Strict JSON parsing and type-exact access to the parsed values."""
 
+import re
 import secrets
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +36,15 @@ _KINDS = """map(
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _MARK = "s"
 
+_PLAIN_TEXT = r'"[^"\\\x00-\x1F]*"'
+_PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]{0,39})(?:\.[0-9]{1,40})?(?:[eE][-+]?[0-9]{1,3})?"
+_PLAIN_MEMBER = f"{_PLAIN_TEXT}: ?(?:{_PLAIN_TEXT}|{_PLAIN_NUMBER}|null|true|false)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*\}}\z"
+# No decimal this short is too large or too small for a double.
+_UNSIGNED = r"[0-9]{1,40}(?:\.[0-9]{0,250})?"
+_PLAIN_DECIMAL = rf'\A ?(?:"{_UNSIGNED}"|{_UNSIGNED})\z'
+_MAX_PLAIN_BYTES = 8_192
+
 
 def _parse(text: Column, kind: str, decide: Callable[[Column, Column], Column]) -> Column:
     """Apply ``decide`` to the text's value and end marker, and to whether they parsed cleanly."""
@@ -106,6 +119,35 @@ def json_object(text: Column, fields: Mapping[str, str]) -> Column:
     return _only_object(text, f"struct<{ddl(fields)}>", _reread(text, as_text, as_marked, build))
 
 
+def plain_decimals(text: Column, names: Sequence[str]) -> Column:
+    """Some fields of a plain JSON object as an array of doubles, read faster than by a parse.
+
+    A plain object is short, flat and on one line, has no escapes, and has each of these fields once
+    as an unsigned decimal, quoted or not. Any other text gives null, and is for ``json_object``.
+    """
+    keys = [f'"{name}":' for name in names]
+
+    def read(texts: pa.Array) -> pa.Array:
+        plain = pc.if_else(pc.match_substring_regex(texts, _PLAIN_OBJECT), texts, None)
+        # A comma within a string makes a piece too, but never one that starts like a member.
+        pieces = pc.split_pattern(plain, ",")
+        members, owners = pc.ascii_trim(pieces.flatten(), "{ }"), pc.list_parent_indices(pieces)
+        rows = np.full((len(texts), len(keys)), np.nan)
+        for column, key in zip(rows.T, keys):
+            found = pc.indices_nonzero(pc.starts_with(members, key))
+            sent = pc.utf8_slice_codeunits(members.take(found), len(key))
+            decimals = pc.if_else(pc.match_substring_regex(sent, _PLAIN_DECIMAL), sent, None)
+            numbers = pc.ascii_trim(decimals, ' "').cast(pa.float64())
+            own = owners.take(found).to_numpy()
+            column[own] = numbers.to_numpy(zero_copy_only=False)
+            column[np.bincount(own, minlength=len(texts)) > 1] = np.nan
+        starts = np.arange(0, rows.size + 1, len(keys), np.int32)
+        return pa.ListArray.from_arrays(starts, rows.ravel(), mask=pa.array(np.isnan(rows).any(1)))
+
+    short = F.when(F.octet_length(text) <= _MAX_PLAIN_BYTES, text)
+    return F.arrow_udf(read, "array<double>")(short)
+
+
 def json_members(text: Column) -> Column:
     """Every member as a map of variants, or null unless the text is exactly one JSON object."""
 

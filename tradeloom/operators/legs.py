@@ -72,12 +72,15 @@ def _symbol_attributes(symbols: DataFrame) -> DataFrame:
     )
 
 
-def look_up_executions(executions: DataFrame, reference: ReferenceData) -> DataFrame:
+def look_up_executions(
+    executions: DataFrame, reference: ReferenceData, *, has_copies: bool = True
+) -> DataFrame:
     """Every distinct execution with the attributes of its banks, symbol and clearing house.
 
     Categories are encoded on the reference side, once per bank or symbol instead of once per leg.
+    Unset ``has_copies`` if the executions are distinct already, which saves two sorts.
     """
-    rows = executions.dropDuplicates(["execution_id"])
+    rows = executions.dropDuplicates(["execution_id"]) if has_copies else executions
     for role in BANK_ROLES:
         rows = rows.join(_bank_attributes(reference.banks, role), role, "left")
     rows = rows.join(_symbol_attributes(reference.symbols), INSTRUMENT, "left")
@@ -126,8 +129,9 @@ def expand_legs(executions: DataFrame) -> DataFrame:
         "side": F.when(as_executed == (F.col("side") == BUY), BUY).otherwise(SELL),
         "country": of_party("_country"),
         "country_weight": of_party("_country_weight"),
-        "trade_date": utc_date(F.col("trade_time")),
     }
+    if "trade_date" not in executions.columns:
+        sided["trade_date"] = utc_date(F.col("trade_time"))
     for suffix in ("", "_weight", "_id"):
         sided[f"party{suffix}"] = of_party(suffix)
         sided[f"counterparty{suffix}"] = of_party(suffix, "counterparty", "party")
@@ -154,7 +158,7 @@ def wire_legs(looked_up: DataFrame, maxima: DataFrame) -> DataFrame:
     JSON has no number for a price that is not finite, so such a price is sent as null.
     """
     executions = tradable_executions(looked_up).withColumn("price", finite(F.col("price")))
-    legs = stamp_trade_time(expand_legs(executions))
+    legs = expand_legs(stamp_trade_time(executions))
     stamped = attach_id_maxima(legs, maxima.select(*MAXIMA))
     return stamped.select("execution_id", "leg", *WIRE_FIELDS)
 

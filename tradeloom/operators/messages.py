@@ -18,6 +18,7 @@ from tradeloom.functions.json_values import (
     json_number,
     json_object,
     json_text,
+    plain_decimals,
 )
 from tradeloom.functions.numbers import parse_decimal, to_number
 from tradeloom.functions.text import has_text
@@ -63,11 +64,13 @@ def json_trades(
     return parsed.where(F.col("trade").isNotNull())
 
 
-def _attach_features(parsed: DataFrame) -> DataFrame:
-    trade = F.col("trade")
+def _vector(trade: Column) -> Column:
     weights = F.array(*(parse_decimal(trade[name]) for name in FEATURE_WEIGHTS))
-    has_price = trade["price"].cast("string").isNotNull()
-    return attach_vector(parsed, F.when(has_price, weights))
+    return F.when(trade["price"].cast("string").isNotNull(), weights)
+
+
+def _attach_features(parsed: DataFrame) -> DataFrame:
+    return attach_vector(parsed, _vector(F.col("trade")))
 
 
 def with_features(
@@ -78,7 +81,12 @@ def with_features(
     A message gives features if it is a JSON object with a price and four numeric feature weights.
     """
     trade = _trade_struct([*REQUIRED_FIELDS, *text], variants)
-    return _attach_features(messages.withColumn("trade", trade))
+    parsed = messages.withColumn("trade", trade)
+    if text or variants:
+        return _attach_features(parsed)
+    # Unless the caller goes on to use ``trade``, only messages that are not plain are parsed.
+    plain = F.slice(plain_decimals(F.col("value"), REQUIRED_FIELDS), 2, len(FEATURE_WEIGHTS))
+    return attach_vector(parsed, F.coalesce(plain, F.transform(F.array(trade), _vector)[0]))
 
 
 def message_vectors(messages: DataFrame) -> DataFrame:
@@ -100,7 +108,7 @@ def _reason() -> Column:
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that give no vector, each with the first ``reason`` that applies."""
-    rejected = with_features(messages).where(F.col("features").isNull())
+    rejected = with_features(messages, REQUIRED_FIELDS).where(F.col("features").isNull())
     reason = _reason().alias("reason")
     return rejected.select("message_id", "topic", "arrival_time", reason, "value")
 

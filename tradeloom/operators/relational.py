@@ -1,7 +1,9 @@
 """Small relational building blocks that stay balanced when one key holds much of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,31 +92,52 @@ def top_rows(
     return best(best(sharded, *keys, "shard").drop("shard"), *keys)
 
 
+def _thin_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in each Arrow batch, without a shuffle or any state."""
+
+    def first_rows(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces:
+            rows = pa.table(piece.select(keys)).append_column("_row", [np.arange(len(piece))])
+            first = rows.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield piece.take(np.sort(first["_row_min"].to_numpy()))
+
+    return frame.mapInArrow(first_rows, frame.schema)
+
+
 def drop_copies(
-    frame: DataFrame, keys: Sequence[str], spread_by: Column, horizon_seconds: int | None = None
+    frame: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | None = None,
+    horizon_seconds: int | None = None,
 ) -> DataFrame:
     """One row per key, of a table or of a stream.
 
-    A stream's de-duplication has no map-side step, so copies first meet in shards chosen by
-    ``spread_by``, and at most ``COPY_SHARDS`` of them reach the task that owns their key.
+    A stream's de-duplication has no map-side step, so each task first thins out the copies that it
+    reads. Given ``spread_by``, copies instead meet in shards chosen by it, and at most
+    ``COPY_SHARDS`` of them reach the task that owns their key; that keeps every key in state twice.
 
     With a horizon, a stream forgets a key that long after reading it. The watermark follows the
     time of reading and not any time in the rows, so no row is ever dropped for being late.
     """
+    keys = list(keys)
     if not frame.isStreaming:
-        return frame.dropDuplicates(list(keys))
-    sharded = frame.withColumn("shard", F.pmod(F.xxhash64(spread_by), F.lit(COPY_SHARDS)))
-    if horizon_seconds is None:
-        return sharded.dropDuplicates([*keys, "shard"]).drop("shard").dropDuplicates(list(keys))
-    if horizon_seconds < 1:
+        return frame.dropDuplicates(keys)
+    if horizon_seconds is not None and horizon_seconds < 1:
         raise ValueError(f"a horizon lasts at least a second, not {horizon_seconds}")
-    return (
-        sharded.withColumn("read_at", F.current_timestamp())
-        .withWatermark("read_at", f"{horizon_seconds} seconds")
-        .dropDuplicatesWithinWatermark([*keys, "shard"])
-        .dropDuplicatesWithinWatermark(list(keys))
-        .drop("shard", "read_at")
-    )
+
+    def distinct(rows: DataFrame, by: list[str]) -> DataFrame:
+        return (rows.dropDuplicatesWithinWatermark if horizon_seconds else rows.dropDuplicates)(by)
+
+    if spread_by is None:
+        rows = _thin_copies(frame, keys)
+    else:
+        rows = frame.withColumn("shard", F.pmod(F.xxhash64(spread_by), F.lit(COPY_SHARDS)))
+    if horizon_seconds:
+        timed = rows.withColumn("read_at", F.current_timestamp())
+        rows = timed.withWatermark("read_at", f"{horizon_seconds} seconds")
+    if spread_by is not None:
+        rows = distinct(rows, [*keys, "shard"])
+    return distinct(rows, keys).select(*frame.columns)
 
 
 def count_where(frame: DataFrame, **conditions: Column) -> DataFrame:

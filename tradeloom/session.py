@@ -15,6 +15,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For a micro-batch that is cached to be read twice, compressing costs more than it saves.
+UNCOMPRESSED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 MIN_CLUSTER_PARTITIONS = 200
 
 # Adaptive execution merges shuffle partitions to the size of the data but never splits those of an

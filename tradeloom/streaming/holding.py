@@ -98,7 +98,7 @@ class HoldingPublisher(LegPublishing):
             if number is None:
                 self._make_pass(executions, progress)
             elif number > progress.micro_batch:
-                self._make_pass(executions, progress._replace(micro_batch=number))
+                self._make_pass(executions, progress._replace(micro_batch=number), has_copies=False)
             else:
                 consume(executions)
 
@@ -106,10 +106,13 @@ class HoldingPublisher(LegPublishing):
         waiting, number = self.held().drop("reasons"), progress.passes
         self._make_pass(waiting, progress._replace(last_retry=number), retry=number)
 
-    def _make_pass(self, executions: DataFrame, progress: _Progress, **headers: int) -> None:
+    def _make_pass(
+        self, executions: DataFrame, progress: _Progress, *, has_copies: bool = True, **headers: int
+    ) -> None:
         after = json.dumps(progress._replace(passes=progress.passes + 1)._asdict())
+        lookups = self._lookups(progress.release)
         with (
-            sorted_out(executions, *self._lookups(progress.release)) as (legs, blocked),
+            sorted_out(executions, *lookups, has_copies=has_copies) as (legs, blocked),
             self._pass(progress.passes).draft() as draft,
         ):
             draft.add("legs", legs.withColumns({name: F.lit(n) for name, n in headers.items()}))

@@ -27,7 +27,7 @@ from tradeloom.operators.reports import (
     report_labeller,
 )
 from tradeloom.schemas import REPORT_TOPIC, TABLE_SCHEMAS, TRADES_TOPIC, WIRE_FIELDS
-from tradeloom.session import session_settings
+from tradeloom.session import UNCOMPRESSED_CACHE, session_settings
 from tradeloom.sources.topics import (
     TopicSink,
     open_sink,
@@ -44,17 +44,23 @@ from tradeloom.workspace import cached
 
 BLOCKED_SCHEMA = f"{TABLE_SCHEMAS['executions']}, reasons array<string>"
 
+_LOOKUP_SETTINGS = {
+    # A stateful stream turns adaptive execution off, but the lookups need it to split hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    **UNCOMPRESSED_CACHE,
+}
+
 
 @contextmanager
 def sorted_out(
-    executions: DataFrame, reference: ReferenceData, maxima: DataFrame
+    executions: DataFrame, reference: ReferenceData, maxima: DataFrame, *, has_copies: bool = True
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The legs of some executions, and the executions that give none, from one lookup."""
-    # A stateful stream turns adaptive execution off, but the lookups need it to split hot keys.
-    with (
-        session_settings(executions.sparkSession, {"spark.sql.adaptive.enabled": "true"}),
-        cached(look_up_executions(executions, reference)) as looked_up,
-    ):
+    rows = look_up_executions(executions, reference, has_copies=has_copies)
+    # Lookups can leave a hot symbol in one task. By id, the work on the legs is shared out evenly
+    # and their order does not depend on how the lookups were joined.
+    by_id = rows.repartition("execution_id").sortWithinPartitions("execution_id")
+    with session_settings(executions.sparkSession, _LOOKUP_SETTINGS), cached(by_id) as looked_up:
         yield wire_legs(looked_up, maxima), blocked_executions(looked_up, executions.columns)
 
 
@@ -85,7 +91,7 @@ class LegPublishing(StreamJob):
 
     def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
         """An execution that is delivered again, in whichever micro-batch, is published once."""
-        fresh = drop_copies(stream, ["execution_id"], F.spark_partition_id(), self.horizon_seconds)
+        fresh = drop_copies(stream, ["execution_id"], horizon_seconds=self.horizon_seconds)
         return {"legs": fresh.writeStream.foreachBatch(self._deliver)}
 
     def set_aside(self) -> DataFrame:
@@ -102,7 +108,8 @@ class LegPublishing(StreamJob):
         publish_json(legs, self.sink, self.topic, delivery, headers, arrival)
 
     def _deliver(self, executions: DataFrame, number: int | None = None) -> None:
-        with sorted_out(executions, self.reference, self.maxima) as (legs, blocked):
+        lookups = self.reference, self.maxima
+        with sorted_out(executions, *lookups, has_copies=number is None) as (legs, blocked):
             self._send(legs, number)
             self._set_aside.write(blocked, number)
 
