@@ -1,5 +1,6 @@
 """Strict JSON parsing and type-exact access to the parsed values."""
 
+import math
 import re
 import secrets
 from collections.abc import Callable, Mapping, Sequence
@@ -63,9 +64,13 @@ def is_json(text: Column) -> Column:
     return _parse(text, "string", decide).eqNullSafe(True)
 
 
+def _is_whole(items: Column) -> Column:
+    return (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+
+
 def _only_object(text: Column, kind: str, reread: Column | None = None) -> Column:
     def decide(items: Column, clean: Column) -> Column:
-        is_whole = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+        is_whole = _is_whole(items)
         # Spark reads on after an error in a field, be it a value of another type or broken syntax.
         salvaged = F.when(is_whole, F.get(items, 0)) if reread is None else reread
         is_object = text.rlike(r"\A\s*\{") & is_json(text)
@@ -148,6 +153,31 @@ def plain_decimals(text: Column, names: Sequence[str]) -> Column:
     return F.arrow_udf(read, "array<double>")(short)
 
 
+def json_record(text: Column, fields: Mapping[str, str]) -> Column:
+    """``json_object`` for ``string``, ``double`` and ``bigint`` fields.
+
+    A value that does not fit is null in a ``bigint``, and is not finite in a ``double``. Only a
+    text with such a value takes the slower way through variants.
+    """
+    fields = {**fields, _END: "string"}
+    numbers = {name: "variant" for name, kind in fields.items() if kind != "string"}
+
+    def typed(sent: Column, kind: str) -> Column:
+        if kind == "double":
+            return F.coalesce(json_number(sent), F.when(sent.cast("string").isNotNull(), math.nan))
+        return json_integer(sent) if kind == "bigint" else sent
+
+    def convert(read: Column) -> Column:
+        record = F.struct(*(typed(read[name], kind).alias(name) for name, kind in fields.items()))
+        return F.when(read.isNotNull(), record)
+
+    def decide(items: Column, clean: Column) -> Column:
+        return F.when(clean & _is_whole(items), F.get(items, 0))
+
+    converted = F.transform(F.array(json_object(text, fields | numbers)), convert)[0]
+    return F.coalesce(_parse(text, f"struct<{ddl(fields)}>", decide), converted)
+
+
 def json_members(text: Column) -> Column:
     """Every member as a map of variants, or null unless the text is exactly one JSON object."""
 

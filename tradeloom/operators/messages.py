@@ -4,7 +4,7 @@ Everything here is a projection or a filter, so it runs on tables and streams wi
 Each operator parses a message once and builds only the fields it needs.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -17,10 +17,11 @@ from tradeloom.functions.json_values import (
     json_kind,
     json_number,
     json_object,
+    json_record,
     json_text,
     plain_decimals,
 )
-from tradeloom.functions.numbers import parse_decimal, to_number
+from tradeloom.functions.numbers import finite, parse_decimal, to_number
 from tradeloom.functions.text import has_text
 from tradeloom.functions.timestamps import parse_date, parse_instant
 from tradeloom.operators.features import attach_vector, encode_weights, with_vector
@@ -44,6 +45,7 @@ REJECT_SCHEMA = (
 _NUMBER_READERS = {"double": json_number, "bigint": json_integer}
 _TIME_READERS = {"date": parse_date, "timestamp": parse_instant}
 _NUMBER_FIELDS = [name for name, kind in WIRE_FIELDS.items() if kind in _NUMBER_READERS]
+_RECORD_FIELDS = dict.fromkeys(WIRE_FIELDS, "string") | {n: WIRE_FIELDS[n] for n in _NUMBER_FIELDS}
 
 
 def drop_empty_messages(messages: DataFrame) -> DataFrame:
@@ -113,9 +115,9 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return rejected.select("message_id", "topic", "arrival_time", reason, "value")
 
 
-def _typed_fields() -> list[Column]:
+def _typed_fields(numbers: Mapping[str, Callable] = _NUMBER_READERS) -> list[Column]:
     def typed(name: str, kind: str) -> Column:
-        read = to_number if name in WEIGHTS else (_NUMBER_READERS | _TIME_READERS).get(kind)
+        read = to_number if name in WEIGHTS else (numbers | _TIME_READERS).get(kind)
         sent = F.col("trade")[name]
         return (read(sent) if read else sent).alias(name)
 
@@ -128,13 +130,18 @@ def triage_messages(messages: DataFrame) -> DataFrame:
     One that gives no vector also has a ``reason`` and keeps its ``value``.
     """
     is_rejected = F.col("features").isNull()
-    return with_features(messages, WIRE_FIELDS, _NUMBER_FIELDS).select(
+    # Adding 0 drops the sign of a negative zero, as a variant does.
+    typed = dict(zip(WIRE_FIELDS, _typed_fields({"double": lambda sent: finite(sent) + 0.0})))
+    for position, name in enumerate(FEATURE_WEIGHTS):
+        typed[name] = F.coalesce(F.col("features")[position], typed[name]).alias(name)
+    parsed = messages.withColumn("trade", json_record(F.col("value"), _RECORD_FIELDS))
+    return _attach_features(parsed).select(
         "message_id",
         "topic",
         "arrival_time",
         F.when(is_rejected, _reason()).alias("reason"),
         F.when(is_rejected, F.col("value")).alias("value"),
-        *_typed_fields(),
+        *typed.values(),
     )
 
 

@@ -19,7 +19,7 @@ from tradeloom.operators.messages import (
 )
 from tradeloom.operators.open_fields import whole_objects
 from tradeloom.schemas import ARCHIVE_FIELDS, CONSOLIDATED_SCHEMA, WEIGHTS, ddl
-from tradeloom.session import session_settings
+from tradeloom.session import UNCOMPRESSED_CACHE, session_settings
 from tradeloom.sources import folders
 from tradeloom.sources.compaction import CompactedTable
 from tradeloom.streaming.job import Schedule, StreamJob
@@ -57,8 +57,8 @@ class _Archiving(StreamJob):
         return triage_messages(messages)
 
     def _file(self, triaged: DataFrame, number: int) -> None:
-        is_rejected = F.col("reason").isNotNull()
-        with cached(triaged) as messages:
+        spark, is_rejected = triaged.sparkSession, F.col("reason").isNotNull()
+        with session_settings(spark, UNCOMPRESSED_CACHE), cached(triaged) as messages:
             rejects = messages.where(is_rejected).select(*REJECT_COLUMNS)
             self._table("rejects").write(rejects, number)
             self._add(messages.where(~is_rejected).select(*self.columns), number)
