@@ -21,6 +21,21 @@ from tradeloom.workspace import materialize
 
 BANK_ROLES = ("party", "counterparty")
 
+# A broadcast is collected anew for every micro-batch, so a lookup table beyond this is shuffled.
+MAX_BROADCAST_BYTES = 4 << 20
+_FIELD_BYTES = 8
+
+
+def _stored_lookup(rows: DataFrame, name: str, max_broadcast_bytes: int) -> DataFrame:
+    """Store a lookup table, and keep it from being broadcast unless its rows are small.
+
+    Spark would go by the size of the files, which can be a small fraction of that of the rows.
+    """
+    stored = materialize(rows, name)
+    values = F.concat_ws("", *(F.col(field).cast("string") for field in stored.columns))
+    (size,) = stored.agg(F.sum(F.octet_length(values) + _FIELD_BYTES * len(stored.columns))).first()
+    return stored.hint("shuffle_hash") if (size or 0) > max_broadcast_bytes else stored
+
 
 @dataclass(frozen=True)
 class ReferenceData:
@@ -36,9 +51,11 @@ class ReferenceData:
         houses = ccps.groupBy("bic_code").agg(F.min(F.struct("*")).alias("first")).select("first.*")
         return cls(usable_banks(banks), usable_symbols(symbols), houses)
 
-    def stored(self) -> Self:
+    def stored(self, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> Self:
         """A copy in the shared folder, so that a long-running stream prepares the tables once."""
-        return replace(self, **{name: materialize(rows, name) for name, rows in vars(self).items()})
+        tables = vars(self).items()
+        copies = {name: _stored_lookup(rows, name, max_broadcast_bytes) for name, rows in tables}
+        return replace(self, **copies)
 
 
 def _id_or_zero(text: Column) -> Column:
