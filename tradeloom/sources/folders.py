@@ -1,11 +1,12 @@
 """Paths and small files, on any file system that Spark can reach."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.workspace import frame_from_rows
+from tradeloom.workspace import frame_from_rows, new_folder
 
 
 def locate(spark: SparkSession, path: str):
@@ -103,3 +104,16 @@ def read_output(
     if not exists(spark, path):
         return frame_from_rows(spark, [], schema)
     return spark.read.load(path, file_format, schema, **options)
+
+
+@contextmanager
+def scratch_copy(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``frame`` without its lineage, from a new folder that lasts as long as the block."""
+    spark = frame.sparkSession
+    path = new_folder(spark, purpose)
+    frame.write.parquet(path)
+    try:
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)

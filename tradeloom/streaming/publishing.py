@@ -28,6 +28,7 @@ from tradeloom.operators.reports import (
 )
 from tradeloom.schemas import REPORT_TOPIC, TABLE_SCHEMAS, TRADES_TOPIC, WIRE_FIELDS
 from tradeloom.session import UNCOMPRESSED_CACHE, session_settings
+from tradeloom.sources.folders import scratch_copy
 from tradeloom.sources.topics import (
     TopicSink,
     open_sink,
@@ -92,7 +93,14 @@ class LegPublishing(StreamJob):
     def writers(self, stream: DataFrame, schedule: Schedule) -> dict[str, DataStreamWriter]:
         """An execution that is delivered again, in whichever micro-batch, is published once."""
         fresh = drop_copies(stream, ["execution_id"], horizon_seconds=self.horizon_seconds)
-        return {"legs": fresh.writeStream.foreachBatch(self._deliver)}
+
+        def deliver(executions: DataFrame, number: int) -> None:
+            # Every task that descends from the state reports a metric for each of its partitions,
+            # which adds up to their square. Tasks that start from a stored copy report none.
+            with scratch_copy(executions, "executions") as stored:
+                self._deliver(stored, number)
+
+        return {"legs": fresh.writeStream.foreachBatch(deliver)}
 
     def set_aside(self) -> DataFrame:
         """The executions that gave no legs, with the reasons."""
